@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mastwatch.analytics import marts
 from mastwatch.jobs.towers import clean_registry
 from mastwatch.operators.columns import stacked
-from mastwatch.sources.csv_files import read_tower_list
+from mastwatch.sources.csv_files import RegistryExport, read_tower_list
 from mastwatch.sources.external import serving_table
 from mastwatch.sources.tables import Table
 
@@ -71,10 +71,10 @@ def export_summary(spark: SparkSession, serving: str) -> DataFrame:
     )
 
 
-def run_batch_layer(spark: SparkSession, export_path: str, warehouse: str, serving: str) -> DataFrame:
+def run_batch_layer(spark: SparkSession, export: RegistryExport, warehouse: str, serving: str) -> DataFrame:
     """Clean the registry, rebuild the marts and export them. Nothing is exported until all are built."""
     list_path = f"{warehouse}/towers"
-    clean_registry(spark, export_path, list_path)
+    clean_registry(spark, export, list_path)
     build_marts(spark, list_path, warehouse)
     export_marts(spark, warehouse, serving)
     return export_summary(spark, serving)

@@ -5,23 +5,24 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastwatch import schemas
-from mastwatch.analytics.inventory import merged_towers
+from mastwatch.analytics.inventory import current_towers, merged_towers
 from mastwatch.analytics.registry import clean_towers, cleaning_report, refreshed_towers
 from mastwatch.sources import storage
-from mastwatch.sources.csv_files import csv_table, parse_headed_lines, read_lines, read_registry_export
-from mastwatch.sources.tables import Table
+from mastwatch.sources.csv_files import RegistryExport, csv_table, parse_headed_lines, read_lines, read_tower_list
+from mastwatch.sources.tables import open_table
 
 log = logging.getLogger(__name__)
 
 
-def clean_registry(spark: SparkSession, export_path: str, list_path: str) -> dict[str, int]:
+def clean_registry(spark: SparkSession, export: RegistryExport, list_path: str) -> dict[str, int]:
     """Replace the tower list with a cleaned headerless export. Returns the rows left after each rule."""
-    cells = read_registry_export(spark, export_path)
+    cells = export.read(spark)
     rows_left = {stage.stage: stage.rows_left for stage in cleaning_report(cells).collect()}
     csv_table(spark, list_path).replace(clean_towers(cells))
-    log.info("Cleaned %s into %s; rows left after each rule: %s", export_path, list_path, rows_left)
+    log.info("Cleaned %s into %s; rows left after each rule: %s", export.path, list_path, rows_left)
     return rows_left
 
 
@@ -42,6 +43,17 @@ def refresh_from_lines(lines: DataFrame, list_path: str) -> int:
     return saved
 
 
-def merge_registry(towers: Table, cells: DataFrame) -> None:
-    """Merge registry rows into a stored list of one row per tower, in one commit. No tower is removed."""
-    towers.replace(merged_towers(towers.read(), cells))
+def merge_registry(cells: DataFrame, list_path: str) -> None:
+    """Merge registry rows into the stored tower list in one commit, leaving one row per tower.
+
+    No tower is removed. Each row notes the ``outcome`` that this merge had for it.
+    """
+    spark = cells.sparkSession
+    listed = current_towers(read_tower_list(spark, list_path))
+    open_table(spark, list_path).replace(merged_towers(listed, cells))
+
+
+def merge_export(spark: SparkSession, export: RegistryExport, list_path: str) -> None:
+    """Merge a headerless export into the stored tower list; of equally new lines of a file, the last counts."""
+    cells = export.read(spark)
+    merge_registry(cells.withColumn("record_id", F.monotonically_increasing_id()), list_path)

@@ -10,7 +10,7 @@ from mastwatch.jobs.marts import build_marts, read_mart, run_batch_layer
 from mastwatch.jobs.towers import clean_registry, merge_registry, refresh_from_lines
 from mastwatch.plans.replay import Replay
 from mastwatch.sources.archive import read_table
-from mastwatch.sources.csv_files import csv_table, write_registry_export
+from mastwatch.sources.csv_files import RegistryExport, csv_table
 
 
 def registry_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tower list after the registry export was merged into it."""
     towers = Replay(spark, data_dir).table("towers")
     towers.replace(inventory.current_towers(_inventory(spark, data_dir)))
-    merge_registry(towers, _cells(spark, data_dir))
+    merge_registry(_cells(spark, data_dir), towers.path)
     return towers.read()
 
 
@@ -106,10 +106,9 @@ def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tower_inventory")
 
 
-def _export_registry(run: Replay) -> str:
+def _export_registry(run: Replay) -> RegistryExport:
     """The archive keeps the export as Parquet; the jobs take it as the CSV in which it is delivered."""
-    write_registry_export(_cells(run.spark, run.data_dir), run.path("export"))
-    return run.path("export")
+    return RegistryExport.write(_cells(run.spark, run.data_dir), run.path("export"))
 
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -10,7 +12,7 @@ from mastwatch import schemas
 from mastwatch.functions.values import finite
 from mastwatch.operators.columns import computed_once, conformed
 from mastwatch.operators.keyed import lookup
-from mastwatch.sources.tables import Table
+from mastwatch.sources.tables import CSV_NULL_MARKER, Table, open_table
 
 # Columns that the registry's headers spell differently.
 HEADER_SPELLINGS = {"range_m": "range", "average_signal": "averageSignal"}
@@ -19,16 +21,29 @@ _QUOTING = {"escape": '"'}
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
-def read_registry_export(spark: SparkSession, path: str) -> DataFrame:
-    """A registry export without a header. A number that cannot be read is null."""
-    return spark.read.csv(path, schemas.REGISTRY_EXPORT, nullValue="\uffff", **_QUOTING)
+@dataclass(frozen=True)
+class RegistryExport:
+    """A registry export as CSV without a header.
+
+    A large file is read in parallel splits, unless ``multiline`` says that quoted text may span lines.
+    """
 
+    path: str
+    multiline: bool = False
 
-def write_registry_export(cells: DataFrame, path: str) -> None:
-    """Write registry rows to a new folder in the registry's own exchange format."""
-    cells.select(*schemas.REGISTRY_EXPORT.names).write.csv(
-        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING
-    )
+    @classmethod
+    def write(cls, cells: DataFrame, path: str) -> RegistryExport:
+        """Write registry rows to a new folder."""
+        cells.select(*schemas.REGISTRY_EXPORT.names).write.csv(
+            path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING
+        )
+        return cls(path, multiline=True)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The registry rows. A number that cannot be read is null."""
+        return spark.read.csv(
+            self.path, schemas.REGISTRY_EXPORT, multiLine=self.multiline, nullValue=CSV_NULL_MARKER, **_QUOTING
+        )
 
 
 def csv_table(spark: SparkSession, path: str) -> Table:
@@ -41,9 +56,8 @@ def read_tower_list(spark: SparkSession, path: str) -> DataFrame:
 
     Columns that the list lacks are null. Rows without an ``entry_id`` are numbered in file order.
     """
-    saved = csv_table(spark, path)
-    if saved.exists():
-        towers = saved.read()
+    if Table(spark, path).exists():
+        towers = open_table(spark, path).read()
     elif path.rstrip("/").endswith(".parquet"):
         towers = spark.read.parquet(path)
     else:

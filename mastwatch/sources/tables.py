@@ -34,7 +34,8 @@ _CSV = {
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # A null marker that no text uses keeps quoted empty text apart from an empty field, which is null.
-_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "lineSep": "\n", "nullValue": "\uffff"}}
+CSV_NULL_MARKER = "\uffff"
+_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "lineSep": "\n", "nullValue": CSV_NULL_MARKER}}
 
 # Type changes that Spark applies while it reads older Parquet files.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
@@ -48,6 +49,7 @@ class Version:
     schema: StructType | None = None
     folders: Sequence[str] = ()
     batches: dict[str, int] = field(default_factory=dict)
+    layout: dict[str, Any] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether that micro-batch has already been written."""
@@ -58,13 +60,15 @@ class Version:
 class Table:
     """A versioned folder of Parquet or CSV files, optionally laid out by one date column.
 
-    Writes that name their micro-batch take effect once, however often the batch is run.
+    Writes that name their micro-batch take effect once, however often the batch is run. ``keys`` is only
+    recorded, for the change log of a ``KeyedTable``.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
     file_format: str = "parquet"
+    keys: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -79,7 +83,7 @@ class Table:
         elif not self._has_version(number):
             raise ValueError(f"{self.path} has no version {number}")
         stored = json.loads(storage.read_text(self.spark, self._version_file(number)))
-        return Version(number, StructType.fromJson(stored["schema"]), stored["folders"], stored["batches"])
+        return Version(number, StructType.fromJson(stored.pop("schema")), **stored)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the newest. Later commits do not change the result."""
@@ -180,6 +184,7 @@ class Table:
                 "schema": schemas.record(state.schema if keep_schema and state.schema else schema).jsonValue(),
                 "folders": list(change(state.folders)),
                 "batches": state.batches | ({batch.job_id: batch.number} if batch else {}),
+                "layout": self._layout(state),
             }
             try:
                 storage.create_text(self.spark, self._version_file(state.number + 1), json.dumps(content))
@@ -188,6 +193,12 @@ class Table:
                 # Another job took this number; apply the change on top of its version.
                 continue
 
+    def _layout(self, state: Version) -> dict[str, Any]:
+        layout = {"partition_by": self.partition_by, "file_format": self.file_format, "keys": list(self.keys)}
+        if state.layout and state.layout != layout:
+            raise ValueError(f"{self.path} has the layout {state.layout}, not {layout}")
+        return layout
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
@@ -232,7 +243,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16) -> None:
         self.keys = list(keys)
-        self._log = Table(spark, path)
+        self._log = Table(spark, path, keys=self.keys)
         self._fold_after = fold_after
 
     def create(self, schema: StructType) -> None:
@@ -250,9 +261,9 @@ class KeyedTable:
             rows = rows.withColumn(self.REMOVED, F.lit(False))
         self._log.append(rows.withColumn(self._ORDER, F.lit(state.number).cast("bigint")), batch)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        state = self._log.version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The row of every key as of a version, by default the newest."""
+        state = self._log.version(version)
         changes = self._log.read(state.number or None)
         current = self._current(changes) if len(state.folders) > 1 else changes.where(~F.col(self.REMOVED))
         return current.drop(self.REMOVED, self._ORDER)
@@ -261,6 +272,14 @@ class KeyedTable:
         return latest_per_key(changes, self.keys, [self._ORDER]).where(~F.col(self.REMOVED))
 
 
+def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
+    """The existing table in a folder, with the layout that it was written in."""
+    layout = Table(spark, path).version().layout
+    if not layout:
+        raise FileNotFoundError(f"no table at {path}")
+    return KeyedTable(spark, path, layout["keys"]) if layout["keys"] else Table(spark, path, **layout)
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 

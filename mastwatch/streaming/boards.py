@@ -27,7 +27,7 @@ from mastwatch.sources.progress import Batch, StreamOptions
 from mastwatch.sources.storage import materialize
 from mastwatch.sources.tables import KeyedTable
 from mastwatch.streaming.clock import interval_text
-from mastwatch.streaming.runner import kept, start
+from mastwatch.streaming.runner import start
 
 
 def tower_board(spark: SparkSession, path: str) -> KeyedTable:
@@ -151,10 +151,10 @@ def start_regional_risk(updates: DataFrame, board: KeyedTable, options: StreamOp
     def rate(current: DataFrame) -> DataFrame:
         return regional_risk(usable_cells(current)).drop("umts_count", "gsm_count")
 
-    def update(changed: DataFrame, batch: Batch) -> None:
-        with kept(changed):
-            cells.upsert(changed, batch)
-            areas = materialize(changed.select("area").distinct())
+    def update(rows: DataFrame, batch: Batch) -> None:
+        changed = materialize(rows)
+        cells.upsert(changed, batch)
+        areas = changed.select("area").distinct()
         rated = rate(cells.read().join(areas, "area", "left_semi")).join(areas, "area", "right")
         board.upsert(rated.withColumn(KeyedTable.REMOVED, F.col("total_towers").isNull()), batch)
 
