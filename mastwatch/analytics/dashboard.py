@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch import schemas
-from mastwatch.analytics.readings import alerting_readings, once_each
+from mastwatch.analytics.readings import alerting_readings, flooding_towers, once_each
 from mastwatch.analytics.weather import latest_observations, with_observed_weather
 from mastwatch.functions.geo import has_coordinates
 from mastwatch.functions.rules import RULES, Rules
@@ -33,7 +33,7 @@ def alert_map(readings: DataFrame, observations: DataFrame, rules: Rules = RULES
         .select("tower_id", "operator", "lat", "lon", "event_time", "alert_type", "reading_id")
     )
     latest = latest_per_key(alerts, ["tower_id"], ["event_time", "reading_id"]).drop("reading_id")
-    with_weather = with_observed_weather(latest, observations, "event_time", max_age=None)
+    with_weather = with_observed_weather(latest, observations, "event_time", flooding_towers(observations))
     return _coloured(with_weather.withColumn("weather_impact", weather_impact("weather")).drop("weather"))
 
 

@@ -78,7 +78,8 @@ def field_profile(messages: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     layouts = (
-        messages.where(is_json_object(payload))
+        computed_once(messages, "is_object", is_json_object(payload))
+        .where("is_object")
         .groupBy(F.json_object_keys(payload).alias("names"), field_types(payload).alias("types"))
         .agg(
             F.count("*").alias("messages"),

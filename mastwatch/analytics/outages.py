@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastwatch.analytics.readings import degraded_readings, valid_readings
+from mastwatch.analytics.readings import degraded_readings, flooding_towers, valid_readings
 from mastwatch.analytics.weather import WEATHER_MAX_AGE, with_observed_weather
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.times import DAY, period_number, period_start, shifted
@@ -157,7 +157,8 @@ def outage_weather_cause(
     """Each outage's cause: WEATHER if most of its observed towers had bad weather as the window ended."""
     tick = timedelta(microseconds=1)
     last_instant = shifted("window_start", rules.window - tick)
-    towers = with_observed_weather(_affected_towers(readings, rules), observations, last_instant, max_age - tick)
+    affected, hot = _affected_towers(readings, rules), flooding_towers(observations)
+    towers = with_observed_weather(affected, observations, last_instant, hot, max_age - tick)
     observed, in_bad_weather = F.col("observed_towers"), F.col("weather_towers")
     cause = F.when(observed == 0, "UNKNOWN").when(2 * in_bad_weather > observed, "WEATHER").otherwise("TECHNICAL")
     return (

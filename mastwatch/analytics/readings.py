@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.operators.columns import finite_only, having
+from mastwatch.operators.skew import hot_keys
 
 
 def valid_readings(readings: DataFrame, *required: str, rules: Rules = RULES) -> DataFrame:
     """The readings that pass validation and have the ``required`` columns, with null in place of NaN."""
-    present = having(readings, *required) if required else readings
-    return finite_only(present.where(rules.is_valid()))
+    return finite_only(having(readings, *required).where(rules.is_valid()))
 
 
 def alerting_readings(readings: DataFrame, *required: str, rules: Rules = RULES) -> DataFrame:
@@ -32,3 +32,8 @@ def once_each(readings: DataFrame, *columns: Column | str) -> DataFrame:
     Copies are equal in every column, so this is a hash aggregate over just the columns that are needed.
     """
     return readings.select("reading_id", *columns).distinct()
+
+
+def flooding_towers(*tables: DataFrame) -> Column:
+    """The condition that a row's tower has too many rows in these tables for one task."""
+    return hot_keys(["tower_id"], *tables)

@@ -14,6 +14,7 @@ from mastwatch.functions.values import floor_div, one_row_each
 from mastwatch.operators.columns import finite_only, having
 from mastwatch.operators.keyed import latest_per_key
 from mastwatch.operators.ordered import running, runs, total
+from mastwatch.operators.skew import hot_keys
 
 CELL_KEY = ("mcc", "net", "area", "cell")
 NEWEST_RECORD = ("updated", "record_id")
@@ -88,14 +89,18 @@ def cell_history(cells: DataFrame) -> DataFrame:
     tracked = ("radio", "lat", "lon", "range_m")
     records = finite_only(having(cells, *CELL_KEY, "updated").select(*CELL_KEY, *NEWEST_RECORD, *tracked))
     updates = latest_per_key(records, [*CELL_KEY, "updated"], ["record_id"])
-    versions = runs(updates, CELL_KEY, ["updated"], floor_div(F.col("updated"), _SECONDS_PER_DAY), tracked)
-    path = [floor_div(F.col("first"), _SECONDS_PER_DAY), F.col("first")]
-    return running(versions, CELL_KEY, path, {"version_no": total(F.lit(1))}).select(
+    hot = hot_keys(CELL_KEY, records)
+
+    def day_if_hot(time: str) -> Column:
+        return F.when(hot, floor_div(F.col(time), _SECONDS_PER_DAY))
+
+    versions = runs(updates, CELL_KEY, ["updated"], day_if_hot("updated"), tracked)
+    return running(versions, CELL_KEY, [day_if_hot("first"), F.col("first")], {"version_no": total(F.lit(1))}).select(
         *CELL_KEY,
         F.col("version_no").cast("int"),
         *tracked,
         F.col("first").alias("valid_from"),
-        F.col("next_first").alias("valid_to"),
+        F.col("next.first").alias("valid_to"),
     )
 
 

@@ -11,9 +11,10 @@ from mastwatch.functions.values import floor_div
 from mastwatch.operators.columns import finite_only, having
 from mastwatch.operators.keyed import lookup
 from mastwatch.operators.ordered import running, total
+from mastwatch.operators.skew import hot_keys
 
-# An area's towers are ranked in up to 2 ** _SLICE_BITS tasks.
-_SLICE_BITS = 10
+# A crowded area's towers are ranked in up to 2 ** _SLICE_BITS tasks.
+_SLICE_BITS = 13
 
 
 def draw_entries(towers: DataFrame, size: int, seed: int) -> DataFrame:
@@ -27,7 +28,7 @@ def draw_per_area(inventory: DataFrame, one_in: int = 20, seed: int = 0) -> Data
     towers = having(current_towers(inventory, "area", "lat", "lon"), "area").where(has_coordinates())
     sizes = towers.groupBy("area").agg(F.count("*").alias("area_towers"))
     lot = _lot("tower_id", seed)
-    path = [F.shiftright(lot, 64 - _SLICE_BITS), F.struct(lot, "tower_id")]
+    path = [F.when(hot_keys(["area"], inventory), F.shiftright(lot, 64 - _SLICE_BITS)), F.struct(lot, "tower_id")]
     quota = floor_div(F.col("area_towers") + (one_in - 1), one_in)
     return (
         lookup(running(towers, ["area"], path, {"place": total(F.lit(1))}), sizes, ["area"], "inner")

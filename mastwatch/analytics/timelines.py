@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.analytics.readings import once_each, valid_readings
+from mastwatch.analytics.readings import flooding_towers, once_each, valid_readings
 from mastwatch.functions.rules import RULES, Rules, has_plausible_clock
-from mastwatch.functions.times import HOUR, micros, period_number, seconds_between
+from mastwatch.functions.times import HOUR, micros, seconds_between
 from mastwatch.operators.keyed import latest_per_key
-from mastwatch.operators.ordered import TIME_SLICE, runs, total, trailing
+from mastwatch.operators.ordered import runs, time_slice, total, trailing
 from mastwatch.schemas import MEASURES
 
 
@@ -23,8 +23,8 @@ def stuck_sensors(readings: DataFrame, min_readings: int = 6, rules: Rules = RUL
         ["tower_id", "event_time"],
         ["reading_id"],
     )
-    time_slice = period_number("event_time", TIME_SLICE)
-    return runs(instants, ["tower_id"], ["event_time"], time_slice, MEASURES.names, min_readings).select(
+    slices = time_slice("event_time", flooding_towers(readings))
+    return runs(instants, ["tower_id"], ["event_time"], slices, MEASURES.names, min_readings).select(
         "tower_id",
         F.col("first").alias("started_at"),
         F.col("last").alias("ended_at"),
@@ -37,18 +37,18 @@ def recovery_times(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Per tower, how often it fell into alert and how long it took until its next healthy reading."""
     valid = valid_readings(readings, "tower_id", "event_time", rules=rules).where(has_plausible_clock())
     states = once_each(valid, "tower_id", "event_time", rules.is_alerting().eqNullSafe(True).alias("alerting"))
-    time_slice = period_number("event_time", TIME_SLICE)
-    recovery_s = seconds_between("first", "next_first")
+    slices = time_slice("event_time", flooding_towers(readings))
+    recovery_s = seconds_between("first", "next.first")
     return (
-        runs(states, ["tower_id"], ["event_time", "reading_id"], time_slice, ["alerting"])
+        runs(states, ["tower_id"], ["event_time", "reading_id"], slices, ["alerting"])
         .where("alerting")
         .groupBy("tower_id")
         .agg(
             F.count("*").alias("faults"),
-            F.count("next_first").alias("recovered"),
+            F.count("next").alias("recovered"),
             F.avg(recovery_s).alias("avg_recovery_s"),
             F.max(recovery_s).alias("max_recovery_s"),
-            F.max(F.when(F.col("next_first").isNull(), F.col("first"))).alias("open_since"),
+            F.max(F.when(F.col("next").isNull(), F.col("first"))).alias("open_since"),
         )
     )
 
@@ -71,7 +71,7 @@ def baseline_drops(
     variance = F.try_divide(F.col("squares") - F.col("sum") * mean_margin, count - 1)
     unique = once_each(valid, "tower_id", "event_time", "signal_strength")
     return (
-        trailing(unique, ["tower_id"], "event_time", baseline, sums)
+        trailing(unique, ["tower_id"], "event_time", baseline, sums, flooding_towers(readings))
         .withColumn("baseline_mean", mean_margin + rules.weak_signal)
         .withColumn("baseline_stddev", F.sqrt(F.greatest(variance, F.lit(0.0))))
         .withColumn("z_score", F.try_divide(signal - F.col("baseline_mean"), "baseline_stddev"))

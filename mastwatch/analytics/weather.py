@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch import schemas
-from mastwatch.analytics.readings import valid_readings
+from mastwatch.analytics.readings import flooding_towers, valid_readings
 from mastwatch.functions.geo import has_coordinates
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.times import HOUR, period_number
@@ -51,11 +51,14 @@ def latest_observations(observations: DataFrame) -> DataFrame:
 
 
 def with_observed_weather(
-    rows: DataFrame, observations: DataFrame, time: Column | str, max_age: timedelta | None
+    rows: DataFrame, observations: DataFrame, time: Column | str, hot: Column, max_age: timedelta | None = None
 ) -> DataFrame:
-    """Add the struct ``weather``: the tower's last observation at or before ``time``, or null."""
+    """Add the struct ``weather``: the tower's last observation at or before ``time``, or null.
+
+    ``hot`` marks the towers that flood either side.
+    """
     history = observations.select("tower_id", *_NEWEST_OBSERVATION, "rain", "wind_speed", "cloud_cover")
-    return as_of_join(rows, finite_only(history), ["tower_id"], time, _NEWEST_OBSERVATION, "weather", max_age)
+    return as_of_join(rows, finite_only(history), ["tower_id"], time, _NEWEST_OBSERVATION, "weather", hot, max_age)
 
 
 def alert_rate_by_weather(
@@ -67,7 +70,7 @@ def alert_rate_by_weather(
     )
     impact = F.when(F.col("weather").isNull(), "UNKNOWN").otherwise(weather_impact("weather"))
     return (
-        with_observed_weather(measured, observations, "event_time", max_age)
+        with_observed_weather(measured, observations, "event_time", flooding_towers(readings, observations), max_age)
         .groupBy("radio", impact.alias("weather_impact"))
         .agg(
             F.count("*").alias("readings"),

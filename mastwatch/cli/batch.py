@@ -18,8 +18,7 @@ from mastwatch.jobs import events, history, marts, towers, training
 from mastwatch.jobs.weather import sample_weather
 from mastwatch.sources.csv_files import RegistryExport, read_tower_list
 from mastwatch.sources.feeds import open_feed
-from mastwatch.sources.tables import Table
-from mastwatch.streaming.landing import event_table
+from mastwatch.sources.tables import Table, dated_table
 
 _EXPORT = "the registry export: CSV without a header"
 _LIST = "folder of the tower list"
@@ -100,24 +99,24 @@ def _sample_weather(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the event table into few large files, without rows that were delivered twice."""
-    events.compact_events(event_table(spark, args.event_table), args.date)
+    events.compact_events(dated_table(spark, args.event_table), args.date)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Validate dead letters again, under the limits given, and add those that pass to the event table."""
     dead_letters = open_feed(args.dead_letters).read(spark, schemas.DEAD_LETTER).distinct()
-    table, remaining = event_table(spark, args.event_table), Table(spark, args.remaining)
+    table, remaining = dated_table(spark, args.event_table), Table(spark, args.remaining)
     events.admit_messages(dead_letters, table, remaining, arguments.rules(args), replayed=True)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute the outage history, late readings included."""
-    history.backfill_outages(_readings(spark, args), history.daily_table(spark, args.out), arguments.rules(args))
+    history.backfill_outages(_readings(spark, args), dated_table(spark, args.out), arguments.rules(args))
 
 
 def _daily_kpis(spark: SparkSession, args: Namespace) -> None:
     """Recompute the towers' daily figures."""
-    table = history.daily_table(spark, args.out)
+    table = dated_table(spark, args.out)
     history.update_daily_kpis(_readings(spark, args), table, args.date or (), arguments.rules(args))
 
 

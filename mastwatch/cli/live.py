@@ -17,14 +17,13 @@ from mastwatch.cli import arguments
 from mastwatch.cli.arguments import FEED_HELP, add_command
 from mastwatch.sources.external import CatalogTable
 from mastwatch.sources.feeds import open_feed
-from mastwatch.sources.tables import Table
+from mastwatch.sources.tables import EVENT_DATE, Table, dated_table
 from mastwatch.streaming import boards
 from mastwatch.streaming.chain import STAGES, LiveChain, LiveOutputs
 from mastwatch.streaming.clock import finish
 from mastwatch.streaming.dedup import start_resend_dedup
 from mastwatch.streaming.detection import ALERT_LEVELS, start_detection
 from mastwatch.streaming.episodes import start_alert_episodes
-from mastwatch.streaming.landing import EVENT_DATE
 from mastwatch.streaming.runner import wait_for
 from mastwatch.streaming.scoring import start_fault_scoring
 from mastwatch.streaming.silences import start_silence_watch
@@ -154,7 +153,7 @@ def _start_monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
         case "silences":
             return start_silence_watch(stream(), Table(spark, out), options)
         case "dedup":
-            return start_resend_dedup(stream(), Table(spark, out), options, lateness)
+            return start_resend_dedup(stream(), dated_table(spark, out), options, lateness)
         case "weather":
             return boards.start_latest_weather(stream("weather_observations"), boards.tower_board(spark, out), options)
         case "risk":

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.analytics.kpis import tower_daily_kpis
@@ -16,25 +16,20 @@ from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.times import DAY, utc_date
 from mastwatch.operators.columns import stacked
 from mastwatch.sources.storage import materialize
-from mastwatch.sources.tables import Table
-
-
-def daily_table(spark: SparkSession, path: str) -> Table:
-    """A history table laid out by ``event_date``."""
-    return Table(spark, path, partition_by="event_date")
+from mastwatch.sources.tables import EVENT_DATE, Table
 
 
 def backfill_outages(readings: DataFrame, history: Table, rules: Rules = RULES) -> None:
     """Recompute the outages of every window in which ``readings`` has valid rows; other windows stay."""
-    outages = outage_history(readings, rules=rules).withColumn("event_date", utc_date("window_start"))
+    outages = outage_history(readings, rules=rules).withColumn(EVENT_DATE, utc_date("window_start"))
     if not history.exists():
-        history.replace(outages.hint("rebalance", "event_date"))
+        history.replace(outages.hint("rebalance", EVENT_DATE))
         return
     valid = valid_readings(readings, "event_time", rules=rules)
     windows = materialize(valid.select(rules.window_start()).distinct())
     dates = [day for (day,) in windows.select(utc_date("window_start")).distinct().collect()]
-    untouched = history.read().where(F.col("event_date").isin(dates)).join(windows, "window_start", "left_anti")
-    history.replace_partitions(stacked(outages, untouched).hint("rebalance", "event_date"), dates)
+    untouched = history.read(partitions=dates).join(windows, "window_start", "left_anti")
+    history.replace_partitions(stacked(outages, untouched).hint("rebalance", EVENT_DATE), dates)
 
 
 def update_daily_kpis(
@@ -45,7 +40,7 @@ def update_daily_kpis(
         first, last = (datetime.combine(day, time(), timezone.utc) for day in (min(dates), max(dates)))
         in_range = (F.col("event_time") >= first) & (F.col("event_time") < last + DAY)
         readings = readings.where(in_range & utc_date("event_time").isin(list(dates)))
-    table.replace_partitions(tower_daily_kpis(readings, rules).hint("rebalance", "event_date"), dates)
+    table.replace_partitions(tower_daily_kpis(readings, rules).hint("rebalance", EVENT_DATE), dates)
 
 
 def store_tower_sketches(readings: DataFrame, sketches: Table, rules: Rules = RULES) -> None:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.models.faults import compare_with_limits, fault_examples, train_fault_model, with_fault_score
 from mastwatch.models.logistic import is_held_out
-from mastwatch.sources.storage import materialize
+from mastwatch.sources.storage import stage
 
 log = logging.getLogger(__name__)
 
 
 def train_and_assess(readings: DataFrame, model_path: str, rules: Rules = RULES) -> DataFrame:
     """Save a model that has not seen the held-out towers, report how it does on them, and score all towers."""
-    examples = materialize(fault_examples(readings, "tower_id", rules=rules)).select("*", is_held_out())
+    examples = stage(fault_examples(readings, "tower_id", rules=rules)).select("*", is_held_out())
     model = train_fault_model(examples.where(~F.col("held_out")))
     model.save(model_path)
     scored = with_fault_score(examples, model)

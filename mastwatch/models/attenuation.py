@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.analytics.readings import once_each, valid_readings
+from mastwatch.analytics.readings import flooding_towers, once_each, valid_readings
 from mastwatch.analytics.weather import WEATHER_MAX_AGE, with_observed_weather
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.operators.columns import conformed, having, literal_rows
@@ -26,7 +26,8 @@ def signal_attenuation(readings: DataFrame, observations: DataFrame, rules: Rule
     """
     valid = valid_readings(readings, "tower_id", "event_time", "is_peak_hour", rules=rules)
     unique = once_each(valid, "tower_id", "event_time", "signal_strength", F.col("is_peak_hour").cast("int"))
-    matched = with_observed_weather(unique, observations, "event_time", WEATHER_MAX_AGE)
+    hot = flooding_towers(readings, observations)
+    matched = with_observed_weather(unique, observations, "event_time", hot, WEATHER_MAX_AGE)
     examples = having(matched.select("weather.*", "is_peak_hour", "signal_strength"), *TERMS)
     moments = Moments.from_row(examples.agg(*Moments.aggregates([*TERMS, "signal_strength"])).first())
     coefficients, r_squared = _least_squares(moments)

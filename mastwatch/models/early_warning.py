@@ -9,7 +9,7 @@ from mastwatch.analytics.readings import valid_readings
 from mastwatch.functions.rules import NETWORK_ZONE, PEAK_HOURS, RULES, Rules
 from mastwatch.functions.times import hour_of_day, period_number, shifted
 from mastwatch.models.logistic import fit_logistic, is_held_out, probability, ramps
-from mastwatch.sources.storage import materialize
+from mastwatch.sources.storage import stage
 
 
 def calm_windows(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -43,7 +43,7 @@ def calm_windows(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def early_warnings(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Every calm window with the probability of an alert in the next, learnt from the towers not held out."""
-    calm = materialize(calm_windows(readings, rules))
+    calm = stage(calm_windows(readings, rules))
     features = _features(rules)
     model = fit_logistic(calm.where(~F.col("held_out")), features, "alerts_next")
     score = probability(model, features).alias("score")

@@ -11,6 +11,7 @@ from mastwatch.functions.rules import RULES, Rules, has_plausible_drop_rate
 from mastwatch.functions.towers import radio_score
 from mastwatch.models.logistic import Quality, fit_logistic, probability, quality, ramps
 from mastwatch.schemas import MEASURES
+from mastwatch.sources.storage import materialize
 
 
 def fault_examples(readings: DataFrame, *required: str, rules: Rules = RULES) -> DataFrame:
@@ -27,7 +28,7 @@ def train_fault_model(examples: DataFrame) -> LogisticRegressionModel:
     """
     inputs = _inputs()
     counted = examples.withColumns(inputs).groupBy(*inputs, "is_anomaly").count()
-    return fit_logistic(counted, _features(), "is_anomaly", F.col("count"))
+    return fit_logistic(materialize(counted), _features(), "is_anomaly", F.col("count"))
 
 
 def with_fault_score(readings: DataFrame, model: LogisticRegressionModel) -> DataFrame:

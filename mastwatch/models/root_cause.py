@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.analytics.inventory import current_towers
-from mastwatch.analytics.readings import once_each, valid_readings
+from mastwatch.analytics.readings import flooding_towers, once_each, valid_readings
 from mastwatch.analytics.weather import WEATHER_MAX_AGE, with_observed_weather
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.towers import radio_score
 from mastwatch.operators.columns import having
 from mastwatch.operators.keyed import lookup
-from mastwatch.sources.storage import materialize
+from mastwatch.sources.storage import stage
 
 CAUSES = ("local", "weather", "congestion", "regional")
 
@@ -51,21 +51,22 @@ def exposures(
         "tower_id",
         *described,
         "event_time",
-        rules.window_start(),
         rules.alert_type().alias("alert_type"),
         rules.is_degraded().eqNullSafe(True).cast("int").alias("degraded"),
         _level(F.col("connected_users"), _USER_LEVELS).alias("congestion"),
     )
-    placed = lookup(unique, listed, ["tower_id"]).withColumns(
+    placed = unique.join(stage(listed), "tower_id", "left").withColumns(
         {name: F.coalesce(f"entry.{name}", name) for name in described}
     )
-    placed = materialize(placed.withColumn("local", radio_score()).drop("entry", "radio"))
-    region = ["area", "operator", "window_start"]
-    regional = lookup(placed, _regional_levels(placed, region), [*region, "tower_id"]).fillna({"regional": 0})
+    placed = placed.withColumn("local", radio_score()).drop("entry", "radio")
+    hot = flooding_towers(readings, observations)
     weather = F.greatest(_level(F.col("weather.rain"), _RAIN_LEVELS), _level(F.col("weather.wind_speed"), _WIND_LEVELS))
+    observed = with_observed_weather(placed, observations, "event_time", hot, WEATHER_MAX_AGE)
+    own = stage(observed.withColumns({"weather": weather, "window_start": rules.window_start()}))
+    region = ["area", "operator", "window_start"]
     return (
-        with_observed_weather(regional, observations, "event_time", WEATHER_MAX_AGE)
-        .withColumn("weather", weather)
+        own.join(stage(_regional_levels(own, region)), [*region, "tower_id"], "left")
+        .fillna({"regional": 0})
         .select("reading_id", "tower_id", "event_time", "alert_type", *CAUSES)
     )
 
@@ -105,7 +106,7 @@ def root_causes(
     readings: DataFrame, observations: DataFrame, inventory: DataFrame, rules: Rules = RULES
 ) -> DataFrame:
     """Learn the hazards from all readings and attribute every alert."""
-    exposed = materialize(exposures(readings, observations, inventory, rules))
+    exposed = exposures(readings, observations, inventory, rules)
     return attribute_alerts(exposed, fit_hazards(exposed))
 
 

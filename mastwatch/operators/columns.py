@@ -10,17 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mastwatch.functions.values import finite, one_row_each
+from mastwatch.functions.values import one_row_each
 
 
 def finite_only(rows: DataFrame) -> DataFrame:
     """The rows with null in place of every NaN and infinite double."""
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+    cleaned = "if(abs(`{0}`) < double('inf'), `{0}`, null) AS `{0}`"
+    return rows.selectExpr(*((cleaned if kind == "double" else "`{0}`").format(name) for name, kind in rows.dtypes))
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, the filter reaches the scan."""
-    return rows.where(reduce(Column.__and__, (F.col(name).isNotNull() for name in columns)))
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns)) if columns else rows
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -35,8 +36,8 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; those that the rows lack are null."""
     present = set(rows.columns)
-    values = {name: F.col(name) if name in present else F.lit(None) for name in schema.names}
-    return rows.select(*(value.cast(schema[name].dataType).alias(name) for name, value in values.items()))
+    columns = (f"`{name}`" if name in present else f"null AS `{name}`" for name in schema.names)
+    return rows.selectExpr(*columns).to(schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Order-dependent computations that never sort a whole key in one task.
+"""Order-dependent computations that never sort a hot key in one task.
 
 A plain window over ``tower_id`` hands a flooding tower's entire history to one task, and a window
-without keys hands it the entire table. These operators cut the order into slices, work on all slices in
-parallel, and pass only one summary row per slice to a second, small window that links them.
+without keys hands it the entire table. These operators cut such an order into slices, work on all slices
+in parallel, and pass only a summary of each slice to a second, small window that links them. Ordinary
+keys are not sliced and cost what a plain window costs; ``skew.hot_keys`` tells the two apart.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mastwatch.functions.times import micros, period_number
+from mastwatch.functions.times import DAY, SECOND, micros, period_number
 from mastwatch.functions.values import as_column, floor_div
 from mastwatch.operators.columns import having, stacked
 from mastwatch.sources.storage import materialize
 
-# The stretch of one key's time that a task sorts. Shorter slices spread a flood over more tasks.
-TIME_SLICE = timedelta(minutes=20)
+# The stretch of a hot key's time that one task sorts: a day's flood spreads over 8,640 of them.
+TIME_SLICE = timedelta(seconds=10)
 
 _ROWS_PER_SLICE = 2**20
+_SLICES_PER_SPAN = 400
+_BEFORE_ANY_TIME_US = -(2**62)
 
 
 class Fold(NamedTuple):
@@ -48,6 +51,11 @@ def maximum(value: Column | str) -> Fold:
     return Fold(as_column(value), F.max, F.greatest)
 
 
+def time_slice(time: Column | str, hot: Column) -> Column:
+    """The number of the slice that holds a hot key's row; null for other keys, which stay whole."""
+    return F.when(hot, period_number(time, TIME_SLICE))
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -57,9 +65,10 @@ def running(
 ) -> DataFrame:
     """Add running sums, minima or maxima within each key, as columns named like ``folds``.
 
-    ``path`` is a row's position from coarse to fine, such as hour, second and instant, and is never
-    null. A task sorts only rows that agree in all but the last step. A fold covers all earlier rows and,
-    if ``inclusive``, those at the same position; if not, the last step must be an integer.
+    ``path`` is a row's position from coarse to fine, such as hour, second and instant. A task sorts only
+    rows that agree in all but the last step. The coarse steps are null for a key that is to stay whole;
+    the last is never null. A fold covers all earlier rows and, if ``inclusive``, those at the same
+    position; if not, the last step must be an integer.
     """
     steps = {f"_step{number}": step for number, step in enumerate(path)}
     placed = rows.withColumns(steps | {name: fold.value for name, fold in folds.items()})
@@ -87,7 +96,7 @@ def _scan(
     scans = {name: fold.across_rows(name).over(window) for name, fold in folds.items()}
     if not coarse:
         return rows.withColumns(scans)
-    slices = _summarise(rows, [*keys, *coarse], folds)
+    slices = _summarise(having(rows, *coarse), [*keys, *coarse], folds)
     carried = _scan(slices, keys, coarse, folds, lambda w: w.rowsBetween(Window.unboundedPreceding, -1))
     # What came before a slice enters it as one extra row. That row has no fine step, so it sorts first.
     return having(stacked(rows, carried).withColumns(scans), fine)
@@ -98,32 +107,26 @@ def _summarise(rows: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) ->
 
 
 def trailing(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    length: timedelta,
-    folds: Mapping[str, Fold],
-    slices: int = 4,
+    rows: DataFrame, keys: Sequence[str], time: str, length: timedelta, folds: Mapping[str, Fold], hot: Column
 ) -> DataFrame:
     """Add folds over the key's rows from ``length`` before a row's time, inclusive, to it, exclusive.
 
     A sliding frame would add up its rows anew for every row, which is quadratic in a flood. Here the
-    span is made of three parts that are each a running fold: the start of the row's own slice, the whole
-    slices before it, and the end of the slice that lies ``length`` back. ``time`` is never null.
+    span is made of parts that are each a running fold: the start of the row's own slice, the end of the
+    slice that lies ``length`` back, and the whole slices in between. An ordinary key's slices are as long
+    as the span, so it has none in between. ``time`` is never null.
     """
-    if slices < 2 or micros(length) % slices:
-        raise ValueError(f"cannot cut {length} into {slices} equal slices")
-    place = {"_at": F.unix_micros(time), "_slice": period_number(time, length / slices), "_own": F.lit(True)}
-    own = rows.withColumns(place | {name: fold.value for name, fold in folds.items()})
-    echoes = own.select(
-        *keys,
-        (F.col("_at") + micros(length)).alias("_at"),
-        (F.col("_slice") + slices).alias("_slice"),
-        *(F.col(name).alias(f"_echo_{name}") for name in folds),
-    )
-    whole_slices = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - slices, -1)
-    carried = _summarise(own, [*keys, "_slice"], folds).withColumns(
-        {name: fold.across_rows(name).over(whole_slices) for name, fold in folds.items()}
+    if length < SECOND or length % SECOND:
+        raise ValueError(f"the span must last whole seconds, not {length}")
+    span = micros(length)
+    slice_number = floor_div(F.col("_at"), F.when(hot, span // _SLICES_PER_SPAN).otherwise(span))
+    values = {name: fold.value for name, fold in folds.items()}
+    own = rows.withColumns({"_at": F.unix_micros(time), "_own": F.lit(True)} | values)
+    # Each row has an echo one span later, in the slice in which it drops out of sight.
+    echoes = own.select(*keys, (F.col("_at") + span).alias("_at"), *(F.col(n).alias(f"_echo_{n}") for n in folds))
+    in_between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - _SLICES_PER_SPAN, -1)
+    carried = _summarise(own.where(hot).withColumn("_slice", slice_number), [*keys, "_slice"], folds).withColumns(
+        {name: fold.across_rows(name).over(in_between) for name, fold in folds.items()}
     )
     in_slice = Window.partitionBy(*keys, "_slice")
     before = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
@@ -134,7 +137,8 @@ def trailing(
         )
         for name, fold in folds.items()
     }
-    return stacked(own, echoes, carried).withColumns(results).where("_own").select(*rows.columns, *folds)
+    sliced = stacked(stacked(own, echoes).withColumn("_slice", slice_number), carried)
+    return sliced.withColumns(results).where("_own").select(*rows.columns, *folds)
 
 
 def as_of_join(
@@ -144,8 +148,8 @@ def as_of_join(
     time: Column | str,
     order: Sequence[str],
     name: str,
+    hot: Column,
     max_age: timedelta | None = None,
-    time_slice: timedelta = TIME_SLICE,
 ) -> DataFrame:
     """Give each row, as the struct ``name``, its key's newest history entry at or before ``time``.
 
@@ -155,16 +159,18 @@ def as_of_join(
     """
     fields = [*order, *(column for column in history.columns if column not in (*keys, *order))]
     entries = having(history, *keys, order[0]).select(
-        *keys, F.col(order[0]).alias("_time"), F.struct(*fields).alias(name)
+        *keys, F.unix_micros(order[0]).alias("_at"), F.struct(*fields).alias(name)
     )
-    asking = rows.withColumns({"_time": as_column(time), "_own": F.lit(True)})
-    path = [period_number("_time", time_slice), F.unix_micros("_time")]
-    matched = running(stacked(having(asking, "_time"), entries), keys, path, {name: maximum(name)})
+    # Rows without a time are scattered over the slices of a day on which there was no entry yet.
+    scattered = _BEFORE_ANY_TIME_US + F.pmod(F.xxhash64(*rows.columns), F.lit(micros(DAY)))
+    asking = rows.withColumns({"_at": F.coalesce(F.unix_micros(time), scattered), "_own": F.lit(True)})
+    at = F.col("_at")
+    path = [F.when(hot, floor_div(at, micros(TIME_SLICE))), at]
+    matched = running(stacked(asking, entries), keys, path, {name: maximum(name)}).where("_own")
+    entry = F.col(name)
     if max_age is not None:
-        age = F.unix_micros("_time") - F.unix_micros(F.col(name)[order[0]])
-        matched = matched.withColumn(name, F.when(age <= micros(max_age), F.col(name)))
-    timeless = asking.where(F.col("_time").isNull())
-    return stacked(matched.where("_own"), timeless).select(*rows.columns, name)
+        entry = F.when(F.unix_micros(entry[order[0]]) >= at - micros(max_age), entry)
+    return matched.select(*rows.columns, entry.alias(name))
 
 
 def runs(
@@ -177,41 +183,51 @@ def runs(
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows that agree in ``state``; null equals null.
 
-    Besides keys and state, a run has its ``length`` and three values of the first ``order`` column: its
-    own ``first`` and ``last``, and ``next_first`` of the run that follows. ``slice_number`` must not fall
-    along the order. Only the first and last run of each slice are brought together to be joined up.
+    Besides keys and state, a run has its ``length``, the ``first`` and ``last`` value of the first
+    ``order`` column, and the struct ``next`` with the ``first`` and the state of the run that follows.
+    ``slice_number`` must not fall along the order, and is null for a key that is to stay whole. Only the
+    first and last run of each slice are brought together to be joined up.
     """
-    value = F.struct(*state)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    pieces = (
-        rows.withColumn("_slice", slice_number)
-        .withColumn("_begins", ~value.eqNullSafe(F.lag(value).over(in_slice)))
-        .withColumn("_piece", F.count_if("_begins").over(_up_to_here(in_slice)))
-        .groupBy(*keys, "_slice", "_piece", *state)
-        .agg(F.min(order[0]).alias("first"), F.max(order[0]).alias("last"), F.count("*").alias("length"))
-        .withColumn("next_first", F.lead("first").over(in_slice.orderBy("_piece")))
-    )
-    is_inner = (F.col("_piece") > 1) & F.col("next_first").isNotNull()
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy("_slice", "_piece")
-    continues = (F.col("_piece") == 1) & value.eqNullSafe(F.lag(value).over(in_lane))
+    pieces = _runs_within_slices(rows.withColumn("_slice", slice_number), keys, order, state)
+    value, opens_slice = F.struct(*state), F.col("length") == F.col("_row")
+    is_inner = ~opens_slice & F.col("next").isNotNull()
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy("_slice", "_row")
+    continues = opens_slice & value.eqNullSafe(F.lag(value).over(in_lane))
+    following = F.coalesce("next", F.lead(F.struct("first", *state)).over(in_lane))
     return (
         pieces.where(~is_inner | (F.col("length") >= min_length))
         .withColumn("_lane", F.when(is_inner, F.col("_slice")))
-        .withColumns(
-            {"_begins": ~continues, "next_first": F.coalesce("next_first", F.lead("first").over(in_lane))}
-        )
-        .withColumn("_run", F.count_if("_begins").over(_up_to_here(in_lane)))
+        .withColumns({"_begins": ~continues, "next": following})
+        .withColumn("_run", F.count_if("_begins").over(in_lane))
         .groupBy(*keys, "_lane", "_run", *state)
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("length").alias("length"),
-            F.max_by("next_first", "_slice").alias("next_first"),
+            F.max_by("next", F.zeroifnull("_slice")).alias("next"),
         )
         .where(F.col("length") >= min_length)
         .drop("_lane", "_run")
     )
 
 
-def _up_to_here(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _runs_within_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
+    """The last row of each run, numbered within its slice as ``_row``. Inner rows are dropped early."""
+    value, time = F.struct(*state), F.col(order[0])
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    neighbours = {
+        "_row": F.row_number().over(in_slice),
+        "_begins": ~value.eqNullSafe(F.lag(value).over(in_slice)),
+        "next": F.lead(F.struct(time.alias("first"), *state)).over(in_slice),
+    }
+    begins, ends = F.col("_begins"), ~value.eqNullSafe(F.col("next").dropFields("first"))
+
+    def at_start(column: Column) -> Column:
+        return F.when(begins, column).otherwise(F.lag(column).over(in_slice))
+
+    return (
+        rows.withColumns(neighbours)
+        .where(begins | ends)
+        .withColumns({"first": at_start(time), "last": time, "length": F.col("_row") - at_start(F.col("_row")) + 1})
+        .where(ends)
+    )

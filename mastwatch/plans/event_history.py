@@ -17,7 +17,7 @@ from mastwatch.jobs.events import admit_messages, compact_events, replay_dead_le
 from mastwatch.operators.columns import conformed, having, stacked
 from mastwatch.plans.replay import Replay
 from mastwatch.sources.archive import read_table
-from mastwatch.streaming.landing import EVENT_DATE, event_table
+from mastwatch.sources.tables import EVENT_DATE
 
 COMMIT_TIMES = (datetime(2026, 2, 10, 18, tzinfo=timezone.utc), datetime(2026, 2, 11, tzinfo=timezone.utc))
 SCHEMA_CHANGE_TIME = datetime(2026, 2, 11, 8, 30, tzinfo=timezone.utc)
@@ -64,7 +64,7 @@ def event_table_schema_evolution(
 
 def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events in small files, as live appends leave them, compact them, and count each date."""
-    table = event_table(spark, Replay(spark, data_dir).path("event_table"))
+    table = Replay(spark, data_dir).dated_table("event_table")
     events = _events(spark, data_dir).withColumn(EVENT_DATE, utc_date("event_time"))
     table.append(events.repartition(2 * spark.sparkContext.defaultParallelism, period_number("received_at", MINUTE)))
     before = table.read().groupBy(EVENT_DATE).agg(F.count("*").alias("rows_before"))
@@ -81,7 +81,7 @@ def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_replay(spark: SparkSession, data_dir: str, signal_floor: float = -140.0) -> DataFrame:
     """The event table after the dead letters were validated again under a lower signal floor."""
     run = Replay(spark, data_dir)
-    events, dead_letters = event_table(spark, run.path("event_table")), run.table("dead_letters")
+    events, dead_letters = run.dated_table("event_table"), run.table("dead_letters")
     admit_messages(read_table(spark, data_dir, "tower_messages"), events, dead_letters)
     replay_dead_letters(events, dead_letters, Rules(signal_floor=signal_floor))
     return events.read().select(

@@ -17,7 +17,7 @@ from mastwatch.streaming.chain import LiveChain, LiveOutputs
 from mastwatch.streaming.clock import finish
 from mastwatch.streaming.detection import REGIONAL, TOWER, start_detection
 from mastwatch.streaming.enrichment import start_enrichment
-from mastwatch.streaming.landing import event_table, start_landing
+from mastwatch.streaming.landing import start_landing
 from mastwatch.streaming.serving import start_enriched_table, start_realtime_table
 from mastwatch.streaming.validation import start_validation
 
@@ -62,7 +62,7 @@ def weather_enrichment_stream(
 def event_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after all valid events have landed in it."""
     run = Replay(spark, data_dir)
-    table = event_table(spark, run.path("event_table"))
+    table = run.dated_table("event_table")
     events = valid_events(run.stream("tower_messages"))
     start_landing(events, table, run.table("quarantine"), run.options()).awaitTermination()
     return table.read().select(*schemas.EVENT.names)

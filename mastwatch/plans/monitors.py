@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.plans.replay import Replay
+from mastwatch.sources.tables import EVENT_DATE
 from mastwatch.streaming import boards
 from mastwatch.streaming.clock import finish
 from mastwatch.streaming.dedup import start_resend_dedup
@@ -57,9 +58,9 @@ def regional_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct reading once, without redeliveries and resends."""
     run = Replay(spark, data_dir)
-    output = run.table("readings")
+    output = run.dated_table("readings")
     start_resend_dedup(run.stream("tower_readings"), output, run.options()).awaitTermination()
-    return output.read()
+    return output.read().drop(EVENT_DATE)
 
 
 def alert_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:

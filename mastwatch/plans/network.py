@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.analytics import kpis, sketches, timelines
 from mastwatch.functions.rules import NETWORK_ZONE
-from mastwatch.jobs.history import daily_table, store_tower_sketches, update_daily_kpis
+from mastwatch.jobs.history import store_tower_sketches, update_daily_kpis
 from mastwatch.plans.replay import Replay
 from mastwatch.sources.archive import read_table
 
@@ -18,7 +18,7 @@ def peak_hour_profile(spark: SparkSession, data_dir: str, zone: str = NETWORK_ZO
 
 def tower_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each tower's daily quality and time in alert."""
-    table = daily_table(spark, Replay(spark, data_dir).path("daily_kpis"))
+    table = Replay(spark, data_dir).dated_table("daily_kpis")
     update_daily_kpis(_readings(spark, data_dir), table)
     return table.read()
 

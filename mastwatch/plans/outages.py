@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.analytics import coverage, outages
-from mastwatch.jobs.history import backfill_outages, daily_table
+from mastwatch.jobs.history import backfill_outages
 from mastwatch.plans.replay import Replay
 from mastwatch.sources.archive import read_table
+from mastwatch.sources.tables import EVENT_DATE
 
 
 def regional_outages_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored outage history, late readings included, showing what live detection missed."""
-    history = daily_table(spark, Replay(spark, data_dir).path("outages"))
+    history = Replay(spark, data_dir).dated_table("outages")
     backfill_outages(_readings(spark, data_dir), history)
-    return history.read().drop("event_date")
+    return history.read().drop(EVENT_DATE)
 
 
 def outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from mastwatch.sources.archive import stream_table
 from mastwatch.sources.feeds import FolderFeed
 from mastwatch.sources.progress import StreamOptions
 from mastwatch.sources.storage import work_folder
-from mastwatch.sources.tables import Table
+from mastwatch.sources.tables import Table, dated_table
 
 
 class Replay:
@@ -31,6 +31,10 @@ class Replay:
         """A stored table of this run."""
         return Table(self.spark, self.path(name))
 
+    def dated_table(self, name: str) -> Table:
+        """A stored table of this run that is laid out by date."""
+        return dated_table(self.spark, self.path(name))
+
     def options(self, stage: str = "job") -> StreamOptions:
         """Settings for a streaming job that works through its input and stops."""
         return StreamOptions(self.path("progress")).stage(stage)

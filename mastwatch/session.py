@@ -6,6 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These are fixed once a session exists. Noting the call site of every expression doubles the time that
+# building a plan takes, which the live jobs pay in each micro-batch.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,8 +23,7 @@ DEFAULT_SETTINGS = {
 
 def build_session(name: str = "mastwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. ``settings`` and whatever ``spark-submit`` was given win over the defaults."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in DEFAULT_SETTINGS.items():
         if not given.contains(key):

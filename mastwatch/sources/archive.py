@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.schemas import ARCHIVE_TABLES
+from mastwatch.sources import storage
 from mastwatch.sources.feeds import FolderFeed
 from mastwatch.sources.progress import StreamOptions
 
+# Spark makes no split smaller than the first; the second is enough compressed JSON to keep a task busy.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_PAYLOAD_BYTES_PER_TASK = 128 * 2**10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the archive keeps a table."""
@@ -16,11 +21,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An archived table under its declared schema."""
-    return spark.read.schema(ARCHIVE_TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _spread_payloads(spark.read.schema(ARCHIVE_TABLES[name]).parquet(path), path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
     """An archived table as a stream, read in place."""
-    # A stream would wait for a missing table to appear; a batch read reports it.
-    schema = read_table(spark, data_dir, name).schema
-    return FolderFeed(table_path(data_dir, name), "parquet").stream(spark, schema, options)
+    path = table_path(data_dir, name)
+    # A stream would wait for a missing table to appear.
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
+    return _spread_payloads(FolderFeed(path, "parquet").stream(spark, ARCHIVE_TABLES[name], options), path)
+
+
+def _spread_payloads(rows: DataFrame, path: str) -> DataFrame:
+    """Share out messages that would leave cores idle while they are parsed. Large tables are not shuffled."""
+    if "message_id" not in rows.columns:
+        return rows
+    spark = rows.sparkSession
+    size, cores = storage.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _PAYLOAD_BYTES_PER_TASK)
+    return rows.repartition(tasks, "message_id") if size // _SMALLEST_SPLIT_BYTES < tasks // 2 else rows

@@ -25,6 +25,8 @@ from mastwatch.sources import storage
 from mastwatch.sources.feeds import evaluate_only
 from mastwatch.sources.progress import Batch
 
+EVENT_DATE = "event_date"
+
 _CSV = {
     "header": "true",
     "escape": '"',
@@ -85,12 +87,15 @@ class Table:
         stored = json.loads(storage.read_text(self.spark, self._version_file(number)))
         return Version(number, StructType.fromJson(stored.pop("schema")), **stored)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the newest. Later commits do not change the result."""
+    def read(self, version: int | None = None, partitions: Collection[Any] | None = None) -> DataFrame:
+        """All rows, or those of some dates, as of a version, by default the newest.
+
+        Later commits do not change the result.
+        """
         state = self.version(version)
         if state.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(state.schema, state.folders)
+        return self._scan(state.schema, self._folders(state, partitions))
 
     def locations(self) -> list[str]:
         """The folders that hold the current files, for tools that read them directly."""
@@ -133,10 +138,7 @@ class Table:
     ) -> None:
         """Swap the rows, or those of some dates, for ``change`` of them. Rows appended meanwhile stay."""
         state = self.version()
-        taken = set(state.folders)
-        if partitions is not None:
-            names = self._partition_names(partitions)
-            taken = {folder for folder in taken if _partition_of(folder) in names}
+        taken = set(self._folders(state, partitions))
         if not taken:
             return
         added = self._write(change(self._scan(state.schema, sorted(taken))))
@@ -206,6 +208,12 @@ class Table:
         options = _READ_OPTIONS[self.file_format] | {"basePath": f"{self.path}/data"}
         return self.spark.read.load(paths, self.file_format, schema, **options).select(*schema.names)
 
+    def _folders(self, state: Version, partitions: Collection[Any] | None) -> Sequence[str]:
+        if partitions is None:
+            return state.folders
+        names = self._partition_names(partitions)
+        return [folder for folder in state.folders if _partition_of(folder) in names]
+
     def _partition_names(self, values: Collection[Any]) -> set[str]:
         if self.partition_by is None:
             raise ValueError(f"{self.path} is not laid out by a column")
@@ -272,6 +280,11 @@ class KeyedTable:
         return latest_per_key(changes, self.keys, [self._ORDER]).where(~F.col(self.REMOVED))
 
 
+def dated_table(spark: SparkSession, path: str) -> Table:
+    """A table laid out by the date of measurement, such as the event table."""
+    return Table(spark, path, partition_by=EVENT_DATE)
+
+
 def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
     """The existing table in a folder, with the layout that it was written in."""
     layout = Table(spark, path).version().layout

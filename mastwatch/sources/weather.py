@@ -11,7 +11,7 @@ from http.client import HTTPException
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch import schemas
@@ -19,6 +19,7 @@ from mastwatch.functions.json_text import parse_object
 from mastwatch.operators.columns import computed_once, finite_only, having
 from mastwatch.operators.keyed import latest_per_key, lookup
 from mastwatch.operators.ordered import as_of_join
+from mastwatch.operators.skew import hot_keys
 from mastwatch.sources.storage import materialize
 
 # What the weather service calls each value.
@@ -68,12 +69,15 @@ class RecordedWeather:
     def attach(self, alerts: DataFrame) -> DataFrame:
         """Each alert takes the last answer fetched by the time it was received, even a failed one."""
         answers = decode_responses(self._responses_for(alerts)).drop("failed")
-        matched = as_of_join(alerts, answers, _PLACE, "received_at", _NEWEST_RESPONSE, "answer")
+        hot = hot_keys(_PLACE, alerts, self._responses(alerts.sparkSession))
+        matched = as_of_join(alerts, answers, _PLACE, "received_at", _NEWEST_RESPONSE, "answer", hot)
         return matched.select(*alerts.columns, *(f"answer.{name}" for name in SERVICE_FIELDS))
 
+    def _responses(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(schemas.ARCHIVE_TABLES["weather_responses"]).parquet(self.path)
+
     def _responses_for(self, places: DataFrame) -> DataFrame:
-        responses = places.sparkSession.read.schema(schemas.ARCHIVE_TABLES["weather_responses"])
-        return responses.parquet(self.path).join(places.select(*_PLACE).distinct(), _PLACE, "left_semi")
+        return self._responses(places.sparkSession).join(places.select(*_PLACE).distinct(), _PLACE, "left_semi")
 
 
 def service_addresses(base_url: str) -> Callable[[DataFrame], DataFrame]:

@@ -25,12 +25,12 @@ from mastwatch.operators.columns import stacked
 from mastwatch.sources.external import EventStore, ServingStore, serving_table
 from mastwatch.sources.feeds import Feed, open_feed
 from mastwatch.sources.progress import StreamOptions
-from mastwatch.sources.tables import Table
+from mastwatch.sources.tables import Table, dated_table
 from mastwatch.sources.weather import WeatherSource
 from mastwatch.streaming.clock import finish
 from mastwatch.streaming.detection import REGIONAL, TOWER, start_detection
 from mastwatch.streaming.enrichment import start_enrichment
-from mastwatch.streaming.landing import event_table, start_landing
+from mastwatch.streaming.landing import start_landing
 from mastwatch.streaming.runner import wait_for
 from mastwatch.streaming.serving import start_enriched_table, start_realtime_table
 from mastwatch.streaming.validation import start_validation
@@ -65,7 +65,7 @@ class LiveOutputs:
             dead_letters=open_feed(f"{feeds or folder}/dead_letters"),
             alerts=open_feed(f"{feeds or folder}/alerts"),
             enriched=open_feed(f"{feeds or folder}/enriched"),
-            event_table=event_table(spark, f"{folder}/event_table"),
+            event_table=dated_table(spark, f"{folder}/event_table"),
             realtime_table=serving_table(spark, serving or folder, "realtime_alerts"),
             enriched_table=serving_table(spark, serving or folder, "enriched_alerts"),
             late_counts=Table(spark, f"{folder}/late_counts"),

@@ -1,4 +1,7 @@
-"""Removing redelivered and resent readings from the stream."""
+"""Removing redelivered and resent readings from the stream.
+
+A resend has a new id and arrival time, so readings are told apart by their content.
+"""
 
 from __future__ import annotations
 
@@ -8,36 +11,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mastwatch.functions.times import utc_date
 from mastwatch.functions.values import finite
-from mastwatch.schemas import DOUBLE, READING_CONTENT
-from mastwatch.sources.progress import StreamOptions
-from mastwatch.sources.tables import Table
+from mastwatch.schemas import DATE, DOUBLE, READING_CONTENT, record
+from mastwatch.sources.progress import Batch, StreamOptions
+from mastwatch.sources.tables import EVENT_DATE, Table
 from mastwatch.streaming.clock import interval_text
-from mastwatch.streaming.runner import start
+from mastwatch.streaming.runner import kept, start
+
+UNIQUE_READING = record(READING_CONTENT, event_date=DATE)
 
 
 def start_resend_dedup(
     readings: DataFrame, output: Table, options: StreamOptions, memory: timedelta | None = None
 ) -> StreamingQuery:
-    """Append each reading once. A resend has a new id and arrival time, so readings are told by content.
+    """Append each reading once to a table that is laid out by date.
 
-    A reading is remembered for ``memory`` after its arrival, or for ever with None.
+    With a ``memory``, Spark's state remembers a reading for that long after its arrival, which suits short
+    intervals. Without one, a repeat is recognised however late it comes. State would then grow for ever,
+    so each micro-batch is checked against the table itself, on just the dates that its readings have.
     """
-    content = READING_CONTENT.names
     # State keys are compared as bytes; adding zero turns -0.0 into 0.0.
     numbers = {column.name: finite(column.name) + 0.0 for column in READING_CONTENT if column.dataType == DOUBLE}
-    normalised = readings.withColumns(numbers)
-    output.create(READING_CONTENT)
+    dated = readings.withColumns(numbers | {EVENT_DATE: utc_date("event_time")})
+    output.create(UNIQUE_READING)
     if memory is not None:
-        recent = normalised.withWatermark("received_at", interval_text(memory))
-        return start(recent.dropDuplicatesWithinWatermark(content).select(*content), options, output.append)
-    # Unlike dropDuplicates, an aggregate combines a flood of copies before the shuffle. A reading is new
-    # when the first and the last micro-batch that saw it are the same.
-    first_sightings = (
-        normalised.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*content)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    return start(first_sightings, options, output.append, "update")
+        recent = dated.withWatermark("received_at", interval_text(memory))
+        unique = recent.dropDuplicatesWithinWatermark(READING_CONTENT.names)
+        return start(unique.select(*UNIQUE_READING.names), options, output.append)
+
+    def append_unknown(rows: DataFrame, batch: Batch) -> None:
+        if not output.locations():
+            output.append(rows.distinct(), batch)
+            return
+        with kept(rows.distinct()) as arrived:
+            dates = [day for (day,) in arrived.select(EVENT_DATE).distinct().collect()]
+            output.append(_without(arrived, output.read(partitions=dates)), batch)
+
+    return start(dated.select(*UNIQUE_READING.names), options, append_unknown)
+
+
+def _without(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Narrowing the stored rows first lets Spark scan them without a shuffle when the batch is small."""
+    new, old = arrived.select(F.struct("*").alias("reading")), stored.select(F.struct("*").alias("reading"))
+    return new.join(old.join(new, "reading", "left_semi"), "reading", "left_anti").select("reading.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,10 +12,9 @@ from mastwatch.functions.times import utc_date
 from mastwatch.operators.columns import conformed, having
 from mastwatch.sources.external import EventStore
 from mastwatch.sources.progress import Batch, StreamOptions
-from mastwatch.sources.tables import Table
+from mastwatch.sources.tables import EVENT_DATE, Table
 from mastwatch.streaming.runner import kept, start
 
-EVENT_DATE = "event_date"
 STORED_EVENT = schemas.record(
     schemas.VALID_EVENT,
     connected_users=schemas.BIGINT,
@@ -26,11 +25,6 @@ STORED_EVENT = schemas.record(
 QUARANTINED_EVENT = schemas.record(schemas.VALID_EVENT, reason=schemas.STRING)
 
 
-def event_table(spark: SparkSession, path: str) -> Table:
-    """The event table in a folder, laid out by the date of measurement."""
-    return Table(spark, path, partition_by=EVENT_DATE)
-
-
 def stored_events(events: DataFrame, replayed: bool = False) -> DataFrame:
     """The rows that the event table takes from valid events: those that name their tower."""
     dated = with_event_time(having(events, "tower_id")).withColumn(EVENT_DATE, utc_date("event_time"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.sources.progress import Batch, StreamOptions
+from mastwatch.sources.storage import is_local
 
 # Used for a job unless the session sets them: state on disk instead of the heap, and a tower's session
 # windows merged in every task before they are shuffled.
@@ -19,6 +20,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a local disk without Hadoop's native library, the default manager starts a process for every rename.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def start(
@@ -30,7 +37,7 @@ def start(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, Batch(job_id, number)))
     # A query copies the session's settings as it starts, so they are needed for this moment only.
-    with _unless_set(spark, STATE_SETTINGS):
+    with _unless_set(spark, STATE_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})):
         return writer.trigger(**trigger).start(outputMode=mode, checkpointLocation=options.query_folder)
 
 

@@ -9,20 +9,30 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.analytics.readings import alerting_readings
+from mastwatch.analytics.readings import alerting_readings, flooding_towers
 from mastwatch.functions.rules import RULES, Rules
-from mastwatch.functions.times import DAY, HOUR, period_number, shifted, utc_date
+from mastwatch.functions.times import DAY, HOUR, period_number, shifted
 from mastwatch.functions.weather import weather_impact
 from mastwatch.operators.columns import having, stacked
 from mastwatch.operators.ordered import minimum, total, trailing
+from mastwatch.schemas import BIGINT, DOUBLE, TIMESTAMP, record
 from mastwatch.sources.progress import Batch, StreamOptions
 from mastwatch.sources.tables import KeyedTable, Table
 from mastwatch.streaming.runner import kept, start
 
+STORM_ROW = record(
+    observation_id=BIGINT,
+    tower_id=BIGINT,
+    fetched_at=TIMESTAMP,
+    alerts=BIGINT,
+    first_alert_at=TIMESTAMP,
+    min_signal=DOUBLE,
+)
+
 
 def storm_board(spark: SparkSession, path: str) -> KeyedTable:
     """A table with one row per severe weather observation."""
@@ -43,28 +53,27 @@ def start_storm_alerts(
     stream = stacked(
         storms.select("tower_id", F.col("fetched_at").alias("time"), "observation_id"),
         alerts.select("tower_id", F.col("event_time").alias("time"), "reading_id", "signal_strength"),
-    ).withColumns({"period": period_number("time", aftermath), "date": utc_date("time")})
-    evidence = Table(readings.sparkSession, f"{options.checkpoint}/evidence", partition_by="date")
+    ).withColumns({"period": period_number("time", aftermath), "day": period_number("time", DAY)})
+    evidence = Table(readings.sparkSession, f"{options.checkpoint}/evidence", partition_by="day")
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         with kept(arrived):
             evidence.append(arrived, batch)
-            nearby = _on_nearby_dates(evidence.read(), arrived, 3 * aftermath)
+            nearby = evidence.read(partitions=_days_near(arrived, 3 * aftermath))
             # A new row concerns storms of its own period and the one before; their alerts reach one further.
             concerned = _in_periods(having(nearby, "observation_id"), arrived, -1, 0)
             their_alerts = _in_periods(having(nearby, "reading_id"), arrived, -1, 1)
-            board.upsert(_aftermaths(concerned, their_alerts, aftermath), batch)
+            board.upsert(_aftermaths(concerned, their_alerts, aftermath, flooding_towers(nearby)), batch)
 
     evidence.create(stream.schema)
-    board.create(_aftermaths(evidence.read(), evidence.read(), aftermath).schema)
+    board.create(STORM_ROW)
     return start(stream, options, update)
 
 
-def _on_nearby_dates(evidence: DataFrame, arrived: DataFrame, margin: timedelta) -> DataFrame:
+def _days_near(arrived: DataFrame, margin: timedelta) -> set[int]:
     reach = margin // DAY + 1
-    days = [day for (day,) in arrived.select(F.unix_date("date")).distinct().collect()]
-    nearby = {day + step for day in days for step in range(-reach, reach + 1)}
-    return evidence.where(F.unix_date("date").isin(sorted(nearby)))
+    days = [day for (day,) in arrived.select("day").distinct().collect()]
+    return {day + step for day in days for step in range(-reach, reach + 1)}
 
 
 def _in_periods(rows: DataFrame, arrived: DataFrame, first: int, last: int) -> DataFrame:
@@ -72,7 +81,7 @@ def _in_periods(rows: DataFrame, arrived: DataFrame, first: int, last: int) -> D
     return rows.join(arrived.select("tower_id", periods).distinct(), ["tower_id", "period"], "left_semi")
 
 
-def _aftermaths(storms: DataFrame, alerts: DataFrame, aftermath: timedelta) -> DataFrame:
+def _aftermaths(storms: DataFrame, alerts: DataFrame, aftermath: timedelta, hot: Column) -> DataFrame:
     storm_ends = storms.select(
         "observation_id", "tower_id", F.col("time").alias("fetched_at"), shifted("time", aftermath).alias("time")
     )
@@ -83,6 +92,5 @@ def _aftermaths(storms: DataFrame, alerts: DataFrame, aftermath: timedelta) -> D
         "first_alert_at": minimum(F.when(is_alert, F.col("time"))),
         "min_signal": minimum("signal_strength"),
     }
-    counted = trailing(stacked(storm_ends, each_once), ["tower_id"], "time", aftermath, figures)
-    results = having(counted, "observation_id").select("observation_id", "tower_id", "fetched_at", *figures)
-    return results.fillna({"alerts": 0})
+    counted = trailing(stacked(storm_ends, each_once), ["tower_id"], "time", aftermath, figures, hot)
+    return having(counted, "observation_id").select(*STORM_ROW.names).fillna({"alerts": 0})

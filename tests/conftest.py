@@ -18,7 +18,6 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # An odd offset from UTC shows any dependence on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
