@@ -13,6 +13,7 @@ from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.towers import health_score
 from mastwatch.functions.values import translate
 from mastwatch.functions.weather import weather_impact
+from mastwatch.operators.columns import having
 from mastwatch.operators.keyed import latest_per_key
 
 # The map's legend.
@@ -37,6 +38,19 @@ def alert_map(readings: DataFrame, observations: DataFrame, rules: Rules = RULES
     return _coloured(with_weather.withColumn("weather_impact", weather_impact("weather")).drop("weather"))
 
 
+def served_alert_map(realtime: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The same map from the two serving tables: each tower's last received alert, with its weather.
+
+    An alert appears at once, in the colour of its type, even if its enriched row is yet to come.
+    """
+    shown = ("tower_id", "operator", "lat", "lon", "received_at", "alert_type")
+    located = having(realtime, "tower_id").where(has_coordinates()).select("alert_id", *shown)
+    latest = latest_per_key(located, ["tower_id"], ["received_at", "alert_id"])
+    # A database may hold a row twice after a restart.
+    impacts = enriched.select("alert_id", "weather_impact").dropDuplicates(["alert_id"])
+    return _coloured(latest.join(impacts, "alert_id", "left").select(*shown, "weather_impact"))
+
+
 def recent_alerts(readings: DataFrame, count: int = 500, rules: Rules = RULES) -> DataFrame:
     """The ``count`` most recently received tower alerts, numbered from the newest."""
     shown = ("received_at", "tower_id", "operator", "area", "alert_type", *schemas.MEASURES.names)
@@ -69,5 +83,5 @@ def operator_scores(towers: DataFrame) -> DataFrame:
 
 
 def _coloured(alerts: DataFrame) -> DataFrame:
-    category = F.when(F.col("weather_impact") == "LOW", F.col("alert_type")).otherwise("WEATHER_RELATED")
+    category = F.when(F.col("weather_impact") != "LOW", "WEATHER_RELATED").otherwise(F.col("alert_type"))
     return alerts.withColumns({"category": category, "colour": translate(category, MAP_COLOURS)})

@@ -9,8 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.analytics.readings import once_each, valid_readings
-from mastwatch.functions.rules import RULES, Rules
-from mastwatch.functions.times import HOUR, SECOND, micros, micros_between, period_number, period_start, shifted
+from mastwatch.functions.rules import RULES, Rules, has_plausible_clock
+from mastwatch.functions.times import (
+    HOUR,
+    SECOND,
+    micros,
+    micros_between,
+    period_number,
+    period_start,
+    seconds_between,
+    shifted,
+)
 from mastwatch.functions.values import one_row_each, sum_or_zero
 from mastwatch.operators.columns import having
 from mastwatch.operators.keyed import lookup
@@ -91,3 +100,29 @@ def lag_percentiles(
         .agg(*(percentile(percent).alias(name) for name, percent in names.items()))
         .select("group.*", "readings", *names, "max_us", "on_target")
     )
+
+
+def clock_faults(readings: DataFrame, tolerance: timedelta = SECOND, min_readings: int = 10) -> DataFrame:
+    """Towers whose clock was reset, or runs ahead of or behind the broker's by more than ``tolerance``.
+
+    A clock that is ahead closes everybody's windows early; one that is behind makes its own readings late.
+    Delivery only adds delay, so the fastest delivery shows the ``offset_s``. A few slow deliveries look
+    like a slow clock, which therefore needs ``min_readings`` to be reported.
+    """
+    lead_s = F.when(has_plausible_clock(), seconds_between("received_at", "event_time")).alias("lead_s")
+    offset, limit = F.col("offset_s"), tolerance.total_seconds()
+    fault = (
+        F.when(F.col("reset_readings") > 0, "reset")
+        .when(offset > limit, "ahead")
+        .when((offset < -limit) & (F.col("readings") >= min_readings), "behind")
+    )
+    towers = (
+        once_each(having(readings, "tower_id", "event_time"), "tower_id", lead_s)
+        .groupBy("tower_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(F.col("lead_s").isNull()).alias("reset_readings"),
+            F.max("lead_s").alias("offset_s"),
+        )
+    )
+    return having(towers.withColumn("fault", fault), "fault")

@@ -16,6 +16,7 @@ from mastwatch.functions.rules import (
     PEAK_HOURS,
     RULES,
     Rules,
+    has_plausible_clock,
     has_plausible_drop_rate,
 )
 from mastwatch.functions.times import HOUR, hour_of_day, period_start, utc_date
@@ -74,6 +75,33 @@ def tower_daily_kpis(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
     )
 
 
+def busy_hours(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Each tower's busiest hour of each day, which is what its capacity is planned for; ties go to the later.
+
+    ``usual_users`` is the mean of the day's hours, and ``headroom_users`` what the busy hour's peak left
+    below the overload limit.
+    """
+    valid = valid_readings(readings, "tower_id", "event_time", rules=rules).where(has_plausible_clock())
+    hour, alerting = period_start("event_time", HOUR).alias("busy_hour"), rules.is_alerting().alias("alerting")
+    busiest = ("busy_hour", "busy_users", "peak_users", "busy_alert_share")
+    return (
+        once_each(valid, "tower_id", hour, "connected_users", alerting)
+        .groupBy("tower_id", "busy_hour")
+        .agg(
+            F.avg("connected_users").alias("busy_users"),
+            F.max("connected_users").alias("peak_users"),
+            (F.count_if("alerting") / F.count("*")).alias("busy_alert_share"),
+        )
+        .groupBy("tower_id", utc_date("busy_hour").alias("event_date"))
+        .agg(
+            F.max_by(F.struct(*busiest), F.struct("busy_users", "busy_hour")).alias("busiest"),
+            F.avg("busy_users").alias("usual_users"),
+        )
+        .select("tower_id", "event_date", "busiest.*", "usual_users")
+        .withColumn("headroom_users", rules.overload_users - F.col("peak_users"))
+    )
+
+
 def network_totals(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Hourly readings, towers and alerts by operator and radio, with subtotals and the network's total.
 

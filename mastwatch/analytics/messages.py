@@ -70,6 +70,24 @@ def dead_letter_reasons(messages: DataFrame, rules: Rules = RULES) -> DataFrame:
     )
 
 
+def firmware_quality(messages: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Rejects, alerts and latency per firmware, to judge a rollout. Senders that name none form one group."""
+    valid = rules.is_valid().eqNullSafe(True)
+    return (
+        decode_messages(messages)
+        .where(~F.col("malformed"))
+        .groupBy("firmware")
+        .agg(
+            F.count_distinct("tower_id").alias("towers"),
+            F.count("*").alias("messages"),
+            (F.count_if(~valid) / F.count("*")).alias("rejected_share"),
+            F.try_divide(F.count_if(valid & rules.is_alerting()), F.count_if(valid)).alias("alert_share"),
+            *(F.avg(F.when(valid, F.col(name))).alias(f"avg_{name}") for name in ("latency_ms", "backhaul_mbps")),
+            F.min("received_at").alias("first_seen"),
+        )
+    )
+
+
 def field_profile(messages: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type in the payloads, how common it is and when it was seen.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.analytics.readings import degraded_readings, flooding_towers, valid_readings
 from mastwatch.analytics.weather import WEATHER_MAX_AGE, with_observed_weather
+from mastwatch.functions.geo import is_on_map
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.times import DAY, period_number, period_start, shifted
 from mastwatch.functions.values import one_row_each
@@ -151,6 +152,22 @@ def cross_operator_outages(readings: DataFrame, rules: Rules = RULES) -> DataFra
     return extent.join(operators, key).withColumn("outage_kind", kind)
 
 
+def mast_faults(readings: DataFrame, min_towers: int = 2, rules: Rules = RULES) -> DataFrame:
+    """Windows in which several cells on one mast are degraded, which points at its power or its backhaul.
+
+    A mast often carries too few cells, or cells of too many operators, to make a regional outage.
+    """
+    return (
+        valid_readings(readings.where(is_on_map()), "tower_id", "event_time", rules=rules)
+        .groupBy("lat", "lon", rules.window_start(), "tower_id")
+        .agg(F.bool_or(rules.is_degraded()).alias("degraded"))
+        .groupBy("lat", "lon", "window_start")
+        .agg(F.count("*").alias("reporting_towers"), F.count_if("degraded").alias("affected_towers"))
+        .where(F.col("affected_towers") >= min_towers)
+        .withColumn("whole_mast", F.col("affected_towers") == F.col("reporting_towers"))
+    )
+
+
 def outage_weather_cause(
     readings: DataFrame, observations: DataFrame, max_age: timedelta = WEATHER_MAX_AGE, rules: Rules = RULES
 ) -> DataFrame:

@@ -50,12 +50,17 @@ def refreshed_towers(cells: DataFrame, country: int = COUNTRY_CODE) -> DataFrame
     return _named(kept).select("tower_id", "operator", "radio", "lat", "lon", "area")
 
 
-def cleaning_report(cells: DataFrame) -> DataFrame:
-    """How many rows are left after each cleaning rule, counted in one pass."""
+def rows_left_by_stage() -> list[Column]:
+    """Aggregates that count the rows loaded, and those left after each cleaning rule."""
     stages = {"loaded": F.lit(True)} | cleaning_rules()
     passed = accumulate(stages.values(), Column.__and__)
-    counts = cells.agg(*(F.count_if(rule).alias(stage) for stage, rule in zip(stages, passed)))
-    names = list(stages)
+    return [F.count_if(rule).alias(stage) for stage, rule in zip(stages, passed)]
+
+
+def cleaning_report(cells: DataFrame) -> DataFrame:
+    """How many rows are left after each cleaning rule, counted in one pass."""
+    counts = cells.agg(*rows_left_by_stage())
+    names = counts.columns
     return counts.select(
         one_row_each(
             {

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.analytics.readings import flooding_towers, once_each, valid_readings
 from mastwatch.functions.rules import RULES, Rules, has_plausible_clock
 from mastwatch.functions.times import HOUR, micros, seconds_between
+from mastwatch.operators.columns import having
 from mastwatch.operators.keyed import latest_per_key
 from mastwatch.operators.ordered import runs, time_slice, total, trailing
 from mastwatch.schemas import MEASURES
@@ -53,6 +54,27 @@ def recovery_times(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
     )
 
 
+def status_transitions(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Which status follows which, and after how long: whether an alert type tends to clear or to escalate.
+
+    A status is an alert type or OK. ``exit_share`` is a transition's share of all that leave its status.
+    """
+    valid = valid_readings(readings, "tower_id", "event_time", rules=rules).where(has_plausible_clock())
+    states = once_each(valid, "tower_id", "event_time", rules.alert_type(otherwise="OK").alias("status"))
+    slices = time_slice("event_time", flooding_towers(readings))
+    exits = F.sum("transitions").over(Window.partitionBy("from_status"))
+    return (
+        having(runs(states, ["tower_id"], ["event_time", "reading_id"], slices, ["status"]), "next")
+        .groupBy(F.col("status").alias("from_status"), F.col("next.status").alias("to_status"))
+        .agg(
+            F.count("*").alias("transitions"),
+            F.count_distinct("tower_id").alias("towers"),
+            F.avg(seconds_between("first", "next.first")).alias("avg_dwell_s"),
+        )
+        .withColumn("exit_share", F.col("transitions") / exits)
+    )
+
+
 def baseline_drops(
     readings: DataFrame,
     baseline: timedelta = HOUR,

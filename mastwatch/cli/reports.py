@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.cli.arguments import add_command
+from mastwatch.jobs.dashboard import PANELS, read_panel
 from mastwatch.plans.catalog import all_plans
 from mastwatch.sources.tables import open_table
 
@@ -24,7 +25,10 @@ def register(commands: Any) -> None:
     show = add_command(commands, "show", _show, table="folder of a stored table")
     show.add_argument("--version", type=int, help="read the table as of this version, counted from 1")
 
-    for parser in (run, show):
+    panel = add_command(commands, "panel", _panel, serving="the serving store: a folder or a jdbc: URL")
+    panel.add_argument("panel", choices=PANELS)
+
+    for parser in (run, show, panel):
         parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
         parser.add_argument("--output", help="instead of printing, save all rows as Parquet in this new folder")
 
@@ -39,6 +43,11 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     _deliver(open_table(spark, args.table).read(args.version), args)
 
 
+def _panel(spark: SparkSession, args: Namespace) -> None:
+    """Read one of the dashboard's panels from the serving store."""
+    _deliver(read_panel(spark, args.serving, args.panel), args)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)

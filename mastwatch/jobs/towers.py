@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch import schemas
 from mastwatch.analytics.inventory import current_towers, merged_towers
-from mastwatch.analytics.registry import clean_towers, cleaning_report, refreshed_towers
+from mastwatch.analytics.registry import clean_towers, refreshed_towers, rows_left_by_stage
 from mastwatch.sources import storage
 from mastwatch.sources.csv_files import RegistryExport, csv_table, parse_headed_lines, read_lines, read_tower_list
 from mastwatch.sources.tables import open_table
@@ -19,9 +19,9 @@ log = logging.getLogger(__name__)
 
 def clean_registry(spark: SparkSession, export: RegistryExport, list_path: str) -> dict[str, int]:
     """Replace the tower list with a cleaned headerless export. Returns the rows left after each rule."""
-    cells = export.read(spark)
-    rows_left = {stage.stage: stage.rows_left for stage in cleaning_report(cells).collect()}
-    csv_table(spark, list_path).replace(clean_towers(cells))
+    counts = Observation()
+    csv_table(spark, list_path).replace(clean_towers(export.read(spark).observe(counts, *rows_left_by_stage())))
+    rows_left = counts.get
     log.info("Cleaned %s into %s; rows left after each rule: %s", export.path, list_path, rows_left)
     return rows_left
 

@@ -21,7 +21,19 @@ from mastwatch.plans import (
     weather,
 )
 
-_MODULES = (live, monitors, event_history, towers, dashboard, feed_quality, network, outages, weather, coverage, learning)
+_MODULES = (
+    live,
+    monitors,
+    event_history,
+    towers,
+    dashboard,
+    feed_quality,
+    network,
+    outages,
+    weather,
+    coverage,
+    learning,
+)
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -84,9 +84,8 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, signal_floor: float =
     events, dead_letters = run.dated_table("event_table"), run.table("dead_letters")
     admit_messages(read_table(spark, data_dir, "tower_messages"), events, dead_letters)
     replay_dead_letters(events, dead_letters, Rules(signal_floor=signal_floor))
-    return events.read().select(
-        "message_id", "tower_id", "ts", "signal_strength", "latency_ms", F.col("connected_users").cast("int"), "replayed"
-    )
+    users = F.col("connected_users").cast("int")
+    return events.read().select("message_id", "tower_id", "ts", "signal_strength", "latency_ms", users, "replayed")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

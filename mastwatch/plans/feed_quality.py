@@ -1,4 +1,4 @@
-"""Reports on the feed itself: rejects, schema drift, delays and frozen sensors."""
+"""Reports on the feed itself: rejects, schema drift, delays, wrong clocks and frozen sensors."""
 
 from __future__ import annotations
 
@@ -31,3 +31,13 @@ def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Towers that keep reporting the very same measures."""
     return timelines.stuck_sensors(read_table(spark, data_dir, "tower_readings"))
+
+
+def tower_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towers whose clock was reset, or runs ahead or behind."""
+    return delivery.clock_faults(read_table(spark, data_dir, "tower_readings"))
+
+
+def firmware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejects, alerts and latency per firmware version in the raw feed."""
+    return messages.firmware_quality(read_table(spark, data_dir, "tower_messages"))

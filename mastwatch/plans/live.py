@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from mastwatch import schemas
 from mastwatch.analytics.messages import decode_messages, valid_events
+from mastwatch.jobs.dashboard import read_panel
 from mastwatch.operators.columns import stacked
 from mastwatch.plans.replay import Replay
 from mastwatch.sources.archive import read_table, table_path
-from mastwatch.sources.feeds import FolderFeed
+from mastwatch.sources.feeds import FolderFeed, open_feed
 from mastwatch.sources.progress import Batch
 from mastwatch.sources.weather import RecordedWeather, WeatherSource
 from mastwatch.streaming.chain import LiveChain, LiveOutputs
@@ -86,6 +87,17 @@ def enriched_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop(*_BOOKKEEPING)
 
 
+def serving_alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's map as it follows from the two serving tables once the feed has passed through."""
+    run = Replay(spark, data_dir)
+    _detect(run, TOWER)
+    outputs = LiveOutputs.under(spark, run.folder)
+    raw = open_feed(table_path(data_dir, "tower_messages"))
+    chain = LiveChain(spark, raw, _recorded_weather(run), outputs, run.options())
+    chain.run(["enrichment", "realtime_table", "enriched_table"])
+    return read_panel(spark, run.folder, "map")
+
+
 def live_chain_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop all stages halfway through the feed, start them again, and count each output."""
     run = Replay(spark, data_dir)

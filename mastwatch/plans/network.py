@@ -23,6 +23,11 @@ def tower_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def busy_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tower's busiest hour of the day and its headroom below the overload limit."""
+    return kpis.busy_hours(_readings(spark, data_dir))
+
+
 def network_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly alert figures by operator and radio, with subtotals and totals."""
     return kpis.network_totals(_readings(spark, data_dir))
@@ -43,6 +48,11 @@ def tower_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.recovery_times(_readings(spark, data_dir))
 
 
+def alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alert types clear, and which turn into others."""
+    return timelines.status_transitions(_readings(spark, data_dir))
+
+
 def signal_baseline_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose signal falls far below the tower's own previous hour."""
     return timelines.baseline_drops(_readings(spark, data_dir))

@@ -33,6 +33,11 @@ def cross_operator_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.cross_operator_outages(_readings(spark, data_dir))
 
 
+def mast_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masts on which several cells are degraded in the same window."""
+    return outages.mast_faults(_readings(spark, data_dir))
+
+
 def outage_weather_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outage with its cause, weather or technical."""
     observations = read_table(spark, data_dir, "weather_observations")

@@ -6,9 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These are fixed once a session exists. Noting the call site of every expression doubles the time that
-# building a plan takes, which the live jobs pay in each micro-batch.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# These are fixed once a session exists.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting every expression's call site doubles the time to build a plan, in each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,7 +26,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(name: str = "mastwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session. ``settings`` and whatever ``spark-submit`` was given win over the defaults."""
+    """Return a session. ``settings`` win over all of the above, and ``spark-submit`` over the defaults."""
     spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in DEFAULT_SETTINGS.items():

@@ -14,6 +14,8 @@ from mastwatch.sources.feeds import evaluate_only
 from mastwatch.sources.progress import Batch
 from mastwatch.sources.tables import Table
 
+REALTIME_TABLE, ENRICHED_TABLE = "realtime_alerts", "enriched_alerts"
+
 
 class EventStore(Protocol):
     """A table that only grows."""

@@ -20,7 +20,8 @@ from mastwatch.operators.columns import computed_once, no_rows
 from mastwatch.sources import storage
 from mastwatch.sources.progress import Batch, StreamOptions
 
-_JSON = {**ISO_TIMES, "ignoreNullFields": "false"}
+_WRITING = {**ISO_TIMES, "ignoreNullFields": "false"}
+_READING = {"timeZone": "UTC"}
 _OFFSET_BITS = 48
 
 
@@ -52,7 +53,7 @@ class FolderFeed:
     file_format: str = "json"
 
     def stream(self, spark: SparkSession, schema: StructType, options: StreamOptions) -> DataFrame:
-        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **_JSON)
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **_READING)
         if options.batch_limit:
             reader = reader.option("maxFilesPerTrigger", options.batch_limit)
         # As a pattern, the path may also name a single file or a folder that does not exist yet.
@@ -69,7 +70,7 @@ class FolderFeed:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         if not storage.exists(spark, self.path):
             return no_rows(spark, schema)
-        return spark.read.load(self.path, self.file_format, schema, recursiveFileLookup=True, **_JSON)
+        return spark.read.load(self.path, self.file_format, schema, recursiveFileLookup=True, **_READING)
 
     def publish(self, records: DataFrame, batch: Batch) -> None:
         spark = records.sparkSession
@@ -78,7 +79,7 @@ class FolderFeed:
             evaluate_only(records)
             return
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        records.write.save(draft, self.file_format, **_JSON)
+        records.write.save(draft, self.file_format, **_WRITING)
         storage.move_into_place(spark, draft, folder)
 
 
@@ -137,12 +138,12 @@ def from_kafka(entries: DataFrame) -> DataFrame:
 
 def to_kafka(records: DataFrame) -> DataFrame:
     """Records as Kafka entries. They carry no key, so a flooding tower cannot fill one partition."""
-    return records.select(F.to_json(F.struct("*"), _JSON).alias("value"))
+    return records.select(F.to_json(F.struct("*"), _WRITING).alias("value"))
 
 
 def decode_records(messages: DataFrame, schema: StructType) -> DataFrame:
     """The records that an earlier stage published as the payloads of these messages."""
-    return computed_once(messages, "record", F.from_json("payload", schema, _JSON)).select("record.*")
+    return computed_once(messages, "record", F.from_json("payload", schema, _READING)).select("record.*")
 
 
 def evaluate_only(rows: DataFrame) -> None:

@@ -22,7 +22,7 @@ from mastwatch import schemas
 from mastwatch.analytics.outages import LIVE_LATENESS
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.operators.columns import stacked
-from mastwatch.sources.external import EventStore, ServingStore, serving_table
+from mastwatch.sources.external import ENRICHED_TABLE, REALTIME_TABLE, EventStore, ServingStore, serving_table
 from mastwatch.sources.feeds import Feed, open_feed
 from mastwatch.sources.progress import StreamOptions
 from mastwatch.sources.tables import Table, dated_table
@@ -66,8 +66,8 @@ class LiveOutputs:
             alerts=open_feed(f"{feeds or folder}/alerts"),
             enriched=open_feed(f"{feeds or folder}/enriched"),
             event_table=dated_table(spark, f"{folder}/event_table"),
-            realtime_table=serving_table(spark, serving or folder, "realtime_alerts"),
-            enriched_table=serving_table(spark, serving or folder, "enriched_alerts"),
+            realtime_table=serving_table(spark, serving or folder, REALTIME_TABLE),
+            enriched_table=serving_table(spark, serving or folder, ENRICHED_TABLE),
             late_counts=Table(spark, f"{folder}/late_counts"),
             quarantined_events=Table(spark, f"{folder}/quarantined_events"),
             quarantined_alerts=Table(spark, f"{folder}/quarantined_alerts"),
@@ -106,6 +106,7 @@ class LiveChain:
                     running.append(finish(self.spark, options.stage(stage), start_stage) if closes else start_stage())
                 if not self.options.interval:
                     wait_for(running)
+                    running.clear()
             wait_for(running)
         finally:
             for query in running:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from mastwatch.sources.progress import Batch, StreamOptions
 from mastwatch.sources.storage import is_local
 
+log = logging.getLogger(__name__)
+
 # Used for a job unless the session sets them: state on disk instead of the heap, and a tower's session
 # windows merged in every task before they are shuffled.
 STATE_SETTINGS = {
@@ -35,23 +38,42 @@ def start(
     spark = stream.sparkSession
     job_id = options.job_id(spark)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, Batch(job_id, number)))
+    writer = stream.writeStream.queryName(options.checkpoint).trigger(**trigger)
+    writer = writer.foreachBatch(lambda rows, number: write(rows, Batch(job_id, number)))
     # A query copies the session's settings as it starts, so they are needed for this moment only.
     with _unless_set(spark, STATE_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})):
-        return writer.trigger(**trigger).start(outputMode=mode, checkpointLocation=options.query_folder)
+        return writer.start(outputMode=mode, checkpointLocation=options.query_folder)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all jobs have ended. If one fails, stop the others and raise its error."""
+    """Wait until all jobs have ended, logging their progress. If one fails, stop all and raise its error."""
+    logged = dict.fromkeys(queries, -1)
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            if log.isEnabledFor(logging.INFO):
+                logged = {query: _log_batches_after(query, last) for query, last in logged.items()}
     finally:
         for query in queries:
             query.stop()
 
 
+def _log_batches_after(query: StreamingQuery, last: int) -> int:
+    for progress in query.recentProgress:
+        if progress.batchId > last and "addBatch" in progress.durationMs:
+            last = progress.batchId
+            log.info(
+                "%s: batch %d read %d rows in %d ms; %d rows in state",
+                query.name,
+                last,
+                progress.numInputRows,
+                progress.durationMs["triggerExecution"],
+                sum(operator.numRowsTotal for operator in progress.stateOperators),
+            )
+    return last
+
+
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch cached while it is used more than once."""

@@ -123,7 +123,8 @@ def _seconds_to_open(alerts: DataFrame, state: DataFrame, pause_us: int) -> Data
 
 def _in_groups(alerts: DataFrame, state: DataFrame, *finer: Column) -> DataFrame:
     """Per pair, its state and the ordered summaries of its alerts: one per second, or per ``finer`` group."""
-    summary = F.struct(F.min("alert").alias("first"), F.max("alert").alias("last"), F.count("*").alias("alerts"), "second")
+    first, last = F.min("alert").alias("first"), F.max("alert").alias("last")
+    summary = F.struct(first, last, F.count("*").alias("alerts"), "second")
     return (
         alerts.groupBy(*_PAIR, "second", *finer)
         .agg(summary.alias("group"))

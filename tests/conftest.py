@@ -4,18 +4,21 @@ import os
 
 import pytest
 
+from mastwatch.operators.skew import HOT_KEY_SETTING
 from mastwatch.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import Inbox, write_archive
+from tests.support import Inbox, settings, write_archive
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "mastwatch tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # An odd offset from UTC shows any dependence on the session's zone.
@@ -44,3 +47,10 @@ def empty_archive(tmp_path_factory):
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
+
+
+@pytest.fixture
+def small_floods(spark):
+    """A dozen rows make a key hot, so that small tables take the paths that are meant for floods."""
+    with settings(spark, {HOT_KEY_SETTING: "12"}):
+        yield

@@ -3,11 +3,14 @@
 import itertools
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mastwatch.plans.sql import with_views
@@ -108,7 +111,7 @@ def assert_same_table(actual, expected):
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
 
     def layout(table):
-        return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+        return [(one.name, "timestamp" if pa.types.is_timestamp(one.type) else one.type) for one in table.schema]
 
     def in_order(table):
         exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -131,6 +134,53 @@ def haversine(one, other):
     return 2 * 6_371_000 * math.asin(math.sqrt(min(1.0, north**2 + narrowing * east**2)))
 
 
+def roc_auc(rows, label):
+    """The exact area under the ROC curve of ``score``, from the ranks of the labelled rows."""
+    labelled = pd.DataFrame([row for row in rows if row[label] is not None])
+    positive = labelled[label].astype(bool)
+    rank_sum = labelled["score"].rank()[positive].sum()
+    return (rank_sum - positive.sum() * (positive.sum() + 1) / 2) / (positive.sum() * (~positive).sum())
+
+
+@contextmanager
+def settings(spark, values):
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Crash(Exception):
+    """A failure that a test causes on purpose."""
+
+
+@contextmanager
+def crashing(owner, method, call=1):
+    """Make a method fail just after its given call has taken effect, as if the process died there."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def replacement(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(calls) == call:
+            raise Crash
+        return result
+
+    setattr(owner, method, replacement)
+    try:
+        with pytest.raises(Exception) as failure:
+            yield
+        assert failure.type is Crash or "Crash" in str(failure.value)
+    finally:
+        setattr(owner, method, original)
+
+
 class Inbox:
     """Input folders that a test fills delivery by delivery, and places for a job's progress and outputs."""
 

@@ -28,7 +28,7 @@ def test_on_the_sample_archive(spark, sample_archive, name):
 
 
 @pytest.mark.parametrize("name", stated_plans())
-def test_on_awkward_rows(spark, awkward_archive, name):
+def test_on_awkward_rows(spark, awkward_archive, small_floods, name):
     check(spark, name, awkward_archive)
 
 
