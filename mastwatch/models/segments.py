@@ -37,8 +37,14 @@ def tower_segments(readings: DataFrame, count: int = 4, seed: int = 0, rules: Ru
     moments = Moments.from_row(profiles.agg(*Moments.aggregates(list(PROFILE))).first())
     if moments.count == 0:
         return profiles.withColumn("segment", F.lit(1))
-    points = profiles.withColumn("features", array_to_vector(_standardised(moments)))
-    clustered = _best_clustering(points, count, seed, moments.count * len(PROFILE)).transform(points)
+    point = _standardised(moments)
+    distinct = [values for (values,) in profiles.select(point).distinct().take(count + 1)]
+    if len(distinct) <= count:
+        # K-means needs more points than clusters.
+        clustered = profiles.withColumn("prediction", F.array_position(F.lit(distinct), point))
+    else:
+        points = profiles.withColumn("features", array_to_vector(point))
+        clustered = _best_clustering(points, count, seed, moments.count * len(PROFILE)).transform(points)
     firsts = sorted(clustered.groupBy("prediction").agg(F.min("tower_id")).collect(), key=lambda row: row[1])
     numbers = {cluster: number for number, (cluster, _) in enumerate(firsts, 1)}
     return clustered.select(*profiles.columns, translate("prediction", numbers).alias("segment"))

@@ -22,6 +22,9 @@ from mastwatch.sources.progress import Batch, StreamOptions
 
 CLOCK = "clock"
 
+# How far a tower's clock may run ahead of the broker's before its events are kept out of the windows.
+CLOCK_TOLERANCE = timedelta(minutes=1)
+
 _MILLENNIUM = timedelta(days=365_250)
 _LONGER_THAN_THE_CALENDAR = 11 * _MILLENNIUM
 _END_OF_TIME = 25 * _MILLENNIUM
@@ -32,7 +35,8 @@ _HEAD_START = 2 * _MILLENNIUM
 def with_clock(events: DataFrame, wanted: Column, lateness: timedelta | None, options: StreamOptions) -> DataFrame:
     """The ``wanted`` events with the watermarked column ``clock``; no event is late if ``lateness`` is None.
 
-    All events move the watermark, wanted or not, so windows also close while the network is healthy.
+    Events move the watermark whether they are wanted or not, so windows also close while the network is
+    healthy. Events from the future are left out: a single one would make all that follow it late.
     """
     spark = events.sparkSession
     timed = having(events, "event_time")
@@ -40,7 +44,7 @@ def with_clock(events: DataFrame, wanted: Column, lateness: timedelta | None, op
         clocked = timed.where(wanted).withColumn(CLOCK, shifted("event_time", _HEAD_START))
         lateness = _LONGER_THAN_THE_CALENDAR
     else:
-        clocked = timed.withColumn(CLOCK, F.col("event_time"))
+        clocked = timed.where(~is_from_the_future()).withColumn(CLOCK, F.col("event_time"))
     storage.make_folder(spark, _marker_folder(options))
     end_of_time = F.timestamp_micros(F.lit(micros(_END_OF_TIME)))
     marker = spark.readStream.text(_marker_folder(options)).select(end_of_time.alias(CLOCK))
@@ -50,6 +54,11 @@ def with_clock(events: DataFrame, wanted: Column, lateness: timedelta | None, op
     return judged.where("wanted").drop("wanted")
 
 
+def is_from_the_future() -> Column:
+    """The event claims to have happened well after it arrived; never null."""
+    return (F.col("event_time") > shifted("received_at", CLOCK_TOLERANCE)).eqNullSafe(True)
+
+
 def interval_text(span: timedelta) -> str:
     """A span in the form that Spark's window and watermark functions take."""
     return f"{span.days} days {span.seconds} seconds {span.microseconds} microseconds"

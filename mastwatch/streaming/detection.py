@@ -19,7 +19,7 @@ from mastwatch.operators.columns import conformed, stacked
 from mastwatch.sources.feeds import Feed
 from mastwatch.sources.progress import Batch, StreamOptions
 from mastwatch.sources.tables import Table
-from mastwatch.streaming.clock import CLOCK, closed_until, interval_text, with_clock
+from mastwatch.streaming.clock import CLOCK, closed_until, interval_text, is_from_the_future, with_clock
 from mastwatch.streaming.runner import kept, start
 
 TOWER, REGIONAL = ALERT_LEVELS = ("TOWER", "REGIONAL")
@@ -69,8 +69,9 @@ def start_detection(
 ) -> StreamingQuery:
     """Publish tower alerts at once, and each outage when its window is ``lateness`` past.
 
-    Degraded events whose window has already closed are dropped from the outages, and counted per window
-    in ``late_counts``. With ``lateness`` None, windows stay open until ``clock.finish``.
+    Degraded events whose window has already closed, or that come from the future, are dropped from the
+    outages and counted per window in ``late_counts``. With ``lateness`` None, no event is dropped and
+    windows stay open until ``clock.finish``.
     """
     if not levels or not set(levels) <= set(ALERT_LEVELS):
         raise ValueError(f"levels must be taken from {ALERT_LEVELS}, not {levels!r}")
@@ -94,7 +95,7 @@ def start_detection(
 def _late(records: DataFrame, closed: Column, rules: Rules) -> DataFrame:
     return (
         degraded_readings(with_event_time(records), rules=rules)
-        .where(shifted("window_start", rules.window) <= closed)
+        .where((shifted("window_start", rules.window) <= closed) | is_from_the_future())
         .groupBy("area", "operator", "window_start")
         .agg(F.count("*").alias("dropped"))
     )
