@@ -1,8 +1,12 @@
-"""The network on the map: who reaches whom, where LTE is missing, and where an upgrade helps most."""
+"""The network on the map: who reaches whom, where LTE is missing, and where an upgrade helps most.
+
+Towers on one mast share their coordinates. Wherever the answer allows it, they enter a distance join as
+one point, so that even a default position shared by a third of the list costs no more than any other.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.analytics.inventory import current_towers
@@ -17,12 +21,15 @@ from mastwatch.operators.keyed import lookup, top_per_key
 from mastwatch.operators.proximity import nearest, numbered, within_reach
 from mastwatch.sources.storage import materialize
 
+_POSITION = ("lat", "lon")
+
 
 def fallback_neighbours(inventory: DataFrame, count: int = 3, radius_m: float = 2_000.0) -> DataFrame:
     """For each tower, the ``count`` nearest towers of its operator within ``radius_m``."""
     towers = _as_points(having(_mapped_towers(inventory, "operator", "radio"), "operator"))
     # A tower finds itself too, so one more is asked for.
-    found = nearest(towers.withColumn("reach_m", F.lit(radius_m)), towers, count + 1, ["operator"])
+    first_on_mast = top_per_key(towers, ["operator", *_POSITION], ["point"], count + 1, "place")
+    found = nearest(towers.withColumn("reach_m", F.lit(radius_m)), first_on_mast, count + 1, ["operator"])
     others = found.where(F.col("probe") != F.col("target"))
     closest = top_per_key(others, ["probe"], ["distance_m", "target"], count, "neighbour_no")
     return closest.join(towers.select(F.col("point").alias("target"), "radio"), "target").select(
@@ -37,49 +44,62 @@ def fallback_neighbours(inventory: DataFrame, count: int = 3, radius_m: float =
 def nearest_weather(inventory: DataFrame, observations: DataFrame, radius_m: float = 10_000.0) -> DataFrame:
     """Every tower with the newest weather of the nearest tower at which weather was fetched."""
     towers = _as_points(_mapped_towers(inventory))
-    stations = _as_points(latest_observations(observations.drop("operator")).where(is_on_map()))
-    closest = nearest(towers.withColumn("reach_m", F.lit(radius_m)), stations, 1)
+    observed = latest_observations(observations.drop("operator")).where(is_on_map())
+    stations = _as_points(top_per_key(observed, _POSITION, ["tower_id"], 1, "place"))
+    masts = towers.groupBy(*_POSITION).agg(F.min("point").alias("point"))
+    closest = nearest(masts.withColumn("reach_m", F.lit(radius_m)), stations, 1)
     weather = stations.select(F.col("point").alias("station_id"), "fetched_at", *WEATHER_VALUES)
-    served = closest.toDF("tower_id", "station_id", "distance_m").join(weather, "station_id")
-    return towers.select("tower_id").join(served, "tower_id", "left")
+    served = masts.join(closest.toDF("point", "station_id", "distance_m"), "point").join(weather, "station_id")
+    return towers.join(served, list(_POSITION), "left").drop("point", *_POSITION)
 
 
 def lte_gaps(inventory: DataFrame) -> DataFrame:
     """Every non-LTE tower with the LTE towers of its operator that reach it: how many, and how near."""
+    mast = ["operator", *_POSITION]
     towers = _as_points(having(_mapped_towers(inventory, "operator", "area", "radio", "range_m"), "operator"))
-    legacy = towers.where(~is_lte())
-    lte = _with_own_reach(towers.where(is_lte()))
-    matches = within_reach(legacy, lte, ["operator"])
-    singly = matches.pairs.select("probe", "distance_m", F.lit(1).alias("count"))
-    in_blocks = lookup(matches.covered, matches.members.groupBy("block").count(), ["block"], "inner")
-    found = stacked(singly, in_blocks.select("probe", "count"))
+    legacy, lte = towers.where(~is_lte()), _with_own_reach(towers.where(is_lte()))
+    masts = legacy.groupBy(*mast).agg(F.min("point").alias("point"))
+    matches = within_reach(masts, lte, ["operator"])
+    found = matches.pairs.select("probe", "distance_m", F.lit(1).alias("count"))
     if matches.has_blocks:
-        # A block tells how many towers cover a probe but not which of them is nearest.
-        crowded = legacy.join(matches.covered.select(F.col("probe").alias("point")), "point", "left_semi")
-        found = stacked(found, nearest(materialize(crowded), lte, 1, ["operator"]))
-    cover = found.groupBy(F.col("probe").alias("tower_id")).agg(
+        # A block tells how many towers cover a mast but not which of them is nearest.
+        in_blocks = lookup(matches.covered, matches.members.groupBy("block").count(), ["block"], "inner")
+        crowded = masts.join(matches.covered.select(F.col("probe").alias("point")), "point", "left_semi")
+        found = stacked(found, in_blocks.select("probe", "count"), nearest(materialize(crowded), lte, 1, ["operator"]))
+    cover = found.groupBy(F.col("probe").alias("point")).agg(
         F.sum("count").alias("covering_towers"), F.min("distance_m").alias("distance_m")
     )
-    listed = legacy.select("tower_id", "operator", "area", "radio")
-    return listed.join(cover, "tower_id", "left").fillna({"covering_towers": 0})
+    return (
+        legacy.join(masts.join(cover, "point"), mast, "left")
+        .select("tower_id", "operator", "area", "radio", "covering_towers", "distance_m")
+        .fillna({"covering_towers": 0})
+    )
 
 
 def coverage_islands(inventory: DataFrame) -> DataFrame:
     """Each operator's islands of towers that reach one another, with their size and their LTE towers."""
-    towers = numbered(_linkable_towers(inventory))
-    labelled = materialize(connected_components(towers, within_reach(towers, towers, ["operator"]).links()))
-    islands = labelled.groupBy("component").agg(
-        F.min("tower_id").alias("island_id"),
-        F.count("*").alias("island_towers"),
-        F.count_if(is_lte()).alias("island_lte_towers"),
+    towers = _linkable_towers(inventory)
+    islands = _linked_groups(towers, "operator", "island_id", island_towers=F.lit(True), island_lte_towers=is_lte())
+    return islands.select("tower_id", "operator", "island_id", "island_towers", "island_lte_towers")
+
+
+def outage_clusters(
+    readings: DataFrame, inventory: DataFrame, link_m: float = 1_500.0, rules: Rules = RULES
+) -> DataFrame:
+    """Per window, the groups of degraded towers that stand close together, whatever their area or operator."""
+    affected = degraded_readings(readings, "tower_id", rules=rules).select("window_start", "tower_id").distinct()
+    towers = materialize(affected.join(_mapped_towers(inventory), "tower_id")).withColumn("reach_m", F.lit(link_m))
+    return (
+        _linked_groups(towers, "window_start", "cluster_id", cluster_towers=F.lit(True))
+        .where(F.col("cluster_towers") >= rules.outage_towers)
+        .select("window_start", "tower_id", "cluster_id", "cluster_towers")
     )
-    return lookup(labelled.select("component", "tower_id", "operator"), islands, ["component"]).drop("component")
 
 
 def hops_to_lte(inventory: DataFrame) -> DataFrame:
     """For each tower, the fewest handovers to an LTE tower of its operator, and which one that is."""
     towers = _as_points(_linkable_towers(inventory))
-    links = within_reach(towers.where(~is_lte()), towers, ["operator"]).materialized()
+    links = within_reach(towers.where(~is_lte()), towers, ["operator"]).stored()
     sources = towers.where(is_lte()).select("point", F.col("tower_id").alias("value"))
     reached = breadth_first(sources, lambda ring: links.gather(ring, F.min))
     return towers.join(reached, "point", "left").select(
@@ -91,18 +111,19 @@ def upgrade_sites(inventory: DataFrame, picks: int = 3) -> DataFrame:
     """Per area and operator, the greedy choice of LTE upgrades that reach the most non-LTE towers."""
     group = ["area", "operator"]
     towers = _as_points(having(_linkable_towers(inventory, "area"), "area").where(~is_lte()))
-    matches = within_reach(towers, towers.drop("reach_m"), group).materialized()
-    candidates = unreached = towers.select("point", *group)
+    per_mast = towers.groupBy(*group, *_POSITION)
+    masts = unreached = materialize(per_mast.agg(F.min("point").alias("point"), F.count("*").alias("value")))
+    matches = within_reach(towers, masts, group).stored()
     chosen = []
     for pick_no in range(1, picks + 1):
-        gains = matches.gather(unreached.withColumn("value", F.lit(1)), F.sum).join(candidates, "point")
+        gains = matches.gather(unreached, F.sum).join(towers.select("point", *group), "point")
         best = top_per_key(gains, group, [F.desc("value"), "point"], 1, "position")
         chosen.append(materialize(best.withColumn("pick_no", F.lit(pick_no))))
-        unreached = candidates.join(matches.targets_of(stacked(*chosen)), "point", "left_anti")
+        unreached = masts.join(matches.targets_of(stacked(*chosen)), "point", "left_anti")
     reached = F.sum("value").over(Window.partitionBy(*group).orderBy("pick_no"))
     return (
         stacked(*chosen)
-        .join(candidates.groupBy(*group).count(), group)
+        .join(towers.groupBy(*group).count(), group)
         .select(
             *group,
             "pick_no",
@@ -113,24 +134,18 @@ def upgrade_sites(inventory: DataFrame, picks: int = 3) -> DataFrame:
     )
 
 
-def outage_clusters(
-    readings: DataFrame, inventory: DataFrame, link_m: float = 1_500.0, rules: Rules = RULES
-) -> DataFrame:
-    """Per window, the groups of degraded towers that stand close together, whatever their area or operator."""
-    affected = degraded_readings(readings, "tower_id", rules=rules).select("window_start", "tower_id").distinct()
-    towers = numbered(affected.join(_mapped_towers(inventory), "tower_id"))
-    links = within_reach(towers.withColumn("reach_m", F.lit(link_m)), towers, ["window_start"]).links()
-    labelled = materialize(connected_components(towers.select("point", "window_start", "tower_id"), links))
-    clusters = (
-        labelled.groupBy("component")
-        .agg(F.min("tower_id").alias("cluster_id"), F.count("*").alias("cluster_towers"))
-        .where(F.col("cluster_towers") >= rules.outage_towers)
-    )
-    return lookup(labelled, clusters, ["component"], "inner").drop("component", "point")
+def _linked_groups(towers: DataFrame, scope: str, group_id: str, **counted: Column) -> DataFrame:
+    """Each tower with the least id in its connected group, and how many towers there meet each condition."""
+    mast = [scope, *_POSITION]
+    figures = [F.min("tower_id").alias(group_id), *(F.count_if(met).alias(name) for name, met in counted.items())]
+    masts = numbered(towers.groupBy(*mast).agg(F.max("reach_m").alias("reach_m"), *figures))
+    labelled = materialize(connected_components(masts, within_reach(masts, masts, [scope]).links()))
+    groups = labelled.groupBy("component").agg(F.min(group_id).alias(group_id), *(F.sum(n).alias(n) for n in counted))
+    return towers.join(lookup(labelled.select(*mast, "component"), groups, ["component"], "inner"), mast)
 
 
 def _mapped_towers(inventory: DataFrame, *attributes: str) -> DataFrame:
-    return current_towers(inventory, "lat", "lon", *attributes).where(is_on_map())
+    return current_towers(inventory, *_POSITION, *attributes).where(is_on_map())
 
 
 def _linkable_towers(inventory: DataFrame, *attributes: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch import schemas
-from mastwatch.functions.json_text import field_types, is_json_object, parse_object
+from mastwatch.functions.json_text import is_json_object, json_type, parse_object, type_marks
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.times import HOUR, parse_time, period_start
 from mastwatch.functions.values import labels_that_apply
@@ -98,7 +98,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     layouts = (
         computed_once(messages, "is_object", is_json_object(payload))
         .where("is_object")
-        .groupBy(F.json_object_keys(payload).alias("names"), field_types(payload).alias("types"))
+        .groupBy(F.json_object_keys(payload).alias("names"), type_marks(payload).alias("marks"))
         .agg(
             F.count("*").alias("messages"),
             F.min("received_at").alias("first_seen"),
@@ -109,7 +109,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
     def last_field(name: Column) -> Column:
         from_end = F.array_position(F.reverse("names"), name).cast("int")
-        return F.struct(name.alias("field_name"), F.element_at("types", -from_end).alias("json_type"))
+        return F.struct(name.alias("field_name"), json_type(F.substring("marks", -from_end, 1)).alias("json_type"))
 
     all_objects = layouts.agg(F.sum("messages")).scalar()
     return (

@@ -10,7 +10,7 @@ from mastwatch.functions.values import translate
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANY_OBJECT = "map<string, string>"
-_TYPE_BY_FIRST_CHARACTER = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_TYPE_BY_MARK = {" ": "string", "0": "number", "t": "boolean", "n": "null", "{": "object", "[": "array"}
 
 
 def is_json_object(text: Column) -> Column:
@@ -32,16 +32,17 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
 
 
-def field_types(json_object: Column) -> Column:
-    """The JSON type of each top-level value, in the order of ``json_object_keys``.
+def type_marks(json_object: Column) -> Column:
+    """One character for the type of each top-level value, in the order of ``json_object_keys``.
 
-    Read as text, ``1`` and ``"1"`` look alike. With a space put after every quote, which leaves the
-    document well-formed, strings are the only values that begin with one.
+    A value's first character tells its type, except that ``1`` and ``"1"`` look alike when read as text.
+    With a space put after every quote, which leaves the document well-formed, only strings begin with one.
     """
-    marked = F.replace(json_object, F.lit('"'), F.lit('" '))
-    return F.transform(
-        F.map_values(F.from_json(marked, _ANY_OBJECT, _STRICT)),
-        lambda value: F.when(value.isNull(), "null").otherwise(
-            translate(F.substring(value, 1, 1), _TYPE_BY_FIRST_CHARACTER, "number")
-        ),
-    )
+    values = F.map_values(F.from_json(F.replace(json_object, F.lit('"'), F.lit('" ')), _ANY_OBJECT, _STRICT))
+    first_characters = F.array_join(F.transform(values, lambda value: F.substring(value, 1, 1)), "", "n")
+    return F.translate(first_characters, "f-123456789", "t0000000000")
+
+
+def json_type(mark: Column) -> Column:
+    """The name of the type behind one of the ``type_marks``."""
+    return translate(mark, _TYPE_BY_MARK)

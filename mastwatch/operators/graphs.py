@@ -1,43 +1,78 @@
-"""Graph algorithms as repeated joins. Each pass is checkpointed, so a lost executor costs one pass."""
+"""Graph algorithms as repeated joins. Each pass is stored, so a lost executor costs one pass at most."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions.values import one_row_each
 from mastwatch.operators.columns import stacked
-from mastwatch.sources.storage import materialize
+from mastwatch.sources.storage import stage
+
+# The most links that a task holds in memory, 4 MB. It affects speed, not results.
+LINKS_IN_MEMORY = 250_000
 
 # How many rings of a search are read side by side before they are stored as one.
-_RINGS_PER_CHECKPOINT = 8
+_LOOSE_RINGS = 8
 
 
-def connected_components(points: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(points: DataFrame, links: DataFrame, in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """Add a ``component`` label that is equal for points connected through ``links`` (one, other).
 
-    In every pass each node merges into the neighbour, or itself, that ranks first in a fresh
-    pseudo-random order (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    The graph shrinks by a constant factor each time, so even a long chain takes few passes.
+    Each task first reduces its own links, which thins out dense neighbourhoods before any shuffle. Then,
+    pass by pass, each node merges into the neighbour, or itself, that ranks first in a fresh pseudo-random
+    order (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Even a long chain
+    shrinks by a constant factor each time, until at most ``in_memory`` links are left for a last step.
+    """
+    merges = []
+    links = stage(_as_stars(links, in_memory))
+    while links.count() > in_memory:
+        merges.append(stage(_leaders(links, seed=len(merges))))
+        merged = _relabelled(_relabelled(links, "one", merges[-1]), "other", merges[-1]).where("one <> other")
+        links = stage(merged.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
+    labels = _as_stars(links.coalesce(1), in_memory).toDF("node", "leader")
+    # Going back from the smallest graph, only the last few joins are large.
+    for leaders in reversed(merges):
+        labels = _relabelled(leaders, "leader", labels)
+    return _relabelled(points.withColumn("component", F.col("point")), "component", labels)
+
+
+def _as_stars(links: DataFrame, in_memory: int) -> DataFrame:
+    """Replace each lot of ``in_memory`` links by one link from every node to the least that it connects with.
+
+    The tasks run closures, so executors need not have this package.
     """
-    labelled = points.withColumn("component", F.col("point"))
-    links = _simplified(links)
-    for seed in itertools.count():
-        if links.isEmpty():
-            return labelled
-        leaders = materialize(_leaders(links, seed))
-        links = _simplified(_relabelled(_relabelled(links, "one", leaders), "other", leaders))
-        labelled = _relabelled(labelled, "component", leaders)
-
 
-def _simplified(links: DataFrame) -> DataFrame:
-    proper = links.where(F.col("one") != F.col("other"))
-    return materialize(
-        proper.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other").distinct()
-    )
+    def stars(lot: list[pa.RecordBatch]) -> pa.RecordBatch:
+        both_ends = np.concatenate([batch[end].to_numpy() for end in ("one", "other") for batch in lot])
+        nodes, positions = np.unique(both_ends, return_inverse=True)
+        one, other = positions.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (apart := one != other).any():
+            one, other = one[apart], other[apart]
+            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while (root != root[root]).any():
+                root = root[root]
+            one, other = root[one], root[other]
+        moved = nodes != nodes[root]
+        return pa.record_batch({"one": nodes[moved], "other": nodes[root[moved]]})
+
+    def in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot: list[pa.RecordBatch] = []
+        for batch in batches:
+            if lot and sum(map(len, lot)) + len(batch) > in_memory:
+                yield stars(lot)
+                lot = []
+            lot.append(batch)
+        if lot:
+            yield stars(lot)
+
+    return links.select("one", "other").mapInArrow(in_lots, "one bigint, other bigint")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -48,8 +83,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    led = rows.join(leaders.withColumnRenamed("node", column), column, "left")
-    return led.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
+    return rows.join(moves, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def breadth_first(sources: DataFrame, spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -61,9 +96,9 @@ def breadth_first(sources: DataFrame, spread: Callable[[DataFrame], DataFrame])
     ring = sources
     reached = [ring.withColumn("hops", F.lit(0))]
     for hops in itertools.count(1):
-        ring = materialize(spread(ring).join(stacked(*reached), "point", "left_anti"))
+        ring = stage(spread(ring).join(stacked(*reached), "point", "left_anti"))
         if ring.isEmpty():
             return stacked(*reached)
         reached.append(ring.withColumn("hops", F.lit(hops)))
-        if len(reached) > _RINGS_PER_CHECKPOINT:
-            reached = [materialize(stacked(*reached))]
+        if len(reached) > _LOOSE_RINGS:
+            reached = [stage(stacked(*reached))]

@@ -26,7 +26,7 @@ from mastwatch.functions.values import translate
 from mastwatch.operators.columns import no_rows, stacked
 from mastwatch.operators.keyed import lookup, top_per_key
 from mastwatch.schemas import BIGINT, DOUBLE, record
-from mastwatch.sources.storage import materialize
+from mastwatch.sources.storage import materialize, stage
 
 # A cube is crowded when it holds more probes and more targets than this. It affects speed, not results.
 CROWD = 256
@@ -56,10 +56,10 @@ class Matches:
     members: DataFrame
     has_blocks: bool
 
-    def materialized(self) -> Matches:
+    def stored(self) -> Matches:
         """The same matches, computed once for repeated use."""
-        blocks = [materialize(part) if self.has_blocks else part for part in (self.covered, self.members)]
-        return Matches(materialize(self.pairs), *blocks, self.has_blocks)
+        blocks = [stage(part) if self.has_blocks else part for part in (self.covered, self.members)]
+        return Matches(stage(self.pairs), *blocks, self.has_blocks)
 
     def gather(self, values: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
         """For each probe, the sum, minimum or maximum of its targets' values, as (point, value)."""
@@ -123,8 +123,9 @@ def _search(
     members = [no_rows(spark, record(block=BIGINT, target=BIGINT))]
     probes, targets = _on_grid(probes, targets, scope)
     for depth in itertools.count():
-        blocks = materialize(_crowded_cubes(probes, targets, crowd, depth))
-        if blocks.isEmpty():
+        crowded = _crowded_cubes(probes, targets, crowd)
+        blocks = None if crowded.isEmpty() else stage(_blocks(targets.join(crowded, "cube", "left_semi"), depth))
+        if blocks is None or blocks.isEmpty():
             pairs.append(_compare(probes, targets))
             return Matches(stacked(*pairs), stacked(*covered), stacked(*members), has_blocks=depth > 0)
         pairs.append(_compare(probes, targets.join(blocks, "cube", "left_anti")))
@@ -198,12 +199,17 @@ def _boxes(targets: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_cubes(probes: DataFrame, targets: DataFrame, crowd: int, depth: int) -> DataFrame:
-    busy = probes.groupBy("cube").count().where(F.col("count") > crowd)
+def _crowded_cubes(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
+    sides = stacked(probes.selectExpr("cube", "true AS is_probe"), targets.selectExpr("cube", "false AS is_probe"))
+    smaller_side = F.least(F.count_if("is_probe"), F.count_if(~F.col("is_probe"))).alias("smaller_side")
+    return sides.groupBy("cube").agg(smaller_side).where(F.col("smaller_side") > crowd)
+
+
+def _blocks(targets: DataFrame, depth: int) -> DataFrame:
+    """The boxes of crowded cubes, numbered. One that can neither be taken whole nor split is left out."""
     return (
         _boxes(targets)
-        .where((F.col("targets") > crowd) & (_is_one_mast() | (_longest_side() > 0)))
-        .join(busy, "cube", "left_semi")
+        .where(_is_one_mast() | (_longest_side() > 0))
         .withColumn("block", -1 - depth * _BLOCK_IDS_PER_DEPTH - F.monotonically_increasing_id())
     )
 
@@ -213,7 +219,7 @@ def _split(probes: DataFrame, targets: DataFrame, wanted: int | None) -> tuple[D
     side = _longest_side() / _SPLIT_WAYS
     steps = [F.floor((F.col("target")[a] - F.col("low")[a]) / side).alias(a) for a in _SPLIT_AXES]
     cube = F.struct("block", *steps).alias("cube")
-    targets = materialize(targets.where(_longest_side() > 0).select(cube, "target"))
+    targets = stage(targets.where(_longest_side() > 0).select(cube, "target"))
     parts = _boxes(targets).withColumn("block", F.col("cube.block"))
     facing = lookup(probes.select("probe", "block"), parts, ["block"], "inner").where(_may_reach_any())
     if wanted is not None:
@@ -222,7 +228,7 @@ def _split(probes: DataFrame, targets: DataFrame, wanted: int | None) -> tuple[D
         horizon = F.min(enough).over(Window.partitionBy("probe.point"))
         facing = facing.withColumn("horizon", F.coalesce(horizon, F.lit(math.inf)))
         facing = facing.where(_closest() <= F.col("horizon") + _MARGIN_M)
-    return materialize(facing.select("cube", "probe")), targets
+    return stage(facing.select("cube", "probe")), targets
 
 
 def _reaches_all() -> Column:

@@ -9,9 +9,9 @@ from mastwatch.sources import storage
 from mastwatch.sources.feeds import FolderFeed
 from mastwatch.sources.progress import StreamOptions
 
-# Spark makes no split smaller than the first; the second is enough compressed JSON to keep a task busy.
+# Spark makes no split smaller than the first; the second is enough compressed text to keep a task busy.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_PAYLOAD_BYTES_PER_TASK = 128 * 2**10
+_TEXT_BYTES_PER_TASK = 128 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,7 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An archived table under its declared schema."""
     path = table_path(data_dir, name)
-    return _spread_payloads(spark.read.schema(ARCHIVE_TABLES[name]).parquet(path), path)
+    return _spread_text(spark.read.schema(ARCHIVE_TABLES[name]).parquet(path), path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
@@ -31,14 +31,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, options: StreamO
     # A stream would wait for a missing table to appear.
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
-    return _spread_payloads(FolderFeed(path, "parquet").stream(spark, ARCHIVE_TABLES[name], options), path)
+    return _spread_text(FolderFeed(path, "parquet").stream(spark, ARCHIVE_TABLES[name], options), path)
 
 
-def _spread_payloads(rows: DataFrame, path: str) -> DataFrame:
-    """Share out messages that would leave cores idle while they are parsed. Large tables are not shuffled."""
-    if "message_id" not in rows.columns:
+def _spread_text(rows: DataFrame, path: str) -> DataFrame:
+    """Share out raw text that would leave cores idle while it is parsed. Large tables are not shuffled."""
+    if not {"payload", "line_text"} & set(rows.columns):
         return rows
     spark = rows.sparkSession
     size, cores = storage.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PAYLOAD_BYTES_PER_TASK)
-    return rows.repartition(tasks, "message_id") if size // _SMALLEST_SPLIT_BYTES < tasks // 2 else rows
+    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if size // _SMALLEST_SPLIT_BYTES < tasks // 2 else rows

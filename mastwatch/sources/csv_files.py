@@ -18,6 +18,7 @@ from mastwatch.sources.tables import CSV_NULL_MARKER, Table, open_table
 HEADER_SPELLINGS = {"range_m": "range", "average_signal": "averageSignal"}
 
 _QUOTING = {"escape": '"'}
+_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
@@ -96,14 +97,13 @@ def parse_headed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     empty, missing or unreadable fields are null. A file without a header gives no rows.
     """
     headers = lines.where("is_header").groupBy("file_name").agg(F.min("line_text").alias("line_text"))
-    width = headers.agg(F.max(F.size(F.split("line_text", ",")))).first()[0] or 1
     names = F.transform("fields", lambda name: F.regexp_replace(name, r"(?U)\A[\s\uFEFF]+|\s+\z", ""))
     layouts = (
-        _with_fields(headers, width)
+        _with_fields(headers)
         .withColumn("names", names)
         .select("file_name", *(_position_of(name).alias(f"{name}_at") for name in schema.names))
     )
-    rows = _with_fields(lookup(lines.where(~F.col("is_header")), layouts, ["file_name"], "inner"), width)
+    rows = _with_fields(lookup(lines.where(~F.col("is_header")), layouts, ["file_name"], "inner"))
     return rows.select(
         *(
             _typed(F.get("fields", F.col(f"{column.name}_at")), column.dataType).alias(column.name)
@@ -112,10 +112,16 @@ def parse_headed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    texts = ", ".join(f"field{n} string" for n in range(width))
-    split = computed_once(lines, "split", F.from_csv("line_text", texts, _QUOTING))
-    return split.withColumn("fields", F.array("split.*"))
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """``from_csv`` would need the number of fields, and pays for an exception on each line that has another."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+
+    line = F.col("line_text")
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD)), unquoted)
+    return computed_once(lines, "fields", F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",")))
 
 
 def _position_of(name: str) -> Column:
@@ -128,4 +134,4 @@ def _typed(text: Column, data_type: DataType) -> Column:
     if data_type == schemas.DOUBLE:
         # A bare cast would also take Java's notations, such as "30d" and "0x1p3".
         return finite(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(data_type)))
-    return text.try_cast(data_type)
+    return F.nullif(text, F.lit("")).try_cast(data_type)

@@ -111,7 +111,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: slower to begin, and much cheaper to reread when rows are many."""
+    """Like ``materialize``, but as Parquet: slower to begin, and much cheaper to reread when rows are many.
+
+    It is also the one for loops of self-joins. A checkpoint keeps Catalyst's estimate of its size, a product
+    that then multiplies its digits with each pass until planning takes minutes; a file has a real size.
+    """
     spark = rows.sparkSession
     folder = work_folder(spark, "stage")
     rows.write.parquet(folder)

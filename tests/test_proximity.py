@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mastwatch.operators.graphs import breadth_first, connected_components
+from mastwatch.operators.graphs import LINKS_IN_MEMORY, breadth_first, connected_components
 from mastwatch.operators.proximity import CROWD, nearest, within_reach
 from tests.support import haversine, inferred_frame, tuples
 
@@ -65,11 +65,13 @@ def test_a_crowded_mast_is_not_taken_apart_into_pairs(spark):
     assert tuples(neighbours.groupBy("value").count()) == [(20_000, 20_000)]
 
 
-def test_components_of_long_chains(spark):
+@pytest.mark.parametrize("in_memory", [LINKS_IN_MEMORY, 3], ids=["in memory", "by joins"])
+def test_components_of_long_chains(spark, in_memory):
     order = random.Random(5).sample(range(400), 400)
     chains = [order[:300], order[300:398], order[398:399], order[399:]]
     links = [{"one": one, "other": other} for chain in chains for one, other in zip(chain, [*chain[1:], chain[-1]])]
-    labelled = connected_components(spark.range(400).toDF("point"), inferred_frame(spark, links * 2))
+    scattered = inferred_frame(spark, links * 2).repartition(16)
+    labelled = connected_components(spark.range(400).toDF("point"), scattered, in_memory)
     groups = labelled.groupBy("component").agg(F.sort_array(F.collect_list("point")).alias("points"))
     assert [points for (points,) in tuples(groups, "points")] == sorted(sorted(chain) for chain in chains)
 
