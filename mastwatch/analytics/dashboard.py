@@ -10,6 +10,7 @@ from mastwatch.analytics.readings import alerting_readings, flooding_towers, onc
 from mastwatch.analytics.weather import latest_observations, with_observed_weather
 from mastwatch.functions.geo import has_coordinates
 from mastwatch.functions.rules import RULES, Rules
+from mastwatch.functions.times import SECOND, period_start
 from mastwatch.functions.towers import health_score
 from mastwatch.functions.values import translate
 from mastwatch.functions.weather import weather_impact
@@ -52,10 +53,16 @@ def served_alert_map(realtime: DataFrame, enriched: DataFrame) -> DataFrame:
 
 
 def recent_alerts(readings: DataFrame, count: int = 500, rules: Rules = RULES) -> DataFrame:
-    """The ``count`` most recently received tower alerts, numbered from the newest."""
+    """The ``count`` most recently received tower alerts, numbered from the newest.
+
+    They lie within the last ``count`` seconds that saw any alert, so only those are cleared of copies.
+    """
+    alerts = alerting_readings(readings, rules=rules)
+    seconds = alerts.select(period_start("received_at", SECOND).alias("second")).distinct()
+    since = seconds.orderBy(F.desc("second")).limit(count).agg(F.min("second")).scalar()
     shown = ("received_at", "tower_id", "operator", "area", "alert_type", *schemas.MEASURES.names)
     newest_first = [F.desc("received_at"), F.desc("reading_id")]
-    recent = once_each(alerting_readings(readings, rules=rules), *shown).orderBy(*newest_first).limit(count)
+    recent = once_each(alerts.where(F.col("received_at") >= since), *shown).orderBy(*newest_first).limit(count)
     return recent.select(F.row_number().over(Window.orderBy(*newest_first)).alias("list_position"), "*")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from mastwatch.functions.rules import (
     has_plausible_drop_rate,
 )
 from mastwatch.functions.times import HOUR, hour_of_day, period_start, utc_date
-from mastwatch.functions.values import one_row_each, sum_or_zero, translate
+from mastwatch.functions.values import sum_or_zero, translate
 from mastwatch.operators.columns import literal_rows, stacked
 from mastwatch.operators.keyed import top_per_key
 from mastwatch.schemas import MEASURES
@@ -197,8 +196,11 @@ def threshold_sweep(
     }
     labelled = valid_readings(readings, "is_anomaly", rules=rules).withColumns(laxest)
     classes = once_each(labelled, "is_anomaly", *laxest).groupBy("is_anomaly", *laxest).count()
-    limit_names = ("signal_limit", "drop_limit_pct", "latency_limit")
-    combinations = [dict(zip(limit_names, c)) for c in product(signal_limits, drop_limits_pct, latency_limits)]
+    # An empty class makes every combination appear, also without any readings.
+    tried = stacked(classes, literal_rows(readings.sparkSession, [{"count": 0}]))
+    choices = {"signal_limit": signal_limits, "drop_limit_pct": drop_limits_pct, "latency_limit": latency_limits}
+    for name, limits in choices.items():
+        tried = tried.withColumn(name, F.explode(F.lit(list(limits))))
     flagged = (
         (F.col("signal") <= F.col("signal_limit"))
         | (F.col("drop") >= F.col("drop_limit_pct"))
@@ -212,8 +214,7 @@ def threshold_sweep(
         "quiet": ~flagged & ~fault,
     }
     return (
-        stacked(classes.select("*", one_row_each(combinations)), literal_rows(readings.sparkSession, combinations))
-        .groupBy(*limit_names)
+        tried.groupBy(*choices)
         .agg(*(sum_or_zero(F.when(met, F.col("count"))).alias(name) for name, met in outcomes.items()))
         .withColumn("alert_precision", F.try_divide("hits", F.col("hits") + F.col("false_alarms")))
         .withColumn("alert_recall", F.try_divide("hits", F.col("hits") + F.col("misses")))

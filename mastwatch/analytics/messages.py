@@ -12,7 +12,7 @@ from mastwatch.functions.json_text import is_json_object, json_type, parse_objec
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.times import HOUR, parse_time, period_start
 from mastwatch.functions.values import labels_that_apply
-from mastwatch.operators.columns import computed_once, finite_only
+from mastwatch.operators.columns import computed_once, conformed, finite_only
 from mastwatch.sources.storage import materialize
 
 
@@ -34,6 +34,12 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return computed_once(events, "event_time", parse_time("ts"))
 
 
+def as_readings(events: DataFrame) -> DataFrame:
+    """Events from the live feed or the event table in the form of archived readings, which the analyses take."""
+    timed = events if "event_time" in events.columns else with_event_time(events)
+    return conformed(timed.withColumnRenamed("message_id", "reading_id"), schemas.ARCHIVE_TABLES["tower_readings"])
+
+
 def route(rules: Rules = RULES) -> Column:
     """Where a decoded message belongs. Every message has exactly one route, so none is silently lost."""
     return (

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch import schemas
+from mastwatch.analytics.messages import as_readings
 from mastwatch.analytics.registry import operator_distribution
 from mastwatch.cli import arguments
 from mastwatch.cli.arguments import FEED_HELP, add_command
@@ -22,7 +23,7 @@ from mastwatch.sources.tables import Table, dated_table
 
 _EXPORT = "the registry export: CSV without a header"
 _LIST = "folder of the tower list"
-_READINGS = "tower readings, as Parquet"
+_READINGS = "folder of the event table, or archived readings as Parquet"
 _SERVING = "the serving store: a folder or a jdbc: URL"
 _WAREHOUSE = "folder of the marts"
 
@@ -42,6 +43,8 @@ def register(commands: Any) -> None:
     arguments.add_weather(sample)
 
     compact = add_command(commands, "compact", _compact, event_table="folder of the event table")
+    expired = add_command(commands, "list-expired", _list_expired, table="folder of a stored table")
+    expired.add_argument("--keep-versions", type=int, default=100, help="how many versions must stay readable")
     replay = add_command(
         commands,
         "replay-dead-letters",
@@ -102,6 +105,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     events.compact_events(dated_table(spark, args.event_table), args.date)
 
 
+def _list_expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that only a table's old versions use, for a retention job to remove."""
+    for folder in Table(spark, args.table).expired_folders(args.keep_versions):
+        print(folder)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Validate dead letters again, under the limits given, and add those that pass to the event table."""
     dead_letters = open_feed(args.dead_letters).read(spark, schemas.DEAD_LETTER).distinct()
@@ -131,4 +140,7 @@ def _export(args: Namespace) -> RegistryExport:
 
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
+    event_table = dated_table(spark, args.readings)
+    if event_table.exists():
+        return as_readings(event_table.read())
     return spark.read.schema(schemas.ARCHIVE_TABLES["tower_readings"]).parquet(args.readings)

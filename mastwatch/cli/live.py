@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch import schemas
+from mastwatch.analytics.messages import as_readings
 from mastwatch.analytics.outages import LIVE_LATENESS
 from mastwatch.cli import arguments
 from mastwatch.cli.arguments import FEED_HELP, add_command
@@ -73,6 +74,7 @@ def register(commands: Any) -> None:
         help=f"{FEED_HELP}: messages for throughput, observations for weather, registry rows for risk, else readings",
     )
     monitor.add_argument("out", help="the table to keep current")
+    monitor.add_argument("--from-events", action="store_true", help="take the readings from a feed of valid events")
     monitor.add_argument("--observations", help="the weather feed, for storms")
     arguments.add_lateness(monitor, timedelta(hours=3))
 
@@ -135,6 +137,8 @@ def _start_monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
     options, rules, out, lateness = arguments.stream_options(args), arguments.rules(args), args.out, args.lateness
 
     def stream(table: str = "tower_readings", address: str = args.source) -> DataFrame:
+        if args.from_events and table == "tower_readings":
+            return as_readings(open_feed(address).stream(spark, schemas.VALID_EVENT, options))
         return open_feed(address).stream(spark, schemas.ARCHIVE_TABLES[table], options)
 
     match args.monitor:

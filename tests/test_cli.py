@@ -54,6 +54,13 @@ def test_live_stages_batch_layer_and_panels(mastwatch, stored):
     mastwatch("compact ~/out/event_table --date 2026-02-10")
     assert column(stored("out/event_table"), "replayed") == [False] * 4 + [True]
     assert "-130.0" not in mastwatch("show ~/out/event_table --version 2")
+    assert len(mastwatch("list-expired ~/out/event_table --keep-versions 1").splitlines()) == 2
+    assert mastwatch("list-expired ~/out/event_table --keep-versions 2") == ""
+
+    mastwatch("backfill-outages ~/out/event_table ~/outages")
+    mastwatch("monitor throttle ~/out/valid_events ~/notified --from-events --checkpoint ~/throttle")
+    assert column(stored("outages"), "affected_towers") == [3]
+    assert column(stored("notified"), "tower_id") == [1, 2, 3]
 
 
 def test_single_stages_and_scoring(spark, mastwatch, stored, tmp_path):
