@@ -40,7 +40,7 @@ def lateness_audit(
     """
     arrivals = valid_readings(readings, "event_time", rules=rules).select("tower_id", "event_time", "received_at")
     path = [period_number("received_at", HOUR), period_number("received_at", SECOND), F.unix_micros("received_at")]
-    fronted = running(arrivals, [], path, {"front": maximum("event_time")}, inclusive=False)
+    fronted = running(arrivals, [], path, {"front": maximum("event_time")}, inclusive=False, ties=True)
     behind = micros_between("event_time", "front")
     past_window = micros_between(shifted(rules.window_start(), rules.window), "front")
     # Only a tower that loses readings needs a row of its own; all other readings share one.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from datetime import date
 from typing import Any
 
@@ -19,7 +19,7 @@ from mastwatch.jobs import events, history, marts, towers, training
 from mastwatch.jobs.weather import sample_weather
 from mastwatch.sources.csv_files import RegistryExport, read_tower_list
 from mastwatch.sources.feeds import open_feed
-from mastwatch.sources.tables import Table, dated_table
+from mastwatch.sources.tables import Table, dated_table, open_table
 
 _EXPORT = "the registry export: CSV without a header"
 _LIST = "folder of the tower list"
@@ -43,6 +43,7 @@ def register(commands: Any) -> None:
     arguments.add_weather(sample)
 
     compact = add_command(commands, "compact", _compact, event_table="folder of the event table")
+    add_command(commands, "merge-files", _merge_files, table="folder of a stored table")
     expired = add_command(commands, "list-expired", _list_expired, table="folder of a stored table")
     expired.add_argument("--keep-versions", type=int, default=100, help="how many versions must stay readable")
     replay = add_command(
@@ -105,6 +106,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     events.compact_events(dated_table(spark, args.event_table), args.date)
 
 
+def _merge_files(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that a live job appends to, such as a serving table, into few large files."""
+    table = open_table(spark, args.table)
+    if not isinstance(table, Table):
+        raise ArgumentTypeError("a table with keys merges its files by itself")
+    events.merge_files(table)
+
+
 def _list_expired(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that only a table's old versions use, for a retention job to remove."""
     for folder in Table(spark, args.table).expired_folders(args.keep_versions):

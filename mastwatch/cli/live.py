@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch import schemas
-from mastwatch.analytics.messages import as_readings
+from mastwatch.analytics.messages import as_readings, valid_events
 from mastwatch.analytics.outages import LIVE_LATENESS
 from mastwatch.cli import arguments
 from mastwatch.cli.arguments import FEED_HELP, add_command
@@ -60,8 +60,9 @@ def register(commands: Any) -> None:
         commands, "validate", _validate, source=FEED_HELP, valid_events=FEED_HELP, dead_letters=FEED_HELP
     )
 
-    detect = add_command(commands, "detect", _detect, valid_events=FEED_HELP, alerts=FEED_HELP)
+    detect = add_command(commands, "detect", _detect, source=f"valid events: {FEED_HELP}", alerts=FEED_HELP)
     detect.add_argument("--levels", nargs="+", choices=ALERT_LEVELS, default=ALERT_LEVELS)
+    detect.add_argument("--from-raw", action="store_true", help="validate the raw feed here too, which saves a hop")
     detect.add_argument("--late-counts", help="table that counts dropped rows (default: inside the checkpoint)")
     arguments.add_lateness(detect, LIVE_LATENESS)
 
@@ -100,16 +101,21 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     """Split the raw feed into valid events and dead letters."""
     options = arguments.stream_options(args)
     messages = open_feed(args.source).messages(spark, options)
-    valid_events, dead_letters = open_feed(args.valid_events), open_feed(args.dead_letters)
-    wait_for([start_validation(messages, valid_events, dead_letters, options, arguments.rules(args))])
+    outputs = open_feed(args.valid_events), open_feed(args.dead_letters)
+    wait_for([start_validation(messages, *outputs, options, arguments.rules(args))])
 
 
 def _detect(spark: SparkSession, args: Namespace) -> None:
     """Publish tower alerts and regional outages from valid events."""
     options = arguments.stream_options(args)
+    source = open_feed(args.source)
+    if args.from_raw:
+        events = valid_events(source.messages(spark, options), arguments.rules(args))
+    else:
+        events = source.stream(spark, schemas.VALID_EVENT, options)
     start_job = partial(
         start_detection,
-        open_feed(args.valid_events).stream(spark, schemas.VALID_EVENT, options),
+        events,
         open_feed(args.alerts),
         options,
         levels=args.levels,

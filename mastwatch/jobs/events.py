@@ -1,4 +1,4 @@
-"""Upkeep of the event table."""
+"""Upkeep of the event table and of the other tables that live jobs append to."""
 
 from __future__ import annotations
 
@@ -25,6 +25,12 @@ def compact_events(events: Table, dates: Collection[date | None] | None = None)
     events.rewrite(lambda rows: rows.distinct().hint("rebalance", events.partition_by), dates)
 
 
+def merge_files(table: Table) -> None:
+    """Rewrite any appended table into few large files, keeping every row."""
+    layout = [table.partition_by] if table.partition_by else []
+    table.rewrite(lambda rows: rows.hint("rebalance", *layout))
+
+
 def admit_messages(
     messages: DataFrame, events: Table, dead_letters: Table, rules: Rules = RULES, replayed: bool = False
 ) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from mastwatch.functions.times import DAY, SECOND, micros, period_number
 from mastwatch.functions.values import as_column, floor_div
 from mastwatch.operators.columns import having, stacked
+from mastwatch.operators.skew import find_hot_keys
 from mastwatch.sources.storage import materialize
 
 # The stretch of a hot key's time that one task sorts: a day's flood spreads over 8,640 of them.
@@ -62,19 +64,24 @@ def running(
     path: Sequence[Column],
     folds: Mapping[str, Fold],
     inclusive: bool = True,
+    ties: bool = False,
 ) -> DataFrame:
     """Add running sums, minima or maxima within each key, as columns named like ``folds``.
 
     ``path`` is a row's position from coarse to fine, such as hour, second and instant. A task sorts only
     rows that agree in all but the last step. The coarse steps are null for a key that is to stay whole;
     the last is never null. A fold covers all earlier rows and, if ``inclusive``, those at the same
-    position; if not, the last step must be an integer.
+    position; if not, the last step must be an integer. ``ties`` says that many rows may share a position.
     """
     steps = {f"_step{number}": step for number, step in enumerate(path)}
     placed = rows.withColumns(steps | {name: fold.value for name, fold in folds.items()})
     end = Window.currentRow if inclusive else -1
-    scanned = _scan(placed, keys, list(steps), folds, lambda w: w.rangeBetween(Window.unboundedPreceding, end))
-    return scanned.drop(*steps)
+
+    def scan(placed: DataFrame) -> DataFrame:
+        return _scan(placed, keys, list(steps), folds, lambda w: w.rangeBetween(Window.unboundedPreceding, end))
+
+    is_sliced = F.col("_step0").isNotNull()
+    return (_around_piles(placed, [*keys, *steps], is_sliced, folds, scan) if ties else scan(placed)).drop(*steps)
 
 
 def running_in_order(rows: DataFrame, order: Sequence[Column | str], folds: Mapping[str, Fold]) -> DataFrame:
@@ -102,6 +109,27 @@ def _scan(
     return having(stacked(rows, carried).withColumns(scans), fine)
 
 
+def _around_piles(
+    rows: DataFrame,
+    position: Sequence[str],
+    hot: Column,
+    folds: Mapping[str, Fold],
+    scan: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``scan`` with each pile of rows at one position, such as copies, standing in as one summary.
+
+    No slice could part such rows, but they all get the same result, which is joined back to them.
+    """
+    piled = find_hot_keys(position, rows.where(hot))
+    if piled is None:
+        return scan(rows)
+    piles = rows.where(piled).withColumn("_pile", F.struct(*position))
+    scanned = scan(stacked(rows.where(~piled), _summarise(piles, [*position, "_pile"], folds)))
+    # One row per pile, and ``find_hot_keys`` names a bounded number of them.
+    answered = piles.drop(*folds).join(F.broadcast(having(scanned, "_pile").select("_pile", *folds)), "_pile")
+    return stacked(scanned.where(F.col("_pile").isNull()), answered).drop("_pile")
+
+
 def _summarise(rows: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     return rows.groupBy(*by).agg(*(fold.across_rows(name).alias(name) for name, fold in folds.items()))
 
@@ -118,10 +146,14 @@ def trailing(
     """
     if length < SECOND or length % SECOND:
         raise ValueError(f"the span must last whole seconds, not {length}")
-    span = micros(length)
+    placed = rows.withColumns({"_at": F.unix_micros(time)} | {name: fold.value for name, fold in folds.items()})
+    scan = partial(_trail, keys=keys, span=micros(length), folds=folds, hot=hot)
+    return _around_piles(placed, [*keys, "_at"], hot, folds, scan).select(*rows.columns, *folds)
+
+
+def _trail(rows: DataFrame, keys: Sequence[str], span: int, folds: Mapping[str, Fold], hot: Column) -> DataFrame:
     slice_number = floor_div(F.col("_at"), F.when(hot, span // _SLICES_PER_SPAN).otherwise(span))
-    values = {name: fold.value for name, fold in folds.items()}
-    own = rows.withColumns({"_at": F.unix_micros(time), "_own": F.lit(True)} | values)
+    own = rows.withColumn("_own", F.lit(True))
     # Each row has an echo one span later, in the slice in which it drops out of sight.
     echoes = own.select(*keys, (F.col("_at") + span).alias("_at"), *(F.col(n).alias(f"_echo_{n}") for n in folds))
     in_between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - _SLICES_PER_SPAN, -1)
@@ -138,7 +170,7 @@ def trailing(
         for name, fold in folds.items()
     }
     sliced = stacked(stacked(own, echoes).withColumn("_slice", slice_number), carried)
-    return sliced.withColumns(results).where("_own").select(*rows.columns, *folds)
+    return sliced.withColumns(results).where("_own").select(*rows.columns)
 
 
 def as_of_join(
@@ -166,7 +198,7 @@ def as_of_join(
     asking = rows.withColumns({"_at": F.coalesce(F.unix_micros(time), scattered), "_own": F.lit(True)})
     at = F.col("_at")
     path = [F.when(hot, floor_div(at, micros(TIME_SLICE))), at]
-    matched = running(stacked(asking, entries), keys, path, {name: maximum(name)}).where("_own")
+    matched = running(stacked(asking, entries), keys, path, {name: maximum(name)}, ties=True).where("_own")
     entry = F.col(name)
     if max_age is not None:
         entry = F.when(F.unix_micros(entry[order[0]]) >= at - micros(max_age), entry)

@@ -1,4 +1,8 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task.
+
+What is found here only decides how work is divided. Every row is processed either way, and to the same
+result, so the sizes of keys need only be estimated.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +13,28 @@ from pyspark.sql import functions as F
 
 from mastwatch.operators.columns import stacked
 
-# The session setting for the number of rows above which a key is split. It affects speed, not results.
+# The session setting for the number of rows above which a key is split.
 HOT_KEY_SETTING = "spark.mastwatch.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
+# A key at that limit is counted about this often, which gives its size to within some percent.
+_SIGHTINGS = 500
 # A key that is not among this many largest holds less than this fraction of the rows.
 _MOST_HOT_KEYS = 10_000
 
 
-def hot_keys(keys: Sequence[str], *tables: DataFrame) -> Column:
-    """The condition that a row has one of the keys that flood these tables; never null.
-
-    It costs one counting pass over the key columns. Without hot keys the condition is a constant, and
-    Catalyst removes whatever a plan would have done for them.
-    """
+def find_hot_keys(keys: Sequence[str], *tables: DataFrame) -> Column | None:
+    """The condition that a row has one of the keys that flood these tables, or None if none does."""
     limit = int(tables[0].sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    fraction = _SIGHTINGS / max(limit, _SIGHTINGS)
     key = F.xxhash64(*keys)
-    counts = stacked(*(table.select(key.alias("key")) for table in tables)).groupBy("key").count()
-    hottest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return key.isin([row.key for row in hottest]) if hottest else F.lit(False)
+    sighted = stacked(*(table.select(key.alias("key")) for table in tables)).sample(fraction, seed=0)
+    counts = sighted.groupBy("key").count().where(F.col("count") > limit * fraction)
+    hottest = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    return key.isin([row.key for row in hottest]) if hottest else None
+
+
+def hot_keys(keys: Sequence[str], *tables: DataFrame) -> Column:
+    """Like ``find_hot_keys``, but false instead of None. Catalyst then removes the steps for hot keys."""
+    found = find_hot_keys(keys, *tables)
+    return F.lit(False) if found is None else found

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,12 +92,11 @@ def enriched_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's map as it follows from the two serving tables once the feed has passed through."""
     run = Replay(spark, data_dir)
-    _detect(run, TOWER)
-    outputs = LiveOutputs.under(spark, run.folder)
+    outputs = replace(LiveOutputs.under(spark, run.path("outputs")), alerts=_detect(run, TOWER))
     raw = open_feed(table_path(data_dir, "tower_messages"))
     chain = LiveChain(spark, raw, _recorded_weather(run), outputs, run.options())
     chain.run(["enrichment", "realtime_table", "enriched_table"])
-    return read_panel(spark, run.folder, "map")
+    return read_panel(spark, run.path("outputs"), "map")
 
 
 def live_chain_restart(spark: SparkSession, data_dir: str) -> DataFrame:

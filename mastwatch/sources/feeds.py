@@ -80,7 +80,9 @@ class FolderFeed:
             return
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         records.write.save(draft, self.file_format, **_WRITING)
-        storage.move_into_place(spark, draft, folder)
+        # An empty file would set off a micro-batch in every reader.
+        if storage.size_in_bytes(spark, draft):
+            storage.move_into_place(spark, draft, folder)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,9 @@
 Spark writes each change to a new folder under ``data/``. A short JSON file under ``_versions/`` then
 lists the folders that make up the table. Readers go by that list, so they never see an unfinished write
 and can read any earlier version. Nothing is ever deleted: see ``Table.expired_folders``.
+
+The list is all that this adds to Spark's own reader and writer. It is there because a plain append is
+neither atomic nor safe to repeat; with a table format at hand, use ``external.CatalogTable`` instead.
 """
 
 from __future__ import annotations
@@ -113,6 +116,11 @@ class Table:
         added = self._write(rows, batch)
         self._commit(schema, lambda folders: [*folders, *added], batch, keep_schema=True)
 
+    def append_if_any(self, rows: DataFrame, batch: Batch) -> None:
+        """``append`` for cheap rows that are mostly absent, such as rejects: no rows, no new version."""
+        if not rows.isEmpty():
+            self.append(rows, batch)
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
         added = self._write(rows, batch)

@@ -86,7 +86,8 @@ def start_detection(
     def publish_and_count(records: DataFrame, batch: Batch) -> None:
         with kept(records):
             alerts.publish(records.where(F.col("alert_level").isin(*levels)), batch)
-            late_counts.append(_late(records, closed_until(records.sparkSession, options, batch), rules), batch)
+            closed = closed_until(records.sparkSession, options, batch)
+            late_counts.append_if_any(_late(records, closed, rules), batch)
 
     late_counts.create(LATE_COUNT)
     return start(stacked(*parts), options, publish_and_count)

@@ -38,7 +38,7 @@ def start_landing(events: DataFrame, table: EventStore, quarantine: Table, optio
         with kept(rows):
             table.append(stored_events(rows), batch)
             nameless = rows.where(F.col("tower_id").isNull())
-            quarantine.append(nameless.withColumn("reason", F.lit("tower_id is missing")), batch)
+            quarantine.append_if_any(nameless.withColumn("reason", F.lit("tower_id is missing")), batch)
 
     table.create(STORED_EVENT)
     quarantine.create(QUARANTINED_EVENT)

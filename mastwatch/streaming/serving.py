@@ -53,7 +53,7 @@ def start_enriched_table(
         with kept(rows):
             fitting = rows.where(F.col("reason").isNull()).select("*", "weather.*")
             table.append(_stamped(fitting, ENRICHED_ROW), batch)
-            quarantine.append(rows.where(F.col("reason").isNotNull()), batch)
+            quarantine.append_if_any(rows.where(F.col("reason").isNotNull()), batch)
 
     if options.is_fresh(enriched.sparkSession):
         table.reset(ENRICHED_ROW)

@@ -1,8 +1,8 @@
 """A small archive of made-up rows that are as awkward as the schemas allow.
 
-One tower has a third of the rows. Values sit exactly on the limits and times exactly on the edges of
-windows; there are NaNs, infinities, nulls, copies, resends, clocks before 1970, and towers at the pole
-and on the date line. The broken payloads and CSV lines are corrupted on purpose.
+One tower has a third of the rows and shares its mast with ten others. Values sit exactly on the limits and
+times exactly on the edges of windows; there are NaNs, infinities, nulls, copies, resends, clocks before 1970,
+and towers at the pole and on the date line. The broken payloads and CSV lines are corrupted on purpose.
 """
 
 import json
@@ -25,7 +25,8 @@ def awkward_tables(seed=7):
     towers = [_tower(rng, number) for number in [*range(-2, 140), 2**40 + 4]]
     senders = towers[:24] + towers[-1:]
     hot = next(tower for tower in towers if tower["tower_id"] == HOT_TOWER)
-    hot.update(operator="Orange", area=1, lat=30.001, lon=31.001)
+    for on_its_mast in (hot, *towers[18:21], *towers[40:47]):
+        on_its_mast.update(operator="Orange", area=1, lat=30.001, lon=31.001)
 
     def sender():
         return hot if rng.random() < 1 / 3 else rng.choice(senders)

@@ -46,6 +46,8 @@ def test_live_stages_batch_layer_and_panels(mastwatch, stored):
     counts = mastwatch(f"live ~/tower_messages.parquet ~/out --checkpoint ~/progress {weather} --end-of-input")
     assert "regional_outages|        1" in counts
     assert "regional_risk" in mastwatch("batch-layer ~/export.csv ~/warehouse ~/out")
+    mastwatch("merge-files ~/out/realtime_alerts")
+    assert (len(stored("out/realtime_alerts").inputFiles()), stored("out/realtime_alerts").count()) == (1, 4)
     shown = dict(zip(PANELS, ("purple", "REGIONAL_OUTAGE", "main cause", "100.0", "Vodafone", "LOW"), strict=True))
     for panel, text in shown.items():
         assert text in mastwatch(f"panel ~/out {panel}")
@@ -67,6 +69,8 @@ def test_single_stages_and_scoring(spark, mastwatch, stored, tmp_path):
     mastwatch("validate ~/tower_messages.parquet ~/valid ~/dead --checkpoint ~/a")
     mastwatch("detect ~/valid ~/alerts --checkpoint ~/b --levels TOWER --rule weak_signal=-60")
     assert FolderFeed(str(tmp_path / "alerts")).read(spark, schemas.ALERT).count() == 4
+    mastwatch("detect ~/tower_messages.parquet ~/direct --checkpoint ~/d --levels TOWER --from-raw")
+    assert FolderFeed(str(tmp_path / "direct")).read(spark, schemas.ALERT).count() == 3
     mastwatch("train ~/tower_readings.parquet ~/model")
     mastwatch("score ~/valid ~/model ~/scores --checkpoint ~/c")
     healthy, *faults = column(stored("scores"), "score")

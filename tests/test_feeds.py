@@ -28,6 +28,12 @@ def test_a_folder_feed_takes_each_batch_once_and_keeps_nulls_and_microseconds(sp
     assert [json.loads(line)["payload"] for line in lines] == [None, None]
 
 
+def test_an_empty_batch_leaves_nothing_for_readers(spark, tmp_path):
+    feed = FolderFeed(str(tmp_path))
+    feed.publish(frame(spark, "tower_messages", []), Batch("a", 0))
+    assert feed.read(spark, schemas.MESSAGE).inputFiles() == []
+
+
 @pytest.mark.parametrize(("position", "expected"), [("earliest", ["new", "old"]), ("latest", ["new"])])
 def test_first_position(spark, inbox, position, expected):
     inbox.options = StreamOptions(inbox.path("progress"), first_position=position)

@@ -26,14 +26,14 @@ SPAN = timedelta(seconds=40)
 
 
 @pytest.fixture(params=["false", "key <=> 1", "true"], ids=["no key is hot", "one is", "all are"])
-def hot(spark, request):
+def hot(spark, request, small_floods):
     return F.expr(request.param)
 
 
 def events(count=400, seed=1):
-    """Rows with many equal times, times on the edges of slices, and null keys and values."""
+    """Rows with equal times, a pile at one instant, times on the edges of slices, and null keys and values."""
     rng = random.Random(seed)
-    return [
+    rows = [
         {
             "id": number,
             "key": rng.choice([1, 1, 1, 2, 3, None]),
@@ -42,6 +42,7 @@ def events(count=400, seed=1):
         }
         for number in rng.sample(range(count), count)
     ]
+    return [row | {"time": at(seconds=15)} if row["id"] % 4 == 0 else row for row in rows]
 
 
 def values_where(rows, row, in_frame):
@@ -53,12 +54,12 @@ def folded(row, values):
     return (row["id"], sum(values), min(values)) if values else (row["id"], None, None)
 
 
-@pytest.mark.parametrize("inclusive", [True, False])
-def test_running(spark, hot, inclusive):
+@pytest.mark.parametrize(("inclusive", "ties"), [(True, True), (False, True), (True, False), (False, False)])
+def test_running(spark, hot, inclusive, ties):
     rows = events()
     path = [time_slice("time", hot), F.unix_micros("time")]
     folds = {"sum": total("value"), "least": minimum("value")}
-    found = running(inferred_frame(spark, rows), ["key"], path, folds, inclusive)
+    found = running(inferred_frame(spark, rows), ["key"], path, folds, inclusive, ties)
     least_age = timedelta(microseconds=0 if inclusive else 1)
     expected = [folded(row, values_where(rows, row, lambda age: age >= least_age)) for row in rows]
     assert tuples(found, "id", *folds) == sorted(expected)
@@ -112,12 +113,14 @@ def test_runs(spark, hot, min_length):
     assert len(actual) == len(expected) and set(actual) == set(expected)
 
 
-def test_a_flood_is_spread_over_all_tasks(spark, small_floods):
-    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 9))
-    rows = spark.range(30_000).select(key.alias("key"), F.timestamp_seconds("id").alias("time"))
+@pytest.mark.parametrize("flood_time", ["id", "0"], ids=["over time", "at one instant"])
+def test_a_flood_is_spread_over_all_tasks(spark, small_floods, flood_time):
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, -1, id div 9) AS key", f"timestamp_seconds(if(id % 3 = 0, {flood_time}, id)) AS time"
+    )
     path = [time_slice("time", hot_keys(["key"], rows)), F.unix_micros("time")]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = running(rows, ["key"], path, {"place": total(F.lit(1))})
+        numbered = running(rows, ["key"], path, {"place": total(F.lit(1))}, ties=True)
         tasks = tuples(numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("place")))
     assert max(place for _, _, place in tasks) == 10_000
     assert max(size for _, size, _ in tasks) < 1.2 * 30_000 / 8
