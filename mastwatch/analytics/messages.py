@@ -77,7 +77,7 @@ def dead_letter_reasons(messages: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 
 def firmware_quality(messages: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Rejects, alerts and latency per firmware, to judge a rollout. Senders that name none form one group."""
+    """Rejects, alerts and latency per firmware, to watch a rollout. Senders that name none form one group."""
     valid = rules.is_valid().eqNullSafe(True)
     return (
         decode_messages(messages)

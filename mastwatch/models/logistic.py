@@ -19,7 +19,7 @@ _MAX_LOG_ODDS, _LOG_ODDS_STEP = 20.0, 0.005
 
 
 def is_held_out() -> Column:
-    """A fifth of the towers is kept out of training, whole, to judge a model on towers new to it."""
+    """A fifth of the towers is kept out of training, whole, to assess a model on towers new to it."""
     return (F.pmod("tower_id", F.lit(_HELD_OUT_EVERY)) == 0).alias("held_out")
 
 
@@ -68,7 +68,7 @@ class Quality:
 
 
 def quality(scored: DataFrame, score: Column, label: str) -> Quality:
-    """Judge a score on the labelled rows, from a histogram of at most a few thousand steps."""
+    """Assess a score on the labelled rows, from a histogram of at most a few thousand steps."""
     bound = 1 / (1 + np.exp(_MAX_LOG_ODDS))
     bounded = F.least(F.greatest(score, F.lit(float(bound))), F.lit(float(1 - bound)))
     step = F.floor(F.log(bounded / (1 - bounded)) / _LOG_ODDS_STEP)

@@ -121,7 +121,8 @@ def _search(
     pairs = []
     covered = [no_rows(spark, record(probe=BIGINT, block=BIGINT, distance_m=DOUBLE))]
     members = [no_rows(spark, record(block=BIGINT, target=BIGINT))]
-    probes, targets = _on_grid(probes, targets, scope)
+    # Few bytes of probes make many comparisons, so adaptive execution would give them too few tasks.
+    probes, targets = _on_grid(probes.repartition(spark.sparkContext.defaultParallelism, "point"), targets, scope)
     for depth in itertools.count():
         crowded = _crowded_cubes(probes, targets, crowd)
         blocks = None if crowded.isEmpty() else stage(_blocks(targets.join(crowded, "cube", "left_semi"), depth))

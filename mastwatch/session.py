@@ -6,12 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from mastwatch.sources.storage import is_local
+
 # These are fixed once a session exists.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting every expression's call site doubles the time to build a plan, in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The live stages together use more compiled plans than the default cache holds, and can share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 DEFAULT_SETTINGS = {
@@ -29,7 +34,20 @@ def build_session(name: str = "mastwatch", settings: Mapping[str, str] | None =
     """Return a session. ``settings`` win over all of the above, and ``spark-submit`` over the defaults."""
     spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
-    for key, value in DEFAULT_SETTINGS.items():
+    for key, value in (DEFAULT_SETTINGS | local_settings(spark)).items():
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits a single machine better than Spark's defaults; nothing on a cluster."""
+    if not is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Without Hadoop's native library, the default manager starts a process for every rename.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }

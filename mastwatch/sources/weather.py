@@ -106,9 +106,8 @@ class LiveWeather:
 
     def current(self, places: DataFrame) -> DataFrame:
         requests = self.addresses(having(places, *_PLACE).select(*_PLACE).distinct()).select(*_PLACE, "url")
-        fetch = _fetcher(self.connections / self.requests_per_second, self.timeout_s)
         responses = requests.repartition(self.connections, *_PLACE).mapInPandas(
-            fetch, "lat double, lon double, fetched_us bigint, http_status int, payload string"
+            self.fetcher(), "lat double, lon double, fetched_us bigint, http_status int, payload string"
         )
         # Stored at once, so that no later step asks the service a second time.
         stored = materialize(responses).withColumn("fetched_at", F.timestamp_micros("fetched_us"))
@@ -117,27 +116,27 @@ class LiveWeather:
     def attach(self, alerts: DataFrame) -> DataFrame:
         return lookup(alerts, self.current(alerts), _PLACE).select(*alerts.columns, *SERVICE_FIELDS)
 
-
-def _fetcher(pause_s: float, timeout_s: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The function that a task runs. It is a closure, so executors need not have this package."""
-
-    def ask(url: str) -> tuple[int | None, str | None]:
-        try:
-            with urllib.request.urlopen(url, timeout=timeout_s) as response:
-                # Only HTTP has a status; for other schemes, such as file, an answer means success.
-                return response.status or 200, response.read().decode(errors="replace")
-        except urllib.error.HTTPError as refusal:
-            return refusal.code, None
-        except (OSError, HTTPException, ValueError):
-            return None, None
-
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for requests in batches:
-            answers = []
-            for lat, lon, url in requests.itertuples(index=False):
-                next_turn = time.monotonic() + pause_s
-                answers.append((lat, lon, time.time_ns() // 1_000, *ask(url)))
-                time.sleep(max(0.0, next_turn - time.monotonic()))
-            yield pd.DataFrame(answers, columns=["lat", "lon", "fetched_us", "http_status", "payload"])
-
-    return fetch
+    def fetcher(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        """The function that a task runs. It is a closure, so executors need not have this package."""
+        pause_s, timeout_s = self.connections / self.requests_per_second, self.timeout_s
+
+        def ask(url: str) -> tuple[int | None, str | None]:
+            try:
+                with urllib.request.urlopen(url, timeout=timeout_s) as response:
+                    # Only HTTP has a status; for other schemes, such as file, an answer means success.
+                    return response.status or 200, response.read().decode(errors="replace")
+            except urllib.error.HTTPError as refusal:
+                return refusal.code, None
+            except (OSError, HTTPException, ValueError):
+                return None, None
+
+        def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for requests in batches:
+                answers = []
+                for lat, lon, url in requests.itertuples(index=False):
+                    next_turn = time.monotonic() + pause_s
+                    answers.append((lat, lon, time.time_ns() // 1_000, *ask(url)))
+                    time.sleep(max(0.0, next_turn - time.monotonic()))
+                yield pd.DataFrame(answers, columns=["lat", "lon", "fetched_us", "http_status", "payload"])
+
+        return fetch

@@ -9,8 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mastwatch.session import local_settings
 from mastwatch.sources.progress import Batch, StreamOptions
-from mastwatch.sources.storage import is_local
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +23,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a local disk without Hadoop's native library, the default manager starts a process for every rename.
-LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
 
 
 def start(
@@ -41,7 +35,7 @@ def start(
     writer = stream.writeStream.queryName(options.checkpoint).trigger(**trigger)
     writer = writer.foreachBatch(lambda rows, number: write(rows, Batch(job_id, number)))
     # A query copies the session's settings as it starts, so they are needed for this moment only.
-    with _unless_set(spark, STATE_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})):
+    with _unless_set(spark, STATE_SETTINGS | local_settings(spark)):
         return writer.start(outputMode=mode, checkpointLocation=options.query_folder)
 
 

@@ -149,6 +149,19 @@ def test_from_the_raw_feed_to_the_dashboard(spark, inbox, chain):
     assert colours == [(1, "purple"), (2, "yellow"), (3, "yellow"), (4, "yellow")]
 
 
+def test_enrichment_and_the_serving_tables_survive_a_crash(inbox, chain):
+    inbox.deliver("tower_messages", weak(at(1), 1) + weak(at(1), 2, lat=30.5))
+    chain.run(["validation", "detection"])
+    publish, append = (FolderFeed, "publish"), (Table, "append")
+    for stage, write in {"enrichment": publish, "enriched_table": append, "realtime_table": append}.items():
+        with crashing(*write):
+            chain.run([stage])
+        chain.run([stage])
+    assert column(chain.outputs.realtime_table.read(), "tower_id") == [1, 2]
+    assert column(chain.outputs.enriched_table.read(), "tower_id") == [1]
+    assert column(chain.outputs.quarantined_alerts.read(), "tower_id") == [2]
+
+
 def test_a_restart_continues_the_serving_table_and_a_fresh_start_replaces_it(inbox, chain):
     stages = ["validation", "detection", "realtime_table"]
     for tower in (1, 2):

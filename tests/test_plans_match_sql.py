@@ -1,10 +1,12 @@
 """Every plan that has an SQL statement returns exactly the statement's rows."""
 
+import random
+
 import pytest
 
 from mastwatch.plans.catalog import all_plans
 from mastwatch.plans.sql import stated_plans, statement
-from tests.support import assert_same_table, run_statement
+from tests.support import assert_same_table, run_statement, tower, write_archive
 
 # These return rows even when there is no data.
 FIXED_ROWS = [
@@ -16,6 +18,23 @@ FIXED_ROWS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def crowded_town(tmp_path_factory):
+    """So many masts within reach of one another that distance joins have to work with blocks."""
+    rng = random.Random(1)
+    towers = [
+        tower(
+            number,
+            lat=30 + rng.uniform(0, 0.003),
+            lon=31 + rng.uniform(0, 0.003),
+            radio=rng.choice(["LTE", "GSM"]),
+            range_m=rng.choice([5, 200, 450, 500, 500]),
+        )
+        for number in range(1_000)
+    ]
+    return write_archive(tmp_path_factory.mktemp("town"), tower_inventory=towers)
+
+
 def check(spark, name, data_dir):
     expected = run_statement(data_dir, statement(name))
     assert expected.num_rows > 0
@@ -35,3 +54,8 @@ def test_on_awkward_rows(spark, awkward_archive, small_floods, name):
 @pytest.mark.parametrize("name", FIXED_ROWS)
 def test_on_empty_tables(spark, empty_archive, name):
     check(spark, name, empty_archive)
+
+
+@pytest.mark.parametrize("name", ["coverage_islands", "hops_to_lte", "lte_coverage_gaps", "upgrade_site_selection"])
+def test_in_a_crowded_town(spark, crowded_town, name):
+    check(spark, name, crowded_town)

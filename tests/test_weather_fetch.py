@@ -5,7 +5,9 @@ import math
 import random
 from collections import Counter
 from pathlib import Path
+from urllib.error import HTTPError
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from mastwatch.analytics.sampling import draw_entries, draw_per_area
@@ -106,3 +108,17 @@ def test_each_place_is_asked_once_and_all_tasks_share_the_rate_limit(spark):
     asked = column(service.current(places), "fetched_at")
     assert len(asked) == 40
     assert (asked[-1] - asked[0]).total_seconds() >= (40 - 4) / 40 - 0.01
+
+
+def test_a_lookup_gives_up_after_five_seconds_and_keeps_the_status_of_a_refusal(monkeypatch):
+    timeouts = []
+
+    def urlopen(url, timeout):
+        timeouts.append(timeout)
+        raise TimeoutError if url == "slow" else HTTPError(url, 429, "Too Many Requests", {}, None)
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    requests = pd.DataFrame({"lat": 30.0, "lon": 31.0, "url": ["slow", "refused"]})
+    (answers,) = LiveWeather(service_addresses(""), requests_per_second=1_000).fetcher()([requests])
+    assert timeouts == [5.0, 5.0]
+    assert answers["http_status"].fillna(0).tolist() == [0, 429] and answers["payload"].isna().all()
