@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch import schemas
-from mastwatch.functions.json_text import is_json_object, json_type, parse_object, type_marks
+from mastwatch.functions.json_text import json_type, parse_object, type_marks
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.times import HOUR, parse_time, period_start
 from mastwatch.functions.values import labels_that_apply
-from mastwatch.operators.columns import computed_once, conformed, finite_only
+from mastwatch.operators.columns import computed_once, conformed, finite_only, having
 from mastwatch.sources.storage import materialize
 
 
@@ -102,9 +102,8 @@ def field_profile(messages: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     layouts = (
-        computed_once(messages, "is_object", is_json_object(payload))
-        .where("is_object")
-        .groupBy(F.json_object_keys(payload).alias("names"), type_marks(payload).alias("marks"))
+        having(computed_once(messages, "marks", type_marks(payload)), "marks")
+        .groupBy(F.json_object_keys(payload).alias("names"), "marks")
         .agg(
             F.count("*").alias("messages"),
             F.min("received_at").alias("first_seen"),

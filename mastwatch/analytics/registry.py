@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mastwatch import schemas
 from mastwatch.functions.geo import has_coordinates
 from mastwatch.functions.towers import COUNTRY_CODE, OPERATOR_NAMES, UNASSIGNED_NETS, operator_name
-from mastwatch.functions.values import floor_div, one_row_each
+from mastwatch.functions.values import one_row_each
 from mastwatch.operators.columns import finite_only, having
 from mastwatch.operators.keyed import latest_per_key
 from mastwatch.operators.ordered import running, runs, total
@@ -19,7 +19,8 @@ from mastwatch.operators.skew import hot_keys
 CELL_KEY = ("mcc", "net", "area", "cell")
 NEWEST_RECORD = ("updated", "record_id")
 
-_SECONDS_PER_DAY = 86_400
+# A flooding cell's history is ordered in slices of 2 ** _SLICE_BITS seconds.
+_SLICE_BITS = 16
 
 
 def cleaning_rules() -> dict[str, Column]:
@@ -96,11 +97,11 @@ def cell_history(cells: DataFrame) -> DataFrame:
     updates = latest_per_key(records, [*CELL_KEY, "updated"], ["record_id"])
     hot = hot_keys(CELL_KEY, records)
 
-    def day_if_hot(time: str) -> Column:
-        return F.when(hot, floor_div(F.col(time), _SECONDS_PER_DAY))
+    def slice_of(time: str) -> Column:
+        return F.when(hot, F.shiftright(time, _SLICE_BITS))
 
-    versions = runs(updates, CELL_KEY, ["updated"], day_if_hot("updated"), tracked)
-    return running(versions, CELL_KEY, [day_if_hot("first"), F.col("first")], {"version_no": total(F.lit(1))}).select(
+    versions = runs(updates, CELL_KEY, ["updated"], slice_of("updated"), tracked)
+    return running(versions, CELL_KEY, [slice_of("first"), F.col("first")], {"version_no": total(F.lit(1))}).select(
         *CELL_KEY,
         F.col("version_no").cast("int"),
         *tracked,

@@ -7,40 +7,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastwatch.functions.values import translate
+from mastwatch.schemas import STRING, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FLAWED = "_flawed"
 _ANY_OBJECT = "map<string, string>"
 _TYPE_BY_MARK = {" ": "string", "0": "number", "t": "boolean", "n": "null", "{": "object", "[": "array"}
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object; never null.
+def parse_object(text: Column, schema: StructType) -> Column:
+    """The fields of a text that is exactly one JSON object; null as a whole for any other text.
 
-    Spark's parsers stop at the first closing brace and would overlook what follows it, so the text is
-    checked as the only element of an array. That quick check can be fooled by a stray ``]`` and allows
-    single quotes; the few texts that contain either get a second, slower one.
+    A field is null if it is absent or of another type. Spark reports a wrong type and broken syntax alike,
+    so the few texts with either flaw are parsed once more, without types, to tell which it is.
     """
-    alone_in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    plain = ~text.contains("]") & ~text.contains("'")
-    alone_in_object = F.from_json(F.concat(F.lit('{"":'), text, F.lit("}")), _ANY_OBJECT, _STRICT)
-    opens_object = text.startswith("{") | text.rlike(r"\A\s*\{")
-    return F.coalesce(opens_object & alone_in_array & (plain | alone_in_object.isNotNull()), F.lit(False))
 
+    def checked(parsed: Column) -> Column:
+        well_formed = parsed[_FLAWED].isNull() | F.from_json(text, _ANY_OBJECT, _STRICT).isNotNull()
+        return F.when(well_formed & _nothing_follows(text), parsed.dropFields(_FLAWED))
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """The object's fields, each null if absent or of another type. Null as a whole for any other text."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    options = _STRICT | {"columnNameOfCorruptRecord": _FLAWED}
+    # Passing the result to a function lets it be used several times without being computed again.
+    return F.transform(F.array(F.from_json(text, record(schema, **{_FLAWED: STRING}), options)), checked)[0]
+
+
+def _nothing_follows(text: Column) -> Column:
+    """Whether a text that begins with a well-formed object also ends with it; Spark's parsers do not look.
+
+    That is plain if its first closing brace is its last character. Any other text must be good as the only
+    element of an array and, since a stray ``]`` could fake that, as a value in an object.
+    """
+    is_flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    fits_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    fits_object = F.from_json(F.concat(F.lit('{"":'), text, F.lit("}")), _ANY_OBJECT, _STRICT).isNotNull()
+    return is_flat | (fits_array & (~text.contains("]") | fits_object))
 
 
-def type_marks(json_object: Column) -> Column:
-    """One character for the type of each top-level value, in the order of ``json_object_keys``.
+def type_marks(text: Column) -> Column:
+    """One character for the type of each of an object's values, in order; null for any other text.
 
     A value's first character tells its type, except that ``1`` and ``"1"`` look alike when read as text.
     With a space put after every quote, which leaves the document well-formed, only strings begin with one.
     """
-    values = F.map_values(F.from_json(F.replace(json_object, F.lit('"'), F.lit('" ')), _ANY_OBJECT, _STRICT))
+    values = F.map_values(F.from_json(F.replace(text, F.lit('"'), F.lit('" ')), _ANY_OBJECT, _STRICT))
     first_characters = F.array_join(F.transform(values, lambda value: F.substring(value, 1, 1)), "", "n")
-    return F.translate(first_characters, "f-123456789", "t0000000000")
+    return F.when(_nothing_follows(text), F.translate(first_characters, "f-123456789", "t0000000000"))
 
 
 def json_type(mark: Column) -> Column:

@@ -13,6 +13,8 @@ def test_anything_but_one_object_is_malformed(spark):
     whole = message()["payload"]
     broken = [None, "", " ", "null", "7", '"text"', f"[{whole}]", whole[:-1], whole + whole, f"{whole},{whole}"]
     broken += [whole + " x", whole + "]", whole + "}", whole.replace('"', "'"), '{"tower_id": NaN}', "{tower_id: 1}"]
+    broken += ['{"operator": "raw\ttab"}', '{"tower_id": 1 "area": 2}', '{"tower_id": "x",}', '{"note": "}', "}"]
+    assert field_profile(frame(spark, "tower_messages", map(raw_message, broken))).isEmpty()
     rows = decoded(spark, map(raw_message, broken))
     assert [row["payload"] for row in rows if not row["malformed"]] == []
     assert {row["tower_id"] for row in rows} == {None}
