@@ -1 +1 @@
-"""The batch jobs: each reads from paths, writes a stored result, and can safely be run again."""
+"""The batch jobs: they connect the analyses with stored inputs and outputs."""

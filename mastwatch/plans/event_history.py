@@ -19,6 +19,7 @@ from mastwatch.plans.replay import Replay
 from mastwatch.sources.archive import read_table
 from mastwatch.sources.tables import EVENT_DATE
 
+# Where the archive is cut unless the caller names other times.
 COMMIT_TIMES = (datetime(2026, 2, 10, 18, tzinfo=timezone.utc), datetime(2026, 2, 11, tzinfo=timezone.utc))
 SCHEMA_CHANGE_TIME = datetime(2026, 2, 11, 8, 30, tzinfo=timezone.utc)
 
