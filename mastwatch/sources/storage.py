@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -22,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of its file system."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def has_files(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, leads to any content. An empty folder does not."""
     files, location = _locate(spark, pattern)
@@ -53,12 +63,35 @@ def modified_ms(spark: SparkSession, path: str) -> int:
 
 
 def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished file or folder its final name in one step. It never replaces anything."""
+    """Give a finished file or folder its final name in one step. It never replaces anything.
+
+    Of several writers that want one name, all but one get ``FileExistsError``. HDFS refuses their renames.
+    A local or mounted disk would let a rename replace a file, so there a file gets the name as a hard link.
+    """
     files, target = _locate(spark, path)
-    if files.exists(target) or not files.rename(_locate(spark, draft)[1], target):
+    source = _locate(spark, draft)[1]
+    if files.exists(target):
+        raise FileExistsError(path)
+    if files.getScheme() != "file":
+        moved = files.rename(source, target)
+    elif files.isDirectory(source):
+        moved = files.pathToFile(source).renameTo(files.pathToFile(target))
+    else:
+        moved = _linked(spark, files.pathToFile(source), files.pathToFile(target))
+    if not moved:
         raise FileExistsError(path) if files.exists(target) else OSError(f"cannot move {draft} to {path}")
 
 
+def _linked(spark: SparkSession, source: Any, target: Any) -> bool:
+    try:
+        getattr(spark._jvm, "java.nio.file.Files").createLink(target.toPath(), source.toPath())
+    except Py4JJavaError:
+        if not target.exists():
+            raise
+        return False
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     files, location = _locate(spark, path)
@@ -71,14 +104,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file that appears whole or not at all; ``FileExistsError`` if it is there."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Like ``create_text``, for any bytes."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     files, location = _locate(spark, draft)
     stream = files.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    move_into_place(spark, draft, path)
+    try:
+        move_into_place(spark, draft, path)
+    finally:
+        files.delete(location, False)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -116,7 +157,44 @@ def stage(rows: DataFrame) -> DataFrame:
     It is also the one for loops of self-joins. A checkpoint keeps Catalyst's estimate of its size, a product
     that then multiplies its digits with each pass until planning takes minutes; a file has a real size.
     """
+    return _written(rows, work_folder(rows.sparkSession, "stage"))
+
+
+class Scratch:
+    """The intermediate tables of one computation, in a new folder that is removed when the ``with`` block ends.
+
+    Whatever is to be read after the block must be stored with ``stage`` before it ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = work_folder(spark, label)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, and read them from the scratch folder from now on."""
+        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        files, location = _locate(self._spark, self._folder)
+        files.delete(location, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = work_folder(spark, "stage")
-    rows.write.parquet(folder)
+    with _shuffles_released(spark):
+        rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends. Nothing reads them once its result is stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
