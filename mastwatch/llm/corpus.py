@@ -13,7 +13,8 @@ from mastwatch.sources.archive import table_path
 # The columns that tell documents apart even if a doc_id is null, or is used for two texts.
 KEY = ("doc", "variant")
 KEY_SCHEMA = "doc bigint, variant int"
-NO_ID = -(2**63)
+# What stands for a null doc_id there. It sorts last, so such a row never names a group.
+NO_ID = 2**63 - 1
 
 # Enough compressed text to be worth a task, and so little that a scan may not give each core a row group.
 _BYTES_PER_TASK = 256 * 2**10

@@ -68,7 +68,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each group: that with the least doc_id, null first. Of repeated rows one stays."""
+    """One unchanged row of each group: that with the least doc_id, null last. Of repeated rows one stays."""
     return one_row_per_key(docs, _leaders(docs, similarity).where(F.col("leader") == F.struct(*KEY)))
 
 

@@ -45,7 +45,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """
 
     def encoded(texts: pa.Array) -> dict[str, pa.Array]:
-        codec = _codec(model_path)
+        codec = load_codec(model_path)
         ids = codec.encode(texts)
         return {"ids": ids, "lossless": pc.equal(codec.decode(ids), texts)}
 
@@ -59,10 +59,10 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
     vocabulary counts as the unknown piece.
     """
     ids = F.transform("ids", lambda number: F.coalesce(number, F.lit(_NO_PIECE)))
-    return annotate(rows, ids, lambda lists: {"text": _codec(model_path).decode(lists)}, "text string")
+    return annotate(rows, ids, lambda lists: {"text": load_codec(model_path).decode(lists)}, "text string")
 
 
-class _Codec:
+class PieceCodec:
     """A character's symbol is the id of its piece, so a piece is a short row of symbols."""
 
     def __init__(self, model: PieceModel):
@@ -85,10 +85,12 @@ class _Codec:
         self._begins_with_space[self._pieces] = [piece.startswith(SPACE) for piece in model.ids]
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text."""
         words = self._model.words(texts)
         return as_lists(*words.joined(self._words(words.distinct), "<i4"))
 
     def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
         ids, offsets = elements_of(lists)
         ids = np.where((ids >= 0) & (ids < self._model.size), ids, self._model.library.unk_id())
         data, bounds = bytes_of(self._surfaces.take(ids))
@@ -223,5 +225,6 @@ def _surfaces(model: PieceModel) -> pa.Array:
 
 
 @cache
-def _codec(model_path: str) -> _Codec:
-    return _Codec(load_piece_model(model_path))
+def load_codec(model_path: str) -> PieceCodec:
+    """The codec for a model file, built once per process."""
+    return PieceCodec(load_piece_model(model_path))
