@@ -19,16 +19,14 @@ from mastwatch.streaming.runner import kept
 def compact_events(events: Table, dates: Collection[date | None] | None = None) -> None:
     """Rewrite the table, or some dates, into few large files without the rows that were delivered twice.
 
-    The swap is one commit, so a stop midway changes nothing, and a job may append meanwhile. Rebalancing
-    sizes the files: it gives a quiet date one file and spreads a busy date over many tasks.
+    The swap is one commit, so a stop midway changes nothing, and a job may append meanwhile.
     """
-    events.rewrite(lambda rows: rows.distinct().hint("rebalance", events.partition_by), dates)
+    events.rewrite(lambda rows: events.rebalanced(rows.distinct()), dates)
 
 
 def merge_files(table: Table) -> None:
     """Rewrite any appended table into few large files, keeping every row."""
-    layout = [table.partition_by] if table.partition_by else []
-    table.rewrite(lambda rows: rows.hint("rebalance", *layout))
+    table.rewrite(table.rebalanced)
 
 
 def admit_messages(

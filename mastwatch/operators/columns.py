@@ -50,6 +50,11 @@ def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> D
     return spark.range(0, 1, numPartitions=1).select(one_row_each(records))
 
 
+def values_of(rows: DataFrame, column: Column | str) -> list[Any]:
+    """The distinct values of a column that has few, such as the hours in a micro-batch."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
 def stacked(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

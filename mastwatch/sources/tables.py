@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -30,6 +31,13 @@ from mastwatch.sources.progress import Batch
 
 EVENT_DATE = "event_date"
 
+Change = Callable[[DataFrame], DataFrame]
+
+# Folders that hold more than this together are large enough already, and too much for a micro-batch to merge.
+_SMALL_BYTES = 2**30
+# What Spark calls the folder of the rows that have null in the layout's column.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 _CSV = {
     "header": "true",
     "escape": '"',
@@ -46,15 +54,23 @@ _READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "lineSep": "
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 
+class RewriteConflict(RuntimeError):
+    """Another job replaced rows that this one was rewriting. The table is as the other job left it."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its schema, its folders, and the last batch of each job that wrote to it."""
+    """One state of a table: its schema, its folders, and the last batch of each job that wrote to it.
+
+    ``appended`` lists the folders of new rows, and is None if the version also took rows away.
+    """
 
     number: int = 0
     schema: StructType | None = None
     folders: Sequence[str] = ()
     batches: dict[str, int] = field(default_factory=dict)
     layout: dict[str, Any] = field(default_factory=dict)
+    appended: Sequence[str] | None = None
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether that micro-batch has already been written."""
@@ -63,7 +79,7 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A versioned folder of Parquet or CSV files, optionally laid out by one date column.
+    """A versioned folder of Parquet or CSV files, optionally laid out by one column of dates or numbers.
 
     Writes that name their micro-batch take effect once, however often the batch is run. ``keys`` is only
     recorded, for the change log of a ``KeyedTable``.
@@ -74,6 +90,7 @@ class Table:
     partition_by: str | None = None
     file_format: str = "parquet"
     keys: Sequence[str] = ()
+    fold_after: int = 16
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -91,7 +108,7 @@ class Table:
         return Version(number, StructType.fromJson(stored.pop("schema")), **stored)
 
     def read(self, version: int | None = None, partitions: Collection[Any] | None = None) -> DataFrame:
-        """All rows, or those of some dates, as of a version, by default the newest.
+        """All rows, or those of some dates or a range of numbers, as of a version, by default the newest.
 
         Later commits do not change the result.
         """
@@ -107,14 +124,27 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one."""
         if not self.exists():
-            self._commit(schema, lambda folders: folders)
+            self._commit(schema, lambda now: now.folders, appended=[])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, creating the table if need be. They may lack columns or have narrower types."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, fold: Change | None = None) -> None:
+        """Add rows, creating the table if need be. They may lack columns or have narrower types.
+
+        Every ``fold_after`` small folders of a date are merged into one, and as many of those into one again, so
+        the list grows with the logarithm of the appends. ``fold`` may drop superseded rows on that occasion.
+        """
         schema = self.version().schema or rows.schema
         _require_readable_as(rows.schema, schema)
         added = self._write(rows, batch)
-        self._commit(schema, lambda folders: [*folders, *added], batch, keep_schema=True)
+        state = self._commit(schema, lambda now: [*now.folders, *added], batch, keep_schema=True, appended=added)
+        with suppress(RewriteConflict):
+            while taken := [old for new in added for old in self._due_for_folding(state, new, bool(fold))]:
+                merged = (fold or (lambda same: same))(self._scan(state.schema, taken))
+                added = self._write(self.rebalanced(merged), tier=_tier_of(taken[0]) + 1)
+                state = self._commit(schema, lambda now: _swapped(now.folders, taken, added), None, True, [])
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt so that writing them gives a quiet date one file, and spreads a busy one over tasks."""
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
 
     def append_if_any(self, rows: DataFrame, batch: Batch) -> None:
         """``append`` for cheap rows that are mostly absent, such as rejects: no rows, no new version."""
@@ -137,44 +167,53 @@ class Table:
         replaced = self._partition_names(emptied)
         added = self._write(rows)
         replaced |= {_partition_of(folder) for folder in added}
-        self._commit(
-            schema, lambda folders: [*(old for old in folders if _partition_of(old) not in replaced), *added]
-        )
+        self._commit(schema, lambda now: [*(old for old in now.folders if _partition_of(old) not in replaced), *added])
 
-    def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], partitions: Collection[Any] | None = None
-    ) -> None:
+    def rewrite(self, change: Change, partitions: Collection[Any] | None = None) -> None:
         """Swap the rows, or those of some dates, for ``change`` of them. Rows appended meanwhile stay."""
         state = self.version()
         taken = set(self._folders(state, partitions))
         if not taken:
             return
-        added = self._write(change(self._scan(state.schema, sorted(taken))))
+        added = self._write(change(self._scan(state.schema, sorted(taken))), tier=max(map(_tier_of, taken)) + 1)
 
-        def swap(folders: Sequence[str]) -> list[str]:
-            if not taken <= set(folders):
-                raise RuntimeError(f"{self.path} was rewritten by another job in the meantime")
-            return [*(folder for folder in folders if folder not in taken), *added]
+        def swap(now: Version) -> list[str]:
+            if not taken <= set(now.folders):
+                # If a writer has only folded them together with newer rows, its folds are undone.
+                since = [self.version(number).appended for number in range(state.number + 1, now.number + 1)]
+                if None not in since:
+                    return _swapped([*state.folders, *(folder for new in since for folder in new)], taken, added)
+            return _swapped(now.folders, taken, added)
 
         self._commit(state.schema, swap, keep_schema=True)
 
     def evolve(self, schema: StructType) -> None:
         """Add or widen columns without touching any stored file."""
         _require_readable_as(self.read().schema, schema)
-        self._commit(schema, lambda folders: folders)
+        self._commit(schema, lambda now: now.folders, appended=[])
+
+    def expired_folders(self, keep_versions: int, since: int = 1) -> list[str]:
+        """Folders that only versions before the last ``keep_versions`` use: safe for retention to remove.
 
-    def expired_folders(self, keep_versions: int) -> list[str]:
-        """Folders that only versions before the last ``keep_versions`` use: safe for retention to remove."""
+        Versions before ``since``, which an earlier run has dealt with, are not read.
+        """
         numbers = range(self._newest_number(), 0, -1)
         needed = {name for n in numbers[: max(keep_versions, 1)] for name in self.version(n).folders}
-        older = {name for n in numbers[keep_versions:] for name in self.version(n).folders}
+        older = {name for n in range(since, len(numbers) - keep_versions + 1) for name in self.version(n).folders}
         return [self._data_folder(folder) for folder in sorted(older - needed)]
 
-    def _write(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
+    def _due_for_folding(self, state: Version, new: str, whatever_the_size: bool) -> list[str]:
+        kind = _partition_of(new), _tier_of(new)
+        alike = [folder for folder in state.folders if (_partition_of(folder), _tier_of(folder)) == kind]
+        newest = [] if len(alike) % self.fold_after else alike[-self.fold_after :]
+        sizes = (storage.size_in_bytes(self.spark, self._data_folder(folder)) for folder in newest)
+        return newest if whatever_the_size or sum(sizes) <= _SMALL_BYTES else []
+
+    def _write(self, rows: DataFrame, batch: Batch | None = None, tier: int = 0) -> list[str]:
         if batch and self.version().includes(batch):
             evaluate_only(rows)
             return []
-        name = f"write=w{uuid.uuid4().hex}"
+        name = f"write=w{uuid.uuid4().hex}-{tier}"
         folder = self._data_folder(name)
         options = _WRITE_OPTIONS[self.file_format]
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **options)
@@ -185,23 +224,25 @@ class Table:
     def _commit(
         self,
         schema: StructType,
-        change: Callable[[Sequence[str]], Sequence[str]],
+        change: Callable[[Version], Sequence[str]],
         batch: Batch | None = None,
         keep_schema: bool = False,
-    ) -> None:
+        appended: Sequence[str] | None = None,
+    ) -> Version:
         while not (state := self.version()).includes(batch):
+            stored_schema = schemas.record(state.schema if keep_schema and state.schema else schema)
             content = {
-                "schema": schemas.record(state.schema if keep_schema and state.schema else schema).jsonValue(),
-                "folders": list(change(state.folders)),
+                "folders": list(change(state)),
                 "batches": state.batches | ({batch.job_id: batch.number} if batch else {}),
                 "layout": self._layout(state),
+                "appended": appended,
             }
-            try:
-                storage.create_text(self.spark, self._version_file(state.number + 1), json.dumps(content))
-                return
-            except FileExistsError:
-                # Another job took this number; apply the change on top of its version.
-                continue
+            # If another job takes this number first, the change is applied again on top of its version.
+            with suppress(FileExistsError):
+                text = json.dumps(content | {"schema": stored_schema.jsonValue()})
+                storage.create_text(self.spark, self._version_file(state.number + 1), text)
+                return Version(state.number + 1, stored_schema, **content)
+        return state
 
     def _layout(self, state: Version) -> dict[str, Any]:
         layout = {"partition_by": self.partition_by, "file_format": self.file_format, "keys": list(self.keys)}
@@ -219,13 +260,16 @@ class Table:
     def _folders(self, state: Version, partitions: Collection[Any] | None) -> Sequence[str]:
         if partitions is None:
             return state.folders
+        if isinstance(partitions, range):
+            values = (_partition_of(folder).partition("=")[2] for folder in state.folders)
+            partitions = [value for value in values if value != _NO_VALUE and int(value) in partitions]
         names = self._partition_names(partitions)
         return [folder for folder in state.folders if _partition_of(folder) in names]
 
     def _partition_names(self, values: Collection[Any]) -> set[str]:
         if self.partition_by is None:
             raise ValueError(f"{self.path} is not laid out by a column")
-        return {f"{self.partition_by}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values}
+        return {f"{self.partition_by}={_NO_VALUE if v is None else v}" for v in values}
 
     def _newest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last without a long listing."""
@@ -248,44 +292,48 @@ class Table:
 
 
 class KeyedTable:
-    """A table of one row per key that a stream keeps current.
+    """A table of one row per key that a stream keeps current, optionally laid out by one of the keys.
 
-    An upsert writes only the changed rows, and reading picks each key's newest. After ``fold_after``
-    upserts the changes are folded into one folder, which keeps reads cheap.
+    An upsert writes only the changed rows, and reading picks each key's newest. Superseded rows go when the
+    folders of changes are folded, which keeps reads cheap.
     """
 
     REMOVED = "removed"
     _ORDER = "upsert_no"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None, fold_after: int = 8
+    ) -> None:
         self.keys = list(keys)
-        self._log = Table(spark, path, keys=self.keys)
-        self._fold_after = fold_after
+        self._log = Table(spark, path, partition_by, keys=self.keys, fold_after=fold_after)
 
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one."""
         bookkeeping = {self.REMOVED: schemas.BOOLEAN, self._ORDER: schemas.BIGINT}
         self._log.create(schemas.record(schema, **bookkeeping))
 
+    def includes(self, batch: Batch) -> bool:
+        """Whether that micro-batch has already been written."""
+        return self._log.version().includes(batch)
+
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Store one new row per key. A true ``removed`` column, if there is one, takes the key out."""
         self.create(rows.schema)
-        state = self._log.version()
-        if len(state.folders) >= self._fold_after:
-            self._log.rewrite(self._current)
         if self.REMOVED not in rows.columns:
             rows = rows.withColumn(self.REMOVED, F.lit(False))
-        self._log.append(rows.withColumn(self._ORDER, F.lit(state.number).cast("bigint")), batch)
+        numbered = rows.withColumn(self._ORDER, F.lit(self._log.version().number).cast("bigint"))
+        self._log.append(numbered, batch, fold=self._newest)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The row of every key as of a version, by default the newest."""
+    def read(self, version: int | None = None, partitions: Collection[Any] | None = None) -> DataFrame:
+        """The row of every key, or of those in some partitions, as of a version, by default the newest."""
         state = self._log.version(version)
-        changes = self._log.read(state.number or None)
-        current = self._current(changes) if len(state.folders) > 1 else changes.where(~F.col(self.REMOVED))
-        return current.drop(self.REMOVED, self._ORDER)
+        changes = self._log.read(state.number or None, partitions)
+        overlapping = len(state.folders) > len(set(map(_partition_of, state.folders)))
+        current = self._newest(changes) if overlapping else changes
+        return current.where(~F.col(self.REMOVED)).drop(self.REMOVED, self._ORDER)
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.keys, [self._ORDER]).where(~F.col(self.REMOVED))
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.keys, [self._ORDER]).select(*changes.columns)
 
 
 def dated_table(spark: SparkSession, path: str) -> Table:
@@ -298,13 +346,26 @@ def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
     layout = Table(spark, path).version().layout
     if not layout:
         raise FileNotFoundError(f"no table at {path}")
-    return KeyedTable(spark, path, layout["keys"]) if layout["keys"] else Table(spark, path, **layout)
+    if layout["keys"]:
+        return KeyedTable(spark, path, layout["keys"], layout["partition_by"])
+    return Table(spark, path, **layout)
 
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _tier_of(folder: str) -> int:
+    """How often the folder's rows have been merged."""
+    return int(folder.partition("/")[0].partition("-")[2] or 0)
+
+
+def _swapped(folders: Sequence[str], taken: Collection[str], added: Sequence[str]) -> list[str]:
+    if not set(taken) <= set(folders):
+        raise RewriteConflict("the table was rewritten by another job in the meantime")
+    return [*(folder for folder in folders if folder not in taken), *added]
+
+
 def _require_readable_as(written: StructType, wanted: StructType) -> None:
     types = {column.name: column.dataType.simpleString() for column in wanted}
     for column in written:

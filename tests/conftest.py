@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             "spark.ui.showConsoleProgress": "false",
             # An odd offset from UTC shows any dependence on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_archive():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

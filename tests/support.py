@@ -3,8 +3,10 @@
 import itertools
 import json
 import math
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -17,6 +19,7 @@ from mastwatch.plans.sql import with_views
 from mastwatch.schemas import ARCHIVE_TABLES
 from mastwatch.sources.feeds import FolderFeed
 from mastwatch.sources.progress import StreamOptions
+from mastwatch.sources.tables import Table
 
 START = datetime(2026, 2, 10, 12, tzinfo=timezone.utc)
 
@@ -157,6 +160,22 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def table_traffic():
+    """Count the rows that stored tables are written with, and those in the folders that are opened for reading."""
+    rows, scan, write = Counter(), Table._scan, Table._write
+
+    def count(kind, table, folders):
+        files = (file for folder in folders for file in Path(table.path, "data", folder).glob("*.parquet"))
+        rows[kind] += sum(pq.read_metadata(file).num_rows for file in files)
+        return folders
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_scan", lambda table, schema, folders: scan(table, schema, count("read", table, folders)))
+        patch.setattr(Table, "_write", lambda table, *a, **named: count("written", table, write(table, *a, **named)))
+        yield rows
+
+
 class Crash(Exception):
     """A failure that a test causes on purpose."""
 

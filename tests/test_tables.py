@@ -1,5 +1,7 @@
 """Stored tables: a change appears whole or not at all, and once."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -87,6 +89,34 @@ def test_writers_that_race_for_a_version_both_commit(spark, table, monkeypatch):
     assert column(table.read(), "id") == [0, 1]
 
 
+def test_threads_that_commit_at_once_lose_nothing(table):
+    def commit(name):
+        table._commit(record(id=BIGINT), lambda now: [*now.folders, name])
+
+    names = [f"write=w{number}" for number in range(200)]
+    with ThreadPoolExecutor(4) as threads:
+        list(threads.map(commit, names))
+    assert sorted(table.version().folders) == sorted(names)
+
+
+def test_the_list_of_folders_grows_with_the_logarithm_of_the_appends(spark, table):
+    table, listed = replace(table, fold_after=3), []
+    for number in range(28):
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch("job", number))
+        listed.append(len(table.version().folders))
+    assert column(table.read(), "id") == list(range(28)) and (max(listed), listed[-1]) == (6, 2)
+
+
+def test_a_rewrite_outlasts_a_writer_that_folds_its_rows_meanwhile(spark, dated):
+    def change(rows):
+        for number in (8, 9):
+            replace(dated, fold_after=2).append(on_dates(spark, {number: MONDAY}))
+        return rows.withColumn("id", -F.col("id"))
+
+    dated.rewrite(change)
+    assert column(dated.read(), "id") == [-3, -2, -1, 8, 9]
+
+
 def test_columns_are_added_and_widened_without_rewriting(spark, table):
     table.append(spark.range(1).select(F.col("id").cast("int")))
     before = data_files(table)
