@@ -16,12 +16,14 @@ from mastwatch.functions.geo import is_on_map
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.towers import is_lte
 from mastwatch.operators.columns import having, stacked
-from mastwatch.operators.graphs import breadth_first, connected_components
+from mastwatch.operators.graphs import connected_components, nearest_sources
 from mastwatch.operators.keyed import lookup, top_per_key
 from mastwatch.operators.proximity import nearest, numbered, within_reach
 from mastwatch.sources.storage import materialize
 
 _POSITION = ("lat", "lon")
+# The side of the squares within which one task follows handovers: some 50 km, or about as many hops.
+_REGION_DEGREES = 0.5
 
 
 def fallback_neighbours(inventory: DataFrame, count: int = 3, radius_m: float = 2_000.0) -> DataFrame:
@@ -98,10 +100,11 @@ def outage_clusters(
 
 def hops_to_lte(inventory: DataFrame) -> DataFrame:
     """For each tower, the fewest handovers to an LTE tower of its operator, and which one that is."""
-    towers = _as_points(_linkable_towers(inventory))
-    links = within_reach(towers.where(~is_lte()), towers, ["operator"]).stored()
-    sources = towers.where(is_lte()).select("point", F.col("tower_id").alias("value"))
-    reached = breadth_first(sources, lambda ring: links.gather(ring, F.min))
+    towers = numbered(_linkable_towers(inventory))
+    square = (F.floor(F.col(axis) / _REGION_DEGREES) for axis in _POSITION)
+    regions = towers.select("point", F.xxhash64("operator", *square).alias("region"))
+    steps = within_reach(towers.where(~is_lte()), towers, ["operator"]).steps().join(regions, "point")
+    reached = nearest_sources(towers.where(is_lte()).select("point", F.col("tower_id").alias("value")), steps)
     return towers.join(reached, "point", "left").select(
         "tower_id", "operator", "radio", "hops", F.col("value").alias("lte_tower_id")
     )

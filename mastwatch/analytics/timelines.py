@@ -12,7 +12,7 @@ from mastwatch.functions.rules import RULES, Rules, has_plausible_clock
 from mastwatch.functions.times import HOUR, micros, seconds_between
 from mastwatch.operators.columns import having
 from mastwatch.operators.keyed import latest_per_key
-from mastwatch.operators.ordered import runs, time_slice, total, trailing
+from mastwatch.operators.ordered import runs, time_and_id_slice, time_slice, total, trailing
 from mastwatch.schemas import MEASURES
 
 
@@ -38,7 +38,7 @@ def recovery_times(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Per tower, how often it fell into alert and how long it took until its next healthy reading."""
     valid = valid_readings(readings, "tower_id", "event_time", rules=rules).where(has_plausible_clock())
     states = once_each(valid, "tower_id", "event_time", rules.is_alerting().eqNullSafe(True).alias("alerting"))
-    slices = time_slice("event_time", flooding_towers(readings))
+    slices = time_and_id_slice(readings, ["tower_id"], "event_time", "reading_id", flooding_towers(readings))
     recovery_s = seconds_between("first", "next.first")
     return (
         runs(states, ["tower_id"], ["event_time", "reading_id"], slices, ["alerting"])
@@ -61,7 +61,7 @@ def status_transitions(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
     """
     valid = valid_readings(readings, "tower_id", "event_time", rules=rules).where(has_plausible_clock())
     states = once_each(valid, "tower_id", "event_time", rules.alert_type(otherwise="OK").alias("status"))
-    slices = time_slice("event_time", flooding_towers(readings))
+    slices = time_and_id_slice(readings, ["tower_id"], "event_time", "reading_id", flooding_towers(readings))
     exits = F.sum("transitions").over(Window.partitionBy("from_status"))
     return (
         having(runs(states, ["tower_id"], ["event_time", "reading_id"], slices, ["status"]), "next")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,13 +11,13 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.values import one_row_each
 from mastwatch.operators.columns import stacked
-from mastwatch.sources.storage import stage
+from mastwatch.operators.keyed import lookup
+from mastwatch.sources.storage import Scratch, stage
 
 # The most links that a task holds in memory, 4 MB. It affects speed, not results.
 LINKS_IN_MEMORY = 250_000
 
-# How many rings of a search are read side by side before they are stored as one.
-_LOOSE_RINGS = 8
+Batches = Iterator[pa.RecordBatch]
 
 
 def connected_components(points: DataFrame, links: DataFrame, in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
@@ -43,10 +42,7 @@ def connected_components(points: DataFrame, links: DataFrame, in_memory: int = L
 
 
 def _as_stars(links: DataFrame, in_memory: int) -> DataFrame:
-    """Replace each lot of ``in_memory`` links by one link from every node to the least that it connects with.
-
-    The tasks run closures, so executors need not have this package.
-    """
+    """Replace each lot of ``in_memory`` links by one link from every node to the least that it connects with."""
 
     def stars(lot: list[pa.RecordBatch]) -> pa.RecordBatch:
         both_ends = np.concatenate([batch[end].to_numpy() for end in ("one", "other") for batch in lot])
@@ -62,17 +58,7 @@ def _as_stars(links: DataFrame, in_memory: int) -> DataFrame:
         moved = nodes != nodes[root]
         return pa.record_batch({"one": nodes[moved], "other": nodes[root[moved]]})
 
-    def in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lot: list[pa.RecordBatch] = []
-        for batch in batches:
-            if lot and sum(map(len, lot)) + len(batch) > in_memory:
-                yield stars(lot)
-                lot = []
-            lot.append(batch)
-        if lot:
-            yield stars(lot)
-
-    return links.select("one", "other").mapInArrow(in_lots, "one bigint, other bigint")
+    return links.select("one", "other").mapInArrow(_in_lots(stars, in_memory), "one bigint, other bigint")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -87,18 +73,64 @@ def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return rows.join(moves, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def breadth_first(sources: DataFrame, spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(point, value, hops) for every point that can be reached from ``sources`` (point, value).
+def nearest_sources(sources: DataFrame, steps: DataFrame, in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
+    """(point, hops, value) for every point that ``steps`` lead to from ``sources`` (point, value), however far.
 
-    ``spread`` takes one ring of the search and returns its neighbours, each once, with the value that
-    they inherit. The search goes on until a ring is empty, however many hops that takes.
+    A point gets the fewest hops, and the least value among the sources at that distance. A step (region, start,
+    end, hops) costs 0 or 1. In each pass, tasks follow the steps of their regions as far as they lead, so the
+    passes depend on how many regions a way crosses, not on its length. Regions where nothing changed rest.
     """
-    ring = sources
-    reached = [ring.withColumn("hops", F.lit(0))]
-    for hops in itertools.count(1):
-        ring = stage(spread(ring).join(stacked(*reached), "point", "left_anti"))
-        if ring.isEmpty():
-            return stacked(*reached)
-        reached.append(ring.withColumn("hops", F.lit(hops)))
-        if len(reached) > _LOOSE_RINGS:
-            reached = [stage(stacked(*reached))]
+    with Scratch(sources.sparkSession, "hops") as scratch:
+        steps = scratch.stage(steps)
+        best = changed = sources.select("point", F.lit(0).alias("hops"), "value")
+        while not changed.isEmpty():
+            known = changed.select(F.col("point").alias("start"), F.col("hops").alias("so_far"), "value")
+            awake = steps.join(known, "start", "left_semi").select("region").distinct()
+            nearby = lookup(steps, awake, ["region"], "inner").join(known, "start", "left")
+            dealt = nearby.repartitionByRange("region", "start").sortWithinPartitions("region")
+            offers = stacked(best, _followed(dealt, in_memory).withColumn("new", F.lit(True)))
+            winners = offers.groupBy("point").agg(F.min(F.struct("hops", "value", "new")).alias("winner"))
+            labels = scratch.stage(winners.select("point", "winner.*"))
+            best, changed = labels.drop("new"), labels.where("new")
+        return stage(best)
+
+
+def _followed(steps: DataFrame, in_memory: int) -> DataFrame:
+    """The best (point, hops, value) that each lot of steps offers, from the starts that have hops ``so_far``."""
+
+    def relaxed(lot: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(lot)
+        start, end, hops, so_far, value = (table[name].fill_null(-1).to_numpy() for name in table.column_names)
+        points, places = np.unique(np.append(start, end), return_inverse=True)
+        values, ranks = np.unique(value, return_inverse=True)
+        # Hops and the value's rank make one number, so that the least is the best.
+        (start, end), unreached = places.reshape(2, -1), 2**62
+        labels = np.full(len(points), unreached)
+        labels[start] = np.where(so_far < 0, unreached, so_far.astype(np.int64) * len(values) + ranks)
+        before, moved = labels.copy(), labels < unreached
+        while moved.any():
+            taken, earlier = np.flatnonzero(moved[start]), labels.copy()
+            np.minimum.at(labels, end[taken], earlier[start[taken]] + hops[taken].astype(np.int64) * len(values))
+            moved = labels < earlier
+        distance, rank = np.divmod(labels[labels < before], len(values))
+        return pa.record_batch([points[labels < before], distance.astype(np.int32), values[rank]], names)
+
+    names = ["point", "hops", "value"]
+    columns = steps.select("start", "end", "hops", "so_far", "value")
+    return columns.mapInArrow(_in_lots(relaxed, in_memory), "point bigint, hops int, value bigint")
+
+
+def _in_lots(work: Callable[[list[pa.RecordBatch]], pa.RecordBatch], rows: int) -> Callable[[Batches], Batches]:
+    """A task that does the work on so many rows at a time. It is a closure, so executors need not have this package."""
+
+    def task(batches: Batches) -> Batches:
+        lot: list[pa.RecordBatch] = []
+        for batch in batches:
+            if lot and sum(map(len, lot)) + len(batch) > rows:
+                yield work(lot)
+                lot = []
+            lot.append(batch)
+        if lot:
+            yield work(lot)
+
+    return task

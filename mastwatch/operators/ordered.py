@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from mastwatch.functions.times import DAY, SECOND, micros, period_number
 from mastwatch.functions.values import as_column, floor_div
 from mastwatch.operators.columns import having, stacked
-from mastwatch.operators.skew import find_hot_keys
+from mastwatch.operators.keyed import lookup
+from mastwatch.operators.skew import find_hot_keys, hot_key_rows, hot_keys
 from mastwatch.sources.storage import materialize
 
 # The stretch of a hot key's time that one task sorts: a day's flood spreads over 8,640 of them.
@@ -58,6 +59,14 @@ def time_slice(time: Column | str, hot: Column) -> Column:
     return F.when(hot, period_number(time, TIME_SLICE))
 
 
+def time_and_id_slice(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, hot: Column) -> Column:
+    """Like ``time_slice``, for an order by time and then id. A pile, as a frozen clock leaves it, is cut by id."""
+    period = period_number(time, TIME_SLICE)
+    piled = hot_keys([*keys, period], rows.where(hot))
+    within = F.struct(time, floor_div(F.col(row_id), hot_key_rows(rows.sparkSession)))
+    return F.when(hot, F.struct(period, F.when(piled, within)))
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -125,8 +134,7 @@ def _around_piles(
         return scan(rows)
     piles = rows.where(piled).withColumn("_pile", F.struct(*position))
     scanned = scan(stacked(rows.where(~piled), _summarise(piles, [*position, "_pile"], folds)))
-    # One row per pile, and ``find_hot_keys`` names a bounded number of them.
-    answered = piles.drop(*folds).join(F.broadcast(having(scanned, "_pile").select("_pile", *folds)), "_pile")
+    answered = lookup(piles.drop(*folds), having(scanned, "_pile").select("_pile", *folds), ["_pile"], "inner")
     return stacked(scanned.where(F.col("_pile").isNull()), answered).drop("_pile")
 
 
@@ -236,7 +244,7 @@ def runs(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("length").alias("length"),
-            F.max_by("next", F.zeroifnull("_slice")).alias("next"),
+            F.max_by("next", F.struct("_slice")).alias("next"),
         )
         .where(F.col("length") >= min_length)
         .drop("_lane", "_run")

@@ -80,6 +80,18 @@ class Matches:
         )
         return found.select(F.col("target").alias("point"))
 
+    def steps(self) -> DataFrame:
+        """Steps (point, start, end, hops) that lead from each target to its probes in one hop.
+
+        A block is a hub node that its members reach at no cost. ``point`` is an end that is no hub.
+        """
+        legs = [
+            self.pairs.select("probe", "target", "probe", F.lit(1)),
+            self.members.select("target", "target", "block", F.lit(0)),
+            self.covered.select("probe", "block", "probe", F.lit(1)),
+        ]
+        return stacked(*(part.toDF("point", "start", "end", "hops") for part in legs))
+
     def links(self) -> DataFrame:
         """Links (one, other) that connect the same points as the matches do; a block is a hub node."""
         in_use = self.members.join(self.covered.select("block").distinct(), "block", "left_semi")

@@ -8,33 +8,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.operators.columns import stacked
 
-# The session setting for the number of rows above which a key is split.
+# The session setting for a fixed number of rows above which a key is split.
 HOT_KEY_SETTING = "spark.mastwatch.hotKeyRows"
+# Without it, a key is split if it has more rows than this, and more than one shuffle partition's share.
 HOT_KEY_ROWS = 50_000
 
 # A key at that limit is counted about this often, which gives its size to within some percent.
 _SIGHTINGS = 500
-# A key that is not among this many largest holds less than this fraction of the rows.
-_MOST_HOT_KEYS = 10_000
 
 
-def find_hot_keys(keys: Sequence[str], *tables: DataFrame) -> Column | None:
-    """The condition that a row has one of the keys that flood these tables, or None if none does."""
-    limit = int(tables[0].sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = _SIGHTINGS / max(limit, _SIGHTINGS)
+def hot_key_rows(spark: SparkSession) -> int:
+    """The rows that a key may always have without being split."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
+def find_hot_keys(keys: Sequence[Column | str], *tables: DataFrame) -> Column | None:
+    """The condition that a row has one of the keys that flood these tables, or None if none does.
+
+    By default there are fewer such keys than shuffle partitions, however large the tables are.
+    """
+    spark = tables[0].sparkSession
+    fraction = _SIGHTINGS / max(hot_key_rows(spark), _SIGHTINGS)
     key = F.xxhash64(*keys)
     sighted = stacked(*(table.select(key.alias("key")) for table in tables)).sample(fraction, seed=0)
-    counts = sighted.groupBy("key").count().where(F.col("count") > limit * fraction)
-    hottest = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    large = sighted.groupBy("key").count().where(F.col("count") > hot_key_rows(spark) * fraction)
+    if spark.conf.get(HOT_KEY_SETTING, None):
+        hottest = large.collect()
+    else:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        largest = large.orderBy(F.desc("count")).take(partitions)
+        share = sighted.count() / partitions if largest else 0
+        hottest = [row for row in largest if row["count"] > share]
     return key.isin([row.key for row in hottest]) if hottest else None
 
 
-def hot_keys(keys: Sequence[str], *tables: DataFrame) -> Column:
+def hot_keys(keys: Sequence[Column | str], *tables: DataFrame) -> Column:
     """Like ``find_hot_keys``, but false instead of None. Catalyst then removes the steps for hot keys."""
     found = find_hot_keys(keys, *tables)
     return F.lit(False) if found is None else found

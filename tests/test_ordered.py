@@ -126,6 +126,11 @@ def test_a_flood_is_spread_over_all_tasks(spark, small_floods, flood_time):
     assert max(size for _, size, _ in tasks) < 1.2 * 30_000 / 8
 
 
+def test_a_key_is_hot_only_beyond_its_share_of_a_large_table(spark):
+    rows = spark.range(3_000_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 20).alias("key"))
+    assert column(rows.where(hot_keys(["key"], rows)).distinct(), "key") == [None]
+
+
 def test_hot_keys_are_counted_over_all_tables(spark, small_floods):
     one = inferred_frame(spark, [{"key": key} for key in [1] * 7 + [2] * 12 + [None] * 13])
     other = inferred_frame(spark, [{"key": 1}] * 7)

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mastwatch.operators.graphs import LINKS_IN_MEMORY, breadth_first, connected_components
+from mastwatch.analytics.coverage import hops_to_lte
+from mastwatch.operators import graphs
+from mastwatch.operators.graphs import LINKS_IN_MEMORY, connected_components, nearest_sources
 from mastwatch.operators.proximity import CROWD, nearest, within_reach
-from tests.support import haversine, inferred_frame, tuples
+from tests.support import frame, haversine, inferred_frame, settings, tower, tuples
 
 CROWDS = pytest.mark.parametrize("crowd", [CROWD, 12], ids=["point by point", "in blocks"])
 
@@ -76,11 +78,20 @@ def test_components_of_long_chains(spark, in_memory):
     assert [points for (points,) in tuples(groups, "points")] == sorted(sorted(chain) for chain in chains)
 
 
-def test_a_search_has_no_limit_on_hops(spark):
-    def along_the_line(ring):
-        steps = ring.select(F.explode(F.array(F.col("point") - 1, F.col("point") + 1)).alias("point"), "value")
-        return steps.where(F.col("point").between(0, 22)).groupBy("point").agg(F.min("value").alias("value"))
+def test_a_nearer_source_wins_even_if_its_way_is_found_later(spark):
+    # The west is one region, so its source reaches far in the first pass. In the east each step takes a pass.
+    ends = [(point, point + step) for point in range(11) for step in (-1, 1) if 0 <= point + step <= 10]
+    steps = [{"region": max(start - 7, 0), "start": start, "end": end, "hops": 1} for start, end in ends]
+    sources = inferred_frame(spark, [{"point": 0, "value": 7}, {"point": 10, "value": -1}])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = tuples(nearest_sources(sources, inferred_frame(spark, steps)))
+    assert found == [(point, min(point, 10 - point), 7 if point < 5 else -1) for point in range(11)]
 
-    sources = inferred_frame(spark, [{"point": 0, "value": "west"}, {"point": 22, "value": "east"}])
-    expected = [(point, "west" if point < 11 else "east", min(point, 22 - point)) for point in range(23)]
-    assert tuples(breadth_first(sources, along_the_line)) == expected
+
+def test_a_chain_of_500_handovers_takes_few_passes(spark, monkeypatch):
+    passes, followed = [], graphs._followed
+    monkeypatch.setattr(graphs, "_followed", lambda *args: passes.append(1) or followed(*args))
+    chain = [tower(number, lat=25 + 0.008 * number, radio="GSM" if number else "LTE") for number in range(501)]
+    found = hops_to_lte(frame(spark, "tower_inventory", chain))
+    assert tuples(found, "tower_id", "hops", "lte_tower_id") == [(number, number, 0) for number in range(501)]
+    assert len(passes) <= 12
