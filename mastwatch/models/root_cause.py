@@ -1,10 +1,13 @@
 """Telling whether an alert stems from weather, congestion, a regional failure or a local fault.
 
-Nobody labels alerts with their cause, so the causes are learnt as competing risks. Every reading is
+Most alerts never get a diagnosis, so the causes are learnt as competing risks. Every reading is
 exposed to each cause at some level, each level has a hazard, and a reading alerts with probability
 ``1 - exp(-sum of its hazards)``. The hazards are fitted to how often readings alert, healthy ones
 included. An alert is then attributed to the causes in proportion to their hazards: weather that comes
 with no more alerts than usual gets no blame, however bad it is.
+
+A storm or a rush hour also degrades a whole area. So the exposure to a regional failure counts only how much
+more degraded a tower's neighbours are than their own weather and load explain.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ _WIND_LEVELS = (20, 30, 40, 60)
 _USER_LEVELS = (300, 500, 800, 1200)
 _DEGRADED_NEIGHBOUR_LEVELS = (0.2, 0.4, 0.6, 0.8)
 _LEVELS = 5
+# In standard deviations.
+_BEYOND_CHANCE = 3
 
 _MAX_STEPS, _TOLERANCE = 2_000, 1e-7
 
@@ -42,12 +47,12 @@ def exposures(
     """Each valid reading once, with its ``alert_type`` and its level of exposure to each cause.
 
     The inventory says where a tower belongs; a tower that it does not list is taken at its word. The
-    local level is the radio technology, so that every reading has some hazard.
+    local level is the radio technology, so that every reading has some hazard, even without tower or time.
     """
     described = ("operator", "area", "radio")
     listed = current_towers(inventory, *described).select("tower_id", F.struct(*described).alias("entry"))
     unique = once_each(
-        valid_readings(readings, "tower_id", "event_time", rules=rules),
+        valid_readings(readings, rules=rules),
         "tower_id",
         *described,
         "event_time",
@@ -63,17 +68,19 @@ def exposures(
     weather = F.greatest(_level(F.col("weather.rain"), _RAIN_LEVELS), _level(F.col("weather.wind_speed"), _WIND_LEVELS))
     observed = with_observed_weather(placed, observations, "event_time", hot, WEATHER_MAX_AGE)
     own = stage(observed.withColumns({"weather": weather, "window_start": rules.window_start()}))
+    usual = _hazard_columns(fit_hazards(own.withColumn("regional", F.lit(0)), F.col("degraded") == 1))
+    expected = own.withColumn("regional", F.lit(0)).withColumn("expected", -F.expm1(-sum(usual.values())))
     region = ["area", "operator", "window_start"]
     return (
-        own.join(stage(_regional_levels(own, region)), [*region, "tower_id"], "left")
+        own.join(stage(_regional_levels(having(expected, *region, "tower_id"), region)), [*region, "tower_id"], "left")
         .fillna({"regional": 0})
         .select("reading_id", "tower_id", "event_time", "alert_type", *CAUSES)
     )
 
 
-def fit_hazards(exposed: DataFrame) -> dict[str, list[float]]:
-    """The hazard of each cause by level, by expectation-maximisation over the counts per mix of levels."""
-    counts = exposed.groupBy(*CAUSES).agg(F.count("*"), F.count("alert_type")).collect()
+def fit_hazards(exposed: DataFrame, struck: Column) -> dict[str, list[float]]:
+    """Each cause's hazard, by level, that a reading is ``struck``: expectation-maximisation over the level counts."""
+    counts = exposed.groupBy(*CAUSES).agg(F.count("*"), F.count_if(struck)).collect()
     *levels, readings, alerts = np.array(counts, dtype=np.int64).reshape(-1, len(CAUSES) + 2).T
     at_risk = np.array([np.bincount(level, readings, _LEVELS) for level in levels])
     hazards = np.where(at_risk > 0, 0.05, 0.0)
@@ -90,7 +97,7 @@ def fit_hazards(exposed: DataFrame) -> dict[str, list[float]]:
 
 def attribute_alerts(exposed: DataFrame, hazards: dict[str, list[float]]) -> DataFrame:
     """The alerts among the readings, with each cause's share of the blame and the likeliest ``cause``."""
-    hazard = {cause: F.lit(hazards[cause])[F.col(cause)] for cause in CAUSES}
+    hazard = _hazard_columns(hazards)
     likeliest = F.greatest(*(F.struct(h.alias("hazard"), F.lit(c).alias("cause")) for c, h in hazard.items()))
     return having(exposed, "alert_type").select(
         "reading_id",
@@ -107,16 +114,22 @@ def root_causes(
 ) -> DataFrame:
     """Learn the hazards from all readings and attribute every alert."""
     exposed = exposures(readings, observations, inventory, rules)
-    return attribute_alerts(exposed, fit_hazards(exposed))
+    return attribute_alerts(exposed, fit_hazards(exposed, F.col("alert_type").isNotNull()))
+
+
+def _hazard_columns(hazards: dict[str, list[float]]) -> dict[str, Column]:
+    return {cause: F.lit(hazards[cause])[F.col(cause)] for cause in CAUSES}
 
 
 def _regional_levels(readings: DataFrame, region: Sequence[str]) -> DataFrame:
-    """Per tower and window, the level of the share of its region's other towers that are degraded."""
-    towers = readings.groupBy(*region, "tower_id").agg(F.max("degraded").alias("degraded"))
-    regions = towers.groupBy(*region).agg(F.count("*").alias("towers"), F.sum("degraded").alias("all_degraded"))
-    others = F.col("all_degraded") - F.col("degraded")
-    # One degraded neighbour may be chance, however few neighbours there are.
-    share = F.when(others >= 2, others / (F.col("towers") - 1))
+    """Per tower and window, the level of the share of its region's other towers that are degraded unexpectedly."""
+    chance = F.avg("expected")
+    figures = {"excess": F.avg("degraded") - chance, "spared": 1 - chance, "variance": chance * (1 - chance)}
+    towers = readings.groupBy(*region, "tower_id").agg(*(value.alias(name) for name, value in figures.items()))
+    regions = towers.groupBy(*region).agg(*(F.sum(name).alias(f"all_{name}") for name in figures))
+    excess, spared, variance = (F.col(f"all_{name}") - F.col(name) for name in figures)
+    # One degraded neighbour may be chance, however few neighbours there are, and so may a few among many.
+    share = F.when((excess > 1) & (excess**2 > _BEYOND_CHANCE**2 * variance), F.try_divide(excess, spared))
     level = _level(share, _DEGRADED_NEIGHBOUR_LEVELS).alias("regional")
     return lookup(towers, regions, region, "inner").select(*region, "tower_id", level).where("regional > 0")
 

@@ -181,9 +181,9 @@ def test_planted_causes_are_found_and_harmless_wind_is_not_blamed(spark):
     rng = random.Random(2)
     readings, observations, planted = [], [], {}
     for hour in range(40):
-        failed_area = rng.randrange(30)
+        failed_area, stormy_area = rng.sample(range(20), 2)
         for tower in range(120):
-            rain, users = rng.choices([0.0, 8.0], [19, 1])[0], rng.choices([100, 900], [19, 1])[0]
+            rain, users = 8.0 * (tower // 20 == stormy_area), rng.choices([100, 900], [19, 1])[0]
             risks = {"regional": 0.9 * (tower // 20 == failed_area), "weather": 0.08 * rain}
             risks |= {"congestion": 0.5 * (users > 100), "local": 0.02}
             cause = next((name for name, risk in risks.items() if rng.random() < risk), None)
@@ -200,11 +200,7 @@ def test_planted_causes_are_found_and_harmless_wind_is_not_blamed(spark):
 
 
 def test_the_blame_for_every_alert_adds_up(spark, awkward_archive, small_floods):
-    alerts = query(
-        awkward_archive,
-        """SELECT DISTINCT reading_id FROM valid_readings
-        WHERE alerting AND tower_id IS NOT NULL AND event_time IS NOT NULL ORDER BY 1""",
-    )
+    alerts = query(awkward_archive, "SELECT DISTINCT reading_id FROM valid_readings WHERE alerting ORDER BY 1")
     attributed = learning.root_cause_model(spark, awkward_archive)
     assert column(attributed, "reading_id") == [row["reading_id"] for row in alerts]
     assert all(sum(row[f"{cause}_share"] for cause in CAUSES) == pytest.approx(1) for row in records(attributed))
