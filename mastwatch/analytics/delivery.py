@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.analytics.readings import once_each, valid_readings
@@ -102,27 +102,39 @@ def lag_percentiles(
     )
 
 
-def clock_faults(readings: DataFrame, tolerance: timedelta = SECOND, min_readings: int = 10) -> DataFrame:
-    """Towers whose clock was reset, or runs ahead of or behind the broker's by more than ``tolerance``.
+def clock_faults(readings: DataFrame, tolerance: timedelta = SECOND, min_readings: int = 6) -> DataFrame:
+    """The spells in which a tower's clock was reset, or ahead of or behind the broker's by over ``tolerance``.
 
-    A clock that is ahead closes everybody's windows early; one that is behind makes its own readings late.
-    Delivery only adds delay, so the fastest delivery shows the ``offset_s``. A few slow deliveries look
-    like a slow clock, which therefore needs ``min_readings`` to be reported.
+    A clock that is ahead closes everybody's windows early; one that is behind makes its own readings late. Each
+    hour of arrival with at least ``min_readings`` is judged by itself. It is reset or ahead if most of its readings
+    are. As delivery only adds delay, it is behind if even the fastest delivery is, which also shows the
+    ``offset_s``. A spell is a run of judged hours with one fault, and ``lasts`` if no judged hour follows it.
     """
-    lead_s = F.when(has_plausible_clock(), seconds_between("received_at", "event_time")).alias("lead_s")
-    offset, limit = F.col("offset_s"), tolerance.total_seconds()
+    lead_s, limit = F.col("lead_s"), tolerance.total_seconds()
+    lead = F.when(has_plausible_clock(), seconds_between("received_at", "event_time")).alias("lead_s")
     fault = (
-        F.when(F.col("reset_readings") > 0, "reset")
-        .when(offset > limit, "ahead")
-        .when((offset < -limit) & (F.col("readings") >= min_readings), "behind")
+        F.when(2 * F.count("lead_s") < F.count("*"), "reset")
+        .when(2 * F.count_if(lead_s > limit) > F.count("*"), "ahead")
+        .when(F.max(lead_s) < -limit, "behind")
     )
-    towers = (
-        once_each(having(readings, "tower_id", "event_time"), "tower_id", lead_s)
-        .groupBy("tower_id")
+    in_order = Window.partitionBy("tower_id").orderBy("hour")
+    hours = (
+        once_each(having(readings, "tower_id", "event_time"), "tower_id", "received_at", lead)
+        .groupBy("tower_id", period_start("received_at", HOUR).alias("hour"))
+        .agg(fault.alias("fault"), F.count("*").alias("readings"), F.max(lead_s).alias("offset_s"))
+        .where(F.col("readings") >= min_readings)
+        .withColumn("begins", ~F.col("fault").eqNullSafe(F.lag("fault").over(in_order)))
+        .withColumns({"spell": F.count_if("begins").over(in_order), "lasts": F.lead("hour").over(in_order).isNull()})
+    )
+    return (
+        having(hours, "fault")
+        .groupBy("tower_id", "fault", "spell")
         .agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("lead_s").isNull()).alias("reset_readings"),
-            F.max("lead_s").alias("offset_s"),
+            F.min("hour").alias("since"),
+            shifted(F.max("hour"), HOUR).alias("until"),
+            F.max("lasts").alias("lasts"),
+            F.sum("readings").alias("readings"),
+            F.max(F.when(F.col("fault") != "reset", F.col("offset_s"))).alias("offset_s"),
         )
+        .drop("spell")
     )
-    return having(towers.withColumn("fault", fault), "fault")

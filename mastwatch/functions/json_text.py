@@ -48,10 +48,11 @@ def type_marks(text: Column) -> Column:
 
     A value's first character tells its type, except that ``1`` and ``"1"`` look alike when read as text.
     With a space put after every quote, which leaves the document well-formed, only strings begin with one.
+    A number too large for a double is read as the quoted word Infinity.
     """
     values = F.map_values(F.from_json(F.replace(text, F.lit('"'), F.lit('" ')), _ANY_OBJECT, _STRICT))
     first_characters = F.array_join(F.transform(values, lambda value: F.substring(value, 1, 1)), "", "n")
-    return F.when(_nothing_follows(text), F.translate(first_characters, "f-123456789", "t0000000000"))
+    return F.when(_nothing_follows(text), F.translate(first_characters, 'f"-123456789', "t00000000000"))
 
 
 def json_type(mark: Column) -> Column:

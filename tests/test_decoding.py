@@ -84,6 +84,11 @@ def test_the_profile_tells_types_apart_and_takes_the_last_of_a_repeated_name(spa
     ]
 
 
+def test_a_number_too_large_for_a_double_is_still_a_number(spark):
+    profile = field_profile(frame(spark, "tower_messages", [raw_message('{"a": 1e999, "b": -1e999, "c": "Infinity"}')]))
+    assert tuples(profile, "field_name", "json_type") == [("a", "number"), ("b", "number"), ("c", "string")]
+
+
 def test_a_lookup_fails_only_by_its_status_or_a_broken_body(spark):
     responses = [
         response(rain=2, cloud_cover=2**32 - 1),
