@@ -16,6 +16,7 @@ from mastwatch.functions.values import translate
 from mastwatch.functions.weather import weather_impact
 from mastwatch.operators.columns import having
 from mastwatch.operators.keyed import latest_per_key
+from mastwatch.sources.storage import stage
 
 # The map's legend.
 MAP_COLOURS = {
@@ -45,11 +46,13 @@ def served_alert_map(realtime: DataFrame, enriched: DataFrame) -> DataFrame:
     An alert appears at once, in the colour of its type, even if its enriched row is yet to come.
     """
     shown = ("tower_id", "operator", "lat", "lon", "received_at", "alert_type")
-    located = having(realtime, "tower_id").where(has_coordinates()).select("alert_id", *shown)
-    latest = latest_per_key(located, ["tower_id"], ["received_at", "alert_id"])
+    located = having(realtime, "tower_id").where(has_coordinates()).select("message_id", *shown)
+    latest = stage(latest_per_key(located, ["tower_id"], ["received_at", "message_id"]))
+    # Narrowed to one row per tower first, the enriched table is scanned without a shuffle if the towers are few.
+    wanted = enriched.select("message_id", "weather_impact").join(latest, "message_id", "left_semi")
     # A database may hold a row twice after a restart.
-    impacts = enriched.select("alert_id", "weather_impact").dropDuplicates(["alert_id"])
-    return _coloured(latest.join(impacts, "alert_id", "left").select(*shown, "weather_impact"))
+    impacts = wanted.dropDuplicates(["message_id"])
+    return _coloured(latest.join(impacts, "message_id", "left").select(*shown, "weather_impact"))
 
 
 def recent_alerts(readings: DataFrame, count: int = 500, rules: Rules = RULES) -> DataFrame:

@@ -51,8 +51,8 @@ def route(rules: Rules = RULES) -> Column:
 
 
 def route_messages(messages: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """The decoded messages with their ``route``."""
-    return decode_messages(messages).withColumn("route", route(rules))
+    """The decoded messages with their ``route``, and any further columns that they came with."""
+    return decode_messages(messages, messages.drop(*schemas.MESSAGE.names).columns).withColumn("route", route(rules))
 
 
 def valid_events(messages: DataFrame, rules: Rules = RULES) -> DataFrame:

@@ -18,7 +18,6 @@ from mastwatch.operators.columns import finite_only, having, literal_rows, stack
 from mastwatch.operators.keyed import latest_per_key
 from mastwatch.operators.moments import NOISE
 from mastwatch.operators.ordered import as_of_join
-from mastwatch.sources.weather import WeatherSource
 
 WEATHER_VALUES = tuple(schemas.WEATHER_VALUES.names)
 
@@ -34,11 +33,10 @@ def located_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.where(has_coordinates()).select(*schemas.ENVELOPE.names, *schemas.TOWER_ALERT.names)
 
 
-def enrich_alerts(located: DataFrame, weather: WeatherSource) -> DataFrame:
-    """Located alerts with their weather values and impact as one ``weather`` record, and a ``conclusion``."""
+def enrich_alerts(alerts: DataFrame) -> DataFrame:
+    """Turn the alerts' weather values into one ``weather`` record with their impact, and add a ``conclusion``."""
     return (
-        weather.attach(located)
-        .withColumn("weather", F.struct(*WEATHER_VALUES, weather_impact().alias("weather_impact")))
+        alerts.withColumn("weather", F.struct(*WEATHER_VALUES, weather_impact().alias("weather_impact")))
         .withColumn("conclusion", conclusion("weather.weather_impact"))
         .select(*schemas.ENRICHED_ALERT.names)
     )

@@ -15,6 +15,7 @@ from mastwatch.sources.progress import FIRST_POSITIONS, StreamOptions
 from mastwatch.sources.weather import LiveWeather, RecordedWeather, WeatherSource, service_addresses
 
 FEED_HELP = "a folder or kafka://servers/topic"
+RAW_FEED_HELP = "the raw feed: a folder of messages, lines:folder of plain JSON readings, or kafka://servers/topic"
 
 
 def add_command(
@@ -37,7 +38,7 @@ def add_rules(parser: argparse.ArgumentParser) -> None:
         default=[],
         type=_rule,
         metavar="NAME=VALUE",
-        help=f"change a limit: {names} (in seconds)",
+        help=f"change a limit: {names} (the last two in seconds)",
     )
 
 
@@ -63,14 +64,15 @@ def stream_options(args: argparse.Namespace) -> StreamOptions:
     return StreamOptions(args.checkpoint, args.interval, args.first_position, args.batch_limit)
 
 
-def add_lateness(parser: argparse.ArgumentParser, default: timedelta) -> None:
+def add_lateness(parser: argparse.ArgumentParser, default: timedelta | None) -> None:
     """Add the settings of a job that closes windows."""
+    shown = "unlimited" if default is None else f"{default.total_seconds():.0f}"
     parser.add_argument(
         "--lateness",
         type=_seconds_or_unlimited,
         default=default,
         metavar="SECONDS",
-        help=f'how long to wait for late rows, or "unlimited" (default {default.total_seconds():.0f})',
+        help=f'how long to wait for late rows, or "unlimited" (default {shown})',
     )
     parser.add_argument("--end-of-input", action="store_true", help="nothing more will come: close all windows")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from argparse import ArgumentTypeError, Namespace
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from mastwatch.cli import arguments
 from mastwatch.cli.arguments import FEED_HELP, add_command
 from mastwatch.functions.times import HOUR
 from mastwatch.jobs import events, history, marts, towers, training
+from mastwatch.jobs.repair import alert_archive, archive_alerts, repair_blind_alerts
 from mastwatch.jobs.weather import sample_weather
 from mastwatch.sources.csv_files import RegistryExport, read_tower_list
 from mastwatch.sources.feeds import open_feed
@@ -46,6 +47,7 @@ def register(commands: Any) -> None:
     add_command(commands, "merge-files", _merge_files, table="folder of a stored table")
     expired = add_command(commands, "list-expired", _list_expired, table="folder of a stored table")
     expired.add_argument("--keep-versions", type=int, default=100, help="how many versions must stay readable")
+    expired.add_argument("--since-version", type=int, default=1, help="skip the versions that an earlier run covered")
     replay = add_command(
         commands,
         "replay-dead-letters",
@@ -54,6 +56,15 @@ def register(commands: Any) -> None:
         event_table="folder of the event table",
         remaining="table for the messages that still fail",
     )
+    repair = add_command(
+        commands,
+        "repair-alerts",
+        _repair,
+        enriched=f"enriched alerts: {FEED_HELP}",
+        weather_answers="recorded answers of the weather service, as Parquet",
+        archive="the table of enriched alerts",
+    )
+    repair.add_argument("--within", type=float, default=60, metavar="MINUTES", help="how far off an answer may be")
     backfill = add_command(commands, "backfill-outages", _backfill, readings=_READINGS, out="the history table")
     daily = add_command(commands, "daily-kpis", _daily_kpis, readings=_READINGS, out="the daily table")
     train = add_command(commands, "train", _train, readings=_READINGS, model="a new folder for the model")
@@ -116,7 +127,7 @@ def _merge_files(spark: SparkSession, args: Namespace) -> None:
 
 def _list_expired(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that only a table's old versions use, for a retention job to remove."""
-    for folder in Table(spark, args.table).expired_folders(args.keep_versions):
+    for folder in Table(spark, args.table).expired_folders(args.keep_versions, args.since_version):
         print(folder)
 
 
@@ -127,6 +138,14 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     events.admit_messages(dead_letters, table, remaining, arguments.rules(args), replayed=True)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Archive the enriched alerts, and correct those whose weather lookup gave nothing."""
+    archive = alert_archive(spark, args.archive)
+    archive_alerts(open_feed(args.enriched).read(spark, schemas.ENRICHED_ALERT), archive)
+    responses = spark.read.schema(schemas.ARCHIVE_TABLES["weather_responses"]).parquet(args.weather_answers)
+    repair_blind_alerts(archive, responses, timedelta(minutes=args.within))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute the outage history, late readings included."""
     history.backfill_outages(_readings(spark, args), dated_table(spark, args.out), arguments.rules(args))

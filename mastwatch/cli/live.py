@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from argparse import ArgumentTypeError, Namespace
 from dataclasses import replace
-from datetime import timedelta
 from functools import partial
 from typing import Any
 
@@ -15,21 +14,22 @@ from mastwatch import schemas
 from mastwatch.analytics.messages import as_readings, valid_events
 from mastwatch.analytics.outages import LIVE_LATENESS
 from mastwatch.cli import arguments
-from mastwatch.cli.arguments import FEED_HELP, add_command
+from mastwatch.cli.arguments import FEED_HELP, RAW_FEED_HELP, add_command
 from mastwatch.sources.external import CatalogTable
 from mastwatch.sources.feeds import open_feed
-from mastwatch.sources.tables import EVENT_DATE, Table, dated_table
+from mastwatch.sources.tables import EVENT_DATE, Table
 from mastwatch.streaming import boards
 from mastwatch.streaming.chain import STAGES, LiveChain, LiveOutputs
 from mastwatch.streaming.clock import finish
-from mastwatch.streaming.dedup import start_resend_dedup
+from mastwatch.streaming.dedup import start_resend_dedup, unique_readings_table
 from mastwatch.streaming.detection import ALERT_LEVELS, start_detection
+from mastwatch.streaming.direct import DirectServing
 from mastwatch.streaming.episodes import start_alert_episodes
 from mastwatch.streaming.runner import wait_for
 from mastwatch.streaming.scoring import start_fault_scoring
-from mastwatch.streaming.silences import start_silence_watch
+from mastwatch.streaming.silences import silence_board, start_silence_watch
 from mastwatch.streaming.storms import start_storm_alerts, storm_board
-from mastwatch.streaming.throttle import start_throttle
+from mastwatch.streaming.throttle import ARRIVAL_LATENESS, start_throttle
 from mastwatch.streaming.validation import start_validation
 
 MONITORS = (
@@ -48,7 +48,7 @@ MONITORS = (
 
 def register(commands: Any) -> None:
     """Add the streaming commands."""
-    chain = add_command(commands, "live", _live, source=f"the raw feed: {FEED_HELP}", out="folder of the outputs")
+    chain = add_command(commands, "live", _live, source=RAW_FEED_HELP, out="folder of the outputs")
     chain.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
     chain.add_argument("--feeds", help="keep the feeds at kafka://servers instead")
     chain.add_argument("--serving", help="keep the serving tables at this jdbc: URL instead")
@@ -57,7 +57,7 @@ def register(commands: Any) -> None:
     arguments.add_lateness(chain, LIVE_LATENESS)
 
     validate = add_command(
-        commands, "validate", _validate, source=FEED_HELP, valid_events=FEED_HELP, dead_letters=FEED_HELP
+        commands, "validate", _validate, source=RAW_FEED_HELP, valid_events=FEED_HELP, dead_letters=FEED_HELP
     )
 
     detect = add_command(commands, "detect", _detect, source=f"valid events: {FEED_HELP}", alerts=FEED_HELP)
@@ -66,6 +66,10 @@ def register(commands: Any) -> None:
     detect.add_argument("--late-counts", help="table that counts dropped rows (default: inside the checkpoint)")
     arguments.add_lateness(detect, LIVE_LATENESS)
 
+    serve = add_command(commands, "serve", _serve, source=RAW_FEED_HELP, out="folder of the outputs")
+    serve.add_argument("--serving", help="keep the table of alerts at this jdbc: URL instead")
+    arguments.add_lateness(serve, LIVE_LATENESS)
+
     score = add_command(commands, "score", _score, valid_events=FEED_HELP, model="a saved model", out="table")
 
     monitor = add_command(commands, "monitor", _monitor)
@@ -77,11 +81,11 @@ def register(commands: Any) -> None:
     monitor.add_argument("out", help="the table to keep current")
     monitor.add_argument("--from-events", action="store_true", help="take the readings from a feed of valid events")
     monitor.add_argument("--observations", help="the weather feed, for storms")
-    arguments.add_lateness(monitor, timedelta(hours=3))
+    arguments.add_lateness(monitor, None)
 
-    for parser in (chain, validate, detect, monitor):
+    for parser in (chain, validate, detect, serve, monitor):
         arguments.add_rules(parser)
-    for parser in (chain, validate, detect, score, monitor):
+    for parser in (chain, validate, detect, serve, score, monitor):
         arguments.add_stream_options(parser)
 
 
@@ -116,7 +120,7 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
     start_job = partial(
         start_detection,
         events,
-        open_feed(args.alerts),
+        open_feed(args.alerts).publish,
         options,
         levels=args.levels,
         lateness=args.lateness,
@@ -126,6 +130,14 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
     wait_for([finish(spark, options, start_job) if args.end_of_input else start_job()])
 
 
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Take the raw feed straight to the dashboard's table of live alerts, and report the delay."""
+    outputs, options = LiveOutputs.under(spark, args.out, serving=args.serving), arguments.stream_options(args)
+    messages, rules = open_feed(args.source).messages(spark, options), arguments.rules(args)
+    job = DirectServing(messages, outputs.realtime_table, outputs.dead_letters, options, args.lateness, rules)
+    job.run(args.end_of_input)
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score valid events with a saved fault model."""
     options = arguments.stream_options(args)
@@ -135,6 +147,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the monitoring tables current from a stream."""
+    if args.monitor == "episodes" and args.lateness is None and not args.end_of_input:
+        raise ArgumentTypeError("no episode would ever close: give a --lateness, or --end-of-input")
     start_job = partial(_start_monitor, spark, args)
     wait_for([finish(spark, arguments.stream_options(args), start_job) if args.end_of_input else start_job()])
 
@@ -159,11 +173,12 @@ def _start_monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
         case "episodes":
             return start_alert_episodes(stream(), Table(spark, out), options, lateness, rules=rules)
         case "throttle":
-            return start_throttle(stream(), Table(spark, out), options, rules=rules)
+            wait = ARRIVAL_LATENESS if lateness is None else lateness
+            return start_throttle(stream(), Table(spark, out), options, lateness=wait, rules=rules)
         case "silences":
-            return start_silence_watch(stream(), Table(spark, out), options)
+            return start_silence_watch(stream(), silence_board(spark, out), options)
         case "dedup":
-            return start_resend_dedup(stream(), dated_table(spark, out), options, lateness)
+            return start_resend_dedup(stream(), unique_readings_table(spark, out), options)
         case "weather":
             return boards.start_latest_weather(stream("weather_observations"), boards.tower_board(spark, out), options)
         case "risk":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace, RawDescriptionHelpFormatter
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ def register(commands: Any) -> None:
 
     panel = add_command(commands, "panel", _panel, serving="the serving store: a folder or a jdbc: URL")
     panel.add_argument("panel", choices=PANELS)
+    panel.add_argument("--since", type=date.fromisoformat, help="read only the alerts stored from this date on")
 
     for parser in (run, show, panel):
         parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -45,7 +47,7 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 def _panel(spark: SparkSession, args: Namespace) -> None:
     """Read one of the dashboard's panels from the serving store."""
-    _deliver(read_panel(spark, args.serving, args.panel), args)
+    _deliver(read_panel(spark, args.serving, args.panel, args.since), args)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

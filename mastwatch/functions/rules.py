@@ -34,6 +34,8 @@ class Rules:
     high_latency_ms: float = 200.0
     outage_towers: int = 3
     window: timedelta = timedelta(minutes=10)
+    # How far a tower's clock may run ahead of the broker's and still close windows.
+    clock_tolerance: timedelta = timedelta(minutes=1)
 
     def is_valid(self) -> Column:
         """Signal, latency and users are all present and possible. Nothing else is checked."""

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.analytics import dashboard
 from mastwatch.jobs.marts import MARTS
-from mastwatch.sources.external import ENRICHED_TABLE, REALTIME_TABLE, serving_table
+from mastwatch.sources.external import CREATED_ON, ENRICHED_TABLE, REALTIME_TABLE, serving_table
 
 PANELS = ("map", "alerts", "weather", "operator_scores", "operator_performance", "regional_risk")
 
 
-def read_panel(spark: SparkSession, serving: str, panel: str) -> DataFrame:
-    """A panel's rows in the order in which they are shown. ``serving`` is a folder or a ``jdbc:`` URL."""
+def read_panel(spark: SparkSession, serving: str, panel: str, since: date | None = None) -> DataFrame:
+    """A panel's rows in the order in which they are shown. ``serving`` is a folder or a ``jdbc:`` URL.
+
+    With ``since``, alerts that were stored before that date are not read.
+    """
 
     def table(name: str) -> DataFrame:
-        return serving_table(spark, serving, name).read()
+        rows = serving_table(spark, serving, name).read()
+        return rows.where(F.col(CREATED_ON) >= since) if since and CREATED_ON in rows.columns else rows
 
     newest_first = [F.desc("created_at"), F.desc("received_at")]
     match panel:

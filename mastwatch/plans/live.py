@@ -1,30 +1,41 @@
-"""The live stages, replayed over the archived raw feed. No row counts as late, and every window closes."""
+"""The live stages, replayed over the archived raw feed. Every window closes and, unless stated, no row is late."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch import schemas
 from mastwatch.analytics.messages import decode_messages, valid_events
+from mastwatch.analytics.outages import LIVE_LATENESS
+from mastwatch.functions.rules import RULES, Rules
+from mastwatch.functions.times import HOUR, period_number, shifted
+from mastwatch.functions.values import sum_or_zero
 from mastwatch.jobs.dashboard import read_panel
+from mastwatch.jobs.repair import alert_archive, archive_alerts, repair_blind_alerts
 from mastwatch.operators.columns import stacked
 from mastwatch.plans.replay import Replay
 from mastwatch.sources.archive import read_table, table_path
+from mastwatch.sources.external import CREATED_ON, ENRICHED_TABLE, REALTIME_TABLE, serving_table
 from mastwatch.sources.feeds import FolderFeed, open_feed
 from mastwatch.sources.progress import Batch
 from mastwatch.sources.weather import RecordedWeather, WeatherSource
 from mastwatch.streaming.chain import LiveChain, LiveOutputs
 from mastwatch.streaming.clock import finish
 from mastwatch.streaming.detection import REGIONAL, TOWER, start_detection
+from mastwatch.streaming.direct import DirectServing
 from mastwatch.streaming.enrichment import start_enrichment
 from mastwatch.streaming.landing import start_landing
+from mastwatch.streaming.runner import kept
 from mastwatch.streaming.serving import start_enriched_table, start_realtime_table
 from mastwatch.streaming.validation import start_validation
 
-_BOOKKEEPING = ("alert_id", "received_at", "created_at")
+_BOOKKEEPING = ("alert_id", "received_at", "created_at", CREATED_ON)
+_ANY_CLOCK = timedelta(days=10_000 * 366)
 
 
 def quality_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +59,48 @@ def regional_outages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _detect(Replay(spark, data_dir), REGIONAL).read(spark, schemas.OUTAGE_ALERT)
 
 
+def regional_outages_live(
+    spark: SparkSession,
+    data_dir: str,
+    lateness: timedelta = LIVE_LATENESS,
+    batch_length: timedelta = RULES.window,
+    batch_offset: timedelta = timedelta(seconds=15),
+) -> DataFrame:
+    """The outages that live detection publishes when the feed comes in batches, and the messages that it drops."""
+    run = Replay(spark, data_dir)
+    alerts, closed, late_counts, options = run.feed("alerts"), run.table("closed"), run.table("late"), run.options()
+    inbox = FolderFeed(run.path("inbox"), "parquet")
+
+    def publish(windows: DataFrame, batch: Batch) -> None:
+        with kept(windows):
+            if windows.count():
+                alerts.publish(windows.where(F.col("affected_towers") >= RULES.outage_towers), batch)
+                closed.append(windows.where(F.col("affected_towers") < RULES.outage_towers), batch)
+
+    # Every closed window is handed over, to be shown beside its drops, and every tower's clock is believed.
+    rules, events = Rules(outage_towers=0, clock_tolerance=_ANY_CLOCK), valid_events(inbox.messages(spark, options))
+    start_job = partial(
+        start_detection, events, publish, levels=[REGIONAL], lateness=lateness, late_counts=late_counts, rules=rules
+    )
+    closed.create(schemas.ALERT)
+    turn = period_number(shifted("received_at", -batch_offset), batch_length)
+    run.deliver_in_turn("tower_messages", turn, inbox, start_job(replace(options, interval="0 seconds")))
+    finish(spark, options, partial(start_job, options)).awaitTermination()
+
+    towers = sum_or_zero("affected_towers")
+    return (
+        stacked(alerts.read(spark, schemas.ALERT), closed.read(), late_counts.read())
+        .groupBy("area", "operator", "window_start", shifted("window_start", RULES.window).alias("window_end"))
+        .agg(
+            (towers >= RULES.outage_towers).alias("published"),
+            towers.alias("affected_towers"),
+            *(F.max(name).alias(name) for name in ("avg_signal", "avg_drop_rate")),
+            sum_or_zero("dropped").alias("dropped"),
+        )
+        .where("published OR dropped > 0")
+    )
+
+
 def alert_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole alert feed: tower alerts and regional outages under one schema."""
     alerts = _detect(Replay(spark, data_dir), TOWER, REGIONAL).read(spark, schemas.ALERT)
@@ -74,19 +127,38 @@ def event_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def realtime_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's table of live alerts, filled from the mixed alert feed."""
     run = Replay(spark, data_dir)
-    table, options = run.table("realtime_alerts"), run.options("serving")
+    table, options = serving_table(spark, run.folder, REALTIME_TABLE), run.options("serving")
     alerts = _detect(run, TOWER, REGIONAL).stream(spark, schemas.ALERT, options)
     start_realtime_table(alerts, table, options).awaitTermination()
+    return table.read().drop(*_BOOKKEEPING, "message_id", "window_start", "affected_towers")
+
+
+def direct_alert_serving_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's table of live alerts, filled straight from the raw feed. The delay is logged."""
+    run = Replay(spark, data_dir)
+    table = serving_table(spark, run.folder, REALTIME_TABLE)
+    job = DirectServing(run.stream("tower_messages"), table, run.feed("dead_letters"), run.options(), lateness=None)
+    job.run(end_of_input=True)
     return table.read().drop(*_BOOKKEEPING)
 
 
 def enriched_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's table of weather-enriched alerts, without the rows that were set aside."""
     run = Replay(spark, data_dir)
-    table, options = run.table("enriched_alerts"), run.options("serving")
+    table, options = serving_table(spark, run.folder, ENRICHED_TABLE), run.options("serving")
     enriched = _enrich(run).stream(spark, schemas.ENRICHED_ALERT, options)
     start_enriched_table(enriched, table, run.table("quarantine"), options).awaitTermination()
-    return table.read().drop(*_BOOKKEEPING)
+    return table.read().drop(*_BOOKKEEPING, "message_id")
+
+
+def enriched_alerts_repair(spark: SparkSession, data_dir: str, within: timedelta = HOUR) -> DataFrame:
+    """The stored enriched alerts, after those without weather got the nearest answer from up to an hour away."""
+    run = Replay(spark, data_dir)
+    archive = alert_archive(spark, run.path("alert_archive"))
+    archive_alerts(_enrich(run).read(spark, schemas.ENRICHED_ALERT), archive)
+    repair_blind_alerts(archive, read_table(spark, data_dir, "weather_responses"), within)
+    verdict = ("weather_impact", "conclusion", "repair_status", "response_id")
+    return archive.read().select("message_id", "tower_id", "alert_type", *schemas.WEATHER_VALUES.names, *verdict)
 
 
 def serving_alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +190,8 @@ def live_chain_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def _detect(run: Replay, *levels: str) -> FolderFeed:
     alerts, options = run.feed("alerts"), run.options("detection")
     events = valid_events(run.stream("tower_messages"))
-    finish(run.spark, options, lambda: start_detection(events, alerts, options, levels, None)).awaitTermination()
+    start_job = partial(start_detection, events, alerts.publish, options, levels, None)
+    finish(run.spark, options, start_job).awaitTermination()
     return alerts
 
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.plans.replay import Replay
-from mastwatch.sources.tables import EVENT_DATE
 from mastwatch.streaming import boards
 from mastwatch.streaming.clock import finish
-from mastwatch.streaming.dedup import start_resend_dedup
+from mastwatch.streaming.dedup import EVENT_HOUR, start_resend_dedup, unique_readings_table
 from mastwatch.streaming.episodes import start_alert_episodes
-from mastwatch.streaming.silences import start_silence_watch
+from mastwatch.streaming.silences import RESUMED_DAY, silence_board, start_silence_watch
 from mastwatch.streaming.storms import start_storm_alerts, storm_board
 from mastwatch.streaming.throttle import start_throttle
 
@@ -58,9 +57,9 @@ def regional_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct reading once, without redeliveries and resends."""
     run = Replay(spark, data_dir)
-    output = run.dated_table("readings")
+    output = unique_readings_table(spark, run.path("readings"))
     start_resend_dedup(run.stream("tower_readings"), output, run.options()).awaitTermination()
-    return output.read().drop(EVENT_DATE)
+    return output.read().drop(EVENT_HOUR)
 
 
 def alert_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +81,9 @@ def alert_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_towers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a tower did not report for over a quarter of an hour."""
     run = Replay(spark, data_dir)
-    output = run.table("silences")
-    start_silence_watch(run.stream("tower_readings"), output, run.options()).awaitTermination()
-    return output.read()
+    board = silence_board(spark, run.path("silences"))
+    start_silence_watch(run.stream("tower_readings"), board, run.options()).awaitTermination()
+    return board.read().drop(RESUMED_DAY)
 
 
 def storm_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

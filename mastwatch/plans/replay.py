@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.sources.archive import stream_table
+from mastwatch.sources.archive import read_table, stream_table
 from mastwatch.sources.feeds import FolderFeed
 from mastwatch.sources.progress import StreamOptions
-from mastwatch.sources.storage import work_folder
+from mastwatch.sources.storage import make_folder, move_into_place, subfolders, work_folder
 from mastwatch.sources.tables import Table, dated_table
 
 
@@ -42,3 +43,16 @@ class Replay:
     def stream(self, table: str) -> DataFrame:
         """An archived table as a stream."""
         return stream_table(self.spark, self.data_dir, table, self.options())
+
+    def deliver_in_turn(self, table: str, turn: Column, inbox: FolderFeed, job: StreamingQuery) -> None:
+        """Feed a running job an archived table, one micro-batch per value of the number ``turn``; then stop it."""
+        waiting = self.path("waiting")
+        try:
+            rows = read_table(self.spark, self.data_dir, table).withColumn("turn", turn)
+            rows.hint("rebalance", "turn").write.parquet(waiting, partitionBy="turn")
+            make_folder(self.spark, inbox.path)
+            for number in sorted(int(name.removeprefix("turn=")) for name in subfolders(self.spark, waiting)):
+                move_into_place(self.spark, f"{waiting}/turn={number}", f"{inbox.path}/{number}")
+                job.processAllAvailable()
+        finally:
+            job.stop()

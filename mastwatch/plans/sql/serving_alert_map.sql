@@ -1,7 +1,7 @@
 WITH latest AS (
     SELECT * FROM enriched_messages JOIN (SELECT message_id, received_at FROM tower_messages) USING (message_id)
     WHERE tower_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY tower_id ORDER BY received_at DESC, message_id::VARCHAR DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY tower_id ORDER BY received_at DESC, message_id DESC) = 1
 ), served AS (
     -- An alert whose cloud cover does not fit the enriched table is shown without weather.
     SELECT tower_id, operator, lat, lon, received_at, alert_type,

@@ -15,6 +15,8 @@ from mastwatch.sources.progress import Batch
 from mastwatch.sources.tables import Table
 
 REALTIME_TABLE, ENRICHED_TABLE = "realtime_alerts", "enriched_alerts"
+# The date of writing, by which those two are laid out in a folder.
+CREATED_ON = "created_on"
 
 
 class EventStore(Protocol):
@@ -118,4 +120,6 @@ class CatalogTable:
 
 def serving_table(spark: SparkSession, store: str, name: str) -> ServingStore:
     """The table of that name in a serving store, which is a ``jdbc:`` URL or a folder."""
-    return JdbcTable(spark, store, name) if store.startswith("jdbc:") else Table(spark, f"{store}/{name}")
+    if store.startswith("jdbc:"):
+        return JdbcTable(spark, store, name)
+    return Table(spark, f"{store}/{name}", CREATED_ON if name in (REALTIME_TABLE, ENRICHED_TABLE) else None)

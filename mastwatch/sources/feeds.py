@@ -6,11 +6,12 @@ at its own pace.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,11 @@ from mastwatch.sources.progress import Batch, StreamOptions
 _WRITING = {**ISO_TIMES, "ignoreNullFields": "false"}
 _READING = {"timeZone": "UTC"}
 _OFFSET_BITS = 48
+# By default, Spark ignores a new file whose time is a week older than that of the newest.
+_ANY_AGE = "36500d"
+
+FILE = "file"
+_FILE_NAME = schemas.record(**{FILE: schemas.STRING})
 
 
 class Feed(Protocol):
@@ -47,25 +53,23 @@ class FolderFeed:
 
     A batch is written under a hidden name and then renamed, so readers see it whole and exactly once.
     That takes storage which renames folders atomically, such as HDFS or a hierarchical object store.
+
+    In the format ``text``, each line is the payload of a message that has no envelope. It is received when it
+    is read, names its ``file``, and has an id that only equal lines of that file share.
     """
 
     path: str
     file_format: str = "json"
 
     def stream(self, spark: SparkSession, schema: StructType, options: StreamOptions) -> DataFrame:
-        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **_READING)
-        if options.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", options.batch_limit)
-        # As a pattern, the path may also name a single file or a folder that does not exist yet.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        records = reader.load(f"{parent}{slash}{{{name}}}", self.file_format)
-        if options.first_position == "earliest":
-            return records
-        started = F.timestamp_millis(F.lit(options.first_started_ms(spark)))
-        return records.where(F.col("_metadata.file_modification_time") >= started).select(*schema.names)
+        return self._arriving(spark, schema, options).select(*schema.names)
 
     def messages(self, spark: SparkSession, options: StreamOptions) -> DataFrame:
-        return self.stream(spark, schemas.MESSAGE, options)
+        if self.file_format != "text":
+            return self.stream(spark, schemas.MESSAGE, options)
+        envelope = {"message_id": F.xxhash64(FILE, "payload"), "received_at": F.current_timestamp()}
+        lines = self._arriving(spark, schemas.record(payload=schemas.STRING), options)
+        return lines.withColumns(envelope).select(*schemas.MESSAGE.names, FILE)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         if not storage.exists(spark, self.path):
@@ -84,6 +88,28 @@ class FolderFeed:
         if storage.size_in_bytes(spark, draft):
             storage.move_into_place(spark, draft, folder)
 
+    def _arriving(self, spark: SparkSession, schema: StructType, options: StreamOptions) -> DataFrame:
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **_READING)
+        if options.batch_limit:
+            reader = reader.option("maxFilesPerTrigger", options.batch_limit)
+        # As a pattern, the path may also name a single file or a folder that does not exist yet.
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        records = reader.load(f"{parent}{slash}{{{name}}}", self.file_format).select("*", _file_name())
+        if options.first_position == "earliest":
+            return records
+        return records.join(self._files_at_first_start(spark, options), FILE, "left_anti")
+
+    def _files_at_first_start(self, spark: SparkSession, options: StreamOptions) -> DataFrame:
+        """They are noted by name. A file's time says nothing, since a delivery may keep an old one."""
+        folder = f"{options.checkpoint}/skipped/{hashlib.sha256(self.path.encode()).hexdigest()}"
+        if not storage.exists(spark, folder):
+            present, draft = no_rows(spark, _FILE_NAME), f"{folder}-{uuid.uuid4().hex}"
+            if storage.exists(spark, self.path):
+                present = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select(_file_name())
+            present.write.parquet(draft)
+            storage.move_into_place(spark, draft, folder)
+        return spark.read.schema(_FILE_NAME).parquet(folder)
+
 
 @dataclass(frozen=True)
 class KafkaFeed:
@@ -119,7 +145,12 @@ class KafkaFeed:
 
 
 def open_feed(address: str) -> Feed:
-    """The feed at ``kafka://servers/topic``, or in a folder: Parquet if its name ends so, else JSON."""
+    """The feed at ``kafka://servers/topic``, or in a folder: Parquet if its name ends so, else JSON.
+
+    ``lines:folder`` is a raw feed of plain JSON readings, one per line.
+    """
+    if address.startswith("lines:"):
+        return FolderFeed(address.removeprefix("lines:"), "text")
     if address.startswith("kafka://"):
         servers, _, topic = address.removeprefix("kafka://").partition("/")
         if not servers or not topic:
@@ -148,6 +179,10 @@ def decode_records(messages: DataFrame, schema: StructType) -> DataFrame:
     return computed_once(messages, "record", F.from_json("payload", schema, _READING)).select("record.*")
 
 
+def _file_name() -> Column:
+    return F.col("_metadata.file_path").alias(FILE)
+
+
 def evaluate_only(rows: DataFrame) -> None:
     """Run a repeated micro-batch without storing it: Spark saves a job's state while the rows are read."""
     rows.write.save(format="noop", mode="append")

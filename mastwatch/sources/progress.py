@@ -54,14 +54,7 @@ class StreamOptions:
 
     def job_id(self, spark: SparkSession) -> str:
         """An id that a restart keeps and a fresh start changes."""
-        return storage.read_text(spark, self._id_file(spark))
-
-    def first_started_ms(self, spark: SparkSession) -> int:
-        """When the job was first started, in epoch milliseconds."""
-        return storage.modified_ms(spark, self._id_file(spark))
-
-    def _id_file(self, spark: SparkSession) -> str:
         path = f"{self.checkpoint}/job_id"
         if not storage.exists(spark, path):
             storage.create_text(spark, path, uuid.uuid4().hex)
-        return path
+        return storage.read_text(spark, path)

@@ -56,12 +56,6 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location) if entry.isDirectory())
 
 
-def modified_ms(spark: SparkSession, path: str) -> int:
-    """When a file was written, in epoch milliseconds by the storage's own clock."""
-    files, location = _locate(spark, path)
-    return files.getFileStatus(location).getModificationTime()
-
-
 def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name in one step. It never replaces anything.
 

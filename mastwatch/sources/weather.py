@@ -7,8 +7,8 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 from http.client import HTTPException
-from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from mastwatch import schemas
 from mastwatch.functions.json_text import parse_object
 from mastwatch.operators.columns import computed_once, finite_only, having
-from mastwatch.operators.keyed import latest_per_key, lookup
-from mastwatch.operators.ordered import as_of_join
-from mastwatch.operators.skew import hot_keys
+from mastwatch.operators.keyed import latest_per_key
+from mastwatch.sources.feeds import FolderFeed
+from mastwatch.sources.progress import StreamOptions
 from mastwatch.sources.storage import materialize
 
 # What the weather service calls each value.
@@ -33,18 +33,10 @@ SERVICE_FIELDS = {
 _ANSWER = schemas.record(
     current=schemas.record(**{SERVICE_FIELDS[value.name]: value.dataType for value in schemas.WEATHER_VALUES})
 )
-_PLACE = ["lat", "lon"]
-_NEWEST_RESPONSE = ("fetched_at", "response_id")
+_RESPONSE = schemas.ARCHIVE_TABLES["weather_responses"]
 
-
-class WeatherSource(Protocol):
-    """What the jobs need to know about the weather."""
-
-    def current(self, places: DataFrame) -> DataFrame:
-        """The newest answer per coordinate pair that has one: ``fetched_at``, ``failed`` and the values."""
-
-    def attach(self, alerts: DataFrame) -> DataFrame:
-        """The alerts with the weather values at their coordinates, null where the lookup failed."""
+PLACE = ["lat", "lon"]
+NEWEST_RESPONSE = ("fetched_at", "response_id")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -64,20 +56,14 @@ class RecordedWeather:
     path: str
 
     def current(self, places: DataFrame) -> DataFrame:
-        return decode_responses(latest_per_key(self._responses_for(places), _PLACE, _NEWEST_RESPONSE))
-
-    def attach(self, alerts: DataFrame) -> DataFrame:
-        """Each alert takes the last answer fetched by the time it was received, even a failed one."""
-        answers = decode_responses(self._responses_for(alerts)).drop("failed")
-        hot = hot_keys(_PLACE, alerts, self._responses(alerts.sparkSession))
-        matched = as_of_join(alerts, answers, _PLACE, "received_at", _NEWEST_RESPONSE, "answer", hot)
-        return matched.select(*alerts.columns, *(f"answer.{name}" for name in SERVICE_FIELDS))
-
-    def _responses(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.ARCHIVE_TABLES["weather_responses"]).parquet(self.path)
+        """The newest answer per coordinate pair that has one: ``fetched_at``, ``failed`` and the values."""
+        responses = places.sparkSession.read.schema(_RESPONSE).parquet(self.path)
+        wanted = responses.join(places.select(*PLACE).distinct(), PLACE, "left_semi")
+        return decode_responses(latest_per_key(wanted, PLACE, NEWEST_RESPONSE))
 
-    def _responses_for(self, places: DataFrame) -> DataFrame:
-        return self._responses(places.sparkSession).join(places.select(*_PLACE).distinct(), _PLACE, "left_semi")
+    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """Every answer, decoded: at first all that are there, then those that are added."""
+        return decode_responses(FolderFeed(self.path, "parquet").stream(spark, _RESPONSE, StreamOptions(checkpoint)))
 
 
 def service_addresses(base_url: str) -> Callable[[DataFrame], DataFrame]:
@@ -96,26 +82,26 @@ class LiveWeather:
     """Asks the service, once per distinct place and call, from ``connections`` tasks side by side.
 
     ``addresses`` adds the ``url`` to a DataFrame of places. The tasks share ``requests_per_second``
-    evenly, so the limit holds on a cluster of any size. No error of a lookup stops the job.
+    evenly, so the limit holds on a cluster of any size. No error of a lookup stops the job. Enrichment does
+    not ask again for a place while its last good answer is younger than ``fresh_for``.
     """
 
     addresses: Callable[[DataFrame], DataFrame]
     requests_per_second: float = 10.0
     timeout_s: float = 5.0
     connections: int = 8
+    fresh_for: timedelta = timedelta(minutes=10)
 
     def current(self, places: DataFrame) -> DataFrame:
-        requests = self.addresses(having(places, *_PLACE).select(*_PLACE).distinct()).select(*_PLACE, "url")
-        responses = requests.repartition(self.connections, *_PLACE).mapInPandas(
+        """The service's answer per coordinate pair: ``fetched_at``, ``failed`` and the values."""
+        requests = self.addresses(having(places, *PLACE).select(*PLACE).distinct()).select(*PLACE, "url")
+        responses = requests.repartition(self.connections, *PLACE).mapInPandas(
             self.fetcher(), "lat double, lon double, fetched_us bigint, http_status int, payload string"
         )
         # Stored at once, so that no later step asks the service a second time.
         stored = materialize(responses).withColumn("fetched_at", F.timestamp_micros("fetched_us"))
         return decode_responses(stored.drop("fetched_us"))
 
-    def attach(self, alerts: DataFrame) -> DataFrame:
-        return lookup(alerts, self.current(alerts), _PLACE).select(*alerts.columns, *SERVICE_FIELDS)
-
     def fetcher(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """The function that a task runs. It is a closure, so executors need not have this package."""
         pause_s, timeout_s = self.connections / self.requests_per_second, self.timeout_s
@@ -140,3 +126,6 @@ class LiveWeather:
                 yield pd.DataFrame(answers, columns=["lat", "lon", "fetched_us", "http_status", "payload"])
 
         return fetch
+
+
+WeatherSource = RecordedWeather | LiveWeather

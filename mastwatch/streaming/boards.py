@@ -1,7 +1,7 @@
 """Stored tables that a stream keeps current.
 
-Each job aggregates in Spark's state store and upserts only the keys that a micro-batch changed. The
-aggregates do not depend on the order of arrival, so a late row corrects a table instead of spoiling it.
+Each job upserts only the keys that a micro-batch changed. The aggregates do not depend on the order of
+arrival, so a late row corrects a table instead of spoiling it.
 """
 
 from __future__ import annotations
@@ -18,16 +18,15 @@ from mastwatch.analytics.readings import valid_readings
 from mastwatch.analytics.registry import CELL_KEY, NEWEST_RECORD, usable_cells
 from mastwatch.analytics.weather import latest_observations
 from mastwatch.functions.rules import RULES, Rules
-from mastwatch.functions.times import MINUTE, period_start
+from mastwatch.functions.times import MINUTE, period_start, shifted
 from mastwatch.functions.values import sum_or_zero
-from mastwatch.operators.columns import having, stacked
+from mastwatch.operators.columns import having, stacked, values_of
 from mastwatch.operators.keyed import latest_per_key
 from mastwatch.schemas import MEASURES
 from mastwatch.sources.progress import Batch, StreamOptions
-from mastwatch.sources.storage import materialize
 from mastwatch.sources.tables import KeyedTable
-from mastwatch.streaming.clock import interval_text
-from mastwatch.streaming.runner import start
+from mastwatch.streaming.clock import interval_text, paced, start_counting_late, trusted_time
+from mastwatch.streaming.runner import kept, start
 
 
 def tower_board(spark: SparkSession, path: str) -> KeyedTable:
@@ -82,7 +81,8 @@ def start_feed_throughput(
 ) -> StreamingQuery:
     """Keep the raw feed's volume, senders and usable messages per minute of arrival.
 
-    A minute's state is dropped once it is ``lateness`` old; with None it is kept.
+    A minute closes once it is ``lateness`` past, and messages that come later are counted as late. With None,
+    no minute closes.
     """
     decoded = decode_messages(messages).withColumn("minute_start", period_start("received_at", MINUTE))
     if lateness is not None:
@@ -104,7 +104,10 @@ def start_feed_throughput(
         )
         .withColumn("messages_per_second", F.col("messages") / MINUTE.total_seconds())
     )
-    return _keep_current(minutes, board, options)
+    board.create(minutes.schema)
+    minute = period_start("received_at", MINUTE)
+    arrivals = messages.select(minute, minute, shifted(minute, MINUTE)).toDF("minute_start", "pace", "closes")
+    return start_counting_late(minutes, arrivals, lateness, options, board.upsert, "update")
 
 
 def start_alert_rates(
@@ -117,13 +120,17 @@ def start_alert_rates(
 ) -> StreamingQuery:
     """Keep each area's alert rate over sliding windows of ``length``, one starting with every outage window.
 
-    A window stops taking readings once it is ``lateness`` past; with None it never does.
+    A window closes once it is ``lateness`` past, and readings that come later are counted as late. With None,
+    no window closes.
     """
     valid = valid_readings(readings, "area", "event_time", rules=rules).select(
-        "area", "event_time", "signal_strength", rules.is_alerting().alias("alerting")
+        "area", "event_time", "received_at", "signal_strength", rules.is_alerting().alias("alerting")
     )
+    window = F.window("event_time", interval_text(length), interval_text(rules.window))
+    arrivals = valid.select("area", window, trusted_time(rules).alias("pace"))
+    arrivals = arrivals.selectExpr("area", "window.start AS window_start", "pace", "window.end AS closes")
     if lateness is not None:
-        valid = valid.withWatermark("event_time", interval_text(lateness))
+        valid = paced(valid, "event_time", trusted_time(rules), lateness, options)
     figures = {
         "readings": F.count("*"),
         "alerts": F.count_if("alerting"),
@@ -131,36 +138,43 @@ def start_alert_rates(
         "avg_signal": F.avg("signal_strength"),
     }
     windows = (
-        valid.groupBy("area", F.window("event_time", interval_text(length), interval_text(rules.window)))
+        valid.groupBy("area", window)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .select("area", "window_start", "window_end", *figures)
     )
-    return _keep_current(windows, board, options)
+    board.create(windows.schema)
+    return start_counting_late(windows, arrivals, lateness, options, board.upsert, "update")
 
 
-def start_regional_risk(updates: DataFrame, board: KeyedTable, options: StreamOptions) -> StreamingQuery:
+def start_regional_risk(
+    updates: DataFrame, board: KeyedTable, options: StreamOptions, buckets: int = 32
+) -> StreamingQuery:
     """Keep the regional risk index in step with a stream of registry updates.
 
-    Only a cell's newest record counts, and an unusable one withdraws the cell. The areas that a
-    micro-batch touched are rated anew from the stored cells; an area without cells is taken out.
+    Only a cell's newest record counts, and an unusable one withdraws the cell. The areas that a micro-batch
+    touched are rated anew from their stored cells; an area without cells is taken out. The cells are stored in
+    ``buckets`` of areas, of which only the touched ones are read. A checkpoint keeps its number of buckets.
     """
-    records = having(updates, *CELL_KEY).select(*CELL_KEY, *NEWEST_RECORD, "radio", "lat", "lon", "range_m")
-    cells = KeyedTable(updates.sparkSession, f"{options.checkpoint}/cells", CELL_KEY)
+    bucket = F.pmod(F.hash("area"), F.lit(buckets)).alias("bucket")
+    records = having(updates, *CELL_KEY).select(bucket, *CELL_KEY, *NEWEST_RECORD, "radio", "lat", "lon", "range_m")
+    cells = KeyedTable(updates.sparkSession, f"{options.checkpoint}/cells", ["bucket", *CELL_KEY], "bucket")
 
     def rate(current: DataFrame) -> DataFrame:
         return regional_risk(usable_cells(current)).drop("umts_count", "gsm_count")
 
-    def update(rows: DataFrame, batch: Batch) -> None:
-        changed = materialize(rows)
-        cells.upsert(changed, batch)
-        areas = changed.select("area").distinct()
-        rated = rate(cells.read().join(areas, "area", "left_semi")).join(areas, "area", "right")
-        board.upsert(rated.withColumn(KeyedTable.REMOVED, F.col("total_towers").isNull()), batch)
+    def update(arrived: DataFrame, batch: Batch) -> None:
+        with kept(arrived):
+            areas = arrived.select("area").distinct()
+            stored = cells.read(partitions=values_of(arrived, "bucket")).join(areas, "area", "left_semi")
+            with kept(latest_per_key(stacked(arrived, stored), cells.keys, NEWEST_RECORD)) as current:
+                rated = rate(current).join(areas, "area", "right")
+                board.upsert(rated.withColumn(KeyedTable.REMOVED, F.col("total_towers").isNull()), batch)
+                cells.upsert(current.join(arrived, cells.keys, "left_semi").hint("rebalance", "bucket"), batch)
 
     cells.create(records.schema)
-    board.create(rate(cells.read()).schema)
-    return start(latest_per_key(records, CELL_KEY, NEWEST_RECORD), options, update, "update")
+    board.create(rate(cells.read(partitions=[])).schema)
+    return start(records, options, update)
 
 
 def _keep_current(aggregated: DataFrame, board: KeyedTable, options: StreamOptions) -> StreamingQuery:

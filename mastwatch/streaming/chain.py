@@ -14,21 +14,22 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch import schemas
+from mastwatch.analytics.messages import decode_messages, with_event_time
 from mastwatch.analytics.outages import LIVE_LATENESS
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.operators.columns import stacked
 from mastwatch.sources.external import ENRICHED_TABLE, REALTIME_TABLE, EventStore, ServingStore, serving_table
-from mastwatch.sources.feeds import Feed, open_feed
+from mastwatch.sources.feeds import FILE, Feed, open_feed
 from mastwatch.sources.progress import StreamOptions
 from mastwatch.sources.tables import Table, dated_table
 from mastwatch.sources.weather import WeatherSource
 from mastwatch.streaming.clock import finish
-from mastwatch.streaming.detection import REGIONAL, TOWER, start_detection
+from mastwatch.streaming.detection import ALERT_LEVELS, REGIONAL, TOWER, start_detection
 from mastwatch.streaming.enrichment import start_enrichment
 from mastwatch.streaming.landing import start_landing
 from mastwatch.streaming.runner import wait_for
@@ -125,7 +126,7 @@ class LiveChain:
             case "detection":
                 events = out.valid_events.stream(spark, schemas.VALID_EVENT, options)
                 return start_detection(
-                    events, out.alerts, options, lateness=self.lateness, late_counts=out.late_counts, rules=self.rules
+                    events, out.alerts.publish, options, ALERT_LEVELS, self.lateness, out.late_counts, self.rules
                 )
             case "enrichment":
                 alerts = out.alerts.stream(spark, schemas.ALERT, options)
@@ -153,3 +154,22 @@ class LiveChain:
         }
         counts = (rows.agg(F.lit(name), F.count("*")) for name, rows in contents.items())
         return stacked(*(count.toDF("output_name", "row_count") for count in counts))
+
+    def line_accounts(self, delivery: Column | str = FILE) -> DataFrame:
+        """For a raw feed of plain lines: per route and ``delivery``, an expression of ``file``, what was stored."""
+        spark, out, origin = self.spark, self.outputs, {FILE: schemas.STRING}
+        alerted = out.alerts.read(spark, schemas.ALERT).select("message_id", "alert_level").distinct()
+        valid = out.valid_events.read(spark, schemas.record(schemas.VALID_EVENT, **origin))
+        dead = out.dead_letters.read(spark, schemas.record(schemas.DEAD_LETTER, **origin))
+        passed = valid.join(alerted, "message_id", "left").withColumn("route", F.lit("valid"))
+        return (
+            with_event_time(stacked(passed, decode_messages(dead, keep=["route", FILE])))
+            .groupBy(delivery, "route")
+            .agg(
+                F.count("*").alias("line_count"),
+                F.count_distinct("tower_id").alias("towers"),
+                F.count("alert_level").alias("alerts"),
+                F.min("event_time").alias("first_event_time"),
+                F.max("event_time").alias("last_event_time"),
+            )
+        )

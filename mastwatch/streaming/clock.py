@@ -1,62 +1,104 @@
-"""Event time for jobs that publish a window once, when it closes.
+"""Event time for jobs whose windows close.
 
 Spark closes a window only when a later event moves the watermark, so the last windows of a finite input
 would stay open for ever. These jobs therefore also watch a folder for an end-of-input marker, which
-moves the watermark past every possible event.
+moves the watermark past every possible event. And as Spark drops the rows of closed windows without saying
+which, they follow the watermark themselves in order to count those rows.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.times import micros, shifted
 from mastwatch.operators.columns import computed_once, having, stacked
+from mastwatch.schemas import BIGINT, record
 from mastwatch.sources import storage
 from mastwatch.sources.progress import Batch, StreamOptions
+from mastwatch.sources.tables import Table
+from mastwatch.streaming.runner import kept, start
 
 CLOCK = "clock"
 
-# How far a tower's clock may run ahead of the broker's before its events are kept out of the windows.
-CLOCK_TOLERANCE = timedelta(minutes=1)
-
 _MILLENNIUM = timedelta(days=365_250)
 _LONGER_THAN_THE_CALENDAR = 11 * _MILLENNIUM
 _END_OF_TIME = 25 * _MILLENNIUM
-# Spark's watermark starts at 1970. When nothing may be late, the clock runs ahead so that year 1 is not.
 _HEAD_START = 2 * _MILLENNIUM
+_LONG_AGO_US = -(2**62)
+
+
+@dataclass(frozen=True)
+class NewestTime:
+    """The greatest time, in epoch microseconds, that a job had seen after each of its micro-batches."""
+
+    spark: SparkSession
+    options: StreamOptions
+
+    def after(self, number: int) -> int:
+        """The time after that batch. Before any, it is earlier than every instant."""
+        return _LONG_AGO_US if number < 0 else int(storage.read_text(self.spark, self._file(number)))
+
+    def note(self, batch: Batch, seen: int | None) -> int:
+        """Take in the greatest time of a batch, if it has any, and return the time after it."""
+        newest = max(self.after(batch.number - 1), _LONG_AGO_US if seen is None else seen)
+        if not storage.exists(self.spark, self._file(batch.number)):
+            storage.create_text(self.spark, self._file(batch.number), str(newest))
+        return newest
 
+    def _file(self, number: int) -> str:
+        return f"{self.options.checkpoint}/newest_time/{number}"
 
-def with_clock(events: DataFrame, wanted: Column, lateness: timedelta | None, options: StreamOptions) -> DataFrame:
+
+def with_clock(
+    events: DataFrame, wanted: Column, lateness: timedelta | None, options: StreamOptions, rules: Rules = RULES
+) -> DataFrame:
     """The ``wanted`` events with the watermarked column ``clock``; no event is late if ``lateness`` is None.
 
-    Events move the watermark whether they are wanted or not, so windows also close while the network is
-    healthy. Events from the future are left out: a single one would make all that follow it late.
+    Events move the watermark whether they are wanted or not, so windows also close while the network is healthy.
     """
-    spark = events.sparkSession
-    timed = having(events, "event_time")
+    clocked = having(events, "event_time").withColumn(CLOCK, on_clock("event_time", rules))
     if lateness is None:
-        clocked = timed.where(wanted).withColumn(CLOCK, shifted("event_time", _HEAD_START))
-        lateness = _LONGER_THAN_THE_CALENDAR
-    else:
-        clocked = timed.where(~is_from_the_future()).withColumn(CLOCK, F.col("event_time"))
-    storage.make_folder(spark, _marker_folder(options))
-    end_of_time = F.timestamp_micros(F.lit(micros(_END_OF_TIME)))
-    marker = spark.readStream.text(_marker_folder(options)).select(end_of_time.alias(CLOCK))
-    watermarked = stacked(clocked, marker).withWatermark(CLOCK, interval_text(lateness))
+        return paced(clocked.where(wanted), CLOCK, F.col(CLOCK), _LONGER_THAN_THE_CALENDAR, options)
+    watermarked = paced(clocked, CLOCK, on_clock(trusted_time(rules), rules), lateness, options)
     # A plain filter would be moved in front of the watermark.
-    judged = computed_once(watermarked, "wanted", wanted & F.col("event_time").isNotNull())
-    return judged.where("wanted").drop("wanted")
+    return computed_once(watermarked, "wanted", wanted).where("wanted").drop("wanted")
+
+
+def on_clock(time: Column | str, rules: Rules = RULES) -> Column:
+    """An instant as ``clock`` shows it: whole windows ahead, since Spark's watermark starts at 1970 and not year 1."""
+    return shifted(time, _HEAD_START - _HEAD_START % rules.window)
 
 
-def is_from_the_future() -> Column:
-    """The event claims to have happened well after it arrived; never null."""
-    return (F.col("event_time") > shifted("received_at", CLOCK_TOLERANCE)).eqNullSafe(True)
+def clock_arrivals(events: DataFrame, keys: Sequence[str], closes: Column, rules: Rules = RULES) -> DataFrame:
+    """The ``arrivals`` for ``start_counting_late`` of a job that reads these events ``with_clock``."""
+    times = on_clock(trusted_time(rules), rules).alias("pace"), on_clock(closes, rules).alias("closes")
+    return events.select(*keys, *times)
+
+
+def trusted_time(rules: Rules = RULES) -> Column:
+    """How far an event may move the watermark: to its time, but not at all if that is well after its arrival.
+
+    A single clock from the future would otherwise make everybody's readings late.
+    """
+    limit = shifted(F.least("received_at", F.current_timestamp()), rules.clock_tolerance)
+    return F.when(F.col("event_time") <= limit, F.col("event_time"))
+
+
+def paced(rows: DataFrame, time: str, pace: Column, lateness: timedelta, options: StreamOptions) -> DataFrame:
+    """The rows with windows on ``time`` closing by the watermark of ``pace``, or at the end of input."""
+    markers = end_markers(rows.sparkSession, options).withColumn(time, F.col("pace"))
+    timed = rows.withColumn("pace", F.coalesce(pace, F.timestamp_micros(F.lit(0))))
+    watermarked = stacked(timed, markers).withWatermark("pace", interval_text(lateness))
+    unmarked = watermarked.where(F.unix_micros("pace") < micros(_END_OF_TIME))
+    return unmarked.drop("pace").withMetadata(time, watermarked.schema["pace"].metadata)
 
 
 def interval_text(span: timedelta) -> str:
@@ -64,30 +106,66 @@ def interval_text(span: timedelta) -> str:
     return f"{span.days} days {span.seconds} seconds {span.microseconds} microseconds"
 
 
-def closed_until(spark: SparkSession, options: StreamOptions, batch: Batch) -> Column:
-    """Windows that end at or before this instant were closed before the batch began.
-
-    It is the watermark of the batch before, which only the job's offset log still knows after a restart.
+def start_counting_late(
+    results: DataFrame,
+    arrivals: DataFrame,
+    lateness: timedelta | None,
+    options: StreamOptions,
+    write: Callable[[DataFrame, Batch], None],
+    mode: str = "append",
+    late_counts: Table | None = None,
+) -> StreamingQuery:
+    """Start a job that writes windowed ``results``, and counts the rows that come after their window has closed.
+
+    ``arrivals`` describes the same input: the ``pace`` with which a row moves the watermark, the time at which
+    its window ``closes``, null if it takes no part, and any columns to count by. The counts are appended to
+    ``late_counts``, by default the table of that name in the checkpoint.
     """
-    if batch.number == 0:
-        return F.timestamp_millis(F.lit(0))
-    entry = storage.read_text(spark, f"{options.query_folder}/offsets/{batch.number - 1}")
-    return F.timestamp_millis(F.lit(json.loads(entry.splitlines()[1])["batchWatermarkMs"]))
+    if lateness is None:
+        return start(results, options, write, mode)
+    keys, newest = arrivals.drop("pace", "closes").schema, NewestTime(results.sparkSession, options)
+    counts = late_counts or default_late_counts(results.sparkSession, options)
+
+    def write_and_count(rows: DataFrame, batch: Batch) -> None:
+        # Spark judges lateness by the watermark that the batch before began with, in whole milliseconds.
+        watermark_ms = max(0, newest.after(batch.number - 2) // 1000 - micros(lateness) // 1000)
+        is_late = F.unix_micros("closes") <= watermark_ms * 1000
+        with kept(rows):
+            write(rows.where("arrival IS NULL").drop("arrival"), batch)
+            arrived = having(rows, "arrival").select("arrival.*")
+            seen, late = arrived.agg(F.max(F.unix_micros("pace")), F.count_if(is_late)).first()
+            if late:
+                counts.append(arrived.where(is_late).groupBy(*keys.names).agg(F.count("*").alias("dropped")), batch)
+            newest.note(batch, seen)
+
+    counts.create(record(keys, dropped=BIGINT))
+    described = stacked(arrivals, end_markers(results.sparkSession, options)).select(F.struct("*").alias("arrival"))
+    return start(stacked(results, described), options, write_and_count, mode)
+
+
+def default_late_counts(spark: SparkSession, options: StreamOptions) -> Table:
+    """Where a job counts the rows that came too late, unless it is given another table."""
+    return Table(spark, f"{options.checkpoint}/late_counts")
+
+
+def end_markers(spark: SparkSession, options: StreamOptions) -> DataFrame:
+    """A stream that gets a row whenever ``finish`` is called. Its ``pace`` lies after every possible event."""
+    storage.make_folder(spark, _marker_folder(options))
+    end_of_time = F.timestamp_micros(F.lit(micros(_END_OF_TIME)))
+    return spark.readStream.text(_marker_folder(options)).select(end_of_time.alias("pace"))
 
 
 def finish(spark: SparkSession, options: StreamOptions, start_job: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start the last run of a job: it reads what is left of its input and then closes every window.
+    """Start a run of a job that reads what is left of its input, and then an end-of-input marker.
 
-    This is final. Whatever reaches the job afterwards is late.
+    For a job with windows this is final: they all close, and whatever comes afterwards is late.
     """
     if options.interval:
         raise ValueError("a job that keeps running has no end of input")
     if options.batch_limit:
         # The marker must not overtake input that is held back for later batches.
         start_job().awaitTermination()
-    marker = f"{_marker_folder(options)}/marker"
-    if not storage.exists(spark, marker):
-        storage.create_text(spark, marker, "end of input\n")
+    storage.create_text(spark, f"{_marker_folder(options)}/{uuid.uuid4().hex}", "end of input\n")
     return start_job()
 
 

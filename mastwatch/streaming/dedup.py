@@ -5,50 +5,49 @@ A resend has a new id and arrival time, so readings are told apart by their cont
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.functions.times import utc_date
+from mastwatch.functions.times import HOUR, period_number
 from mastwatch.functions.values import finite
-from mastwatch.schemas import DATE, DOUBLE, READING_CONTENT, record
+from mastwatch.operators.columns import having, stacked, values_of
+from mastwatch.schemas import BIGINT, DOUBLE, READING_CONTENT, record
 from mastwatch.sources.progress import Batch, StreamOptions
-from mastwatch.sources.tables import EVENT_DATE, Table
-from mastwatch.streaming.clock import interval_text
+from mastwatch.sources.tables import Table
 from mastwatch.streaming.runner import kept, start
 
-UNIQUE_READING = record(READING_CONTENT, event_date=DATE)
+EVENT_HOUR = "event_hour"
+UNIQUE_READING = record(READING_CONTENT, event_hour=BIGINT)
+
+# Clocks that are reset start again from 2000 or earlier, so their readings keep falling into the same few hours.
+_FIRST_REAL_TIME = "2001-01-01 00:00:00Z"
+
 
+def unique_readings_table(spark: SparkSession, path: str) -> Table:
+    """A table laid out by the hour of measurement, counted from 1970; null for a missing or reset clock."""
+    return Table(spark, path, partition_by=EVENT_HOUR)
 
-def start_resend_dedup(
-    readings: DataFrame, output: Table, options: StreamOptions, memory: timedelta | None = None
-) -> StreamingQuery:
-    """Append each reading once to a table that is laid out by date.
 
-    With a ``memory``, Spark's state remembers a reading for that long after its arrival, which suits short
-    intervals. Without one, a repeat is recognised however late it comes. State would then grow for ever,
-    so each micro-batch is checked against the table itself, on just the dates that its readings have.
+def start_resend_dedup(readings: DataFrame, output: Table, options: StreamOptions) -> StreamingQuery:
+    """Append each reading once to a ``unique_readings_table``, however late a repeat comes.
+
+    State for all readings would grow for ever, so a micro-batch is checked against the table itself, in just
+    the hours that its readings have. Only the few readings without an hour are remembered in Spark's state.
     """
     # State keys are compared as bytes; adding zero turns -0.0 into 0.0.
     numbers = {column.name: finite(column.name) + 0.0 for column in READING_CONTENT if column.dataType == DOUBLE}
-    dated = readings.withColumns(numbers | {EVENT_DATE: utc_date("event_time")})
-    output.create(UNIQUE_READING)
-    if memory is not None:
-        recent = dated.withWatermark("received_at", interval_text(memory))
-        unique = recent.dropDuplicatesWithinWatermark(READING_CONTENT.names)
-        return start(unique.select(*UNIQUE_READING.names), options, output.append)
+    hour = F.when(F.col("event_time") >= _FIRST_REAL_TIME, period_number("event_time", HOUR))
+    placed = readings.withColumns(numbers | {EVENT_HOUR: hour}).select(*UNIQUE_READING.names)
 
     def append_unknown(rows: DataFrame, batch: Batch) -> None:
-        if not output.locations():
-            output.append(rows.distinct(), batch)
-            return
         with kept(rows.distinct()) as arrived:
-            dates = [day for (day,) in arrived.select(EVENT_DATE).distinct().collect()]
-            output.append(_without(arrived, output.read(partitions=dates)), batch)
+            stored = output.read(partitions=values_of(having(arrived, EVENT_HOUR), EVENT_HOUR))
+            output.append(output.rebalanced(_without(arrived, stored)), batch)
 
-    return start(dated.select(*UNIQUE_READING.names), options, append_unknown)
+    output.create(UNIQUE_READING)
+    timeless = placed.where(F.col(EVENT_HOUR).isNull()).dropDuplicates()
+    return start(stacked(having(placed, EVENT_HOUR), timeless), options, append_unknown)
 
 
 def _without(arrived: DataFrame, stored: DataFrame) -> DataFrame:

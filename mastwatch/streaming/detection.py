@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch import schemas
 from mastwatch.analytics.messages import with_event_time
 from mastwatch.analytics.outages import LIVE_LATENESS, outage_figures, tower_totals
-from mastwatch.analytics.readings import alerting_readings, degraded_readings, valid_readings
+from mastwatch.analytics.readings import alerting_readings, valid_readings
 from mastwatch.functions.rules import OUTAGE_ALERT_TYPE, RULES, Rules
 from mastwatch.functions.times import shifted
 from mastwatch.operators.columns import conformed, stacked
-from mastwatch.sources.feeds import Feed
 from mastwatch.sources.progress import Batch, StreamOptions
 from mastwatch.sources.tables import Table
-from mastwatch.streaming.clock import CLOCK, closed_until, interval_text, is_from_the_future, with_clock
-from mastwatch.streaming.runner import kept, start
+from mastwatch.streaming.clock import CLOCK, clock_arrivals, interval_text, start_counting_late, with_clock
+from mastwatch.streaming.runner import start
 
 TOWER, REGIONAL = ALERT_LEVELS = ("TOWER", "REGIONAL")
 
-LATE_COUNT = schemas.record(
-    area=schemas.BIGINT, operator=schemas.STRING, window_start=schemas.TIMESTAMP, dropped=schemas.BIGINT
-)
+_WINDOW = ("area", "operator", "window_start")
 
 
 def tower_alerts(events: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -43,13 +40,11 @@ def regional_outages(
     A stream cannot count distinct values, so it is grouped twice: the state holds one row per tower of
     an open window, and those rows are counted when the window closes.
     """
-    timed = valid_readings(with_event_time(events), rules=rules)
-    key = ("area", "operator", "window_start")
     outages = (
-        with_clock(timed.withColumn("window_start", rules.window_start()), rules.is_degraded(), lateness, options)
-        .groupBy(F.window(CLOCK, interval_text(rules.window)), *key, "tower_id")
+        with_clock(_windowed(events, rules), rules.is_degraded(), lateness, options, rules)
+        .groupBy(F.window(CLOCK, interval_text(rules.window)), *_WINDOW, "tower_id")
         .agg(*tower_totals())
-        .groupBy("window", *key)
+        .groupBy("window", *_WINDOW)
         .agg(*outage_figures())
         .where(F.col("affected_towers") >= rules.outage_towers)
         .withColumn("window_end", shifted("window_start", rules.window))
@@ -60,7 +55,7 @@ def regional_outages(
 
 def start_detection(
     events: DataFrame,
-    alerts: Feed,
+    publish: Callable[[DataFrame, Batch], None],
     options: StreamOptions,
     levels: Collection[str] = ALERT_LEVELS,
     lateness: timedelta | None = LIVE_LATENESS,
@@ -69,34 +64,20 @@ def start_detection(
 ) -> StreamingQuery:
     """Publish tower alerts at once, and each outage when its window is ``lateness`` past.
 
-    Degraded events whose window has already closed, or that come from the future, are dropped from the
-    outages and counted per window in ``late_counts``. With ``lateness`` None, no event is dropped and
-    windows stay open until ``clock.finish``.
+    Degraded events whose window has already closed are dropped from the outages and counted per window in
+    ``late_counts``. With ``lateness`` None, no event is dropped and windows stay open until ``clock.finish``.
     """
     if not levels or not set(levels) <= set(ALERT_LEVELS):
         raise ValueError(f"levels must be taken from {ALERT_LEVELS}, not {levels!r}")
-    counts_late = REGIONAL in levels and lateness is not None and late_counts is not None
-    parts = [regional_outages(events, lateness, options, rules)] if REGIONAL in levels else []
-    # Every degraded event is also a tower alert, so the late ones can be counted among those.
-    if TOWER in levels or counts_late:
-        parts.append(tower_alerts(events, rules))
-    if not counts_late:
-        return start(stacked(*parts), options, alerts.publish)
-
-    def publish_and_count(records: DataFrame, batch: Batch) -> None:
-        with kept(records):
-            alerts.publish(records.where(F.col("alert_level").isin(*levels)), batch)
-            closed = closed_until(records.sparkSession, options, batch)
-            late_counts.append_if_any(_late(records, closed, rules), batch)
-
-    late_counts.create(LATE_COUNT)
-    return start(stacked(*parts), options, publish_and_count)
-
-
-def _late(records: DataFrame, closed: Column, rules: Rules) -> DataFrame:
-    return (
-        degraded_readings(with_event_time(records), rules=rules)
-        .where((shifted("window_start", rules.window) <= closed) | is_from_the_future())
-        .groupBy("area", "operator", "window_start")
-        .agg(F.count("*").alias("dropped"))
-    )
+    if REGIONAL not in levels:
+        return start(tower_alerts(events, rules), options, publish)
+    records = regional_outages(events, lateness, options, rules)
+    if TOWER in levels:
+        records = stacked(records, tower_alerts(events, rules))
+    closes = F.when(rules.is_degraded(), shifted("window_start", rules.window))
+    arrivals = clock_arrivals(_windowed(events, rules), _WINDOW, closes, rules)
+    return start_counting_late(records, arrivals, lateness, options, publish, late_counts=late_counts)
+
+
+def _windowed(events: DataFrame, rules: Rules) -> DataFrame:
+    return valid_readings(with_event_time(events), rules=rules).withColumn("window_start", rules.window_start())

@@ -2,23 +2,99 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.analytics.weather import enrich_alerts, located_alerts
+from mastwatch import schemas
+from mastwatch.analytics.weather import WEATHER_VALUES, enrich_alerts, located_alerts
+from mastwatch.functions.times import HOUR, period_number, shifted
+from mastwatch.operators.columns import having, stacked
+from mastwatch.operators.keyed import latest_per_key, lookup
+from mastwatch.operators.ordered import as_of_join
+from mastwatch.operators.skew import hot_keys
 from mastwatch.sources.feeds import Feed
 from mastwatch.sources.progress import Batch, StreamOptions
-from mastwatch.sources.weather import WeatherSource
+from mastwatch.sources.tables import KeyedTable, Table
+from mastwatch.sources.weather import NEWEST_RESPONSE, PLACE, LiveWeather, RecordedWeather, WeatherSource
 from mastwatch.streaming.runner import kept, start
 
+_ANSWER = schemas.record(
+    schemas.record(lat=schemas.DOUBLE, lon=schemas.DOUBLE, fetched_at=schemas.TIMESTAMP), schemas.WEATHER_VALUES
+)
+_LOGGED_ANSWER = schemas.record(_ANSWER, response_id=schemas.BIGINT, hour=schemas.BIGINT)
+
 
 def start_enrichment(
     alerts: DataFrame, weather: WeatherSource, enriched: Feed, options: StreamOptions
 ) -> StreamingQuery:
     """Publish every located alert with its weather. A failed lookup gives null values, never a lost alert."""
+    start_job = _start_with_recorded if isinstance(weather, RecordedWeather) else _start_with_live
+    return start_job(located_alerts(alerts), weather, enriched, options)
+
+
+def _start_with_live(
+    located: DataFrame, service: LiveWeather, enriched: Feed, options: StreamOptions
+) -> StreamingQuery:
+    """Ask the service only for the places that have no fresh answer. Failures are not remembered."""
+    answers = KeyedTable(located.sparkSession, f"{options.checkpoint}/fresh_answers", PLACE)
+
+    def publish(alerts: DataFrame, batch: Batch) -> None:
+        is_fresh = shifted("fetched_at", service.fresh_for) > F.lit(datetime.now(timezone.utc))
+        with kept(alerts), kept(answers.read().where(is_fresh)) as fresh:
+            fetched = service.current(alerts.join(fresh, PLACE, "left_anti")).where("NOT failed").select(*_ANSWER.names)
+            enriched.publish(enrich_alerts(lookup(alerts, stacked(fresh, fetched), PLACE)), batch)
+            answers.upsert(fetched, batch)
+
+    answers.create(_ANSWER)
+    return start(located, options, publish)
+
+
+def _start_with_recorded(
+    located: DataFrame, recorded: RecordedWeather, enriched: Feed, options: StreamOptions
+) -> StreamingQuery:
+    """Give each alert the last answer fetched by the time it was received, even a failed one, however old.
+
+    The answers are a second input of the job, so each is decoded once. They are logged by their hour, and each
+    place's newest once more under no hour, which is all that a job needs that keeps up with its input.
+    """
+    log = Table(located.sparkSession, f"{options.checkpoint}/answers", partition_by="hour")
+
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        with kept(rows):
+            alerts, arrived = rows.where("answer IS NULL").drop("answer"), having(rows, "answer").select("answer.*")
+            entries = stacked(arrived, _logged_for(alerts, log))
+            hot = hot_keys(PLACE, alerts, entries)
+            matched = as_of_join(alerts, entries, PLACE, "received_at", NEWEST_RESPONSE, "answer", hot)
+            enriched.publish(enrich_alerts(matched.select("*", *(f"answer.{name}" for name in WEATHER_VALUES))), batch)
+            if not arrived.isEmpty():
+                log.append(log.rebalanced(_tidied(stacked(arrived, arrived.drop("hour")))), batch, fold=_tidied)
+
+    log.create(_LOGGED_ANSWER)
+    answers = recorded.stream(located.sparkSession, options.checkpoint)
+    logged = answers.withColumn("hour", period_number("fetched_at", HOUR)).select(F.struct(*_LOGGED_ANSWER.names))
+    return start(stacked(located, logged.toDF("answer")), options, publish)
+
+
+def _tidied(answers: DataFrame) -> DataFrame:
+    return stacked(having(answers, "hour"), latest_per_key(answers.where("hour IS NULL"), PLACE, NEWEST_RESPONSE))
 
-    def publish(located: DataFrame, batch: Batch) -> None:
-        with kept(located):
-            enriched.publish(enrich_alerts(located, weather), batch)
 
-    return start(located_alerts(alerts), options, publish)
+def _logged_for(alerts: DataFrame, log: Table) -> DataFrame:
+    """Enough of the log to hold every alert's answer. Hours are read only where a newer answer has overtaken it."""
+    if not log.locations():
+        return log.read()
+    places = alerts.groupBy(*PLACE).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    newest = latest_per_key(log.read(partitions=[None]).join(places, PLACE), PLACE, NEWEST_RESPONSE)
+    overtaken = newest.where("fetched_at > first").select(*places.columns)
+    since, until = overtaken.agg(F.min(period_number("first", HOUR)) - 1, F.max(period_number("last", HOUR))).first()
+    found = [newest]
+    if since is not None:
+        found.append(log.read(partitions=range(since, until + 1)).join(overtaken, PLACE))
+        unanswered = overtaken.join(found[-1].where("fetched_at <= first"), PLACE, "left_anti")
+        if not unanswered.isEmpty():
+            older = log.read().where(F.col("hour") < since).join(unanswered, PLACE)
+            found.append(latest_per_key(older, PLACE, NEWEST_RESPONSE))
+    return stacked(*found).select(*_LOGGED_ANSWER.names)

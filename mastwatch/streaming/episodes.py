@@ -10,28 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.analytics.readings import valid_readings
 from mastwatch.functions.rules import RULES, Rules
+from mastwatch.functions.times import shifted
 from mastwatch.sources.progress import StreamOptions
 from mastwatch.sources.tables import Table
-from mastwatch.streaming.clock import CLOCK, interval_text, with_clock
-from mastwatch.streaming.runner import start
+from mastwatch.streaming.clock import CLOCK, clock_arrivals, interval_text, start_counting_late, with_clock
 
 
 def start_alert_episodes(
     readings: DataFrame,
     output: Table,
     options: StreamOptions,
-    lateness: timedelta | None = timedelta(hours=2),
+    lateness: timedelta | None = None,
     gap: timedelta = timedelta(minutes=15),
     rules: Rules = RULES,
 ) -> StreamingQuery:
     """Append an episode once more than ``gap`` has passed without an alert, and ``lateness`` on top.
 
-    Until then a delayed alert may still extend it or join it with the next. With ``lateness`` None,
-    episodes stay open until ``clock.finish``.
+    Until then a delayed alert may still extend it or join it with the next; one that comes later is counted
+    per tower as late. With ``lateness`` None, episodes stay open until ``clock.finish``.
     """
     valid = valid_readings(readings, "tower_id", rules=rules)
     episodes = (
-        with_clock(valid, rules.is_alerting(), lateness, options)
+        with_clock(valid, rules.is_alerting(), lateness, options, rules)
         .groupBy("tower_id", F.session_window(CLOCK, interval_text(gap)))
         .agg(
             F.min("event_time").alias("started_at"),
@@ -43,4 +43,5 @@ def start_alert_episodes(
         .drop("session_window")
     )
     output.create(episodes.schema)
-    return start(episodes, options, output.append)
+    arrivals = clock_arrivals(valid, ["tower_id"], F.when(rules.is_alerting(), shifted("event_time", gap)), rules)
+    return start_counting_late(episodes, arrivals, lateness, options, output.append)

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from mastwatch.functions.times import utc_date
 from mastwatch.operators.columns import conformed
-from mastwatch.schemas import BIGINT, DOUBLE, ENRICHED_ALERT, INT, MEASURES, STRING, TIMESTAMP, record
-from mastwatch.sources.external import ServingStore
+from mastwatch.schemas import BIGINT, DATE, DOUBLE, ENRICHED_ALERT, INT, MEASURES, STRING, TIMESTAMP, record
+from mastwatch.sources.external import CREATED_ON, ServingStore
 from mastwatch.sources.progress import Batch, StreamOptions
 from mastwatch.sources.tables import Table
 from mastwatch.streaming.runner import kept, start
 
-_SOURCE = record(alert_id=STRING, tower_id=BIGINT, operator=STRING, area=BIGINT)
-_TIMES = record(received_at=TIMESTAMP, created_at=TIMESTAMP)
+_SOURCE = record(alert_id=STRING, message_id=BIGINT, tower_id=BIGINT, operator=STRING, area=BIGINT)
+_TIMES = record(received_at=TIMESTAMP, created_at=TIMESTAMP, created_on=DATE)
 
-REALTIME_ROW = record(_SOURCE, record(lat=DOUBLE, lon=DOUBLE, alert_type=STRING), MEASURES, _TIMES)
+REALTIME_ROW = record(
+    _SOURCE,
+    record(lat=DOUBLE, lon=DOUBLE, alert_type=STRING),
+    MEASURES,
+    record(window_start=TIMESTAMP, affected_towers=BIGINT),
+    _TIMES,
+)
 ENRICHED_ROW = record(
     _SOURCE,
     record(alert_type=STRING, weather_impact=STRING, conclusion=STRING),
@@ -28,16 +35,16 @@ QUARANTINED_ALERT = record(ENRICHED_ALERT, reason=STRING)
 
 
 def start_realtime_table(alerts: DataFrame, table: ServingStore, options: StreamOptions) -> StreamingQuery:
-    """Store every record of the mixed alert feed; an outage fills only area, operator and type."""
-    outage = F.to_json(F.struct("area", "operator", F.unix_seconds("window_start").alias("window")))
-    outage_id = F.when(F.col("window_start").isNotNull(), F.sha2(outage, 256))
-
-    def append(rows: DataFrame, batch: Batch) -> None:
-        table.append(_stamped(rows, REALTIME_ROW, outage_id), batch)
-
+    """Store every record of the mixed alert feed."""
     if options.is_fresh(alerts.sparkSession):
         table.reset(REALTIME_ROW)
-    return start(alerts, options, append)
+    return start(alerts, options, lambda rows, batch: table.append(realtime_rows(rows), batch))
+
+
+def realtime_rows(alerts: DataFrame) -> DataFrame:
+    """Alert records as rows of the table; an outage fills only area, operator, type, window and towers."""
+    outage = F.to_json(F.struct("area", "operator", F.unix_seconds("window_start").alias("window")))
+    return _stamped(alerts, REALTIME_ROW, F.when(F.col("window_start").isNotNull(), F.sha2(outage, 256)))
 
 
 def start_enriched_table(
@@ -64,4 +71,5 @@ def start_enriched_table(
 def _stamped(rows: DataFrame, schema: StructType, *other_ids: Column) -> DataFrame:
     """Table rows with their write time and an id that, where it can, stays the same in a rerun."""
     alert_id = F.coalesce(F.col("message_id").cast("string"), *other_ids, F.expr("uuid()"))
-    return conformed(rows.withColumns({"alert_id": alert_id, "created_at": F.current_timestamp()}), schema)
+    stamps = {"alert_id": alert_id, "created_at": F.current_timestamp(), CREATED_ON: utc_date(F.current_timestamp())}
+    return conformed(rows.withColumns(stamps), schema)

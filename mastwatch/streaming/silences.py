@@ -1,41 +1,68 @@
 """Noticing towers that stop reporting.
 
-The job keeps each tower's spans of unbroken activity in a stored table; the silences are the gaps
-between them. Unlike a timer that fires once, this can be corrected: a delayed reading that falls into a
-silence splits or removes it.
+The job keeps each tower's first and last sign of life; in between, the tower was active except in its stored
+silences. Unlike a timer that fires once, this can be corrected: a delayed reading that falls into a silence
+splits or removes it. A micro-batch reads only the silences that ended on its days or later, and writes only
+the towers that it heard from and those that are still silent.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.functions.rules import has_plausible_clock
-from mastwatch.functions.times import micros, micros_between, period_number, seconds_between
-from mastwatch.operators.columns import having, stacked
-from mastwatch.schemas import BIGINT, TIMESTAMP, record
+from mastwatch.functions.times import DAY, micros, micros_between, period_number, seconds_between
+from mastwatch.operators.columns import conformed, having, stacked
+from mastwatch.operators.keyed import latest_per_key
+from mastwatch.schemas import BIGINT, DOUBLE, TIMESTAMP, record
 from mastwatch.sources.progress import Batch, StreamOptions
-from mastwatch.sources.tables import Table
-from mastwatch.streaming.runner import start
+from mastwatch.sources.tables import KeyedTable
+from mastwatch.streaming.clock import NewestTime
+from mastwatch.streaming.runner import kept, start
+
+RESUMED_DAY = "resumed_day"
+SILENCE = record(tower_id=BIGINT, last_seen=TIMESTAMP, resumed_at=TIMESTAMP, silent_s=DOUBLE, resumed_day=BIGINT)
 
 _SPAN = record(tower_id=BIGINT, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
 
 
+def silence_board(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of silences, laid out by the day on which they ended, counted from 1970; null while they last."""
+    return KeyedTable(spark, path, ["tower_id", "last_seen", RESUMED_DAY], RESUMED_DAY)
+
+
 def start_silence_watch(
-    readings: DataFrame, output: Table, options: StreamOptions, patience: timedelta = timedelta(minutes=15)
+    readings: DataFrame, board: KeyedTable, options: StreamOptions, patience: timedelta = timedelta(minutes=15)
 ) -> StreamingQuery:
-    """Keep the table of silences longer than ``patience``, those that still last included."""
-    spans = Table(readings.sparkSession, f"{options.checkpoint}/activity")
+    """Keep a ``silence_board`` of the silences longer than ``patience``, those that still last included."""
+    towers = KeyedTable(readings.sparkSession, f"{options.checkpoint}/towers", ["tower_id"])
+    feed_end = NewestTime(readings.sparkSession, options)
 
     def update(signs: DataFrame, batch: Batch) -> None:
-        spans.replace(_merged(stacked(spans.read(), _short_spans(signs, patience)), patience), batch)
-        output.replace(_silences(spans.read(), patience), batch)
-
-    spans.create(_SPAN)
-    output.create(_silences(spans.read(), patience).schema)
+        with kept(_short_spans(signs, patience)) as heard, kept(towers.read()) as before:
+            reach = F.min(period_number("first_seen", DAY)), F.max(F.unix_micros("last_seen"))
+            first_day, seen = heard.agg(*reach).first()
+            was_end, end = feed_end.after(batch.number - 1), feed_end.note(batch, seen)
+            if seen is None:
+                return
+            now, touched = _extents(stacked(before, heard)), heard.select("tower_id").distinct()
+            days = range(first_day, end // micros(DAY) + 1)
+            doubted = board.read(partitions=days).join(touched, "tower_id", "left_semi")
+            active = _between_silences(before.join(touched, "tower_id", "left_semi"), doubted)
+            standing = stacked(_ended_silences(stacked(active, heard), patience), _lasting_silences(now, end, patience))
+            former = stacked(doubted, _lasting_silences(before, was_end, patience))
+            both = stacked(former.withColumn("stands", F.lit(False)), standing.withColumn("stands", F.lit(True)))
+            changes = latest_per_key(both, board.keys, ["stands"]).withColumn(KeyedTable.REMOVED, ~F.col("stands"))
+            # In this order, a batch that fails in between is run again from the same towers.
+            board.upsert(changes.drop("stands"), batch)
+            towers.upsert(now.join(touched, "tower_id", "left_semi"), batch)
+
+    towers.create(_SPAN)
+    board.create(SILENCE)
     signs_of_life = having(readings, "tower_id", "event_time").where(has_plausible_clock())
     return start(signs_of_life.select("tower_id", "event_time"), options, update)
 
@@ -49,23 +76,24 @@ def _short_spans(signs: DataFrame, patience: timedelta) -> DataFrame:
     )
 
 
-def _merged(spans: DataFrame, patience: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("tower_id").orderBy("first_seen")
-    heard_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("ends_silence", micros_between(heard_until, "first_seen") > micros(patience))
-        .withColumn("span_no", F.count_if("ends_silence").over(in_order))
-        .groupBy("tower_id", "span_no")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-        .select(*_SPAN.names)
-    )
+def _extents(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("tower_id").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
-def _silences(spans: DataFrame, patience: timedelta) -> DataFrame:
-    resumed_at = F.lead("first_seen").over(Window.partitionBy("tower_id").orderBy("first_seen"))
-    until = F.coalesce("resumed_at", spans.agg(F.max("last_seen")).scalar())
-    return (
-        spans.select("tower_id", "last_seen", resumed_at.alias("resumed_at"))
-        .withColumn("silent_s", seconds_between("last_seen", until))
-        .where(F.col("silent_s") > patience.total_seconds())
-    )
+def _between_silences(extents: DataFrame, silences: DataFrame) -> DataFrame:
+    """The spans into which these ended silences cut the towers' extents."""
+    ends = stacked(silences.join(extents.drop("last_seen"), "tower_id"), extents)
+    resumed = F.lag("resumed_at").over(Window.partitionBy("tower_id").orderBy("last_seen"))
+    return ends.withColumn("first_seen", F.coalesce(resumed, "first_seen")).select(*_SPAN.names)
+
+
+def _ended_silences(spans: DataFrame, patience: timedelta) -> DataFrame:
+    earlier = Window.partitionBy("tower_id").orderBy("first_seen").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = spans.select("tower_id", F.max("last_seen").over(earlier), "first_seen").toDF(*SILENCE.names[:3])
+    figures = {"silent_s": seconds_between("last_seen", "resumed_at"), RESUMED_DAY: period_number("resumed_at", DAY)}
+    return gaps.where(micros_between("last_seen", "resumed_at") > micros(patience)).withColumns(figures)
+
+
+def _lasting_silences(extents: DataFrame, end_us: int, patience: timedelta) -> DataFrame:
+    length_us = end_us - F.unix_micros("last_seen")
+    return conformed(extents.where(length_us > micros(patience)).withColumn("silent_s", length_us / 1e6), SILENCE)

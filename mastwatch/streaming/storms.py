@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.analytics.readings import alerting_readings, flooding_towers
 from mastwatch.functions.rules import RULES, Rules
-from mastwatch.functions.times import DAY, HOUR, period_number, shifted
+from mastwatch.functions.times import HOUR, period_number, shifted
 from mastwatch.functions.weather import weather_impact
-from mastwatch.operators.columns import having, stacked
+from mastwatch.operators.columns import having, stacked, values_of
 from mastwatch.operators.ordered import minimum, total, trailing
 from mastwatch.schemas import BIGINT, DOUBLE, TIMESTAMP, record
 from mastwatch.sources.progress import Batch, StreamOptions
@@ -53,29 +53,24 @@ def start_storm_alerts(
     stream = stacked(
         storms.select("tower_id", F.col("fetched_at").alias("time"), "observation_id"),
         alerts.select("tower_id", F.col("event_time").alias("time"), "reading_id", "signal_strength"),
-    ).withColumns({"period": period_number("time", aftermath), "day": period_number("time", DAY)})
-    evidence = Table(readings.sparkSession, f"{options.checkpoint}/evidence", partition_by="day")
+    ).withColumn("period", period_number("time", aftermath))
+    evidence = Table(readings.sparkSession, f"{options.checkpoint}/evidence", partition_by="period")
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         with kept(arrived):
-            evidence.append(arrived, batch)
-            nearby = evidence.read(partitions=_days_near(arrived, 3 * aftermath))
+            evidence.append(evidence.rebalanced(arrived), batch)
             # A new row concerns storms of its own period and the one before; their alerts reach one further.
-            concerned = _in_periods(having(nearby, "observation_id"), arrived, -1, 0)
-            their_alerts = _in_periods(having(nearby, "reading_id"), arrived, -1, 1)
-            board.upsert(_aftermaths(concerned, their_alerts, aftermath, flooding_towers(nearby)), batch)
+            periods = {period + step for period in values_of(arrived, "period") for step in (-1, 0, 1)}
+            with kept(_in_periods(evidence.read(partitions=periods), arrived, -1, 1)) as nearby:
+                concerned = _in_periods(having(nearby, "observation_id"), arrived, -1, 0)
+                counted = _aftermaths(concerned, having(nearby, "reading_id"), aftermath, flooding_towers(nearby))
+                board.upsert(counted, batch)
 
     evidence.create(stream.schema)
     board.create(STORM_ROW)
     return start(stream, options, update)
 
 
-def _days_near(arrived: DataFrame, margin: timedelta) -> set[int]:
-    reach = margin // DAY + 1
-    days = [day for (day,) in arrived.select("day").distinct().collect()]
-    return {day + step for day in days for step in range(-reach, reach + 1)}
-
-
 def _in_periods(rows: DataFrame, arrived: DataFrame, first: int, last: int) -> DataFrame:
     periods = F.explode(F.sequence(F.col("period") + first, F.col("period") + last)).alias("period")
     return rows.join(arrived.select("tower_id", periods).distinct(), ["tower_id", "period"], "left_semi")

@@ -1,36 +1,44 @@
 """Notifying at most once per pause for each tower and alert type.
 
-Each notification depends on the one before, so a pair's alerts must be walked in order. To keep a flood
-out of a single task, they are first reduced to one summary per second. The summaries bound when each
-pause can end, and only the few seconds within those bounds are opened up into their single instants.
-The walk over summaries and opened instants gives exactly the result of a walk over all alerts.
+Each notification depends on the one before, but nothing here walks a pair's alerts in one task. Every alert
+points to the first that comes a whole pause later, which a sliced sort finds for all of them at once. The
+notifications are the chain of pointers from the first alert that may notify. It is followed by doubling, so a
+flood with n notifications takes log n joins.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.analytics.readings import alerting_readings
 from mastwatch.functions.rules import RULES, Rules
-from mastwatch.functions.times import SECOND, micros, period_number
+from mastwatch.functions.times import HOUR, MINUTE, micros, period_number
+from mastwatch.functions.values import floor_div
+from mastwatch.operators.columns import having, stacked, values_of
 from mastwatch.operators.keyed import lookup
+from mastwatch.operators.ordered import TIME_SLICE, minimum, running, total
+from mastwatch.operators.skew import hot_keys
 from mastwatch.schemas import BIGINT, STRING, TIMESTAMP, record
 from mastwatch.sources.progress import Batch, StreamOptions
+from mastwatch.sources.storage import Scratch
 from mastwatch.sources.tables import KeyedTable, Table
+from mastwatch.streaming.clock import NewestTime, default_late_counts, end_markers, finish
 from mastwatch.streaming.runner import kept, start
 
 NOTIFICATION = record(reading_id=BIGINT, tower_id=BIGINT, alert_type=STRING, received_at=TIMESTAMP, held_before=BIGINT)
 
-_PAIR = ("tower_id", "alert_type")
-_PAUSE = record(
-    tower_id=BIGINT, alert_type=STRING, paused_until=BIGINT, held=BIGINT, seen=record(at=BIGINT, reading_id=BIGINT)
-)
-_NOTHING_SENT = "array<struct<reading_id: bigint, at: bigint, held_before: bigint>>"
-_LONG_AGO, _NEVER = -(2**63), 2**63 - 1
+# How long a running job waits for alerts that the broker's other partitions received earlier.
+ARRIVAL_LATENESS = MINUTE
+
+_PAIR = ["tower_id", "alert_type"]
+_PAIR_SCHEMA = record(tower_id=BIGINT, alert_type=STRING)
+_ORDER = record(at=BIGINT, reading_id=BIGINT)
+_ALERT = record(_PAIR_SCHEMA, _ORDER, hour=BIGINT)
+_PAUSE = record(_PAIR_SCHEMA, paused_until=BIGINT, held=BIGINT, seen=_ORDER)
 
 
 def start_throttle(
@@ -38,98 +46,100 @@ def start_throttle(
     notifications: Table,
     options: StreamOptions,
     pause: timedelta = timedelta(minutes=30),
+    lateness: timedelta = ARRIVAL_LATENESS,
     rules: Rules = RULES,
 ) -> StreamingQuery:
     """Append the alerts that notify, each with the number held back since the pair's last notification.
 
-    Micro-batches must follow the order of arrival, as a broker's log does; within one, order is free.
+    Alerts are judged in the order of ``received_at``, which micro-batches need not keep, so they wait in a log.
+    A job that catches up and stops judges them once it has read all its input. One that keeps running judges
+    those that the feed is ``lateness`` past. A new alert that comes after a later one of its pair was judged is
+    counted in the checkpoint's ``late_counts``.
     """
-    if pause < SECOND:
-        raise ValueError("the pause must last at least a second")
-    pauses = KeyedTable(readings.sparkSession, f"{options.checkpoint}/pauses", _PAIR)
-
-    def notify(alerts: DataFrame, batch: Batch) -> None:
-        state = pauses.read()
-        with kept(_unseen(alerts, state)) as unseen, kept(_walked(unseen, state, micros(pause))) as walked:
-            sent = walked.select(*_PAIR, F.inline("sent")).withColumn("received_at", F.timestamp_micros("at"))
-            # In this order, a batch that fails in between is run again from the same pauses.
-            notifications.append(sent.select(*NOTIFICATION.names), batch)
-            pauses.upsert(walked.select(*_PAUSE.names), batch)
+    if pause <= timedelta(0):
+        raise ValueError("the pause must be longer than zero")
+    spark = readings.sparkSession
+    log = Table(spark, f"{options.checkpoint}/alerts", partition_by="hour")
+    pauses, late_counts = KeyedTable(spark, f"{options.checkpoint}/pauses", _PAIR), default_late_counts(spark, options)
+    received, released = NewestTime(spark, options), NewestTime(spark, options.stage("released"))
+
+    def judge(due: DataFrame, batch: Batch) -> None:
+        state, is_late = pauses.read(), (F.struct(*_ORDER.names) <= F.col("seen")).eqNullSafe(True)
+        with Scratch(spark, "throttle") as scratch:
+            due = scratch.stage(lookup(due, state.select(*_PAIR, "seen"), _PAIR))
+            late_counts.append_if_any(due.where(is_late).groupBy(*_PAIR).agg(F.count("*").alias("dropped")), batch)
+            sent, changed = _walked(due.where(~is_late), state, micros(pause), scratch)
+            notifications.append(sent, batch)
+            pauses.upsert(changed, batch)
+
+    def take(rows: DataFrame, batch: Batch) -> None:
+        with kept(rows):
+            seen, caught_up = rows.agg(F.max("at"), F.count("pace")).first()
+            newest, since = received.note(batch, seen), released.after(batch.number - 1)
+            waited_for = newest - micros(lateness) if options.interval else None
+            until = released.note(batch, newest if caught_up else waited_for)
+            alerts = having(rows, *_PAIR).select(*_ALERT.names)
+            known = log.read(partitions=values_of(alerts, "hour")).join(alerts, "reading_id", "left_semi")
+            with kept(alerts.distinct().join(known, "reading_id", "left_anti")) as fresh:
+                # The log is written last, so a batch that fails in between finds the same alerts new again.
+                waiting = log.read(partitions=range(since // micros(HOUR), until // micros(HOUR) + 1))
+                due = stacked(waiting.where(F.col("at") > since), fresh).where(F.col("at") <= until)
+                if not pauses.includes(batch) and not due.isEmpty():
+                    judge(due, batch)
+                log.append(log.rebalanced(fresh), batch)
 
     notifications.create(NOTIFICATION)
+    late_counts.create(record(_PAIR_SCHEMA, dropped=BIGINT))
     pauses.create(_PAUSE)
-    stream = alerting_readings(readings, "tower_id", rules=rules).select(
-        *_PAIR,
-        period_number("received_at", SECOND).alias("second"),
-        F.struct(F.unix_micros("received_at").alias("at"), "reading_id").alias("alert"),
-    )
-    return start(stream, options, notify)
-
-
-def _unseen(alerts: DataFrame, state: DataFrame) -> DataFrame:
-    """Each alert once, without redeliveries of what earlier batches have dealt with."""
-    marked = lookup(alerts.distinct(), state.select(*_PAIR, "seen"), _PAIR)
-    return marked.where(F.col("seen").isNull() | (F.col("alert") > F.col("seen"))).drop("seen")
-
-
-def _walked(alerts: DataFrame, state: DataFrame, pause_us: int) -> DataFrame:
-    """Per pair, its new state and the array of notifications ``sent``."""
-
-    def step(walk: Column, group: Column) -> Column:
-        first = group["first"]
-        notification = F.struct(first["reading_id"], first["at"], walk["held"])
-        notified = F.struct(
-            (first["at"] + pause_us).alias("paused_until"),
-            (group["alerts"] - 1).alias("held"),
-            F.concat(walk["sent"], F.array(notification).cast(_NOTHING_SENT)).alias("sent"),
-        )
-        held_back = walk.withField("held", walk["held"] + group["alerts"])
-        return F.when(first["at"] >= walk["paused_until"], notified).otherwise(held_back)
-
-    opened = _seconds_to_open(alerts, state, pause_us).withColumn("opened", F.lit(True))
-    instant = F.when(F.col("opened"), F.col("alert.at"))
-    before = F.struct("paused_until", "held", F.array().cast(_NOTHING_SENT).alias("sent"))
-    return (
-        _in_groups(lookup(alerts, opened, [*_PAIR, "second"]), state, instant)
-        .withColumn("walk", F.aggregate("groups", before, step))
-        .select(*_PAIR, "walk.*", F.element_at("groups", -1)["last"].alias("seen"))
+    log.create(_ALERT)
+    # Healthy readings have no alert type, and only move the time on.
+    stream = readings.select(
+        "tower_id",
+        F.when(rules.is_valid(), rules.alert_type()).alias("alert_type"),
+        F.unix_micros("received_at").alias("at"),
+        "reading_id",
+        period_number("received_at", HOUR).alias("hour"),
     )
-
-
-def _seconds_to_open(alerts: DataFrame, state: DataFrame, pause_us: int) -> DataFrame:
-    """The seconds in which a pause may end after the first alert and no later than the last."""
-
-    def pause_ends(latest: bool) -> Column:
-        def step(ends: Column, second: Column) -> Column:
-            end, first, last = F.element_at(ends, -1), second["first"]["at"], second["last"]["at"]
-            notifies_at = F.when(first >= end, first).otherwise(last if latest else end)
-            return F.when(last >= end, F.array_append(ends, notifies_at + pause_us)).otherwise(ends)
-
-        return F.aggregate("groups", F.array("paused_until"), step)
-
-    def is_undecided(second: Column) -> Column:
-        first, last = second["first"]["at"], second["last"]["at"]
-        return (first < last) & F.exists(
-            "ends", lambda end: (last >= end["earliest"]) & (first < F.coalesce(end["latest"], F.lit(_NEVER)))
-        )
-
-    return (
-        _in_groups(alerts, state)
-        .withColumns({"earliest": pause_ends(latest=False), "latest": pause_ends(latest=True)})
-        .withColumn("ends", F.arrays_zip("earliest", "latest"))
-        .select(*_PAIR, F.explode(F.filter("groups", is_undecided)["second"]).alias("second"))
-    )
-
-
-def _in_groups(alerts: DataFrame, state: DataFrame, *finer: Column) -> DataFrame:
-    """Per pair, its state and the ordered summaries of its alerts: one per second, or per ``finer`` group."""
-    first, last = F.min("alert").alias("first"), F.max("alert").alias("last")
-    summary = F.struct(first, last, F.count("*").alias("alerts"), "second")
-    return (
-        alerts.groupBy(*_PAIR, "second", *finer)
-        .agg(summary.alias("group"))
-        .groupBy(*_PAIR)
-        .agg(F.sort_array(F.collect_list("group")).alias("groups"))
-        .join(state.drop("seen"), list(_PAIR), "left")
-        .withColumns({"paused_until": F.coalesce("paused_until", F.lit(_LONG_AGO)), "held": F.zeroifnull("held")})
+    start_job = partial(start, stacked(stream, end_markers(spark, options)), options, take)
+    return start_job() if options.interval else finish(spark, options, start_job)
+
+
+def _walked(alerts: DataFrame, state: DataFrame, pause_us: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The notifications among these alerts, and the new state of their pairs."""
+    instants = alerts.groupBy(*_PAIR, "at").agg(F.min("reading_id").alias("reading_id"), F.count("*").alias("alerts"))
+    totals = F.min("at").alias("first"), F.count("*").alias("all"), F.max(F.struct(*_ORDER.names)).alias("seen")
+    pairs = scratch.stage(alerts.groupBy(*_PAIR).agg(*totals).join(state.drop("seen"), _PAIR, "left"))
+    # The notification before these alerts stands just ahead of them, and starts the chain.
+    earlier = pairs.select(*_PAIR, F.col("first") - 1, F.coalesce("paused_until", "first"), F.lit(True))
+    pauses = earlier.toDF(*_PAIR, "at", "until", "sent").union(
+        instants.select(*_PAIR, "at", F.col("at") + pause_us, F.lit(False))
     )
+    chain = _followed(scratch.stage(_with_next(pauses, instants)), scratch).join(pairs, _PAIR)
+
+    # What a pause held back is what was left after its notification, less what is left at its end.
+    left_before = F.lag("left").over(Window.partitionBy(*_PAIR).orderBy("at")) - 1
+    held = F.coalesce(left_before, F.col("all") + F.zeroifnull("held")) - F.zeroifnull("left")
+    counted = chain.withColumn("held", held)
+    sent = having(counted, "next").select("next.reading_id", *_PAIR, F.timestamp_micros("next.at"), "held")
+    changed = counted.where("next IS NULL").select(*_PAIR, "until", "held", "seen")
+    return sent.toDF(*NOTIFICATION.names), changed.toDF(*_PAUSE.names)
+
+
+def _with_next(pauses: DataFrame, instants: DataFrame) -> DataFrame:
+    """Give each possible pause the ``next`` alert from its end on, and how many alerts are ``left`` then."""
+    marks = instants.select(*_PAIR, F.col("at").alias("until"), F.struct(*_ORDER.names).alias("next"), "alerts")
+    backwards = -F.col("until")
+    path = [F.when(hot_keys(_PAIR, instants), floor_div(backwards, micros(TIME_SLICE))), backwards]
+    folded = running(stacked(pauses, marks), _PAIR, path, {"next": minimum("next"), "left": total("alerts")})
+    return having(folded, "at").drop("alerts").withColumn("leap", F.col("next.at"))
+
+
+def _followed(pauses: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pauses that the pointers lead to from those ``sent``. Each pass doubles the ``leap`` of every pause."""
+    while not (reached := having(pauses.where("sent"), "leap")).isEmpty():
+        landings = reached.select(*_PAIR, F.col("leap").alias("at"), F.lit(True).alias("reached"))
+        leaps = pauses.select(*_PAIR, F.col("at").alias("leap"), F.col("leap").alias("further"))
+        joined = pauses.join(landings, [*_PAIR, "at"], "left").join(leaps, [*_PAIR, "leap"], "left")
+        doubled = joined.withColumns({"sent": F.coalesce("reached", "sent"), "leap": F.col("further")})
+        pauses = scratch.stage(doubled.select(*pauses.columns))
+    return pauses.where("sent")

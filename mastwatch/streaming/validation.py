@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch import schemas
 from mastwatch.analytics.messages import route_messages
 from mastwatch.functions.rules import RULES, Rules
-from mastwatch.sources.feeds import Feed
+from mastwatch.sources.feeds import FILE, Feed
 from mastwatch.sources.progress import Batch, StreamOptions
 from mastwatch.streaming.runner import kept, start
 
@@ -18,13 +18,30 @@ def start_validation(
     messages: DataFrame, valid_events: Feed, dead_letters: Feed, options: StreamOptions, rules: Rules = RULES
 ) -> StreamingQuery:
     """Send every message to exactly one feed. A dead letter keeps its payload, so it can be replayed."""
-    is_valid = F.col("route") == "valid"
 
     def publish(routed: DataFrame, batch: Batch) -> None:
         with kept(routed):
-            valid_events.publish(routed.where(is_valid).select(*schemas.VALID_EVENT.names), batch)
-            dead_letters.publish(routed.where(~is_valid).select(*schemas.DEAD_LETTER.names), batch)
+            valid_events.publish(routed.where(_is_valid()).select(*schemas.VALID_EVENT.names, *_origin(routed)), batch)
+            dead_letters.publish(rejected(routed), batch)
 
-    rejected_payload = F.when(~is_valid, F.col("payload")).alias("payload")
-    stream = route_messages(messages, rules).select(*schemas.VALID_EVENT.names, "route", rejected_payload)
-    return start(stream, options, publish)
+    return start(routed_events(messages, rules), options, publish)
+
+
+def routed_events(messages: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Each message as an event with its ``route``. Only those that are not valid keep their payload."""
+    routed = route_messages(messages, rules).withColumn("payload", F.when(~_is_valid(), F.col("payload")))
+    return routed.drop("malformed", *schemas.EVENT_EXTENSIONS.names)
+
+
+def rejected(routed: DataFrame) -> DataFrame:
+    """The dead letters among routed events."""
+    return routed.where(~_is_valid()).select(*schemas.DEAD_LETTER.names, *_origin(routed))
+
+
+def _origin(routed: DataFrame) -> set[str]:
+    """A message that was a line of a file goes on naming that file."""
+    return {FILE} & set(routed.columns)
+
+
+def _is_valid() -> Column:
+    return F.col("route") == "valid"

@@ -65,6 +65,28 @@ def test_live_stages_batch_layer_and_panels(mastwatch, stored):
     assert column(stored("notified"), "tower_id") == [1, 2, 3]
 
 
+def test_plain_json_lines_pass_through_the_live_stages(spark, mastwatch, stored, tmp_path):
+    (tmp_path / "raw").mkdir()
+    alert = message(latency_ms=900.0)["payload"]
+    (tmp_path / "raw/monday.jsonl").write_text(f"{alert}\n{alert}\r\n\n{message()['payload']}\nno reading")
+    mastwatch("live lines:~/raw ~/out --checkpoint ~/a --weather-answers ~/weather_responses.parquet")
+    assert stored("out/event_table").count() == 3 and column(stored("out/enriched_alerts"), "rain") == [9.0, 9.0]
+    dead_letters = spark.read.json(str(tmp_path / "out/dead_letters"), recursiveFileLookup=True)
+    assert column(dead_letters, "payload") == ["", "no reading"]
+    assert all(name.endswith("raw/monday.jsonl") for name in column(dead_letters, "file"))
+    mastwatch("serve lines:~/raw ~/direct --checkpoint ~/b")
+    assert column(stored("direct/realtime_alerts"), "alert_type") == ["HIGH_LATENCY"] * 2
+
+
+def test_alerts_that_got_no_weather_are_repaired_once(mastwatch, stored, caplog):
+    stages = "--stages validation detection enrichment"
+    mastwatch(f"live ~/tower_messages.parquet ~/out --checkpoint ~/a --weather-answers ~/none.parquet {stages}")
+    for changed in (3, 0):
+        mastwatch("repair-alerts ~/out/enriched ~/weather_responses.parquet ~/archive")
+        assert f"changed {changed} conclusions" in caplog.text
+        assert column(stored("archive"), "weather_impact") == ["HIGH"] * 3
+
+
 def test_single_stages_and_scoring(spark, mastwatch, stored, tmp_path):
     mastwatch("validate ~/tower_messages.parquet ~/valid ~/dead --checkpoint ~/a")
     mastwatch("detect ~/valid ~/alerts --checkpoint ~/b --levels TOWER --rule weak_signal=-60")
@@ -102,7 +124,8 @@ def test_history_jobs_and_reports(spark, mastwatch, stored, tmp_path):
 def test_monitors(mastwatch, stored, monitor):
     sources = {"throughput": "tower_messages", "weather": "weather_observations", "risk": "cell_registry"}
     source = f"~/{sources.get(monitor, 'tower_readings')}.parquet"
-    mastwatch(f"monitor {monitor} {source} ~/out --checkpoint ~/a --observations ~/weather_observations.parquet")
+    needs = {"storms": "--observations ~/weather_observations.parquet", "episodes": "--end-of-input"}
+    mastwatch(f"monitor {monitor} {source} ~/out --checkpoint ~/a {needs.get(monitor, '')}")
     assert not stored("out").isEmpty()
 
 
@@ -114,6 +137,7 @@ def test_monitors(mastwatch, stored, monitor):
         ("detect ~/a ~/b --checkpoint ~/c --lateness soon", "expected seconds"),
         ("detect ~/a ~/b --checkpoint ~/c --interval '1 second' --end-of-input", "cannot be combined"),
         ("monitor storms ~/a ~/b --checkpoint ~/c", "needs --observations"),
+        ("monitor episodes ~/a ~/b --checkpoint ~/c", "no episode would ever close"),
     ],
 )
 def test_mistakes_are_explained(mastwatch, capsys, command_line, complaint):

@@ -1,7 +1,7 @@
 """Feeds in folders, the translation to and from Kafka's rows, and the shared work folder."""
 
 import json
-import time
+import os
 from pathlib import Path
 
 import pytest
@@ -38,9 +38,11 @@ def test_an_empty_batch_leaves_nothing_for_readers(spark, tmp_path):
 def test_first_position(spark, inbox, position, expected):
     inbox.options = StreamOptions(inbox.path("progress"), first_position=position)
     output = Table(spark, inbox.path("output"))
-    for payload in ("old", "new"):
+    for payload, time_of_writing in (("old", 1.7e9), ("new", 1.6e9)):
         inbox.deliver("tower_messages", [raw_message(payload)])
-        time.sleep(0.02)
+        # A delivery that keeps its files' times, as a move does.
+        for file in inbox.folder.glob("tower_messages.parquet/*"):
+            os.utime(file, (time_of_writing, time_of_writing))
         start(inbox.stream("tower_messages"), inbox.options, output.append).awaitTermination()
     assert column(output.read(), "payload") == expected
 

@@ -3,9 +3,10 @@
 import json
 import time
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from mastwatch import schemas
 from mastwatch.analytics.messages import valid_events
@@ -13,11 +14,13 @@ from mastwatch.jobs.dashboard import read_panel
 from mastwatch.sources.feeds import FolderFeed
 from mastwatch.sources.progress import StreamOptions
 from mastwatch.sources.tables import Table
-from mastwatch.sources.weather import RecordedWeather
+from mastwatch.sources.weather import LiveWeather, RecordedWeather
 from mastwatch.streaming.chain import STAGES, LiveChain, LiveOutputs
 from mastwatch.streaming.clock import finish
-from mastwatch.streaming.detection import start_detection
-from tests.support import at, column, crashing, message, raw_message, response, tuples
+from mastwatch.streaming.detection import start_detection, tower_alerts
+from mastwatch.streaming.direct import DirectServing
+from mastwatch.streaming.enrichment import start_enrichment
+from tests.support import at, column, crashing, message, raw_message, response, table_traffic, tuples
 
 
 @pytest.fixture
@@ -44,7 +47,7 @@ class Detector:
 
     def start(self):
         events = valid_events(self.inbox.stream("tower_messages"))
-        return start_detection(events, self.feed, self.inbox.options, late_counts=self.late_counts)
+        return start_detection(events, self.feed.publish, self.inbox.options, late_counts=self.late_counts)
 
     def take(self, *messages):
         self.inbox.deliver("tower_messages", messages)
@@ -102,7 +105,13 @@ def test_a_clock_in_the_future_does_not_close_the_windows_of_others(inbox):
     detector.take(*weak(at(1), 1, 2), *weak(at(2), 9, ts="2099-01-01 00:00:00"))
     detector.take(*weak(at(3), 3), message(at(30)))
     assert detector.outages() == [(at(0), 3, -100.0)]
-    assert column(detector.late_counts.read(), "dropped") == [1]
+    assert detector.late_counts.read().isEmpty()
+
+
+def test_a_tower_whose_clock_is_fast_counts_in_its_outage(inbox):
+    detector = Detector(inbox)
+    detector.take(*weak(at(1), 1, 2), *weak(at(1), 3, ts=at(3).isoformat()), message(at(30)))
+    assert detector.outages() == [(at(0), 3, -100.0)]
 
 
 def test_a_job_that_keeps_running_cannot_be_finished(spark, inbox):
@@ -189,6 +198,63 @@ def test_stages_that_keep_running_hand_an_alert_on(inbox, chain):
     assert column(chain.outputs.enriched_table.read(), "conclusion") == ["Weather is the main cause of the issue"]
 
 
+def test_the_map_breaks_a_tie_by_the_number_of_the_message(spark, inbox, chain):
+    ninth, tenth = message(latency_ms=900.0) | {"message_id": 9}, message(call_drop_rate=0.5) | {"message_id": 10}
+    inbox.deliver("tower_messages", [ninth, tenth])
+    chain.run()
+    assert column(read_panel(spark, inbox.path("out"), "map"), "alert_type") == ["HIGH_DROP_RATE"]
+    assert read_panel(spark, inbox.path("out"), "alerts", since=date.max).isEmpty()
+
+
+def test_enrichment_reads_old_answers_only_for_the_alerts_that_need_them(spark, inbox, chain):
+    def rain_and_rows_read(*minutes):
+        alerts = [message(at(minute), lat=20.0, latency_ms=900.0) for minute in minutes]
+        inbox.deliver("tower_messages", alerts)
+        with table_traffic() as rows:
+            tower_alert_stream = tower_alerts(valid_events(inbox.stream("tower_messages")))
+            start_enrichment(tower_alert_stream, chain.weather, enriched, inbox.options).awaitTermination()
+        rain = dict(tuples(enriched.read(spark, schemas.ENRICHED_ALERT), "message_id", "weather.rain"))
+        return [rain[alert["message_id"]] for alert in alerts], rows["read"]
+
+    enriched, hours = chain.outputs.enriched, [0, *range(10, 100)]
+    inbox.deliver("weather_responses", [response(at(60 * h), lat=20.0 + n, rain=h) for h in hours for n in range(5)])
+    assert rain_and_rows_read(61)[0] == [0]
+    rain, rows_read = rain_and_rows_read(60 * 5000)
+    assert rain == [99] and rows_read <= 10
+    rain, rows_read = rain_and_rows_read(60 * 50 - 1, 60 * 50)
+    assert rain == [49, 50] and rows_read <= 30
+    inbox.deliver("weather_responses", [response(at(60 * 3), lat=20.0, rain=3)])
+    assert rain_and_rows_read(-1, 60 * 2, 60 * 9, 60 * 100)[0] == [None, 0, 3, 99]
+
+
+def test_the_live_service_is_asked_again_only_where_it_failed(spark, inbox, chain, tmp_path):
+    url = F.concat(F.lit(f"{tmp_path.as_uri()}/"), "lat")
+    service = LiveWeather(lambda places: places.withColumn("url", url), requests_per_second=1_000)
+    for rain, answering in ((1, ["1.0"]), (2, ["1.0", "2.0"])):
+        for name in answering:
+            (tmp_path / name).write_text(json.dumps({"current": {"rain": rain}}))
+        inbox.deliver("tower_messages", [message(tower_id=rain, lat=lat, latency_ms=900.0) for lat in (1.0, 1.0, 2.0)])
+        alerts = tower_alerts(valid_events(inbox.stream("tower_messages")))
+        start_enrichment(alerts, service, chain.outputs.enriched, inbox.options).awaitTermination()
+    found = tuples(chain.outputs.enriched.read(spark, schemas.ENRICHED_ALERT), "tower_id", "lat", "weather.rain")
+    assert found == [(1, 1, 1), (1, 1, 1), (1, 2, None), (2, 1, 1), (2, 1, 1), (2, 2, 2)]
+
+
+def test_direct_serving_does_not_wait_for_windows_and_survives_a_crash(spark, inbox, chain):
+    table, dead_letters = chain.outputs.realtime_table, chain.outputs.dead_letters
+    job = DirectServing(inbox.stream("tower_messages"), table, dead_letters, inbox.options)
+    inbox.deliver("tower_messages", [*weak(at(1), 1, 2), raw_message("{")])
+    with crashing(FolderFeed, "publish"):
+        job.run()
+    assert column(table.read(), "tower_id") == [1, 2]
+    inbox.deliver("tower_messages", weak(at(2), 3))
+    job.run(end_of_input=True)
+    assert tuples(table.read(), "tower_id", "affected_towers") == [(None, 3), (1, None), (2, None), (3, None)]
+    assert column(dead_letters.read(spark, schemas.DEAD_LETTER), "payload") == ["{"]
+    median, greatest, target = job.delays().first()
+    assert 0 < median <= greatest < 600_000 and target == 700
+
+
 def test_unknown_stages_are_refused(chain):
     with pytest.raises(ValueError, match="unknown stages"):
         chain.run(["validation", "guessing"])

@@ -1,21 +1,34 @@
 """However its input is cut up, and wherever it crashes, a monitor ends with the result of one batch query."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from mastwatch.plans.sql import statement
-from mastwatch.sources.tables import EVENT_DATE, Table, dated_table
+from mastwatch.sources.tables import Table
 from mastwatch.streaming import boards
-from mastwatch.streaming.clock import finish
-from mastwatch.streaming.dedup import start_resend_dedup
+from mastwatch.streaming.clock import default_late_counts, finish
+from mastwatch.streaming.dedup import EVENT_HOUR, start_resend_dedup, unique_readings_table
 from mastwatch.streaming.episodes import start_alert_episodes
-from mastwatch.streaming.silences import start_silence_watch
+from mastwatch.streaming.silences import RESUMED_DAY, silence_board, start_silence_watch
 from mastwatch.streaming.storms import start_storm_alerts, storm_board
 from mastwatch.streaming.throttle import start_throttle
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, at, column, crashing, reading, run_statement, tuples
+from tests.support import (
+    assert_same_table,
+    at,
+    cell,
+    column,
+    crashing,
+    message,
+    observation,
+    reading,
+    run_statement,
+    table_traffic,
+    tuples,
+)
 
 TABLES = awkward_tables()
 
@@ -26,8 +39,8 @@ ORDER_FREE = {
     "weather_latest_upsert": ("weather_observations", boards.tower_board, boards.start_latest_weather),
     "sliding_alert_rate_stream": ("tower_readings", boards.area_window_board, boards.start_alert_rates),
     "regional_risk_stream": ("cell_registry", boards.area_board, boards.start_regional_risk),
-    "resend_dedup_stream": ("tower_readings", dated_table, start_resend_dedup),
-    "silent_towers_stream": ("tower_readings", Table, start_silence_watch),
+    "resend_dedup_stream": ("tower_readings", unique_readings_table, start_resend_dedup),
+    "silent_towers_stream": ("tower_readings", silence_board, start_silence_watch),
 }
 
 
@@ -51,8 +64,19 @@ def run_in_pieces(inbox, deliveries, start_job):
             start_job().awaitTermination()
 
 
+def throttled(alerts, pause):
+    sent, paused_until, held = [], at(), 0
+    for alert in sorted(alerts, key=lambda row: (row["received_at"], row["reading_id"])):
+        if alert["received_at"] >= paused_until:
+            sent.append((alert["reading_id"], held))
+            paused_until, held = alert["received_at"] + pause, 0
+        else:
+            held += 1
+    return sorted(sent)
+
+
 def assert_matches_sql(rows, archive, plan):
-    assert_same_table(rows.drop(EVENT_DATE).toArrow(), run_statement(archive, statement(plan)))
+    assert_same_table(rows.drop(EVENT_HOUR, RESUMED_DAY).toArrow(), run_statement(archive, statement(plan)))
 
 
 @pytest.mark.parametrize("plan", ORDER_FREE)
@@ -106,21 +130,36 @@ def test_pauses_and_held_counts_survive_restarts(spark, inbox, awkward_archive):
 def test_a_flood_is_throttled_exactly(spark, inbox):
     rng, pause = random.Random(4), timedelta(seconds=7, microseconds=300_001)
     flood = [reading(at(microseconds=rng.randrange(120_000) * 1_000), signal_strength=-99.0) for _ in range(6_000)]
-    expected, paused_until, held = [], at(), 0
-    for alert in sorted(flood, key=lambda row: (row["received_at"], row["reading_id"])):
-        if alert["received_at"] >= paused_until:
-            expected.append((alert["reading_id"], held))
-            paused_until, held = alert["received_at"] + pause, 0
-        else:
-            held += 1
     inbox.deliver("tower_readings", flood)
     output = Table(spark, inbox.path("output"))
     start_throttle(inbox.stream("tower_readings"), output, inbox.options, pause).awaitTermination()
-    assert tuples(output.read(), "reading_id", "held_before") == sorted(expected)
+    assert tuples(output.read(), "reading_id", "held_before") == throttled(flood, pause)
+
+
+def test_interleaved_files_are_throttled_like_one(spark, inbox, awkward_archive):
+    output, inbox.options = Table(spark, inbox.path("output")), replace(inbox.options, batch_limit=1)
+    for table, rows in thirds("tower_readings", shuffled("tower_readings")):
+        inbox.deliver(table, rows)
+    start_throttle(inbox.stream("tower_readings"), output, inbox.options).awaitTermination()
+    assert_matches_sql(output.read(), awkward_archive, "alert_throttle_stream")
+
+
+def test_a_running_throttle_waits_for_stragglers_and_counts_what_is_too_late(spark, inbox):
+    output, options = Table(spark, inbox.path("output")), replace(inbox.options, interval="0 seconds")
+    first, second, lost = (reading(at(seconds=second), latency_ms=300.0) for second in (0, 30, 10))
+    job = start_throttle(inbox.stream("tower_readings"), output, options)
+    try:
+        for readings in ([second], [first, reading(at(5))], [first, lost]):
+            inbox.deliver("tower_readings", readings)
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert column(output.read(), "reading_id") == [first["reading_id"]]
+    assert tuples(default_late_counts(spark, options).read()) == [(1, "HIGH_LATENCY", 1)]
 
 
 def test_a_silence_is_reported_while_it_lasts_and_withdrawn_by_a_late_reading(spark, inbox):
-    output = Table(spark, inbox.path("output"))
+    output = silence_board(spark, inbox.path("output"))
 
     def silences_after(*readings):
         inbox.deliver("tower_readings", readings)
@@ -135,9 +174,12 @@ def test_a_silence_is_reported_while_it_lasts_and_withdrawn_by_a_late_reading(sp
 def test_with_a_lateness_episodes_close_by_themselves(spark, inbox):
     output = Table(spark, inbox.path("output"))
     alerts = [reading(at(minute), latency_ms=300.0) for minute in (0, 15, 31)]
-    inbox.deliver("tower_readings", [*alerts, reading(at(40))])
-    start_alert_episodes(inbox.stream("tower_readings"), output, inbox.options, timedelta(minutes=5)).awaitTermination()
+    for readings in ([*alerts, reading(at(40))], [reading(at(1), latency_ms=300.0), reading(at(2))]):
+        inbox.deliver("tower_readings", readings)
+        job = start_alert_episodes(inbox.stream("tower_readings"), output, inbox.options, timedelta(minutes=5))
+        job.awaitTermination()
     assert tuples(output.read(), "started_at", "ended_at", "alerts") == [(at(0), at(15), 2)]
+    assert tuples(default_late_counts(spark, inbox.options).read()) == [(1, 1)]
 
 
 def test_with_a_lateness_old_windows_leave_the_state_but_not_the_table(spark, inbox):
@@ -148,12 +190,57 @@ def test_with_a_lateness_old_windows_leave_the_state_but_not_the_table(spark, in
         job.awaitTermination()
     assert column(board.read(), "readings") == [1, 1, 1, 2, 2, 2]
     assert job.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert tuples(default_late_counts(spark, inbox.options).read()) == [(7, at(start), 1) for start in (-20, -10, 0)]
+
+
+def test_a_reading_from_the_future_costs_no_other_reading(spark, inbox):
+    board, far_ahead = boards.area_window_board(spark, inbox.path("output")), at().replace(year=2099)
+    for readings in ([reading(far_ahead, received_at=at()), reading(far_ahead)], [reading(at(1))] * 50):
+        inbox.deliver("tower_readings", readings)
+        job = boards.start_alert_rates(inbox.stream("tower_readings"), board, inbox.options, timedelta(seconds=10))
+        job.awaitTermination()
+    assert column(board.read(), "readings") == [2, 2, 2, 50, 50, 50]
+    assert default_late_counts(spark, inbox.options).read().isEmpty()
+
+
+def test_messages_for_a_closed_minute_are_counted(spark, inbox):
+    board = boards.minute_board(spark, inbox.path("output"))
+    for minutes in ([0, 10], [0, 7, 8, 9]):
+        inbox.deliver("tower_messages", [message(at(minute)) for minute in minutes])
+        job = boards.start_feed_throughput(inbox.stream("tower_messages"), board, inbox.options, timedelta(minutes=2))
+        job.awaitTermination()
+    assert tuples(board.read(), "minute_start", "messages") == [(at(minute), 1) for minute in (0, 8, 9, 10)]
+    assert tuples(default_late_counts(spark, inbox.options).read()) == [(at(0), 1), (at(7), 1)]
 
 
-def test_with_a_memory_resends_are_recognised_from_state(spark, inbox):
-    output = dated_table(spark, inbox.path("output"))
-    resend = reading(received_at=at(30), call_drop_rate=-0.0)
-    for readings in ([reading(call_drop_rate=0.0)], [resend, reading(tower_id=2)]):
+def test_a_resend_is_recognised_a_month_later(spark, inbox):
+    output, month = unique_readings_table(spark, inbox.path("output")), at(30 * 24 * 60)
+    resend = reading(received_at=month, call_drop_rate=-0.0)
+    for readings in ([reading(call_drop_rate=0.0), reading(month, tower_id=2)], [resend, reading(tower_id=3)]):
         inbox.deliver("tower_readings", readings)
-        start_resend_dedup(inbox.stream("tower_readings"), output, inbox.options, timedelta(hours=1)).awaitTermination()
-    assert column(output.read(), "tower_id") == [1, 2]
+        start_resend_dedup(inbox.stream("tower_readings"), output, inbox.options).awaitTermination()
+    assert column(output.read(), "tower_id") == [1, 2, 3]
+
+
+def daily_readings(day):
+    """Every tower alerts once, and once more without a time."""
+    times = (at(day * 24 * 60), None)
+    return [reading(time, tower_id=n, latency_ms=300.0 + day) for n in range(20) for time in times]
+
+
+@pytest.mark.parametrize("plan", ["resend_dedup_stream", "silent_towers_stream", "regional_risk_stream", "storms"])
+def test_a_small_batch_costs_the_same_after_a_long_history(spark, inbox, plan):
+    def start_storms(readings, board, options):
+        return start_storm_alerts(inbox.stream("weather_observations"), readings, board, options)
+
+    def rows_touched(*days):
+        cells = [cell(number, area=day) for day in days for number in range(20)]
+        inbox.deliver("weather_observations", [observation(at(day * 24 * 60), rain=9.0) for day in days])
+        inbox.deliver(table, cells if table == "cell_registry" else [r for day in days for r in daily_readings(day)])
+        with table_traffic() as rows:
+            start_job(inbox.stream(table), open_output(spark, inbox.path("output")), inbox.options).awaitTermination()
+        return rows.total()
+
+    table, open_output, start_job = ORDER_FREE.get(plan, ("tower_readings", storm_board, start_storms))
+    history, one_more_day = rows_touched(*range(40)), rows_touched(40)
+    assert one_more_day < history / 5

@@ -86,20 +86,14 @@ def test_the_address_names_the_place_and_the_values(spark):
     ]
 
 
-def test_no_error_of_a_lookup_loses_an_alert(spark, tmp_path):
+def test_every_error_of_a_lookup_gives_a_failed_answer(spark, tmp_path):
     (tmp_path / "1.0").write_text('{"current": {"rain": 7, "cloud_cover": 90}}')
     (tmp_path / "2.0").write_bytes(b"<html>\xff")
     url = F.when(F.col("lat") < 4, F.concat(F.lit(f"{tmp_path.as_uri()}/"), "lat")).otherwise("no address")
     service = LiveWeather(lambda places: places.withColumn("url", url), requests_per_second=1_000)
     alerts = inferred_frame(spark, [{"lat": lat, "lon": 31.0} for lat in (1.0, 1.0, 2.0, 3.0, 4.0, None)])
-    assert tuples(service.attach(alerts), "lat", "rain") == [
-        (None, None),
-        (1.0, 7.0),
-        (1.0, 7.0),
-        (2.0, None),
-        (3.0, None),
-        (4.0, None),
-    ]
+    answers = tuples(service.current(alerts), "lat", "failed", "rain")
+    assert answers == [(1.0, False, 7.0), (2.0, True, None), (3.0, True, None), (4.0, True, None)]
 
 
 def test_each_place_is_asked_once_and_all_tasks_share_the_rate_limit(spark):
