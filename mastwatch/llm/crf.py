@@ -87,12 +87,12 @@ def fit(features: np.ndarray, pinned: np.ndarray, tags: np.ndarray, plain_tokens
         return value, np.append(by_feature, [by_bias, pairs - tagged_pairs]) + penalties * point
 
     base_rate = (tags.sum() + 0.5) / (len(tags) + plain_tokens + 1)
-    best = _minimized(loss, np.append(np.zeros(size), [math.log(base_rate), 0.0]))
+    best = minimized(loss, np.append(np.zeros(size), [math.log(base_rate), 0.0]))
     return Weights(best[:size], *best[size:].tolist())
 
 
-def _minimized(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+def minimized(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+    """The least point of a function that returns its value and gradient: L-BFGS with a backtracking line search."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
     value, gradient = loss(point)
     for _ in range(100):

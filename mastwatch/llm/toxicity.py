@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +21,19 @@ from mastwatch.sources.storage import Scratch
 THRESHOLD = 0.7
 
 # Marginals below this do not add up, or any text would be toxic if only it were long enough.
-_NOTABLE = 0.2
-_PENALTY = 0.01
+_NOTABLE = 0.02
+_WORD_PENALTY, _DOCUMENT_PENALTY = 0.01, 0.1
 # The bias of a model that has seen nothing toxic.
 _HARMLESS = -20.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the word features that have weights, and those weights."""
+    """The hashes of the word features that have weights, those weights, and the weights of a text's summaries."""
 
     vocabulary: np.ndarray
     weights: crf.Weights
+    calibration: tuple[float, ...] = (_HARMLESS, 0.0, 0.0, 0.0)
 
     def marginals(self, chain: WordChain) -> np.ndarray:
         """The probability that each word is toxic, given its whole text."""
@@ -45,7 +46,7 @@ def fit_toxicity(
     labels: DataFrame,
     sample_documents: int = 8000,
     sample_bytes: int = 12 * 2**20,
-    precision: float = 0.9,
+    precision: float = 0.55,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
@@ -57,13 +58,15 @@ def fit_toxicity(
     sample = _labelled_sample(docs, labels, sample_documents, sample_bytes)
     texts = pa.concat_arrays([*sample["text"].chunks, pa.array([""])])
     chain = WordChain.joined([WordChain.of(texts[lot]) for lot in lots(pc.binary_length(texts).to_numpy(), LOT_BYTES)])
-    return fit_tagger(chain, derive_tags(chain, np.append(sample["toxic"].to_numpy(), False), precision))
+    toxic = np.append(sample["toxic"].to_numpy(), False)
+    return fit_tagger(chain, derive_tags(chain, toxic, precision), toxic)
 
 
-def fit_tagger(chain: WordChain, tags: np.ndarray) -> ToxicityModel:
-    """Fit the field on words with boolean tags, whether derived from labels or made by hand.
+def fit_tagger(chain: WordChain, tags: np.ndarray, labels: np.ndarray) -> ToxicityModel:
+    """Fit the field on words with boolean ``tags``, whether derived or made by hand.
 
-    The features of toxic words get weights, and so do those of their harmless look-alikes.
+    The features of toxic words get weights, and so do those of their harmless look-alikes. The texts' boolean
+    ``labels`` then teach how much evidence it takes to make a whole text toxic.
     """
     if not tags.any():
         return ToxicityModel(np.zeros(0, np.uint64), crf.Weights(np.zeros(0), _HARMLESS, 0.0))
@@ -73,15 +76,17 @@ def fit_tagger(chain: WordChain, tags: np.ndarray) -> ToxicityModel:
     near = np.convolve(alike, np.ones(3, bool))[1:-1]
     plain = np.count_nonzero(~near & ~chain.text_ends)
     features = _numbered(chain.features[:, near], vocabulary)
-    return ToxicityModel(vocabulary, crf.fit(features, chain.text_ends[near], tags[near], plain, _PENALTY))
+    tagger = ToxicityModel(vocabulary, crf.fit(features, chain.text_ends[near], tags[near], plain, _WORD_PENALTY))
+    return replace(tagger, calibration=_logistic_fit(_summaries(tagger.marginals(chain), chain.offsets), labels))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace ``toxicity``, from 0 to 1, and ``toxic_spans`` (start, end) for the whole ``text``.
 
-    The score is the chance that any of the notable words is toxic, or else the greatest marginal. A span is a
-    run of words that are each likelier toxic than not, in code points, the end exclusive. A text that is null or
-    has no words scores 0. Each row is scored by itself, so repeated rows and other columns pass through.
+    The score weighs the chance that any word is toxic, the expected number of such words, and their density. A
+    span is a run of words that are each likelier toxic than not, in code points, the end exclusive. A text that is
+    null or has no words scores like one without any evidence. Each row is scored by itself, so repeated rows and
+    other columns pass through.
     """
 
     def scored(texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
@@ -89,8 +94,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         marginals = model.marginals(chain)
         first, end = true_runs(marginals > 0.5, chain.offsets)
         spans = pa.StructArray.from_arrays([chain.starts[first], chain.ends[end - 1]], ["start", "end"])
-        by_text = as_lists(spans, np.searchsorted(first, chain.offsets))
-        return {"toxicity": _document_scores(marginals, chain.offsets), "toxic_spans": by_text}
+        return {
+            "toxicity": _sigmoid(model.calibration @ _summaries(marginals, chain.offsets)),
+            "toxic_spans": as_lists(spans, np.searchsorted(first, chain.offsets)),
+        }
 
     return annotate(docs, whole_text(), scored, "toxicity double, toxic_spans array<struct<start: int, end: int>>")
 
@@ -101,9 +108,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("toxicity") < threshold).select("row.*")
 
 
-def _document_scores(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _summaries(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A column per text: 1, the chance of any toxic word, and the logs of their number in all and per 100 words."""
     notable = np.where(marginals >= _NOTABLE, np.minimum(marginals, 1 - 1e-15), 0.0)
-    return np.maximum(-np.expm1(row_sums(np.log1p(-notable), offsets)), np.maximum.reduceat(marginals, offsets[:-1]))
+    count, words = row_sums(notable, offsets), np.maximum(np.diff(offsets), 100)
+    chance = np.maximum(-np.expm1(row_sums(np.log1p(-notable), offsets)), np.maximum.reduceat(marginals, offsets[:-1]))
+    return np.array([np.ones(len(count)), chance, np.log1p(count), np.log1p(100 * count / words)])
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
+def _logistic_fit(summaries: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    penalties = np.append(0.0, np.full(len(summaries) - 1, _DOCUMENT_PENALTY))
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        odds = weights @ summaries
+        value = np.logaddexp(0, odds).sum() - odds[labels].sum() + penalties @ weights**2 / 2
+        return value, summaries @ (_sigmoid(odds) - labels) + penalties * weights
+
+    return tuple(crf.minimized(loss, np.zeros(len(summaries))))
 
 
 def _numbered(features: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:

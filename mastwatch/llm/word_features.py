@@ -12,7 +12,7 @@ from mastwatch.llm.arrays import mixed, offsets_of, ranges, rows_of, true_runs
 from mastwatch.llm.characters import BLANK, code_points, folded
 
 # A word's features are itself and, so that inflected forms share a stem, its beginnings of these lengths.
-STEM_LENGTHS = (6, 5, 4)
+STEM_LENGTHS = (7, 6, 5, 4)
 
 # A text is a copy if earlier texts hold more than half of this many of its word triples.
 _COPY_PROBES = 8
@@ -46,7 +46,10 @@ class WordChain:
         np.cumsum(mixed((ranges(0, lengths) << 21).view(np.uint64) | points[inside]), out=sums[1:])
         firsts = offsets_of(lengths)[:-1]
         whole = mixed(sums[firsts + lengths] - sums[firsts])
-        stems = [sums[firsts + np.minimum(lengths, size)] - sums[firsts] + np.uint64(size) for size in STEM_LENGTHS]
+        stems = [
+            sums[firsts + np.minimum(lengths, size)] - sums[firsts] + np.uint64(2 * size) + (lengths > size)
+            for size in STEM_LENGTHS
+        ]
         origins = np.repeat(bounds[:-1], counts)
         places = (starts - origins).astype(np.int32), (ends - origins).astype(np.int32)
         return cls(np.array([whole, *stems]), *places, offsets_of(counts))

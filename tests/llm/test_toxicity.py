@@ -52,7 +52,7 @@ def test_marginals_equal_those_of_all_taggings(scores, bond):
 def test_a_word_is_tagged_by_its_neighbours():
     chain = WordChain.of(pa.array(["you utter zonk there", "an utter joy there"] * 30))
     tags = np.tile([0, 1, 1, 0, 0, 0, 0, 0, 0, 0], 30).astype(bool)
-    assert ((fit_tagger(chain, tags).marginals(chain) > 0.5) == tags).all()
+    assert ((fit_tagger(chain, tags, np.tile([True, False], 30)).marginals(chain) > 0.5) == tags).all()
 
 
 def test_spans_point_at_the_insults_even_in_new_forms(spark, model):
@@ -63,8 +63,9 @@ def test_spans_point_at_the_insults_even_in_new_forms(spark, model):
 
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     long = prose(8000, 300_000)
-    clean, toxic = by_id(score_toxicity(documents(spark, [long, f"{long} zonk"]), model), "toxicity")
-    assert clean < 0.1 and toxic > 0.9
+    scored = score_toxicity(documents(spark, [long, f"{long} zonk", long + " and zonk" * 5]), model)
+    clean, slip, toxic = by_id(scored, "toxicity")
+    assert clean < 0.1 < slip and toxic > 0.9 and list(map(len, by_id(scored, "toxic_spans"))) == [0, 1, 5]
 
 
 def test_only_toxic_rows_are_dropped(spark, model):
