@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 _LANE_BYTES = 256
 # The most characters that one document gives to a sample.
 _EXCERPT_CHARACTERS = 4096
+_MOST_LANGUAGES = 256
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,14 @@ class LanguageModel:
     samples: tuple[bytes, ...]
 
 
-def fit_languages(docs: DataFrame, sample_documents: int = 256, sample_bytes: int = 2**16) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, sample_documents: int = 256, sample_bytes: int = 2**16, total_bytes: int = 2**20
+) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with letters.
 
     Per language, at most ``sample_documents`` rows are drawn by a hash of their text, and give equal shares of
     ``sample_bytes`` as far as they can. Each task draws before the shuffle, so a dominant language costs no more.
+    The automata take a few hundred times their samples' memory, so all samples together keep to ``total_bytes``.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     middle = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARACTERS) / 2).cast("int"))
@@ -50,10 +54,12 @@ def fit_languages(docs: DataFrame, sample_documents: int = 256, sample_bytes: in
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
     drawn = excerpts.where(F.col("text").rlike(r"\p{L}")).withColumn("turn", turn)
     texts = defaultdict(set)
-    for row in drawn.where(F.col("turn") <= sample_documents).collect():
+    for row in drawn.where(F.col("turn") <= sample_documents).take(_MOST_LANGUAGES * sample_documents + 1):
         texts[row.lang].add(row.text)
-    languages = tuple(sorted(texts))
-    samples = (_shared_out(_normalized(pa.array(sorted(texts[language]))), sample_bytes) for language in languages)
+    if len(texts) > _MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {_MOST_LANGUAGES} values")
+    languages, budget = tuple(sorted(texts)), min(sample_bytes, total_bytes // max(len(texts), 1))
+    samples = (_shared_out(_normalized(pa.array(sorted(texts[language]))), budget) for language in languages)
     return LanguageModel(languages, tuple(samples))
 
 
