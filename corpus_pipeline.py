@@ -22,8 +22,8 @@ from mastwatch.sources.storage import Scratch, stage
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger, fitted on those with labels, finds toxic."""
-    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that a tagger, fitted on the folder's labelled documents, finds toxic."""
+    return drop_toxic(docs, fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
