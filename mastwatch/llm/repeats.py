@@ -82,8 +82,7 @@ def _repeated_spans(docs: DataFrame, window: int, crowd: int) -> DataFrame:
         segments = _segments_that_may_repeat(keyed_texts(docs), window, crowd, scratch)
         spread, copies = _spread_crowds(segments.where("crowded").select(*_SEGMENT_COLUMNS), window, crowd, scratch)
         sortable = stacked(segments.where("NOT crowded").select(*_SEGMENT_COLUMNS), *spread)
-        whole = [one.select(*KEY, "start", (F.col("start") + F.length("content")).alias("end")) for one in copies]
-        return stage(merged_spans(stacked(_sorted_out(sortable, window), *whole)))
+        return stage(merged_spans(stacked(_sorted_out(sortable, window), *copies).select(*KEY, "start", "end")))
 
 
 def _segments_that_may_repeat(texts: DataFrame, window: int, crowd: int, scratch: Scratch) -> DataFrame:
@@ -109,7 +108,7 @@ def _segments_that_may_repeat(texts: DataFrame, window: int, crowd: int, scratch
 def _spread_crowds(
     crowded: DataFrame, window: int, crowd: int, scratch: Scratch
 ) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Turn the segments of crowded anchors into small groups to sort, and segments that have whole copies.
+    """Turn the segments of crowded anchors into small groups to sort, and the spans of those that have copies.
 
     A passage that a third of all documents share makes such anchors. Equal segments are counted before any
     shuffle, and one of them goes on. Those at the passage's edges differ, and are divided again by longer
@@ -121,26 +120,41 @@ def _spread_crowds(
             break
         first = F.min(F.struct(*KEY, "start")).alias("first")
         counted = scratch.stage(crowded.groupBy("anchor", "content").agg(first, F.count("*").alias("copies")))
-        copies.append(crowded.join(counted.where("copies > 1"), ["anchor", "content"], "left_semi"))
+        copied = crowded.join(counted.where("copies > 1"), ["anchor", "content"], "left_semi")
+        copies.append(copied.withColumn("end", F.col("start") + F.length("content")))
         distinct = counted.select("first.*", "anchor", "content")
         if gram:
             still = distinct.groupBy("anchor").count().where(F.col("count") > crowd)
-            crowded = scratch.stage(_divided(distinct.join(still, "anchor", "left_semi"), window, gram))
-            distinct = distinct.join(still, "anchor", "left_anti")
+            divided = scratch.stage(_divided(distinct.join(still, "anchor", "left_semi"), window, gram))
+            copies.append(divided.where("content IS NULL"))
+            crowded, distinct = divided.where("content IS NOT NULL"), distinct.join(still, "anchor", "left_anti")
         spread.append(distinct)
     return spread, copies
 
 
 def _divided(segments: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each lot's distinct finer segments, and without ``content`` the spans of those that it has more than once.
+
+    Periodic text falls into the same few segments over and over, so they are combined before they leave the task.
+    """
+
     def divided(lot: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
         found = find_segments(lot["content"], window, gram)
         data, offsets = bytes_of(lot["content"])
-        content = as_binaries(data[ranges(offsets[found.text] + found.start, found.size)], offsets_of(found.size))
-        place = {"start": lot["start"].to_numpy()[found.text] + found.start, "anchor": found.anchor}
-        return {part: lot[part].take(found.text) for part in KEY} | place | {"content": content}
-
-    schema = f"{KEY_SCHEMA}, start int, anchor bigint, content binary"
-    return map_lots(segments, "content", divided, schema, LOT_BYTES // window)
+        contents = as_binaries(data[ranges(offsets[found.text] + found.start, found.size)], offsets_of(found.size))
+        kinds = contents.dictionary_encode().indices.to_numpy()
+        _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
+        opens, closes = true_runs(counts[kinds] > 1, run_offsets(run_starts(found.text)))
+        starts, rows = lot["start"].to_numpy()[found.text] + found.start, np.append(firsts, opens)
+        return {part: lot[part].take(found.text[rows]) for part in KEY} | {
+            "start": starts[rows],
+            "end": (starts + found.size)[np.append(firsts, closes - 1)],
+            "anchor": found.anchor[rows],
+            "content": pa.concat_arrays([contents.take(firsts), pa.nulls(len(opens), pa.binary())]),
+        }
+
+    schema = f"{KEY_SCHEMA}, start int, end int, anchor bigint, content binary"
+    return map_lots(segments, "content", divided, schema, 4 * LOT_BYTES // window)
 
 
 def _sorted_out(segments: DataFrame, window: int) -> DataFrame:
