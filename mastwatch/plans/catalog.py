@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ from mastwatch.plans import (
     weather,
 )
 
+Plan = Callable[[SparkSession, str], DataFrame]
+
 _MODULES = (
     live,
     monitors,
@@ -36,11 +39,15 @@ _MODULES = (
 )
 
 
-def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the plan modules, by name."""
+def all_plans() -> dict[str, Plan]:
+    """The telemetry plans, by name."""
+    return {name: plan for module in _MODULES for name, plan in plans_in(module).items()}
+
+
+def plans_in(module: ModuleType) -> dict[str, Plan]:
+    """The public functions that a module defines, by name."""
     return {
         name: plan
-        for module in _MODULES
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -58,7 +58,7 @@ class DirectServing:
         spark, towers, outages = self.messages.sparkSession, self.options.stage("towers"), self.options.stage("outages")
         if towers.is_fresh(spark) and outages.is_fresh(spark):
             self.table.reset(REALTIME_ROW)
-        self._delays.create(_DELAY)
+        self.delay_counts.create(_DELAY)
 
         def start_outages() -> StreamingQuery:
             events = valid_events(self.messages, self.rules)
@@ -71,12 +71,17 @@ class DirectServing:
             first.stop()
             raise
 
+    @property
+    def delay_counts(self) -> Table:
+        """How many tower alerts had which delay."""
+        return Table(self.messages.sparkSession, f"{self.options.checkpoint}/delays")
+
     def delays(self) -> DataFrame:
         """The median and greatest delay of all tower alerts so far, beside the target, in milliseconds.
 
         A delay lasts from the message's arrival, or the job's start if that is later, until its row is committed.
         """
-        return self._delays.read().agg(
+        return self.delay_counts.read().agg(
             F.percentile("delay_ms", 0.5, F.col("alerts")).alias("median_ms"),
             F.max("delay_ms").alias("greatest_ms"),
             F.lit(TARGET_DELAY_MS).alias("target_ms"),
@@ -91,17 +96,13 @@ class DirectServing:
                 self._serve(alerts, batch)
                 delays = alerts.groupBy(_now_ms() - available_ms).count().toDF(*_DELAY.names)
                 self.dead_letters.publish(rejected(routed), batch)
-                self._delays.append(delays, batch, fold=_added_up)
+                self.delay_counts.append(delays, batch, fold=_added_up)
 
         return start(routed_events(self.messages, self.rules), options, serve)
 
     def _serve(self, alerts: DataFrame, batch: Batch) -> None:
         self.table.append(realtime_rows(alerts), batch)
 
-    @property
-    def _delays(self) -> Table:
-        return Table(self.messages.sparkSession, f"{self.options.checkpoint}/delays")
-
 
 def _added_up(delays: DataFrame) -> DataFrame:
     return delays.groupBy("delay_ms").agg(F.sum("alerts").alias("alerts"))
