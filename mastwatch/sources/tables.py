@@ -47,7 +47,7 @@ _CSV = {
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # A null marker that no text uses keeps quoted empty text apart from an empty field, which is null.
-CSV_NULL_MARKER = "\uffff"
+CSV_NULL_MARKER = f"null-{uuid.uuid4().hex}"
 _READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "lineSep": "\n", "nullValue": CSV_NULL_MARKER}}
 
 # Type changes that Spark applies while it reads older Parquet files.
