@@ -71,6 +71,14 @@ class Rules:
         """A valid reading breaks at least one alert limit."""
         return self.is_degraded() | exceeds("latency_ms", self.high_latency_ms)
 
+    def broken_limits(self) -> list[Column]:
+        """Whether the signal is weak, calls are dropped, and latency is high."""
+        return [
+            self._is_weak(),
+            exceeds("call_drop_rate", self.high_drop_rate),
+            exceeds("latency_ms", self.high_latency_ms),
+        ]
+
     def alert_type(self, otherwise: str | None = None) -> Column:
         """The most serious alert that a valid reading raises, or ``otherwise`` if it raises none."""
         return (

@@ -4,7 +4,8 @@ Most alerts never get a diagnosis, so the causes are learnt as competing risks.
 exposed to each cause at some level, each level has a hazard, and a reading alerts with probability
 ``1 - exp(-sum of its hazards)``. The hazards are fitted to how often readings alert, healthy ones
 included. An alert is then attributed to the causes in proportion to their hazards: weather that comes
-with no more alerts than usual gets no blame, however bad it is.
+with no more alerts than usual gets no blame, however bad it is. Each combination of broken limits is a
+symptom with hazards of its own, since rain weakens the signal but slows nothing down.
 
 A storm or a rush hour also degrades a whole area. So the exposure to a regional failure counts only how much
 more degraded a tower's neighbours are than their own weather and load explain.
@@ -29,6 +30,8 @@ from mastwatch.sources.storage import stage
 
 CAUSES = ("local", "weather", "congestion", "regional")
 
+Hazards = dict[str, list[list[float]]]
+
 # The values from which each further level of exposure begins. Level 0 is no exposure and has no hazard.
 _RAIN_LEVELS = (0.5, 2, 5, 10)
 _WIND_LEVELS = (20, 30, 40, 60)
@@ -57,6 +60,7 @@ def exposures(
         *described,
         "event_time",
         rules.alert_type().alias("alert_type"),
+        _symptom(rules).alias("symptom"),
         rules.is_degraded().eqNullSafe(True).cast("int").alias("degraded"),
         _level(F.col("connected_users"), _USER_LEVELS).alias("congestion"),
     )
@@ -68,36 +72,43 @@ def exposures(
     weather = F.greatest(_level(F.col("weather.rain"), _RAIN_LEVELS), _level(F.col("weather.wind_speed"), _WIND_LEVELS))
     observed = with_observed_weather(placed, observations, "event_time", hot, WEATHER_MAX_AGE)
     own = stage(observed.withColumns({"weather": weather, "window_start": rules.window_start()}))
-    usual = _hazard_columns(fit_hazards(own.withColumn("regional", F.lit(0)), F.col("degraded") == 1))
+    usual = _hazard_columns(fit_hazards(own.withColumn("regional", F.lit(0)), "degraded"), 1)
     expected = own.withColumn("regional", F.lit(0)).withColumn("expected", -F.expm1(-sum(usual.values())))
     region = ["area", "operator", "window_start"]
     return (
         own.join(stage(_regional_levels(having(expected, *region, "tower_id"), region)), [*region, "tower_id"], "left")
         .fillna({"regional": 0})
-        .select("reading_id", "tower_id", "event_time", "alert_type", *CAUSES)
+        .select("reading_id", "tower_id", "event_time", "alert_type", "symptom", *CAUSES)
     )
 
 
-def fit_hazards(exposed: DataFrame, struck: Column) -> dict[str, list[float]]:
-    """Each cause's hazard, by level, that a reading is ``struck``: expectation-maximisation over the level counts."""
-    counts = exposed.groupBy(*CAUSES).agg(F.count("*"), F.count_if(struck)).collect()
-    *levels, readings, alerts = np.array(counts, dtype=np.int64).reshape(-1, len(CAUSES) + 2).T
+def fit_hazards(exposed: DataFrame, symptom: str) -> Hazards:
+    """Each cause's hazard by the value of the ``symptom`` column, 0 being none, and by level of exposure."""
+    counts = exposed.groupBy(*CAUSES, symptom).count().collect()
+    *levels, symptoms, readings = np.array(counts, dtype=np.int64).reshape(-1, len(CAUSES) + 2).T
+    kinds = range(symptoms.max(initial=1) + 1)
+    fitted = np.array([_competing_hazards(levels, readings, readings * (symptoms == k) * (k > 0)) for k in kinds])
+    return dict(zip(CAUSES, fitted.swapaxes(0, 1).tolist()))
+
+
+def _competing_hazards(levels: list[np.ndarray], readings: np.ndarray, struck: np.ndarray) -> np.ndarray:
+    """Expectation-maximisation over the counts per mix of levels."""
     at_risk = np.array([np.bincount(level, readings, _LEVELS) for level in levels])
     hazards = np.where(at_risk > 0, 0.05, 0.0)
     hazards[:, 0] = 0.0
     for _ in range(_MAX_STEPS):
         chance = -np.expm1(-sum(by_level[level] for by_level, level in zip(hazards, levels)))
-        strikes = np.divide(alerts, chance, out=np.zeros(len(alerts)), where=alerts > 0)
+        strikes = np.divide(struck, chance, out=np.zeros(len(struck)), where=struck > 0)
         gain = np.array([np.bincount(level, strikes, _LEVELS) for level in levels]) / np.maximum(at_risk, 1)
         previous, hazards = hazards, hazards * gain
         if np.abs(hazards - previous).max() < _TOLERANCE:
             break
-    return dict(zip(CAUSES, hazards.tolist()))
+    return hazards
 
 
-def attribute_alerts(exposed: DataFrame, hazards: dict[str, list[float]]) -> DataFrame:
+def attribute_alerts(exposed: DataFrame, hazards: Hazards) -> DataFrame:
     """The alerts among the readings, with each cause's share of the blame and the likeliest ``cause``."""
-    hazard = _hazard_columns(hazards)
+    hazard = _hazard_columns(hazards, F.col("symptom"))
     likeliest = F.greatest(*(F.struct(h.alias("hazard"), F.lit(c).alias("cause")) for c, h in hazard.items()))
     return having(exposed, "alert_type").select(
         "reading_id",
@@ -114,11 +125,16 @@ def root_causes(
 ) -> DataFrame:
     """Learn the hazards from all readings and attribute every alert."""
     exposed = exposures(readings, observations, inventory, rules)
-    return attribute_alerts(exposed, fit_hazards(exposed, F.col("alert_type").isNotNull()))
+    return attribute_alerts(exposed, fit_hazards(exposed, "symptom"))
+
+
+def _hazard_columns(hazards: Hazards, symptom: Column | int) -> dict[str, Column]:
+    return {cause: F.lit(hazards[cause])[symptom][F.col(cause)] for cause in CAUSES}
 
 
-def _hazard_columns(hazards: dict[str, list[float]]) -> dict[str, Column]:
-    return {cause: F.lit(hazards[cause])[F.col(cause)] for cause in CAUSES}
+def _symptom(rules: Rules) -> Column:
+    """Which alert limits a reading breaks, as bits."""
+    return sum(F.when(broken, 2**bit).otherwise(0) for bit, broken in enumerate(rules.broken_limits()))
 
 
 def _regional_levels(readings: DataFrame, region: Sequence[str]) -> DataFrame:
