@@ -24,8 +24,8 @@ WIDTH = 8
 
 _GROWTH = 4
 _RETRIES = 16
-# A table that is large enough peels in O(log log n) rounds. One that needs more counts as too small.
-_PEELING_ROUNDS = 24
+# A table that is large enough peels in O(log log n) passes. One that needs more counts as too small.
+_PEELING_PASSES = 24
 
 _CELL_FIELDS = ("place", "count", "digests", "checks")
 
@@ -159,5 +159,5 @@ def _peeled(entries: Column, width: Column) -> Column:
         return F.struct((F.size(last["table"]) == 0).alias("complete"), *sides, (_long(width) * ROWS).alias("cells"))
 
     nothing = F.array().cast("array<bigint>")
-    rounds = F.sequence(F.lit(1), F.lit(_PEELING_ROUNDS))
-    return F.aggregate(rounds, state(_summed(entries), nothing, nothing, F.lit(True)), peel, outcome)
+    passes = F.sequence(F.lit(1), F.lit(_PEELING_PASSES))
+    return F.aggregate(passes, state(_summed(entries), nothing, nothing, F.lit(True)), peel, outcome)

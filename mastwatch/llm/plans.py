@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mastwatch.llm import piece_codec
 from mastwatch.llm.corpus import in_fold, read_documents, read_table, whole_text
 from mastwatch.llm.credentials import scan_secrets
+from mastwatch.llm.fingerprints import fingerprint
 from mastwatch.llm.languages import fit_languages, identify_languages
 from mastwatch.llm.near_duplicates import Similarity, group_near_duplicates
 from mastwatch.llm.neighbours import nearest_neighbours
@@ -105,5 +106,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, to be stored and compared with that of a later version."""
+    return read_documents(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def _text_bytes() -> Column:
     return F.octet_length(whole_text()).cast("bigint")

@@ -10,7 +10,7 @@ from mastwatch.llm import plans
 from mastwatch.llm.automata import PhraseParser
 from mastwatch.llm.languages import fit_languages, identify_languages
 from tests.llm.support import ODD_TEXTS, by_id, clashing_columns_survive, documents, stored, with_clashing_columns
-from tests.support import records
+from tests.support import records, tuples
 
 TRAINING = {
     "en": "The weather is fine today, and the children are playing with their friends in the garden.",
@@ -57,7 +57,7 @@ def test_texts_without_letters_are_undetermined(spark):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, ["same text"] * 2, langs=["b", "a"])
-    assert {(row.lang_pred, row.score) for row in identify_languages(docs, fit_languages(docs)).collect()} == {("a", 0.5)}
+    assert tuples(identify_languages(docs, fit_languages(docs)), "lang_pred", "score") == [("a", 0.5)] * 2
 
 
 def test_nothing_is_learned_from_an_empty_table(spark):
