@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py CORPUS OUT``.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns that they were given. Null and empty texts pass through every stage, and are packed as the
@@ -7,17 +7,20 @@ end token alone; the operators' docstrings say what becomes of other odd rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.llm.corpus import read_documents, read_table
 from mastwatch.llm.credentials import redact_secrets
 from mastwatch.llm.near_duplicates import drop_near_duplicates
-from mastwatch.llm.packing import cut_pieces, place_pieces
+from mastwatch.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from mastwatch.llm.plans import BYTE_TOKENIZER, END_OF_DOCUMENT, PIECE_COLUMNS
 from mastwatch.llm.repeats import remove_repeats
 from mastwatch.llm.toxicity import drop_toxic, fit_toxicity
 from mastwatch.llm.words import tokenizer_file
+from mastwatch.session import build_session
 from mastwatch.sources.storage import Scratch, stage
 
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _remeasured(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if there is one, in line with the edited text."""
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+
+
+def main() -> None:
+    """Run the pipeline, and save one row per sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), args.corpus)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
