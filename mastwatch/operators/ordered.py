@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from mastwatch.functions.times import DAY, SECOND, micros, period_number
 from mastwatch.functions.values import as_column, floor_div
 from mastwatch.operators.columns import having, stacked
-from mastwatch.operators.keyed import lookup
 from mastwatch.operators.skew import find_hot_keys, hot_key_rows, hot_keys
 from mastwatch.sources.storage import materialize
 
@@ -134,7 +133,8 @@ def _around_piles(
         return scan(rows)
     piles = rows.where(piled).withColumn("_pile", F.struct(*position))
     scanned = scan(stacked(rows.where(~piled), _summarise(piles, [*position, "_pile"], folds)))
-    answered = lookup(piles.drop(*folds), having(scanned, "_pile").select("_pile", *folds), ["_pile"], "inner")
+    # One row per pile, and ``find_hot_keys`` names fewer of them than there are shuffle partitions.
+    answered = piles.drop(*folds).join(F.broadcast(having(scanned, "_pile").select("_pile", *folds)), "_pile")
     return stacked(scanned.where(F.col("_pile").isNull()), answered).drop("_pile")
 
 
