@@ -26,12 +26,14 @@ class Detector:
     """A Java pattern whose one group, the sensitive value, ends the match.
 
     A match is strong if its value has at least ``strong_from`` characters, and always weak if that is None.
+    A weak match is reported as ``weak_kind`` if there is one.
     """
 
     kind: str
     role: str | None
     pattern: str
     strong_from: int | None = None
+    weak_kind: str | None = None
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -42,7 +44,7 @@ _SERVICE = r"(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|lda
 
 # Findings that start at the same place are listed in this order.
 DETECTORS = (
-    Detector("assign", "secret", rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}{_VALUE}", 6),
+    Detector("assign", "secret", rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}{_VALUE}", 6, "short"),
     Detector("access", "identifier", r"(AKIA[A-Z0-9]{16,})", 20),
     Detector("hex", "secret", r"([0-9a-f]{24,})", 24),
     Detector("key", "secret", rf"(?<!{_BASE64})(?={_BASE64}{{32}}){_MIXED}({_BASE64}+={{0,2}})"),
@@ -114,12 +116,13 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
     so_far = Window.partitionBy(*KEY, "order").orderBy("pos")
     end, value_end = (F.sum(step).over(so_far).cast("int") for step in ("step", "step_bytes"))
+    kind = F.coalesce(F.when(~F.col("strong"), _of_detector("weak_kind")), _of_detector("kind"))
     located = rows.repartition(*KEY).select(
         *KEY,
         "order",
         "strong",
-        translate("order", dict(enumerate(one.kind for one in DETECTORS))).alias("kind"),
-        translate("order", dict(enumerate(one.role for one in DETECTORS))).alias("role"),
+        kind.alias("kind"),
+        _of_detector("role").alias("role"),
         (end - F.col("length")).alias("start"),
         end.alias("end"),
         (value_end - F.col("value_bytes")).alias("value_start"),
@@ -129,6 +132,10 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return located.withColumn("scope", scope).where("kind IS NOT NULL")
 
 
+def _of_detector(field: str) -> Column:
+    return translate("order", {order: getattr(detector, field) for order, detector in enumerate(DETECTORS)})
+
+
 def _extract(detector: Detector) -> Column:
     return F.regexp_extract_all("text", F.lit(detector.pattern), 0)
 

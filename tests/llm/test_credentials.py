@@ -64,7 +64,7 @@ def test_weak_parts_are_reported_only_with_a_complement_in_their_scope(spark):
         f"{KEY}{' ' * 200}{ACCESS}": ["key", "access"],
         f"{KEY}{' ' * 201}{ACCESS}": ["access"],
         f"{'é ' * 333}{ACCESS}{' ' * 200}{KEY}": ["access", "key"],
-        "login: made_up, password: x1": ["account", "assign"],
+        "login: made_up, password: x1": ["account", "short"],
         "redis://cache.example.test:6379 token=madeup123": ["url", "assign"],
         "Server=db.example.test;Uid=made_up;Pwd=x1": ["host", "account", "pin"],
     }
