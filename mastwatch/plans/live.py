@@ -157,8 +157,8 @@ def enriched_alerts_repair(spark: SparkSession, data_dir: str, within: timedelta
     archive = alert_archive(spark, run.path("alert_archive"))
     archive_alerts(_enrich(run).read(spark, schemas.ENRICHED_ALERT), archive)
     repair_blind_alerts(archive, read_table(spark, data_dir, "weather_responses"), within)
-    verdict = ("weather_impact", "conclusion", "repair_status", "response_id")
-    return archive.read().select("message_id", "tower_id", "alert_type", *schemas.WEATHER_VALUES.names, *verdict)
+    outcome = ("weather_impact", "conclusion", "repair_status", "response_id")
+    return archive.read().select("message_id", "tower_id", "alert_type", *schemas.WEATHER_VALUES.names, *outcome)
 
 
 def serving_alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
