@@ -28,16 +28,18 @@ def connected_components(points: DataFrame, links: DataFrame, in_memory: int = L
     order (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Even a long chain
     shrinks by a constant factor each time, until at most ``in_memory`` links are left for a last step.
     """
-    merges = []
-    links = stage(_as_stars(links, in_memory))
-    while links.count() > in_memory:
-        merges.append(stage(_leaders(links, seed=len(merges))))
-        merged = _relabelled(_relabelled(links, "one", merges[-1]), "other", merges[-1]).where("one <> other")
-        links = stage(merged.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
-    labels = _as_stars(links.coalesce(1), in_memory).toDF("node", "leader")
-    # Going back from the smallest graph, only the last few joins are large.
-    for leaders in reversed(merges):
-        labels = _relabelled(leaders, "leader", labels)
+    with Scratch(points.sparkSession, "components") as scratch:
+        merges, links = [], scratch.stage(_as_stars(links, in_memory))
+        while links.count() > in_memory:
+            merges.append(scratch.stage(_leaders(links, seed=len(merges))))
+            merged = _relabelled(_relabelled(links, "one", merges[-1]), "other", merges[-1]).where("one <> other")
+            ordered = merged.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+            links = scratch.stage(ordered.distinct())
+        labels = _as_stars(links.coalesce(1), in_memory).toDF("node", "leader")
+        # Going back from the smallest graph, only the last few joins are large.
+        for leaders in reversed(merges):
+            labels = _relabelled(leaders, "leader", labels)
+        labels = stage(labels)
     return _relabelled(points.withColumn("component", F.col("point")), "component", labels)
 
 
