@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.llm.arrays import as_lists, offsets_of, rows_of
+from mastwatch.llm.arrays import as_lists, elements_of, offsets_of, rows_of
 from mastwatch.llm.corpus import KEY, KEY_SCHEMA, NO_ID, keyed_texts, one_row_per_key, with_results
 from mastwatch.llm.shingles import shingle_sets
 from mastwatch.llm.signatures import CLASS_LIMITS, least_overlap, signatures
-from mastwatch.llm.tasks import map_lots
+from mastwatch.llm.tasks import annotate, map_lots
 from mastwatch.operators.columns import stacked
 from mastwatch.operators.graphs import connected_components
+from mastwatch.operators.keyed import lookup
 from mastwatch.sources.storage import Scratch, stage
 
 # Central members are tried while a signature has more nodes than this outside its largest group, and at most
@@ -32,6 +33,8 @@ from mastwatch.sources.storage import Scratch, stage
 _FEW_OUTSIDERS = 16
 _CENTRE_PASSES = 3
 
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,10 +85,10 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         groups = _linked_groups(nodes, scratch.stage(_postings(nodes, similarity)), similarity, scratch)
 
         members = sets.drop("tokens").distinct()
-        linkable = members.join(nodes.select("digest", "node").join(groups, "node"), "digest")
+        linkable = scratch.stage(members.join(nodes.select("digest", "node").join(groups, "node"), "digest"))
         leaders = linkable.groupBy("component").agg(F.min(F.struct(*KEY)).alias("leader"))
         alone = members.where("digest IS NULL").withColumn("leader", F.struct(*KEY))
-        return stage(stacked(linkable.join(leaders, "component"), alone).select(*KEY, "size", "leader"))
+        return stage(stacked(lookup(linkable, leaders, ["component"]), alone).select(*KEY, "size", "leader"))
 
 
 def _unshared(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -131,7 +134,7 @@ def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     occurrences = nodes.select("node", "size", F.explode("tokens").alias("token"))
     frequencies = occurrences.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
     listed = F.collect_list(F.struct("frequency", "token")).alias("shared")
-    shared = occurrences.join(frequencies, "token").groupBy("node", "size").agg(listed)
+    shared = lookup(occurrences, frequencies, ["token"], "inner").groupBy("node", "size").agg(listed)
 
     def signed(lot: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
         found = []
@@ -162,7 +165,10 @@ def _linked_groups(nodes: DataFrame, postings: DataFrame, similarity: Similarity
         unsettled = scratch.stage(_unsettled(unsettled.select(*postings.columns).join(groups, "node")))
         if links[-1].isEmpty() or unsettled.where(F.col("outsiders") > _FEW_OUTSIDERS).isEmpty():
             break
-    return groups if unsettled.isEmpty() else regrouped(_remaining_pairs(unsettled, similarity))
+    if unsettled.isEmpty():
+        return groups
+    parities = scratch.stage(_parities(nodes))
+    return regrouped(_remaining_pairs(unsettled, parities, similarity))
 
 
 def _unsettled(postings: DataFrame) -> DataFrame:
@@ -170,7 +176,7 @@ def _unsettled(postings: DataFrame) -> DataFrame:
     shares = postings.groupBy("signature", "component").count()
     largest, outsiders = F.max(F.struct("count", "component"))["component"], F.sum("count") - F.max("count")
     mixed = shares.groupBy("signature").agg(largest.alias("largest"), outsiders.alias("outsiders"))
-    joined = postings.join(mixed.where("outsiders > 0"), "signature")
+    joined = lookup(postings, mixed.where("outsiders > 0"), ["signature"], "inner")
     return joined.withColumn("outside", F.col("component") != F.col("largest")).drop("largest")
 
 
@@ -182,17 +188,36 @@ def _pairs_with_centres(postings: DataFrame, similarity: Similarity, seed: int)
     """Pair the nodes of each signature with the outsider that has the fewest rarer tokens: likely the original."""
     oddness = F.struct(F.col("size") - F.col("overlap"), F.xxhash64("node", F.lit(seed)))
     centres = postings.where("outside").groupBy("signature").agg(F.min_by(_as_partner(), oddness).alias("partner"))
-    return _plausible(postings.join(centres, "signature"), similarity)
+    return _plausible(lookup(postings, centres, ["signature"], "inner"), similarity)
+
+
+def _parities(nodes: DataFrame) -> DataFrame:
+    """Per node, whether each of 1024 bins has an odd number of its tokens (Sandes and others, "Bitmap filter")."""
+
+    def packed(sets: pa.Array) -> dict[str, pa.Array]:
+        tokens, offsets = elements_of(sets)
+        words = np.zeros((len(sets), _PARITY_WORDS), np.int64)
+        np.bitwise_xor.at(words, (rows_of(np.diff(offsets)), tokens // 64 % _PARITY_WORDS), 1 << tokens % 64)
+        return {"parity": as_lists(words.ravel(), np.arange(len(sets) + 1) * _PARITY_WORDS)}
 
+    return annotate(nodes, F.col("tokens"), packed, "parity array<bigint>").select("node", "parity")
 
-def _remaining_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each outsider with the other groups' nodes of its signature, ruling out whole sizes first."""
+
+def _remaining_pairs(postings: DataFrame, parities: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each outsider with the other groups' nodes of its signature.
+
+    Whole sizes are ruled out first. Then the join itself rejects most pairs that just miss the threshold, since
+    two sets differ in at least as many tokens as their parities do in bits.
+    """
     by_size = ["signature", "partner_size"]
-    partners = postings.select("signature", F.col("size").alias("partner_size"), _as_partner().alias("partner"))
-    sizes = partners.groupBy(*by_size).agg(F.max("partner.overlap").alias("best"))
+    sizes = postings.groupBy("signature", F.col("size").alias("partner_size")).agg(F.max("overlap").alias("best"))
     fitting = similarity.reached(F.least("overlap", "best"), "size", "partner_size")
-    probes = postings.where("outside").join(sizes, "signature").where(fitting)
-    return _plausible(probes.join(partners, by_size), similarity)
+    probes = lookup(postings.where("outside"), sizes, ["signature"], "inner").where(fitting).join(parities, "node")
+    partners = postings.join(parities, "node").select("signature", "size", _as_partner(), "parity")
+    pairs = probes.join(partners.toDF(*by_size, "partner", "theirs"), by_size)
+    differing = sum(F.bit_count(F.col("parity")[at].bitwiseXOR(F.col("theirs")[at])) for at in range(_PARITY_WORDS))
+    overlap = (F.col("size") + F.col("partner_size") - differing) / 2
+    return _plausible(pairs.where(similarity.reached(overlap, "size", "partner_size")), similarity)
 
 
 def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:

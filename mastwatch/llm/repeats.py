@@ -32,6 +32,7 @@ from mastwatch.llm.spans import merged_spans, stretches_outside
 from mastwatch.llm.suffix_sort import repeated_windows
 from mastwatch.llm.tasks import LOT_BYTES, Batches, map_batches, map_lots
 from mastwatch.operators.columns import stacked
+from mastwatch.operators.keyed import lookup
 from mastwatch.sources.storage import Scratch, stage
 
 WINDOW = 200
@@ -43,7 +44,7 @@ _SEGMENT_COLUMNS = (*KEY, "start", "anchor", "content")
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD) -> DataFrame:
-    """Add or replace ``repeats`` (start, end), the longest runs of repeated bytes of ``text``, and ``kept``, the rest.
+    """Add or replace ``repeats`` (start, end), the longest runs of repeated bytes of ``text``, and the rest, ``kept``.
 
     A UTF-8 byte is repeated if it lies in ``window`` bytes that also start anywhere else, in the same text or
     another; no occurrence is spared, and matches never cross texts. ``kept`` is binary, as a run may split a
@@ -97,7 +98,8 @@ def _segments_that_may_repeat(texts: DataFrame, window: int, crowd: int, scratch
         outlines = brief.stage(map_lots(texts, "text", outlined, schema, 4 * LOT_BYTES))
         seen = outlines.groupBy("anchor").agg(F.sum("sightings").alias("seen")).where("seen > 1")
         outline = F.struct("start", "size", "anchor", (F.col("seen") > crowd).alias("crowded"))
-        wanted = scratch.stage(outlines.join(seen, "anchor").groupBy(*KEY).agg(F.collect_set(outline).alias("wanted")))
+        shared = lookup(outlines, seen, ["anchor"], "inner")
+        wanted = scratch.stage(shared.groupBy(*KEY).agg(F.collect_set(outline).alias("wanted")))
 
     sources = texts.select(*KEY, F.col("text").cast("binary")).join(wanted, list(KEY))
     segments = sources.select(*KEY, "text", F.inline(F.sort_array("wanted")))
@@ -125,9 +127,9 @@ def _spread_crowds(
         distinct = counted.select("first.*", "anchor", "content")
         if gram:
             still = distinct.groupBy("anchor").count().where(F.col("count") > crowd)
-            divided = scratch.stage(_divided(distinct.join(still, "anchor", "left_semi"), window, gram))
+            divided = scratch.stage(_divided(lookup(distinct, still, ["anchor"], "left_semi"), window, gram))
             copies.append(divided.where("content IS NULL"))
-            crowded, distinct = divided.where("content IS NOT NULL"), distinct.join(still, "anchor", "left_anti")
+            crowded, distinct = divided.where("content IS NOT NULL"), lookup(distinct, still, ["anchor"], "left_anti")
         spread.append(distinct)
     return spread, copies
 

@@ -78,16 +78,18 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     assert by_id(grouped, "n_shingles") == [len(shingles(text, similarity.words)) for text in texts]
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    words, compared, verify = prose(0, 150).split(), [], near_duplicates._verified
-    texts = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(1500)]
+@pytest.mark.parametrize("edits", [1, 3], ids=["all linked", "just too far apart"])
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, edits):
+    chance, words, compared, verify = random.Random(0), prose(0, 150).split(), [], near_duplicates._verified
+    changes = [dict.fromkeys(chance.sample(range(150), edits), f"edit{n}") for n in range(700)]
+    texts = [" ".join(changed.get(at, word) for at, word in enumerate(words)) for changed in changes]
 
     def watched(pairs, *others):
         compared.append(pairs.count())
         return verify(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", watched)
-    assert by_id(drop_near_duplicates(documents(spark, texts)), "doc_id") == [0]
+    assert by_id(group_near_duplicates(documents(spark, texts)), "component_id") == groups_by_all_pairs(texts, 5, 80)
     assert sum(compared) < 20 * len(texts)
 
 
