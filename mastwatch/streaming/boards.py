@@ -86,7 +86,7 @@ def start_feed_throughput(
     """
     decoded = decode_messages(messages).withColumn("minute_start", period_start("received_at", MINUTE))
     if lateness is not None:
-        decoded = decoded.withWatermark("minute_start", interval_text(lateness + MINUTE))
+        decoded = paced(decoded, "minute_start", F.col("minute_start"), lateness + MINUTE, options)
     volume = decoded.select(
         "minute_start", "malformed", rules.is_valid().alias("valid"), F.octet_length("payload").alias("bytes")
     )
