@@ -162,7 +162,8 @@ def _linked_groups(nodes: DataFrame, postings: DataFrame, similarity: Similarity
     unsettled = postings.withColumns({"component": F.col("node"), "outside": F.lit(True)})
     for seed in range(_CENTRE_PASSES):
         groups = regrouped(_pairs_with_centres(unsettled, similarity, seed))
-        unsettled = scratch.stage(_unsettled(unsettled.select(*postings.columns).join(groups, "node")))
+        labelled = scratch.stage(unsettled.select(*postings.columns).join(groups, "node"))
+        unsettled = scratch.stage(_unsettled(labelled, similarity))
         if links[-1].isEmpty() or unsettled.where(F.col("outsiders") > _FEW_OUTSIDERS).isEmpty():
             break
     if unsettled.isEmpty():
@@ -171,13 +172,26 @@ def _linked_groups(nodes: DataFrame, postings: DataFrame, similarity: Similarity
     return regrouped(_remaining_pairs(unsettled, parities, similarity))
 
 
-def _unsettled(postings: DataFrame) -> DataFrame:
-    """The postings of signatures that span several groups, marked if ``outside`` the largest of these."""
-    shares = postings.groupBy("signature", "component").count()
-    largest, outsiders = F.max(F.struct("count", "component"))["component"], F.sum("count") - F.max("count")
-    mixed = shares.groupBy("signature").agg(largest.alias("largest"), outsiders.alias("outsiders"))
-    joined = lookup(postings, mixed.where("outsiders > 0"), ["signature"], "inner")
-    return joined.withColumn("outside", F.col("component") != F.col("largest")).drop("largest")
+def _unsettled(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings that may still link two groups, marked if ``outside`` the largest group of their signature.
+
+    An outsider must be able to link with the signature's smallest set, and an insider with the best outsider.
+    That settles a crowd's signatures, although copies that were edited too much share them.
+    """
+    extremes = F.min("size").alias("size"), F.max("overlap").alias("overlap")
+    shares = postings.groupBy("signature", "component").agg(F.count("*").alias("nodes"), *extremes)
+    largest = F.max(F.struct("nodes", "component"))["component"].alias("largest")
+    wholes = shares.groupBy("signature").agg(largest, F.min("size").alias("smallest"))
+    outside, hopeful = F.col("component") != F.col("largest"), similarity.reached(F.col("overlap"), "size", "smallest")
+    contested = (
+        lookup(shares, wholes, ["signature"], "inner")
+        .where(outside & hopeful)
+        .groupBy(*wholes.columns)
+        .agg(F.sum("nodes").alias("outsiders"), F.struct(*extremes).alias("best"))
+    )
+    wanted = similarity.reached(F.least("overlap", "best.overlap"), "size", "best.size")
+    still_open = lookup(postings, contested, ["signature"], "inner").where(F.when(outside, hopeful).otherwise(wanted))
+    return still_open.select(*postings.columns, "outsiders", outside.alias("outside"))
 
 
 def _as_partner() -> Column:
