@@ -25,9 +25,9 @@ class Weights:
     bias: float
     bond: float
 
-    def scores(self, features: np.ndarray, pinned: np.ndarray) -> np.ndarray:
+    def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each token. ``features`` has a column of feature numbers per token, -1 for none."""
-        return np.where(pinned, -np.inf, np.append(self.features, 0.0)[features].sum(axis=0) + self.bias)
+        return np.append(self.features, 0.0)[features].sum(axis=0) + self.bias
 
 
 def forward_backward(scores: np.ndarray, bond: float) -> tuple[np.ndarray, float, float]:
@@ -76,7 +76,7 @@ def fit(features: np.ndarray, pinned: np.ndarray, tags: np.ndarray, plain_tokens
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = Weights(point[:size], *point[size:])
-        scores = weights.scores(features, pinned)
+        scores = np.where(pinned, -np.inf, weights.scores(features))
         marginals, pairs, log_total = forward_backward(scores, weights.bond)
         plain = np.logaddexp(0, weights.bias)
         observed = np.minimum(scores[tags], _LARGEST_SCORE).sum() + min(weights.bond, _LARGEST_SCORE) * tagged_pairs

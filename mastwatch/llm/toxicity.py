@@ -25,6 +25,7 @@ _NOTABLE = 0.02
 _WORD_PENALTY, _DOCUMENT_PENALTY = 0.01, 0.1
 # The bias of a model that has seen nothing toxic.
 _HARMLESS = -20.0
+_LOT_WORDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,10 @@ class ToxicityModel:
 
     def marginals(self, chain: WordChain) -> np.ndarray:
         """The probability that each word is toxic, given its whole text."""
-        scores = self.weights.scores(_numbered(chain.features, self.vocabulary), chain.text_ends)
-        return crf.forward_backward(scores, self.weights.bond)[0]
+        scores = self.weights.scores(_numbered(chain.features, self.vocabulary))[chain.kinds]
+        scores[chain.text_ends] = -np.inf
+        cuts = chain.offsets[[lot.start for lot in lots(np.diff(chain.offsets), _LOT_WORDS)]]
+        return np.hstack([crf.forward_backward(part, self.weights.bond)[0] for part in np.split(scores, cuts[1:])])
 
 
 def fit_toxicity(
@@ -57,7 +60,8 @@ def fit_toxicity(
     """
     sample = _labelled_sample(docs, labels, sample_documents, sample_bytes)
     texts = pa.concat_arrays([*sample["text"].chunks, pa.array([""])])
-    chain = WordChain.joined([WordChain.of(texts[lot]) for lot in lots(pc.binary_length(texts).to_numpy(), LOT_BYTES)])
+    sizes = pc.binary_length(texts).to_numpy()
+    chain = WordChain.joined([WordChain.of(texts[lot]) for lot in lots(sizes, LOT_BYTES)])
     toxic = np.append(sample["toxic"].to_numpy(), False)
     return fit_tagger(chain, derive_tags(chain, toxic, precision), toxic)
 
@@ -70,12 +74,12 @@ def fit_tagger(chain: WordChain, tags: np.ndarray, labels: np.ndarray) -> Toxici
     """
     if not tags.any():
         return ToxicityModel(np.zeros(0, np.uint64), crf.Weights(np.zeros(0), _HARMLESS, 0.0))
-    alike = (_numbered(chain.features, np.unique(chain.features[:, tags])) >= 0).any(axis=0)
+    alike = (_numbered(chain.features, np.unique(chain.features[:, chain.kinds[tags]])) >= 0).any(axis=0)
     vocabulary = np.unique(chain.features[:, alike])
     # Words far from any with weights all look the same to the field, so they are only counted.
-    near = np.convolve(alike, np.ones(3, bool))[1:-1]
+    near = np.convolve(alike[chain.kinds], np.ones(3, bool))[1:-1]
     plain = np.count_nonzero(~near & ~chain.text_ends)
-    features = _numbered(chain.features[:, near], vocabulary)
+    features = _numbered(chain.features[:, chain.kinds[near]], vocabulary)
     tagger = ToxicityModel(vocabulary, crf.fit(features, chain.text_ends[near], tags[near], plain, _WORD_PENALTY))
     return replace(tagger, calibration=_logistic_fit(_summaries(tagger.marginals(chain), chain.offsets), labels))
 

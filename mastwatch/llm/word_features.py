@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from mastwatch.llm.arrays import mixed, offsets_of, ranges, rows_of, true_runs
+from mastwatch.llm.arrays import mixed, offsets_of, ranges, rows_of, run_starts, true_runs
 from mastwatch.llm.characters import BLANK, code_points, folded
 
 # A word's features are itself and, so that inflected forms share a stem, its beginnings of these lengths.
@@ -22,11 +22,12 @@ _COPY_PROBES = 8
 class WordChain:
     """The words of texts, in any case and script. An empty word ends each text.
 
-    ``features`` has one column per word, the most specific feature first. ``starts`` and ``ends`` count code
-    points within the text, and ``offsets`` says which words each text has.
+    ``features`` has one column per distinct word, the most specific feature first, and ``kinds`` gives each word's
+    column. ``starts`` and ``ends`` count code points within the text, and ``offsets`` says which words a text has.
     """
 
     features: np.ndarray
+    kinds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
@@ -46,18 +47,27 @@ class WordChain:
         np.cumsum(mixed((ranges(0, lengths) << 21).view(np.uint64) | points[inside]), out=sums[1:])
         firsts = offsets_of(lengths)[:-1]
         whole = mixed(sums[firsts + lengths] - sums[firsts])
+        kinds, examples = _distinct(whole)
+        firsts, lengths = firsts[examples], lengths[examples]
         stems = [
             sums[firsts + np.minimum(lengths, size)] - sums[firsts] + np.uint64(2 * size) + (lengths > size)
             for size in STEM_LENGTHS
         ]
         origins = np.repeat(bounds[:-1], counts)
         places = (starts - origins).astype(np.int32), (ends - origins).astype(np.int32)
-        return cls(np.array([whole, *stems]), *places, offsets_of(counts))
+        return cls(np.array([whole[examples], *stems]), kinds, *places, offsets_of(counts))
 
     @classmethod
     def joined(cls, chains: Sequence[WordChain]) -> WordChain:
-        columns = (np.hstack([getattr(chain, name) for chain in chains]) for name in ("features", "starts", "ends"))
-        return cls(*columns, offsets_of(np.hstack([np.diff(chain.offsets) for chain in chains])))
+        features = np.hstack([chain.features for chain in chains])
+        kinds, examples = _distinct(features[0])
+        origins = offsets_of([chain.features.shape[1] for chain in chains])
+        parts = [
+            (kinds[origin + chain.kinds], chain.starts, chain.ends, np.diff(chain.offsets))
+            for origin, chain in zip(origins, chains)
+        ]
+        *columns, counts = map(np.hstack, zip(*parts))
+        return cls(features[:, examples], *columns, offsets_of(counts))
 
     @property
     def text_ends(self) -> np.ndarray:
@@ -66,14 +76,22 @@ class WordChain:
     @property
     def texts(self) -> np.ndarray:
         """The number of each word's text."""
-        return rows_of(np.diff(self.offsets))
+        return rows_of(np.diff(self.offsets)).astype(np.int32)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each value among the distinct ones, and for each of those a place that has it."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers, places = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
+    places[numbers] = np.arange(len(values))
+    return numbers, places
 
 
 def originals(chain: WordChain) -> np.ndarray:
     """Which texts do not mostly repeat earlier ones. Copies would make any word of theirs look telling."""
     seen: set[int] = set()
     fresh = []
-    for words in np.split(chain.features[0], chain.offsets[1:-1]):
+    for words in np.split(chain.features[0][chain.kinds], chain.offsets[1:-1]):
         probes = np.unique(mixed(mixed(words[:-2]) + words[1:-1]) + words[2:])[:_COPY_PROBES].tolist()
         fresh.append(2 * len(seen.intersection(probes)) <= len(probes))
         seen.update(probes)
@@ -95,7 +113,7 @@ def derive_tags(chain: WordChain, labels: np.ndarray, precision: float) -> np.nd
     chance = labels[texts[words]].mean()
     rare_features = []
     for row in chain.features:
-        numbers = pa.array(row).dictionary_encode().indices.to_numpy()
+        numbers = _distinct(row)[0][chain.kinds]
         labelled, total = _texts_with(numbers, words, texts, labels)
         telling = (labelled >= 2) & (labelled >= precision * total)
         beyond_chance = _surprise(labelled, total, chance) > np.log(1 + np.count_nonzero(total >= 2))
@@ -105,7 +123,7 @@ def derive_tags(chain: WordChain, labels: np.ndarray, precision: float) -> np.nd
         rare_features.append(np.flatnonzero((telling & ~beyond_chance)[numbers] & labels[texts]))
 
     holders = np.concatenate(rare_features)
-    features = np.concatenate([row[found] for row, found in zip(chain.features, rare_features)])
+    features = np.concatenate([row[chain.kinds[found]] for row, found in zip(chain.features, rare_features)])
     features = np.unique(features, return_inverse=True)[1]
     unexplained = labels & counted & (np.bincount(texts[tags], minlength=len(labels)) == 0)
     while len(open_words := np.flatnonzero(unexplained[texts[holders]])):
@@ -123,10 +141,11 @@ def _texts_with(
     features: np.ndarray, words: np.ndarray, texts: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per feature, the labelled texts and all texts in which one of these words has it."""
-    pairs = np.sort(features[words].astype(np.int64) * len(labels) + texts[words])
-    feature, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(labels))
-    size = features.max() + 1
-    return np.bincount(feature[labels[text]], minlength=size), np.bincount(feature, minlength=size)
+    pairs = features[words] * np.int64(len(labels)) + texts[words]
+    pairs.sort()
+    pairs, size = pairs[run_starts(pairs)], features.max() + 1
+    labelled = pairs[labels[pairs % len(labels)]]
+    return np.bincount(labelled // len(labels), minlength=size), np.bincount(pairs // len(labels), minlength=size)
 
 
 def _surprise(labelled: np.ndarray, total: np.ndarray, chance: float) -> np.ndarray:
