@@ -27,9 +27,6 @@ CAPACITY = 2048
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
-# The pieces of one length are numbered in shards of about this many.
-_SHARD_ROWS = 20_000
-
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """(doc_id, start, length, doc_tokens, ids) for the pieces of every row's ids, which end with ``end_id``.
@@ -57,7 +54,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     return map_lots(texts, "text", cut, _PIECE_SCHEMA, 4 * LOT_BYTES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_rows: int = _SHARD_ROWS) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, start, length, ...) of 1 to ``capacity`` tokens.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length take their
@@ -70,7 +67,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_rows: int =
     plan = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, plan.T))))
 
-    ranked = _ranked_by_length(pieces, slots.groupBy("length").agg(F.max("end_rank").alias("pieces")), shard_rows)
+    ranked = _ranked_by_length(pieces, slots.groupBy("length").agg(F.max("end_rank").alias("pieces")))
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
     turn, per_sequence = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
     return placed.select(
@@ -155,10 +152,13 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
         sequence += repeats
 
 
-def _ranked_by_length(pieces: DataFrame, totals: DataFrame, shard_rows: int) -> DataFrame:
-    """(piece, length, rank): the pieces of each length numbered from 0. A common length takes many tasks."""
+def _ranked_by_length(pieces: DataFrame, totals: DataFrame) -> DataFrame:
+    """(piece, length, rank): the pieces of each length numbered from 0.
+
+    The n pieces of a length are numbered in about √n shards, so neither a shard nor the list of shards is long.
+    """
     drawn = pieces.select(F.struct("*").alias("piece"), "length", F.xxhash64("doc_id", "start").alias("draw"))
-    shard = F.pmod("draw", F.ceil(F.col("pieces") / shard_rows))
+    shard = F.pmod("draw", F.ceil(F.sqrt("pieces") / 4))
     sharded = drawn.join(F.broadcast(totals), "length").withColumn("shard", shard)
     running = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     earlier = sharded.groupBy("length", "shard").count().withColumn("earlier", running - F.col("count"))

@@ -70,7 +70,7 @@ def test_sequences_give_the_documents_back(spark, byte_path, byte_ids):
 
 def test_a_length_that_most_pieces_have_is_numbered_in_shards(spark):
     pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "if(id % 3 > 0, 7, id % 63 + 1) AS length")
-    placed = records(place_pieces(pieces.withColumn("rank", F.lit("mine")), 64, shard_rows=50))
+    placed = records(place_pieces(pieces.withColumn("rank", F.lit("mine")), 64))
     assert max(sequence_lengths(placed)) == 64 and {piece["rank"] for piece in placed} == {"mine"}
     assert sorted(piece["doc_id"] for piece in placed) == list(range(3000))
 
