@@ -13,14 +13,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.functions.values import translate
 from mastwatch.llm.arrays import offsets_of, row_sums
 from mastwatch.llm.automata import PADDING, PhraseParser
 from mastwatch.llm.characters import BLANK, code_points, folded
 from mastwatch.llm.corpus import whole_text
 from mastwatch.llm.tasks import LOT_BYTES, annotate
+from mastwatch.operators.keyed import top_per_key
 
 UNDETERMINED = "und"
 
@@ -45,19 +47,13 @@ def fit_languages(
     """Learn from the rows that have a ``lang`` and a ``text`` with letters.
 
     Per language, at most ``sample_documents`` rows are drawn by a hash of their text, and give equal shares of
-    ``sample_bytes`` as far as they can. Each task draws before the shuffle, so a dominant language costs no more.
+    ``sample_bytes`` as far as they can.
     The automata take a few hundred times their samples' memory, so all samples together keep to ``total_bytes``.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     middle = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARACTERS) / 2).cast("int"))
     excerpts = labelled.withColumn("text", F.substring("text", middle, _EXCERPT_CHARACTERS))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    drawn = excerpts.where(F.col("text").rlike(r"\p{L}")).withColumn("turn", turn)
-    texts = defaultdict(set)
-    for row in drawn.where(F.col("turn") <= sample_documents).take(_MOST_LANGUAGES * sample_documents + 1):
-        texts[row.lang].add(row.text)
-    if len(texts) > _MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {_MOST_LANGUAGES} values")
+    texts = _drawn(excerpts.where(F.col("text").rlike(r"\p{L}")), sample_documents)
     languages, budget = tuple(sorted(texts)), min(sample_bytes, total_bytes // max(len(texts), 1))
     samples = (_shared_out(_normalized(pa.array(sorted(texts[language]))), budget) for language in languages)
     return LanguageModel(languages, tuple(samples))
@@ -87,6 +83,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, whole_text(), identified, schema, 2 * LOT_BYTES)
 
 
+def _drawn(excerpts: DataFrame, count: int) -> dict[str, list[str]]:
+    """Each language's distinct texts with the least hashes. Only some twice as many are shuffled to find them."""
+    sizes = excerpts.groupBy("lang").agg(F.approx_count_distinct("text")).take(_MOST_LANGUAGES + 1)
+    if len(sizes) > _MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {_MOST_LANGUAGES} values")
+    texts = defaultdict(list)
+    if sizes:
+        draw = F.xxhash64("text") / 2.0**64 + 0.5
+        share = translate("lang", {language: 2 * count / max(size, 1) for language, size in sizes})
+        for row in top_per_key(excerpts.where(draw < share).distinct(), ["lang"], [draw], count, "turn").collect():
+            texts[row.lang].append(row.text)
+    return texts
+
+
 def _normalized(texts: pa.Array) -> list[bytes]:
     """Each text in lower-case UTF-8 with one blank for whatever is not a letter; empty if it has no letter."""
     points, offsets = code_points(texts)
