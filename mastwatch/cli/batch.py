@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from argparse import ArgumentTypeError, Namespace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from mastwatch.analytics.registry import operator_distribution
 from mastwatch.cli import arguments
 from mastwatch.cli.arguments import FEED_HELP, add_command
 from mastwatch.functions.times import HOUR
-from mastwatch.jobs import events, history, marts, towers, training
+from mastwatch.jobs import events, history, marts, retention, towers, training
 from mastwatch.jobs.repair import alert_archive, archive_alerts, repair_blind_alerts
 from mastwatch.jobs.weather import sample_weather
 from mastwatch.sources.csv_files import RegistryExport, read_tower_list
@@ -44,6 +44,10 @@ def register(commands: Any) -> None:
     arguments.add_weather(sample)
 
     compact = add_command(commands, "compact", _compact, event_table="folder of the event table")
+    expire = add_command(
+        commands, "expire-events", _expire, event_table="folder of the event table", summaries="its hourly summaries"
+    )
+    expire.add_argument("--before", required=True, type=_instant, help="the cutoff, in UTC unless it names a zone")
     add_command(commands, "merge-files", _merge_files, table="folder of a stored table")
     expired = add_command(commands, "list-expired", _list_expired, table="folder of a stored table")
     expired.add_argument("--keep-versions", type=int, default=100, help="how many versions must stay readable")
@@ -74,7 +78,7 @@ def register(commands: Any) -> None:
         parser.add_argument("--multiline", action="store_true", help="quoted text in the export may span lines")
     for parser in (compact, daily):
         parser.add_argument("--date", action="append", type=date.fromisoformat, help="only this date; repeatable")
-    for parser in (replay, backfill, daily, train):
+    for parser in (expire, replay, backfill, daily, train):
         arguments.add_rules(parser)
 
 
@@ -117,6 +121,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     events.compact_events(dated_table(spark, args.event_table), args.date)
 
 
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Fold the events received before a cutoff into hourly summaries per tower, and drop them from the table."""
+    table, summaries = dated_table(spark, args.event_table), retention.summary_table(spark, args.summaries)
+    retention.expire_events(table, summaries, args.before, arguments.rules(args))
+
+
 def _merge_files(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that a live job appends to, such as a serving table, into few large files."""
     table = open_table(spark, args.table)
@@ -163,6 +173,11 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     job(_readings(spark, args), args.model, arguments.rules(args))
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
 def _export(args: Namespace) -> RegistryExport:
     return RegistryExport(args.export, args.multiline)
 

@@ -1,4 +1,4 @@
-"""The life of an event table, played through on the archive: versions, new columns, compaction, replay."""
+"""The life of an event table, played through on the archive: versions, new columns, upkeep, replay."""
 
 from __future__ import annotations
 
@@ -14,10 +14,12 @@ from mastwatch.analytics.readings import valid_readings
 from mastwatch.functions.rules import Rules
 from mastwatch.functions.times import MINUTE, period_number, utc_date
 from mastwatch.jobs.events import admit_messages, compact_events, replay_dead_letters
+from mastwatch.jobs.retention import expire_events, hourly_history, summary_table
 from mastwatch.operators.columns import conformed, having, stacked
 from mastwatch.plans.replay import Replay
 from mastwatch.sources.archive import read_table
 from mastwatch.sources.tables import EVENT_DATE
+from mastwatch.sources.work_table import WorkTable
 
 # Where the archive is cut unless the caller names other times.
 COMMIT_TIMES = (datetime(2026, 2, 10, 18, tzinfo=timezone.utc), datetime(2026, 2, 11, tzinfo=timezone.utc))
@@ -79,6 +81,17 @@ def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, F.col(EVENT_DATE).eqNullSafe(F.col("date"))).drop("date")
 
 
+def event_table_retention(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = COMMIT_TIMES) -> DataFrame:
+    """Each tower's hours, after the events received before each cutoff were folded into summaries and freed."""
+    events = WorkTable.new(spark, EVENT_DATE)
+    summaries = summary_table(spark, Replay(spark, data_dir).path("summaries"))
+    events.append(_events(spark, data_dir).withColumn(EVENT_DATE, utc_date("event_time")))
+    for cutoff in cutoffs:
+        expire_events(events, summaries, cutoff)
+        events.free_expired()
+    return hourly_history(events, summaries)
+
+
 def dead_letter_replay(spark: SparkSession, data_dir: str, signal_floor: float = -140.0) -> DataFrame:
     """The event table after the dead letters were validated again under a lower signal floor."""
     run = Replay(spark, data_dir)

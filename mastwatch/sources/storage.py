@@ -172,8 +172,13 @@ class Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        files, location = _locate(self._spark, self._folder)
-        files.delete(location, True)
+        remove_own_folder(self._spark, self._folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself named and written in this run, and never any other."""
+    files, location = _locate(spark, folder)
+    files.delete(location, True)
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:

@@ -169,7 +169,7 @@ class Table:
         replaced |= {_partition_of(folder) for folder in added}
         self._commit(schema, lambda now: [*(old for old in now.folders if _partition_of(old) not in replaced), *added])
 
-    def rewrite(self, change: Change, partitions: Collection[Any] | None = None) -> None:
+    def rewrite(self, change: Change, partitions: Collection[Any] | None = None, batch: Batch | None = None) -> None:
         """Swap the rows, or those of some dates, for ``change`` of them. Rows appended meanwhile stay."""
         state = self.version()
         taken = set(self._folders(state, partitions))
@@ -185,7 +185,7 @@ class Table:
                     return _swapped([*state.folders, *(folder for new in since for folder in new)], taken, added)
             return _swapped(now.folders, taken, added)
 
-        self._commit(state.schema, swap, keep_schema=True)
+        self._commit(state.schema, swap, batch, keep_schema=True)
 
     def evolve(self, schema: StructType) -> None:
         """Add or widen columns without touching any stored file."""
