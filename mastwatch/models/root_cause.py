@@ -9,6 +9,8 @@ symptom with hazards of its own, since rain weakens the signal but slows nothing
 
 A storm or a rush hour also degrades a whole area. So the exposure to a regional failure counts only how much
 more degraded a tower's neighbours are than their own weather and load explain.
+
+Where the operations team has diagnosed some spells of trouble, ``diagnoses`` corrects the blame by their tickets.
 """
 
 from __future__ import annotations
@@ -22,8 +24,11 @@ from pyspark.sql import functions as F
 from mastwatch.analytics.inventory import current_towers
 from mastwatch.analytics.readings import flooding_towers, once_each, valid_readings
 from mastwatch.analytics.weather import WEATHER_MAX_AGE, with_observed_weather
-from mastwatch.functions.rules import RULES, Rules
+from mastwatch.functions.rules import NETWORK_ZONE, PEAK_HOURS, RULES, Rules
+from mastwatch.functions.times import hour_of_day
 from mastwatch.functions.towers import radio_score
+from mastwatch.models.diagnoses import corrected_blame, with_diagnoses
+from mastwatch.models.logistic import is_held_out
 from mastwatch.operators.columns import having
 from mastwatch.operators.keyed import lookup
 from mastwatch.sources.storage import stage
@@ -38,6 +43,8 @@ _WIND_LEVELS = (20, 30, 40, 60)
 _USER_LEVELS = (300, 500, 800, 1200)
 _DEGRADED_NEIGHBOUR_LEVELS = (0.2, 0.4, 0.6, 0.8)
 _LEVELS = 5
+# What a diagnosis may depend on, and how many values each has.
+_CLUES = dict.fromkeys(CAUSES, _LEVELS) | {"symptom": 8, "peak": 2}
 # In standard deviations.
 _BEYOND_CHANCE = 3
 
@@ -106,26 +113,43 @@ def _competing_hazards(levels: list[np.ndarray], readings: np.ndarray, struck: n
     return hazards
 
 
-def attribute_alerts(exposed: DataFrame, hazards: Hazards) -> DataFrame:
-    """The alerts among the readings, with each cause's share of the blame and the likeliest ``cause``."""
-    hazard = _hazard_columns(hazards, F.col("symptom"))
-    likeliest = F.greatest(*(F.struct(h.alias("hazard"), F.lit(c).alias("cause")) for c, h in hazard.items()))
-    return having(exposed, "alert_type").select(
+def attribute_alerts(exposed: DataFrame, hazards: Hazards, tickets: DataFrame | None = None) -> DataFrame:
+    """The alerts among the readings, with each cause's share of the blame and the likeliest ``cause``.
+
+    Fault ``tickets`` correct the shares. Those of the ``held_out`` towers are not used, so they can judge the result.
+    """
+    alerts, shares = having(exposed, "alert_type"), _as_shares(_hazard_columns(hazards, F.col("symptom")))
+    if tickets is not None:
+        peak = hour_of_day("event_time", NETWORK_ZONE).isin(*PEAK_HOURS).eqNullSafe(True)
+        alerts = stage(alerts.withColumn("peak", peak.cast("int")))
+        shares = _as_shares(corrected_blame(with_diagnoses(alerts, tickets.where(~is_held_out())), shares, _CLUES))
+    blamed = alerts.withColumns({f"{cause}_share": share for cause, share in shares.items()})
+    likeliest = F.greatest(*(F.struct(F.col(f"{c}_share").alias("share"), F.lit(c).alias("cause")) for c in CAUSES))
+    return blamed.select(
         "reading_id",
         "tower_id",
         "event_time",
         "alert_type",
         likeliest["cause"].alias("cause"),
-        *(F.try_divide(hazard[cause], sum(hazard.values())).alias(f"{cause}_share") for cause in CAUSES),
+        *(f"{cause}_share" for cause in CAUSES),
+        is_held_out(),
     )
 
 
 def root_causes(
-    readings: DataFrame, observations: DataFrame, inventory: DataFrame, rules: Rules = RULES
+    readings: DataFrame,
+    observations: DataFrame,
+    inventory: DataFrame,
+    tickets: DataFrame | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
-    """Learn the hazards from all readings and attribute every alert."""
+    """Learn the hazards from all readings, correct them by any fault tickets, and attribute every alert."""
     exposed = exposures(readings, observations, inventory, rules)
-    return attribute_alerts(exposed, fit_hazards(exposed, "symptom"))
+    return attribute_alerts(exposed, fit_hazards(exposed, "symptom"), tickets)
+
+
+def _as_shares(weights: dict[str, Column]) -> dict[str, Column]:
+    return {cause: F.try_divide(weight, sum(weights.values())) for cause, weight in weights.items()}
 
 
 def _hazard_columns(hazards: Hazards, symptom: Column | int) -> dict[str, Column]:

@@ -17,7 +17,7 @@ from mastwatch.models.logistic import quality
 from mastwatch.models.outliers import outlier_readings
 from mastwatch.models.root_cause import root_causes
 from mastwatch.plans.replay import Replay
-from mastwatch.sources.archive import read_table
+from mastwatch.sources.archive import has_table, read_table
 from mastwatch.streaming.scoring import start_fault_scoring
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,7 @@ def root_cause_model(spark: SparkSession, data_dir: str) -> DataFrame:
         _readings(spark, data_dir),
         read_table(spark, data_dir, "weather_observations"),
         read_table(spark, data_dir, "tower_inventory"),
+        read_table(spark, data_dir, "fault_tickets") if has_table(spark, data_dir, "fault_tickets") else None,
     )
 
 

@@ -115,4 +115,5 @@ ARCHIVE_TABLES = {
         cloud_cover=INT,
         fetched_at=TIMESTAMP,
     ),
+    "fault_tickets": record(ticket_id=BIGINT, tower_id=BIGINT, started_at=TIMESTAMP, ended_at=TIMESTAMP, cause=STRING),
 }

@@ -19,6 +19,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the archive holds a table."""
+    return storage.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An archived table under its declared schema."""
     path = table_path(data_dir, name)
@@ -29,7 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, options: StreamO
     """An archived table as a stream, read in place."""
     path = table_path(data_dir, name)
     # A stream would wait for a missing table to appear.
-    if not storage.exists(spark, path):
+    if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"no table at {path}")
     return _spread_text(FolderFeed(path, "parquet").stream(spark, ARCHIVE_TABLES[name], options), path)
 

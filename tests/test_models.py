@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.jobs.training import train_and_assess
 from mastwatch.models.attenuation import TERMS, signal_attenuation
+from mastwatch.models.diagnoses import with_diagnoses
 from mastwatch.models.early_warning import calm_windows
 from mastwatch.models.logistic import quality
 from mastwatch.models.outliers import UNUSUAL_SCORE, outlier_readings
@@ -204,3 +205,28 @@ def test_the_blame_for_every_alert_adds_up(spark, awkward_archive, small_floods)
     attributed = learning.root_cause_model(spark, awkward_archive)
     assert column(attributed, "reading_id") == [row["reading_id"] for row in alerts]
     assert all(sum(row[f"{cause}_share"] for cause in CAUSES) == pytest.approx(1) for row in records(attributed))
+
+
+def ticket(number, tower, start, end, cause):
+    return {"ticket_id": number, "tower_id": tower, "started_at": start, "ended_at": end, "cause": cause}
+
+
+def test_an_alert_takes_the_corrected_ticket_of_its_spell(spark):
+    alerts = frame(spark, "tower_readings", [reading(None), *(reading(at(minute)) for minute in (-1, 0, 9, 11, 30))])
+    spells = [(at(), at(10), "weather"), (at(), at(10), "local"), (at(20), None, "regional")]
+    tickets = frame(spark, "fault_tickets", [ticket(number, 1, *spell) for number, spell in enumerate(spells)])
+    found = tuples(with_diagnoses(alerts, tickets), "event_time", "diagnosis")
+    assert [diagnosis for _, diagnosis in found] == [None, None, "local", "local", None, None]
+
+
+def test_tickets_teach_what_the_readings_do_not_show_but_floods_and_held_out_towers_do_not(spark):
+    symptoms = {"congestion": {"latency_ms": 300.0}, "local": {"call_drop_rate": 0.2}}
+    truth = {tower: "congestion" if tower % 2 else "local" for tower in range(100)}
+    readings = [reading(tower_id=tower, area=tower, **symptoms[cause]) for tower, cause in truth.items()]
+    readings += [reading(at(0, second), area=1, latency_ms=300.0) for second in range(500)]
+    filed = {tower: "weather" if tower % 5 == 0 or tower == 1 else cause for tower, cause in truth.items()}
+    tickets = [ticket(tower, tower, at(), at(10), cause) for tower, cause in filed.items()]
+    tables = {"tower_readings": readings, "weather_observations": [], "tower_inventory": [], "fault_tickets": tickets}
+    rows = records(root_causes(*(frame(spark, *table) for table in tables.items())))
+    assert len(rows) == 600 and all(row["cause"] == truth[row["tower_id"]] for row in rows)
+    assert max(row["weather_share"] for row in rows) < 0.1
