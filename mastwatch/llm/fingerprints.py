@@ -1,7 +1,8 @@
 """Document fingerprints that tell how two versions differ: invertible Bloom lookup tables of paragraphs.
 
-A paragraph is a line that is not blank, without the spaces around it. Its 64-bit digest is added to one cell
-in each of three rows, and a cell holds a count, the XOR of its digests and the XOR of their checksums.
+A paragraph is a line that is not blank, without the spaces around it. A long line counts as several, or two
+versions of a text without line breaks would be either equal or unrelated. A paragraph's 64-bit digest is added to
+one cell in each of three rows, and a cell holds a count, the XOR of its digests and the XOR of their checksums.
 Subtracting two tables cancels the shared paragraphs. A cell that is left with one digest reveals it; taking
 that out of its other cells frees more, until the table is empty (Goodrich and Mitzenmacher, 2011). If peeling
 gets stuck, the versions differ by too much for the table, and it is tried again with a larger one.
@@ -22,6 +23,11 @@ ROWS = 3
 # Cells per row of a fingerprint. Its 24 cells mostly recover ten differing paragraphs, in texts of any length.
 WIDTH = 8
 
+# Java patterns for one paragraph. The first takes a line however long. The second stops at the first sentence end
+# from its 100th character on, and at the 300th at the latest, so that after an edit the cuts soon fall as before.
+WHOLE_LINES = r"[^\x20\t\r\n][^\n]*+"
+SHORT_PARAGRAPHS = r"[^\x20\t\r\n](?:[^\n]{98,298}?(?:[.!?](?=\x20)|[。！？])|[^\n]{0,299}+)"
+
 _GROWTH = 4
 _RETRIES = 16
 # A table that is large enough peels in O(log log n) passes. One that needs more counts as too small.
@@ -30,16 +36,15 @@ _PEELING_PASSES = 24
 _CELL_FIELDS = ("place", "count", "digests", "checks")
 
 
-def paragraph_digests(text: Column | str) -> Column:
+def paragraph_digests(text: Column | str, paragraph: str = SHORT_PARAGRAPHS) -> Column:
     """The distinct digests of a text's paragraphs; none for null. A digest is the paragraph's ``xxhash64``."""
-    lines = F.split(F.coalesce(as_column(text), F.lit("")), "\n")
-    paragraphs = F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r"))), "")
-    return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
+    paragraphs = F.regexp_extract_all(F.coalesce(as_column(text), F.lit("")), F.lit(paragraph), 0)
+    return F.array_distinct(F.transform(paragraphs, lambda one: F.xxhash64(F.btrim(one, F.lit(" \t\r")))))
 
 
-def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
+def fingerprint(text: Column | str, width: int = WIDTH, paragraph: str = SHORT_PARAGRAPHS) -> Column:
     """The occupied cells of a text's table in hexadecimal. It is empty for a null, empty or blank text."""
-    table = _summed(_entries(paragraph_digests(text), 1, F.lit(width)))
+    table = _summed(_entries(paragraph_digests(text, paragraph), 1, F.lit(width)))
     cells = F.transform(table, lambda cell: F.concat_ws(":", *(F.hex(cell[field]) for field in _CELL_FIELDS)))
     return F.array_join(cells, ",")
 
@@ -47,31 +52,32 @@ def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
 def fingerprint_difference(old: Column | str, new: Column | str, width: int = WIDTH) -> Column:
     """(complete, removed, added, cells) from two fingerprints alone: the digests that only one version has.
 
-    Unless ``complete``, the lists hold only a part of the difference.
+    Both must have been made with the same settings. Unless ``complete``, the lists hold only a part of the difference.
     """
     return _peeled(F.concat(_parsed(old, 1), _parsed(new, -1)), F.lit(width))
 
 
-def compare_versions(rows: DataFrame, *others: str, width: int = WIDTH) -> DataFrame:
+def compare_versions(rows: DataFrame, *others: str, width: int = WIDTH, paragraph: str = SHORT_PARAGRAPHS) -> DataFrame:
     """Compare each row's ``text`` with other versions of it, each in a column ``<other>_text``.
 
     Adds or replaces ``fingerprint``, ``<other>_fingerprint``, ``<other>_difference`` (complete, removed, added,
     and the ``cells`` of the table that sufficed) and ``near_<other>``: the shared paragraphs as a fraction of
-    all, 1 if neither text has any. A null text counts as empty; the order and repeats of paragraphs do not
+    all, 1 if neither text has any. A null text counts as empty; the order and repeats of lines do not
     matter. Each row is compared by itself, so repeated rows and other columns pass through.
     """
-    rows = rows.withColumn("fingerprint", fingerprint("text", width))
+    rows = rows.withColumn("fingerprint", fingerprint("text", width, paragraph))
     for other in others:
-        rows = _compared(rows, other, width)
+        rows = _compared(rows, other, width, paragraph)
     return rows
 
 
-def _compared(rows: DataFrame, other: str, width: int) -> DataFrame:
+def _compared(rows: DataFrame, other: str, width: int, paragraph: str) -> DataFrame:
     text, stamp, difference = f"{other}_text", f"{other}_fingerprint", f"{other}_difference"
-    stamped = rows.withColumn(stamp, fingerprint(text, width))
+    stamped = rows.withColumn(stamp, fingerprint(text, width, paragraph))
 
     def retried(outcome: Column, larger: Column) -> Column:
-        old, new = _entries(paragraph_digests("text"), 1, larger), _entries(paragraph_digests(text), -1, larger)
+        old = _entries(paragraph_digests("text", paragraph), 1, larger)
+        new = _entries(paragraph_digests(text, paragraph), -1, larger)
         return F.when(outcome["complete"], outcome).otherwise(_peeled(F.concat(old, new), larger))
 
     widths = F.array(*(F.lit(width * _GROWTH**retry).cast("bigint") for retry in range(1, _RETRIES + 1)))

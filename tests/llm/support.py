@@ -115,3 +115,16 @@ def repeats_by_counting(texts, window):
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks)]
         results.append((spans, bytes(byte for byte, mark in zip(content, marks) if not mark)))
     return results
+
+
+def short_paragraphs(text):
+    """A text's distinct lines, cut at the first sentence end from the 100th character on, or else at the 300th."""
+    found = set()
+    for line in text.split("\n"):
+        while line := line.strip(" \t\r"):
+            sizes = range(100, min(len(line), 300) + 1)
+            ends = (at for at in sizes if line[at - 1] in "。！？" or line[at - 1 : at + 1] in (". ", "! ", "? "))
+            cut = next(ends, 300)
+            found.add(line[:cut].rstrip(" \t\r"))
+            line = line[cut:]
+    return found

@@ -6,13 +6,17 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from mastwatch.llm.fingerprints import ROWS, WIDTH, compare_versions, fingerprint, fingerprint_difference
-from tests.llm.support import ODD_TEXTS, by_id, clashing_columns_survive, with_clashing_columns
+from mastwatch.llm.fingerprints import ROWS, WHOLE_LINES, WIDTH, compare_versions, fingerprint, fingerprint_difference
+from tests.llm.support import ODD_TEXTS, by_id, clashing_columns_survive, short_paragraphs, with_clashing_columns
 from tests.support import records
 
 
-def digests(text):
-    paragraphs = {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
+def whole_lines(text):
+    return {line.strip(" \t\r") for line in text.split("\n")} - {""}
+
+
+def digests(text, split=short_paragraphs):
+    paragraphs = split(text or "")
     return {int.from_bytes(xxhash.xxh64_digest(one.encode(), seed=42), "big", signed=True) for one in paragraphs}
 
 
@@ -20,17 +24,29 @@ def lines(numbers):
     return "\n".join(f"paragraph {number}" for number in numbers)
 
 
+def prose(seed, sentences):
+    """One long line, made up for the test."""
+    chance = random.Random(seed)
+    vocabulary = ["mast", "régime", "塔", "🗼", "3.5", "x" * 40]
+    words = (chance.choices(vocabulary, k=chance.randrange(1, 25)) for _ in range(sentences))
+    return "".join(" ".join(some) + chance.choice([". ", "!  ", "? ", "。"]) for some in words)
+
+
 def versions(spark, pairs):
     rows = [(doc_id, *pair) for doc_id, pair in enumerate(pairs)]
     return spark.createDataFrame(rows, "doc_id bigint, text string, new_text string")
 
 
-def test_differences_and_likeness_equal_those_of_the_sets(spark):
+@pytest.mark.parametrize(("split", "choice"), [(short_paragraphs, {}), (whole_lines, {"paragraph": WHOLE_LINES})])
+def test_differences_and_likeness_equal_those_of_the_sets(spark, split, choice):
     chance = random.Random(0)
     drawn = [[lines(chance.sample(range(60), chance.randrange(60))) for _ in "ab"] for _ in range(150)]
     pairs = [*zip(ODD_TEXTS, ODD_TEXTS[1:]), *drawn, (lines(range(20_000)), lines(range(5_000, 22_000)))]
-    for (old, new), row in zip(pairs, records(compare_versions(versions(spark, pairs), "new").orderBy("doc_id"))):
-        before, after, difference = digests(old), digests(new), row["new_difference"]
+    pairs += [(prose(seed, 60), prose(seed, 40) + prose(seed + 1, 20)) for seed in range(20)]
+    pairs += [("🗼" * size + ". b. c", "a" * size + "。b") for size in (98, 99, 100, 298, 299, 300, 601)]
+    compared = compare_versions(versions(spark, pairs), "new", **choice)
+    for (old, new), row in zip(pairs, records(compared.orderBy("doc_id")), strict=True):
+        before, after, difference = digests(old, split), digests(new, split), row["new_difference"]
         assert difference["complete"]
         assert (difference["removed"], difference["added"]) == (sorted(before - after), sorted(after - before))
         assert row["near_new"] == pytest.approx(len(before & after) / len(before | after) if before | after else 1)
@@ -46,6 +62,13 @@ def test_fingerprints_alone_recover_a_small_edit_and_a_large_one_is_retried(spar
     assert cells[0] == ROWS * WIDTH and 400 < cells[1] < 4000
 
 
+def test_a_small_edit_of_a_text_without_line_breaks_is_a_small_difference(spark):
+    text = prose(0, 500)
+    edits = ["Two words " + text, text[:5000] + text[5020:], text + "The end."]
+    for row in records(compare_versions(versions(spark, [(text, edit) for edit in edits]), "new")):
+        assert 0.95 < row["near_new"] < 1 and row["new_difference"]["cells"] == ROWS * WIDTH
+
+
 def test_order_repeats_and_blank_lines_do_not_change_a_fingerprint(spark):
     (row,) = compare_versions(versions(spark, [("a\nb\nc", " c\r\n\nb\na\nb\n")]), "new").collect()
     assert row.fingerprint == row.new_fingerprint != "" and row.near_new == 1
