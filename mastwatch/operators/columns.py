@@ -33,6 +33,16 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, read and computed once however many branches of one plan use them.
+
+    A stream cannot be cached, but Spark reuses a shuffle that is alike in all branches. So each row crosses one
+    as a single value, into which no branch can push its own filters and columns. Rows should be slim and differ
+    from one another, since their hash spreads them.
+    """
+    return rows.select(F.array(F.struct("*")).alias("row")).repartition("row").select(F.inline("row"))
+
+
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; those that the rows lack are null."""
     present = set(rows.columns)

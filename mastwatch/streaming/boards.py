@@ -20,7 +20,7 @@ from mastwatch.analytics.weather import latest_observations
 from mastwatch.functions.rules import RULES, Rules
 from mastwatch.functions.times import MINUTE, period_start, shifted
 from mastwatch.functions.values import sum_or_zero
-from mastwatch.operators.columns import having, stacked, values_of
+from mastwatch.operators.columns import having, shared, stacked, values_of
 from mastwatch.operators.keyed import latest_per_key
 from mastwatch.schemas import MEASURES
 from mastwatch.sources.progress import Batch, StreamOptions
@@ -84,12 +84,21 @@ def start_feed_throughput(
     A minute closes once it is ``lateness`` past, and messages that come later are counted as late. With None,
     no minute closes.
     """
-    decoded = decode_messages(messages).withColumn("minute_start", period_start("received_at", MINUTE))
-    if lateness is not None:
-        decoded = paced(decoded, "minute_start", F.col("minute_start"), lateness + MINUTE, options)
-    volume = decoded.select(
-        "minute_start", "malformed", rules.is_valid().alias("valid"), F.octet_length("payload").alias("bytes")
+    minute = F.col("minute_start")
+    decoded = shared(
+        decode_messages(messages).select(
+            "message_id",
+            "tower_id",
+            "malformed",
+            period_start("received_at", MINUTE).alias("minute_start"),
+            rules.is_valid().alias("valid"),
+            F.octet_length("payload").alias("bytes"),
+        )
     )
+    arrivals = decoded.select(minute, minute.alias("pace"), shifted(minute, MINUTE).alias("closes"))
+    if lateness is not None:
+        decoded = paced(decoded, "minute_start", minute, lateness + MINUTE, options)
+    volume = decoded.select("minute_start", "malformed", "valid", "bytes")
     # A stream cannot count distinct values, but it can count each sender's first message of a minute.
     senders = having(decoded, "tower_id").select("minute_start", "tower_id").dropDuplicates()
     minutes = (
@@ -105,8 +114,6 @@ def start_feed_throughput(
         .withColumn("messages_per_second", F.col("messages") / MINUTE.total_seconds())
     )
     board.create(minutes.schema)
-    minute = period_start("received_at", MINUTE)
-    arrivals = messages.select(minute, minute, shifted(minute, MINUTE)).toDF("minute_start", "pace", "closes")
     return start_counting_late(minutes, arrivals, lateness, options, board.upsert, "update")
 
 

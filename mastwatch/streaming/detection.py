@@ -15,7 +15,7 @@ from mastwatch.analytics.outages import LIVE_LATENESS, outage_figures, tower_tot
 from mastwatch.analytics.readings import alerting_readings, valid_readings
 from mastwatch.functions.rules import OUTAGE_ALERT_TYPE, RULES, Rules
 from mastwatch.functions.times import shifted
-from mastwatch.operators.columns import conformed, stacked
+from mastwatch.operators.columns import conformed, shared, stacked
 from mastwatch.sources.progress import Batch, StreamOptions
 from mastwatch.sources.tables import Table
 from mastwatch.streaming.clock import CLOCK, clock_arrivals, interval_text, start_counting_late, with_clock
@@ -24,6 +24,7 @@ from mastwatch.streaming.runner import start
 TOWER, REGIONAL = ALERT_LEVELS = ("TOWER", "REGIONAL")
 
 _WINDOW = ("area", "operator", "window_start")
+_TIMING = ("message_id", "received_at", "event_time")
 
 
 def tower_alerts(events: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -33,15 +34,16 @@ def tower_alerts(events: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 
 def regional_outages(
-    events: DataFrame, lateness: timedelta | None, options: StreamOptions, rules: Rules = RULES
+    windowed: DataFrame, lateness: timedelta | None, options: StreamOptions, rules: Rules = RULES
 ) -> DataFrame:
     """One alert record per area, operator and closed window in which enough towers were degraded.
 
-    A stream cannot count distinct values, so it is grouped twice: the state holds one row per tower of
-    an open window, and those rows are counted when the window closes.
+    It takes valid events with their ``event_time`` and ``window_start``. A stream cannot count distinct values,
+    so it is grouped twice: the state holds one row per tower of an open window, and those rows are counted when
+    the window closes.
     """
     outages = (
-        with_clock(_windowed(events, rules), rules.is_degraded(), lateness, options, rules)
+        with_clock(windowed, rules.is_degraded(), lateness, options, rules)
         .groupBy(F.window(CLOCK, interval_text(rules.window)), *_WINDOW, "tower_id")
         .agg(*tower_totals())
         .groupBy("window", *_WINDOW)
@@ -71,13 +73,25 @@ def start_detection(
         raise ValueError(f"levels must be taken from {ALERT_LEVELS}, not {levels!r}")
     if REGIONAL not in levels:
         return start(tower_alerts(events, rules), options, publish)
-    records = regional_outages(events, lateness, options, rules)
+    windowed = _windowed(events, rules)
+    if lateness is not None:
+        windowed = shared(_slimmed(windowed, rules))
+    elif TOWER in levels:
+        windowed = shared(_slimmed(windowed.where(rules.is_alerting()), rules))
+    records = regional_outages(windowed, lateness, options, rules)
     if TOWER in levels:
-        records = stacked(records, tower_alerts(events, rules))
+        records = stacked(records, tower_alerts(windowed.drop("window_start"), rules))
     closes = F.when(rules.is_degraded(), shifted("window_start", rules.window))
-    arrivals = clock_arrivals(_windowed(events, rules), _WINDOW, closes, rules)
+    arrivals = clock_arrivals(windowed, _WINDOW, closes, rules)
     return start_counting_late(records, arrivals, lateness, options, publish, late_counts=late_counts)
 
 
 def _windowed(events: DataFrame, rules: Rules) -> DataFrame:
     return valid_readings(with_event_time(events), rules=rules).withColumn("window_start", rules.window_start())
+
+
+def _slimmed(windowed: DataFrame, rules: Rules) -> DataFrame:
+    """What detection needs of each event. A healthy one only moves the watermark, and keeps just its times."""
+    details = [name for name in windowed.columns if name in schemas.ALERT.names and name not in _TIMING]
+    if_alerting = F.when(rules.is_alerting(), F.struct(*details))
+    return windowed.select(*_TIMING, if_alerting.alias("details")).select(*_TIMING, "details.*")

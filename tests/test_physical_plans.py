@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the reports scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,11 @@ from mastwatch.analytics.inventory import readings_with_inventory
 from mastwatch.analytics.messages import valid_events
 from mastwatch.plans.catalog import all_plans
 from mastwatch.sources.archive import read_table
-from mastwatch.streaming.detection import tower_alerts
-from tests.support import settings
+from mastwatch.sources.feeds import FolderFeed
+from mastwatch.sources.tables import KeyedTable
+from mastwatch.streaming.boards import start_feed_throughput
+from mastwatch.streaming.detection import start_detection, tower_alerts
+from tests.support import at, message, settings
 
 ORDERED_REPORTS = [
     "alert_rate_by_weather",
@@ -51,6 +55,25 @@ def test_a_payload_is_parsed_once_however_many_rules_use_it(spark, sample_archiv
     assert explain(alerts).count("from_json(StructField") == 1
 
 
+def detection(inbox, lateness):
+    events = valid_events(inbox.stream("tower_messages"))
+    return start_detection(events, FolderFeed(inbox.path("alerts")).publish, inbox.options, lateness=lateness)
+
+
+def throughput(inbox, lateness):
+    board = KeyedTable(inbox.spark, inbox.path("board"), ["minute_start"])
+    return start_feed_throughput(inbox.stream("tower_messages"), board, inbox.options, lateness)
+
+
+@pytest.mark.parametrize("lateness", [None, timedelta(seconds=10)])
+@pytest.mark.parametrize("start_job", [detection, throughput])
+def test_a_job_with_several_branches_reads_each_message_once(inbox, start_job, lateness):
+    inbox.deliver("tower_messages", [message(at(n), tower_id=n, signal_strength=-80.0 - n) for n in range(20)])
+    job = start_job(inbox, lateness)
+    job.awaitTermination()
+    assert sum(progress.numInputRows for progress in job.recentProgress) == 20
+
+
 def test_without_hot_keys_an_as_of_join_reads_each_table_once(spark, sample_archive, explain):
     assert explain(all_plans()["alert_rate_by_weather"](spark, sample_archive)).count("ReadSchema") == 2
 
