@@ -18,7 +18,7 @@ from mastwatch.functions.values import sum_or_zero
 from mastwatch.jobs.dashboard import read_panel
 from mastwatch.jobs.repair import alert_archive, archive_alerts, repair_blind_alerts
 from mastwatch.operators.columns import stacked
-from mastwatch.plans.replay import Replay
+from mastwatch.plans.replay import Replay, files_per_batch
 from mastwatch.sources.archive import read_table, table_path
 from mastwatch.sources.external import CREATED_ON, ENRICHED_TABLE, REALTIME_TABLE, serving_table
 from mastwatch.sources.feeds import FolderFeed, open_feed
@@ -40,7 +40,7 @@ _ANY_CLOCK = timedelta(days=10_000 * 366)
 
 def quality_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its route and fields, read back from the valid-event and dead-letter feeds."""
-    run = Replay(spark, data_dir)
+    run = _in_batches(spark, data_dir)
     valid, dead = run.feed("valid_events"), run.feed("dead_letters")
     start_validation(run.stream("tower_messages"), valid, dead, run.options()).awaitTermination()
     passed = valid.read(spark, schemas.VALID_EVENT).withColumn("route", F.lit("valid"))
@@ -50,13 +50,13 @@ def quality_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tower_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tower alerts that detection publishes."""
-    alerts = _detect(Replay(spark, data_dir), TOWER).read(spark, schemas.ALERT)
+    alerts = _detect(_in_batches(spark, data_dir), TOWER).read(spark, schemas.ALERT)
     return alerts.select("message_id", *schemas.TOWER_ALERT.names)
 
 
 def regional_outages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional outages that detection publishes as their windows close."""
-    return _detect(Replay(spark, data_dir), REGIONAL).read(spark, schemas.OUTAGE_ALERT)
+    return _detect(_in_batches(spark, data_dir), REGIONAL).read(spark, schemas.OUTAGE_ALERT)
 
 
 def regional_outages_live(
@@ -103,7 +103,7 @@ def regional_outages_live(
 
 def alert_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole alert feed: tower alerts and regional outages under one schema."""
-    alerts = _detect(Replay(spark, data_dir), TOWER, REGIONAL).read(spark, schemas.ALERT)
+    alerts = _detect(_in_batches(spark, data_dir), TOWER, REGIONAL).read(spark, schemas.ALERT)
     return alerts.drop(*schemas.ENVELOPE.names)
 
 
@@ -111,13 +111,13 @@ def weather_enrichment_stream(
     spark: SparkSession, data_dir: str, weather: WeatherSource | None = None
 ) -> DataFrame:
     """Every located tower alert with its weather, by default from the archived answers, and a conclusion."""
-    enriched = _enrich(Replay(spark, data_dir), weather).read(spark, schemas.ENRICHED_ALERT)
+    enriched = _enrich(_in_batches(spark, data_dir), weather).read(spark, schemas.ENRICHED_ALERT)
     return enriched.select("message_id", *schemas.TOWER_ALERT.names, "weather.*", "conclusion")
 
 
 def event_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after all valid events have landed in it."""
-    run = Replay(spark, data_dir)
+    run = _in_batches(spark, data_dir)
     table = run.dated_table("event_table")
     events = valid_events(run.stream("tower_messages"))
     start_landing(events, table, run.table("quarantine"), run.options()).awaitTermination()
@@ -126,7 +126,7 @@ def event_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realtime_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's table of live alerts, filled from the mixed alert feed."""
-    run = Replay(spark, data_dir)
+    run = _in_batches(spark, data_dir)
     table, options = serving_table(spark, run.folder, REALTIME_TABLE), run.options("serving")
     alerts = _detect(run, TOWER, REGIONAL).stream(spark, schemas.ALERT, options)
     start_realtime_table(alerts, table, options).awaitTermination()
@@ -135,7 +135,7 @@ def realtime_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_alert_serving_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's table of live alerts, filled straight from the raw feed. The delay is logged."""
-    run = Replay(spark, data_dir)
+    run = _in_batches(spark, data_dir)
     table = serving_table(spark, run.folder, REALTIME_TABLE)
     job = DirectServing(run.stream("tower_messages"), table, run.feed("dead_letters"), run.options(), lateness=None)
     job.run(end_of_input=True)
@@ -144,7 +144,7 @@ def direct_alert_serving_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def enriched_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's table of weather-enriched alerts, without the rows that were set aside."""
-    run = Replay(spark, data_dir)
+    run = _in_batches(spark, data_dir)
     table, options = serving_table(spark, run.folder, ENRICHED_TABLE), run.options("serving")
     enriched = _enrich(run).stream(spark, schemas.ENRICHED_ALERT, options)
     start_enriched_table(enriched, table, run.table("quarantine"), options).awaitTermination()
@@ -153,7 +153,7 @@ def enriched_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_alerts_repair(spark: SparkSession, data_dir: str, within: timedelta = HOUR) -> DataFrame:
     """The stored enriched alerts, after those without weather got the nearest answer from up to an hour away."""
-    run = Replay(spark, data_dir)
+    run = _in_batches(spark, data_dir)
     archive = alert_archive(spark, run.path("alert_archive"))
     archive_alerts(_enrich(run).read(spark, schemas.ENRICHED_ALERT), archive)
     repair_blind_alerts(archive, read_table(spark, data_dir, "weather_responses"), within)
@@ -163,7 +163,7 @@ def enriched_alerts_repair(spark: SparkSession, data_dir: str, within: timedelta
 
 def serving_alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's map as it follows from the two serving tables once the feed has passed through."""
-    run = Replay(spark, data_dir)
+    run = _in_batches(spark, data_dir)
     outputs = replace(LiveOutputs.under(spark, run.path("outputs")), alerts=_detect(run, TOWER))
     raw = open_feed(table_path(data_dir, "tower_messages"))
     chain = LiveChain(spark, raw, _recorded_weather(run), outputs, run.options())
@@ -173,7 +173,7 @@ def serving_alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_chain_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop all stages halfway through the feed, start them again, and count each output."""
-    run = Replay(spark, data_dir)
+    run = _in_batches(spark, data_dir)
     messages = read_table(spark, data_dir, "tower_messages")
     arrival = F.unix_micros("received_at")
     before_stop = arrival < F.lit(messages.agg(F.avg(arrival)).first()[0])
@@ -187,6 +187,10 @@ def live_chain_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.row_counts()
 
 
+def _in_batches(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay(spark, data_dir, files_per_batch(spark, data_dir, "tower_messages"))
+
+
 def _detect(run: Replay, *levels: str) -> FolderFeed:
     alerts, options = run.feed("alerts"), run.options("detection")
     events = valid_events(run.stream("tower_messages"))

@@ -5,19 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.sources.archive import read_table, stream_table
+from mastwatch.sources.archive import has_table, read_table, stream_table, table_path
 from mastwatch.sources.feeds import FolderFeed
 from mastwatch.sources.progress import StreamOptions
-from mastwatch.sources.storage import make_folder, move_into_place, subfolders, work_folder
+from mastwatch.sources.storage import make_folder, move_into_place, size_in_bytes, subfolders, work_folder
 from mastwatch.sources.tables import Table, dated_table
 
+BATCH_BYTES_SETTING = "spark.mastwatch.replayBatchBytes"
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
+
+def files_per_batch(spark: SparkSession, data_dir: str, table: str) -> int | None:
+    """How many of an archived table's files make a micro-batch that can be cached; None if all of them do."""
+    cores = spark.sparkContext.defaultParallelism
+    budget = int(spark.conf.get(BATCH_BYTES_SETTING, None) or _BATCH_BYTES_PER_CORE * cores)
+    size = size_in_bytes(spark, table_path(data_dir, table)) if has_table(spark, data_dir, table) else 0
+    if size <= budget:
+        return None
+    return max(1, len(read_table(spark, data_dir, table).inputFiles()) * budget // size)
+
 
 class Replay:
-    """The inputs of one run, and a new folder in the shared work area for its outputs and progress."""
+    """The inputs of one run, and a new folder in the shared work area for its outputs and progress.
+
+    A ``batch_limit`` is for jobs whose result does not depend on the order of the archive's files.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self.batch_limit = batch_limit
         self.folder = work_folder(spark, "replay")
 
     def path(self, name: str) -> str:
@@ -38,7 +55,7 @@ class Replay:
 
     def options(self, stage: str = "job") -> StreamOptions:
         """Settings for a streaming job that works through its input and stops."""
-        return StreamOptions(self.path("progress")).stage(stage)
+        return StreamOptions(self.path("progress"), batch_limit=self.batch_limit).stage(stage)
 
     def stream(self, table: str) -> DataFrame:
         """An archived table as a stream."""

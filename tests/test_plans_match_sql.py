@@ -1,12 +1,16 @@
 """Every plan that has an SQL statement returns exactly the statement's rows."""
 
 import random
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from mastwatch.plans.catalog import all_plans
+from mastwatch.plans.replay import BATCH_BYTES_SETTING, files_per_batch
 from mastwatch.plans.sql import stated_plans, statement
-from tests.support import assert_same_table, run_statement, tower, write_archive
+from mastwatch.schemas import ARCHIVE_TABLES
+from tests.support import assert_same_table, run_statement, settings, tower, write_archive
 
 # These return rows even when there is no data.
 FIXED_ROWS = [
@@ -35,6 +39,19 @@ def crowded_town(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("town"), tower_inventory=towers)
 
 
+@pytest.fixture(scope="module")
+def feed_in_three_files(tmp_path_factory, sample_archive):
+    """Every file has messages from the whole span of time."""
+    folder = tmp_path_factory.mktemp("interleaved")
+    for name in set(ARCHIVE_TABLES) - {"tower_messages"}:
+        shutil.copy(f"{sample_archive}/{name}.parquet", folder)
+    messages, parts = pq.read_table(f"{sample_archive}/tower_messages.parquet"), folder / "tower_messages.parquet"
+    parts.mkdir()
+    for part in range(3):
+        pq.write_table(messages.take(list(range(part, len(messages), 3))), parts / f"{part}.parquet")
+    return str(folder)
+
+
 def check(spark, name, data_dir):
     expected = run_statement(data_dir, statement(name))
     assert expected.num_rows > 0
@@ -59,3 +76,11 @@ def test_on_empty_tables(spark, empty_archive, name):
 @pytest.mark.parametrize("name", ["coverage_islands", "hops_to_lte", "lte_coverage_gaps", "upgrade_site_selection"])
 def test_in_a_crowded_town(spark, crowded_town, name):
     check(spark, name, crowded_town)
+
+
+@pytest.mark.parametrize("name", ["alert_feed_stream", "direct_alert_serving_stream", "enriched_alerts_table"])
+def test_with_a_feed_too_large_for_one_batch(spark, feed_in_three_files, name):
+    assert files_per_batch(spark, feed_in_three_files, "tower_messages") is None
+    with settings(spark, {BATCH_BYTES_SETTING: "1000"}):
+        assert files_per_batch(spark, feed_in_three_files, "tower_messages") == 1
+        check(spark, name, feed_in_three_files)
