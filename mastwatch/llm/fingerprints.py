@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions.values import as_column
+from mastwatch.llm.corpus import spare_name
 from mastwatch.llm.spans import let
 
 ROWS = 3
@@ -44,9 +45,7 @@ def paragraph_digests(text: Column | str, paragraph: str = SHORT_PARAGRAPHS) ->
 
 def fingerprint(text: Column | str, width: int = WIDTH, paragraph: str = SHORT_PARAGRAPHS) -> Column:
     """The occupied cells of a text's table in hexadecimal. It is empty for a null, empty or blank text."""
-    table = _summed(_entries(paragraph_digests(text, paragraph), 1, F.lit(width)))
-    cells = F.transform(table, lambda cell: F.concat_ws(":", *(F.hex(cell[field]) for field in _CELL_FIELDS)))
-    return F.array_join(cells, ",")
+    return _printed(paragraph_digests(text, paragraph), width)
 
 
 def fingerprint_difference(old: Column | str, new: Column | str, width: int = WIDTH) -> Column:
@@ -65,29 +64,33 @@ def compare_versions(rows: DataFrame, *others: str, width: int = WIDTH, paragrap
     all, 1 if neither text has any. A null text counts as empty; the order and repeats of lines do not
     matter. Each row is compared by itself, so repeated rows and other columns pass through.
     """
-    rows = rows.withColumn("fingerprint", fingerprint("text", width, paragraph))
+    # The digests are kept as columns meanwhile, so that a text is split once however often its table is retried.
+    own, theirs = (spare_name(rows) + side for side in ("own", "theirs"))
+    rows = rows.withColumn(own, paragraph_digests("text", paragraph))
+    rows = rows.withColumn("fingerprint", _printed(F.col(own), width))
     for other in others:
-        rows = _compared(rows, other, width, paragraph)
-    return rows
+        digested = rows.withColumn(theirs, paragraph_digests(f"{other}_text", paragraph))
+        rows = _compared(digested, other, F.col(own), F.col(theirs), width)
+    return rows.drop(own, theirs)
 
 
-def _compared(rows: DataFrame, other: str, width: int, paragraph: str) -> DataFrame:
-    text, stamp, difference = f"{other}_text", f"{other}_fingerprint", f"{other}_difference"
-    stamped = rows.withColumn(stamp, fingerprint(text, width, paragraph))
+def _compared(rows: DataFrame, other: str, old: Column, new: Column, width: int) -> DataFrame:
+    stamp, difference = f"{other}_fingerprint", f"{other}_difference"
 
     def retried(outcome: Column, larger: Column) -> Column:
-        old = _entries(paragraph_digests("text", paragraph), 1, larger)
-        new = _entries(paragraph_digests(text, paragraph), -1, larger)
-        return F.when(outcome["complete"], outcome).otherwise(_peeled(F.concat(old, new), larger))
+        # Each differing paragraph needs a cell, and there are at least as many as the counts differ by.
+        hopeless = larger * ROWS < F.abs(F.size(old) - F.size(new))
+        entries = F.concat(_entries(old, 1, larger), _entries(new, -1, larger))
+        return F.when(outcome["complete"] | hopeless, outcome).otherwise(_peeled(entries, larger))
 
-    widths = F.array(*(F.lit(width * _GROWTH**retry).cast("bigint") for retry in range(1, _RETRIES + 1)))
+    widths = F.array(*(_long(width * _GROWTH**retry) for retry in range(1, _RETRIES + 1)))
     first_try = fingerprint_difference("fingerprint", stamp, width)
+    stamped = rows.withColumn(stamp, _printed(new, width))
     compared = stamped.withColumn(difference, F.aggregate(widths, first_try, retried))
 
-    own = F.aggregate(_parsed("fingerprint", 1)["count"], _long(0), lambda total, count: total + count) / ROWS
     removed, added = (F.size(F.col(difference)[side]) for side in ("removed", "added"))
-    likeness = let(own, lambda count: F.coalesce(F.try_divide(count - removed, count + added), F.lit(1.0)))
-    return compared.withColumn(f"near_{other}", likeness)
+    likeness = F.try_divide(F.size(old) - removed, F.size(old) + added)
+    return compared.withColumn(f"near_{other}", F.coalesce(likeness, F.lit(1.0)))
 
 
 def _long(value: Column | int) -> Column:
@@ -131,6 +134,12 @@ def _summed(entries: Column) -> Column:
     return F.filter(let(F.sort_array(entries), folded), lambda cell: (cell["count"] != 0) | (cell["checks"] != 0))
 
 
+def _printed(digests: Column, width: int) -> Column:
+    table = _summed(_entries(digests, 1, F.lit(width)))
+    cells = F.transform(table, lambda cell: F.concat_ws(":", *(F.hex(cell[field]) for field in _CELL_FIELDS)))
+    return F.array_join(cells, ",")
+
+
 def _parsed(stamp: Column | str, sign: int) -> Column:
     def cell(numbers: Column) -> Column:
         place, count, digests, checks = (F.conv(numbers[at], 16, -10).cast("bigint") for at in range(4))
