@@ -45,7 +45,9 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
     **ISO_TIMES,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# Text may hold line breaks, so a CSV file cannot be split for reading. This bounds what one task then reads.
+CSV_FILE_ROWS = 1_000_000
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV | {"maxRecordsPerFile": CSV_FILE_ROWS}}
 # A null marker that no text uses keeps quoted empty text apart from an empty field, which is null.
 CSV_NULL_MARKER = f"null-{uuid.uuid4().hex}"
 _READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "lineSep": "\n", "nullValue": CSV_NULL_MARKER}}

@@ -12,7 +12,7 @@ from mastwatch.schemas import BIGINT, DATE, INT, STRING, record
 from mastwatch.sources import storage
 from mastwatch.sources.external import CatalogTable, JdbcTable, serving_table
 from mastwatch.sources.progress import Batch
-from mastwatch.sources.tables import KeyedTable, Table, dated_table, open_table
+from mastwatch.sources.tables import CSV_FILE_ROWS, KeyedTable, Table, dated_table, open_table
 from tests.support import column, inferred_frame, tuples
 
 MONDAY, TUESDAY = date(2026, 2, 9), date(2026, 2, 10)
@@ -192,3 +192,9 @@ def test_a_serving_store_is_a_folder_or_a_database(spark):
     assert isinstance(database, JdbcTable) and "made-up" not in repr(database)
     assert database.options() == {"url": address, "dbtable": "alerts", "numPartitions": "8"}
     assert serving_table(spark, "/serving", "alerts").path == "/serving/alerts"
+
+
+def test_a_large_partition_becomes_several_csv_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), file_format="csv")
+    table.replace(spark.range(0, CSV_FILE_ROWS + 1, numPartitions=1))
+    assert (len(table.read().inputFiles()), table.read().count()) == (2, CSV_FILE_ROWS + 1)
