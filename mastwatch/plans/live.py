@@ -84,7 +84,7 @@ def regional_outages_live(
     )
     closed.create(schemas.ALERT)
     turn = period_number(shifted("received_at", -batch_offset), batch_length)
-    run.deliver_in_turn("tower_messages", turn, inbox, start_job(replace(options, interval="0 seconds")))
+    options = run.deliver_in_turn("tower_messages", turn, inbox, start_job)
     finish(spark, options, partial(start_job, options)).awaitTermination()
 
     towers = sum_or_zero("affected_towers")

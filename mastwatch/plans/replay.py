@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +17,7 @@ from mastwatch.sources.tables import Table, dated_table
 
 BATCH_BYTES_SETTING = "spark.mastwatch.replayBatchBytes"
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+_BATCH_BYTES_PER_PARTITION = 32 * 2**20
 
 
 def files_per_batch(spark: SparkSession, data_dir: str, table: str) -> int | None:
@@ -25,6 +30,16 @@ def files_per_batch(spark: SparkSession, data_dir: str, table: str) -> int | Non
     return max(1, len(read_table(spark, data_dir, table).inputFiles()) * budget // size)
 
 
+def partitions_for_batch(spark: SparkSession, size: int) -> int:
+    """The shuffle partitions for micro-batches of that many stored bytes: no more than the cores, unless large.
+
+    The session's number is meant for whole tables. A stream pays for each partition in every micro-batch, with
+    several tasks that all report their metrics back.
+    """
+    at_once = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(at_once, math.ceil(size / _BATCH_BYTES_PER_PARTITION))
+
+
 class Replay:
     """The inputs of one run, and a new folder in the shared work area for its outputs and progress.
 
@@ -61,15 +76,25 @@ class Replay:
         """An archived table as a stream."""
         return stream_table(self.spark, self.data_dir, table, self.options())
 
-    def deliver_in_turn(self, table: str, turn: Column, inbox: FolderFeed, job: StreamingQuery) -> None:
-        """Feed a running job an archived table, one micro-batch per value of the number ``turn``; then stop it."""
+    def deliver_in_turn(
+        self, table: str, turn: Column, inbox: FolderFeed, start_job: Callable[[StreamOptions], StreamingQuery]
+    ) -> StreamOptions:
+        """Start a job, feed it an archived table in one micro-batch per value of the number ``turn``, and stop it.
+
+        The job is sized for the largest delivery. The options that are returned continue it.
+        """
         waiting = self.path("waiting")
+        rows = read_table(self.spark, self.data_dir, table).withColumn("turn", turn)
+        rows.hint("rebalance", "turn").write.parquet(waiting, partitionBy="turn")
+        numbers = sorted(int(name.removeprefix("turn=")) for name in subfolders(self.spark, waiting))
+        largest = max((size_in_bytes(self.spark, f"{waiting}/turn={number}") for number in numbers), default=0)
+        options = replace(self.options(), partitions=partitions_for_batch(self.spark, largest))
+        make_folder(self.spark, inbox.path)
+        job = start_job(replace(options, interval="0 seconds"))
         try:
-            rows = read_table(self.spark, self.data_dir, table).withColumn("turn", turn)
-            rows.hint("rebalance", "turn").write.parquet(waiting, partitionBy="turn")
-            make_folder(self.spark, inbox.path)
-            for number in sorted(int(name.removeprefix("turn=")) for name in subfolders(self.spark, waiting)):
+            for number in numbers:
                 move_into_place(self.spark, f"{waiting}/turn={number}", f"{inbox.path}/{number}")
                 job.processAllAvailable()
         finally:
             job.stop()
+        return options

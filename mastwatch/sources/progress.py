@@ -28,12 +28,15 @@ class StreamOptions:
     afresh. With an ``interval`` such as ``"5 seconds"`` the job keeps running; without one it works
     through the input that is there and stops. ``first_position`` says whether a fresh start reads the
     input's past. ``batch_limit`` bounds a micro-batch, in files of a folder or records of a topic.
+    ``partitions`` is the number of the job's shuffle partitions, by default the session's. Its state keeps
+    the number of the first start.
     """
 
     checkpoint: str
     interval: str | None = None
     first_position: str = "earliest"
     batch_limit: int | None = None
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.first_position not in FIRST_POSITIONS:

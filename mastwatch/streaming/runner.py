@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.session import local_settings
+from mastwatch.session import applied_settings, local_settings
 from mastwatch.sources.progress import Batch, StreamOptions
 
 log = logging.getLogger(__name__)
@@ -34,8 +34,12 @@ def start(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.queryName(options.checkpoint).trigger(**trigger)
     writer = writer.foreachBatch(lambda rows, number: write(rows, Batch(job_id, number)))
+    defaults = STATE_SETTINGS | local_settings(spark)
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if options.partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.partitions)
     # A query copies the session's settings as it starts, so they are needed for this moment only.
-    with _unless_set(spark, STATE_SETTINGS | local_settings(spark)):
+    with applied_settings(spark, settings):
         return writer.start(outputMode=mode, checkpointLocation=options.query_folder)
 
 
@@ -75,15 +79,3 @@ def kept(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

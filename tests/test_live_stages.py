@@ -4,6 +4,7 @@ import json
 import time
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from mastwatch import schemas
 from mastwatch.analytics.messages import valid_events
 from mastwatch.jobs.dashboard import read_panel
+from mastwatch.plans.live import regional_outages_live
+from mastwatch.plans.replay import partitions_for_batch
 from mastwatch.sources.feeds import FolderFeed
 from mastwatch.sources.progress import StreamOptions
+from mastwatch.sources.storage import shared_folder
 from mastwatch.sources.tables import Table
 from mastwatch.sources.weather import LiveWeather, RecordedWeather
 from mastwatch.streaming.chain import STAGES, LiveChain, LiveOutputs
@@ -20,7 +24,18 @@ from mastwatch.streaming.clock import finish
 from mastwatch.streaming.detection import start_detection, tower_alerts
 from mastwatch.streaming.direct import DirectServing
 from mastwatch.streaming.enrichment import start_enrichment
-from tests.support import at, column, crashing, message, raw_message, response, table_traffic, tuples
+from tests.support import (
+    at,
+    column,
+    crashing,
+    message,
+    raw_message,
+    response,
+    settings,
+    table_traffic,
+    tuples,
+    write_archive,
+)
 
 
 @pytest.fixture
@@ -258,3 +273,16 @@ def test_direct_serving_does_not_wait_for_windows_and_survives_a_crash(spark, in
 def test_unknown_stages_are_refused(chain):
     with pytest.raises(ValueError, match="unknown stages"):
         chain.run(["validation", "guessing"])
+
+
+def test_a_replay_in_turns_is_partitioned_for_its_deliveries_and_not_for_whole_tables(spark, tmp_path):
+    cores, shared = spark.sparkContext.defaultParallelism, Path(shared_folder(spark), "mastwatch")
+    weak = [message(tower_id=number, signal_strength=-100.0) for number in range(3)]
+    before = set(shared.glob("replay-*"))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        outages = regional_outages_live(spark, write_archive(tmp_path, tower_messages=weak))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+        assert partitions_for_batch(spark, cores * 2**30) == 32 * cores
+    assert tuples(outages, "published", "affected_towers", "dropped") == [(True, 3, 0)]
+    (run,) = set(shared.glob("replay-*")) - before
+    assert len(list(run.glob("progress/job/query/state/0/[0-9]*"))) == cores
