@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.functions.times import HOUR, period_number
 from mastwatch.functions.values import finite
-from mastwatch.operators.columns import having, stacked, values_of
+from mastwatch.operators.columns import having, stacked
+from mastwatch.operators.shares import distinct_in_shares, group_sizes
 from mastwatch.schemas import BIGINT, DOUBLE, READING_CONTENT, record
 from mastwatch.sources.progress import Batch, StreamOptions
 from mastwatch.sources.tables import Table
@@ -41,9 +42,10 @@ def start_resend_dedup(readings: DataFrame, output: Table, options: StreamOption
     placed = readings.withColumns(numbers | {EVENT_HOUR: hour}).select(*UNIQUE_READING.names)
 
     def append_unknown(rows: DataFrame, batch: Batch) -> None:
-        with kept(rows.distinct()) as arrived:
-            stored = output.read(partitions=values_of(having(arrived, EVENT_HOUR), EVENT_HOUR))
-            output.append(output.rebalanced(_without(arrived, stored)), batch)
+        with kept(rows) as arrived:
+            sizes = group_sizes(arrived, EVENT_HOUR)
+            stored = output.read(partitions=sizes.keys() - {None})
+            output.append(distinct_in_shares(_without(arrived, stored), EVENT_HOUR, sizes), batch)
 
     output.create(UNIQUE_READING)
     timeless = placed.where(F.col(EVENT_HOUR).isNull()).dropDuplicates()

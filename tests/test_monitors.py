@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from mastwatch.operators import shares
 from mastwatch.plans.sql import statement
 from mastwatch.sources.tables import Table
 from mastwatch.streaming import boards
@@ -244,3 +245,24 @@ def test_a_small_batch_costs_the_same_after_a_long_history(spark, inbox, plan):
     table, open_output, start_job = ORDER_FREE.get(plan, ("tower_readings", storm_board, start_storms))
     history, one_more_day = rows_touched(*range(40)), rows_touched(40)
     assert one_more_day < history / 5
+
+
+def test_resends_of_a_busy_hour_are_removed_in_bounded_shares(spark, inbox, monkeypatch):
+    monkeypatch.setattr(shares, "SHARE_ROWS", 200)
+    flood = [reading(at(0), latency_ms=1.0 + number) for number in range(2000) for _ in range(2)]
+    quiet = [reading(at(120), tower_id=number) for number in range(30) for _ in range(2)]
+    inbox.deliver("tower_readings", [*flood, *quiet, reading(None), reading(None)])
+    output = unique_readings_table(spark, inbox.path("output"))
+    start_resend_dedup(inbox.stream("tower_readings"), output, inbox.options).awaitTermination()
+    files = output.read().selectExpr("event_time", "input_file_name() AS file").groupBy("event_time", "file").count()
+    sizes = tuples(files, "count", "event_time")
+    assert sum(size for size, _ in sizes) == 2031 and max(size for size, _ in sizes) <= 200
+    assert (30, at(120)) in sizes and (1, None) in sizes
+
+
+def test_a_batch_of_only_readings_without_a_time_loses_its_resends(spark, inbox):
+    output = unique_readings_table(spark, inbox.path("output"))
+    for _ in range(2):
+        inbox.deliver("tower_readings", [reading(None), reading(None)])
+        start_resend_dedup(inbox.stream("tower_readings"), output, inbox.options).awaitTermination()
+        assert column(output.read(), "event_time") == [None]
