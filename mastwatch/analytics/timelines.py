@@ -13,6 +13,7 @@ from mastwatch.functions.times import HOUR, micros, seconds_between
 from mastwatch.operators.columns import having
 from mastwatch.operators.keyed import latest_per_key
 from mastwatch.operators.ordered import runs, time_and_id_slice, time_slice, total, trailing
+from mastwatch.operators.shares import share_count
 from mastwatch.schemas import MEASURES
 
 
@@ -106,20 +107,26 @@ def baseline_drops(
 def signal_trends(
     readings: DataFrame, min_instants: int = 24, slope_limit: float = -0.2, rules: Rules = RULES
 ) -> DataFrame:
-    """Towers whose signal sinks faster than ``slope_limit`` dB an hour, and the hours until it is weak."""
+    """Towers whose signal sinks faster than ``slope_limit`` dB an hour, and the hours until it is weak.
+
+    Instants are counted apart from the fit. In one aggregation, Spark would hold and shuffle all the sums of the
+    fit for every instant instead of every tower.
+    """
     valid = valid_readings(readings, "tower_id", "event_time", rules=rules).where(has_plausible_clock())
     hours = F.unix_micros("event_time") / micros(HOUR)
     slope = F.regr_slope("signal_strength", hours)
     hours_to_limit = F.try_divide(rules.weak_signal - F.col("fitted_signal"), "slope_db_per_hour")
+    shares = share_count(readings.sparkSession, readings.count())
+    instants = valid.select("tower_id", "event_time").repartition(shares, "tower_id", "event_time").distinct()
     return (
-        once_each(valid, "tower_id", "event_time", "signal_strength")
+        once_each(valid.repartition(shares, "reading_id", "event_time"), "tower_id", "event_time", "signal_strength")
         .groupBy("tower_id")
         .agg(
-            F.count_distinct("event_time").alias("instants"),
             F.count("*").alias("readings"),
             slope.alias("slope_db_per_hour"),
             (F.avg("signal_strength") + slope * (F.max(hours) - F.avg(hours))).alias("fitted_signal"),
         )
+        .join(instants.groupBy("tower_id").agg(F.count("*").alias("instants")), "tower_id")
         .where((F.col("instants") >= min_instants) & (F.col("slope_db_per_hour") < slope_limit))
         .withColumn("hours_to_limit", F.greatest(F.lit(0.0), hours_to_limit))
         .drop("instants")

@@ -1,11 +1,15 @@
 """Reports on a few rows whose results are worked out by hand."""
 
+import re
+
+import pytest
+
 from mastwatch.analytics.delivery import clock_faults
 from mastwatch.analytics.kpis import busy_hours
 from mastwatch.analytics.messages import firmware_quality
 from mastwatch.analytics.outages import mast_faults
 from mastwatch.analytics.readings import flooding_towers
-from mastwatch.analytics.timelines import recovery_times, status_transitions
+from mastwatch.analytics.timelines import recovery_times, signal_trends, status_transitions
 from mastwatch.operators.ordered import time_and_id_slice
 from tests.support import at, column, frame, message, raw_message, reading, tuples
 
@@ -73,3 +77,14 @@ def test_the_pile_of_a_frozen_clock_is_split_and_keeps_its_order(spark, small_fl
     slices = pile.groupBy(time_and_id_slice(pile, ["tower_id"], "event_time", "reading_id", flooding_towers(pile)))
     assert max(column(slices.count(), "count")) <= 12
     assert tuples(recovery_times(pile), "faults", "recovered") == [(10, 10)]
+
+
+def test_a_trend_keeps_its_sums_per_tower_and_counts_an_instant_once(spark, capsys):
+    def sinking(tower_id, hours):
+        return [reading(at(60 * hour), tower_id=tower_id, signal_strength=-60.0 - hour) for hour in range(hours)]
+
+    redelivered, resent = sinking(1, 24) * 2, sinking(2, 23) + sinking(2, 23)
+    trends = signal_trends(frame(spark, "tower_readings", redelivered + resent))
+    trends.explain()
+    assert set(re.findall(r"(\w+)#\w+\], functions=[^\n]*regr_slope", capsys.readouterr().out)) == {"tower_id"}
+    assert tuples(trends) == [pytest.approx((1, 24, -1.0, -83.0, 7.0))]
