@@ -65,7 +65,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """
     finding = F.struct("start", "order", "end", "kind", "role", "strong")
     listed = F.transform(F.sort_array(F.collect_list(finding)), lambda one: one.dropFields("order"))
-    found = _findings(docs, reach).groupBy(*KEY).agg(listed.alias("secrets"))
+    found = _stored(_findings(docs, reach).groupBy(*KEY).agg(listed.alias("secrets")))
     return with_results(docs, found, lambda result: {"secrets": F.coalesce(result["secrets"], F.array())})
 
 
@@ -80,7 +80,16 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", reach: int
         masked = F.array_join(stretches_outside(whole_text(), result["spans"]), placeholder)
         return {"text": F.when(result.isNull(), F.col("text")).otherwise(masked)}
 
-    return with_results(docs, merged_spans(values), redacted)
+    return with_results(docs, _stored(merged_spans(values)), redacted)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store slim rows that come out of a shuffle in one file per core, not one per shuffle partition.
+
+    Every file costs its writer buffers and, on a mounted disk, several child processes. Once it knows the stored
+    size, Spark also brings few findings to their documents without shuffling those.
+    """
+    return stage(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def _findings(docs: DataFrame, reach: int) -> DataFrame:
@@ -89,7 +98,7 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
     The interval join is an equi-join on stretches of ``reach`` code points. So a candidate meets only its
     few neighbours, even in a dump of a million keys.
     """
-    candidates = stage(_candidates(keyed_texts(docs)))
+    candidates = _stored(_candidates(keyed_texts(docs)))
     start, end = F.col("start"), F.col("end")
 
     def stretches(*places: Column) -> Column:

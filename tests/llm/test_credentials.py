@@ -3,9 +3,11 @@
 import hashlib
 import random
 import re
+from pathlib import Path
 
 from mastwatch.llm import plans
 from mastwatch.llm.credentials import redact_secrets, scan_secrets
+from mastwatch.sources.storage import shared_folder
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -15,7 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import records, tuples
+from tests.support import records, settings, tuples
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 KEY = "MadeUp/ForTheTest+0123456789MadeUpKeyXyz"
@@ -88,3 +90,12 @@ def test_repeated_rows_extra_columns_and_empty_tables(spark):
     assert sorted(one["start"] for row in rows for one in row["secrets"]) == [2, 2, 2, 3]
     assert clashing_columns_survive(rows) and redact_secrets(docs).columns == docs.columns
     assert scan_secrets(documents(spark, [])).collect() == []
+
+
+def test_many_shuffle_partitions_do_not_mean_many_stored_files(spark):
+    cores, shared = spark.sparkContext.defaultParallelism, Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    many = {"spark.sql.shuffle.partitions": str(8 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many):
+        assert kinds(spark, [f"{ACCESS} {KEY}"] * 40 * cores) == [["access", "key"]] * 40 * cores
+    assert len(set(shared.rglob("part-*")) - before) <= 2 * cores
