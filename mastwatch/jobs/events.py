@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mastwatch import schemas
 from mastwatch.analytics.messages import route_messages
 from mastwatch.functions.rules import RULES, Rules
+from mastwatch.operators.shares import distinct_in_shares, group_sizes
 from mastwatch.sources.tables import Table
 from mastwatch.streaming.landing import STORED_EVENT, stored_events
 from mastwatch.streaming.runner import kept
@@ -21,7 +22,8 @@ def compact_events(events: Table, dates: Collection[date | None] | None = None)
 
     The swap is one commit, so a stop midway changes nothing, and a job may append meanwhile.
     """
-    events.rewrite(lambda rows: events.rebalanced(rows.distinct()), dates)
+    layout = events.partition_by or F.lit(True)
+    events.rewrite(lambda rows: distinct_in_shares(rows, layout, group_sizes(rows, layout)), dates)
 
 
 def merge_files(table: Table) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from mastwatch import schemas
 from mastwatch.analytics.messages import valid_events
 from mastwatch.analytics.readings import valid_readings
 from mastwatch.functions.rules import Rules
-from mastwatch.functions.times import MINUTE, period_number, utc_date
+from mastwatch.functions.times import utc_date
 from mastwatch.jobs.events import admit_messages, compact_events, replay_dead_letters
 from mastwatch.jobs.retention import expire_events, hourly_history, summary_table
 from mastwatch.operators.columns import conformed, having, stacked
 from mastwatch.plans.replay import Replay
+from mastwatch.session import applied_settings
 from mastwatch.sources.archive import read_table
 from mastwatch.sources.tables import EVENT_DATE
 from mastwatch.sources.work_table import WorkTable
@@ -25,6 +27,8 @@ from mastwatch.sources.work_table import WorkTable
 COMMIT_TIMES = (datetime(2026, 2, 10, 18, tzinfo=timezone.utc), datetime(2026, 2, 11, tzinfo=timezone.utc))
 SCHEMA_CHANGE_TIME = datetime(2026, 2, 11, 8, 30, tzinfo=timezone.utc)
 
+_SMALL_FILE_ROWS = 50_000
+
 
 def event_table_as_of(
     spark: SparkSession, data_dir: str, commit_times: Sequence[datetime] = COMMIT_TIMES
@@ -69,7 +73,10 @@ def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events in small files, as live appends leave them, compact them, and count each date."""
     table = Replay(spark, data_dir).dated_table("event_table")
     events = _events(spark, data_dir).withColumn(EVENT_DATE, utc_date("event_time"))
-    table.append(events.repartition(2 * spark.sparkContext.defaultParallelism, period_number("received_at", MINUTE)))
+    file_rows = read_table(spark, data_dir, "tower_readings").count() // (4 * spark.sparkContext.defaultParallelism)
+    # With a small file open for each of a few dates, a task need not sort its rows by date first.
+    with applied_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        replace(table, file_rows=min(file_rows + 1, _SMALL_FILE_ROWS)).append(events)
     before = table.read().groupBy(EVENT_DATE).agg(F.count("*").alias("rows_before"))
     compact_events(table)
     totals = [

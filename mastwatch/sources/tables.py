@@ -84,7 +84,7 @@ class Table:
     """A versioned folder of Parquet or CSV files, optionally laid out by one column of dates or numbers.
 
     Writes that name their micro-batch take effect once, however often the batch is run. ``keys`` is only
-    recorded, for the change log of a ``KeyedTable``.
+    recorded, for the change log of a ``KeyedTable``. With ``file_rows``, a write starts a new file after that many.
     """
 
     spark: SparkSession
@@ -93,6 +93,7 @@ class Table:
     file_format: str = "parquet"
     keys: Sequence[str] = ()
     fold_after: int = 16
+    file_rows: int | None = None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -217,7 +218,7 @@ class Table:
             return []
         name = f"write=w{uuid.uuid4().hex}-{tier}"
         folder = self._data_folder(name)
-        options = _WRITE_OPTIONS[self.file_format]
+        options = _WRITE_OPTIONS[self.file_format] | ({"maxRecordsPerFile": self.file_rows} if self.file_rows else {})
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **options)
         if self.partition_by is None:
             return [name]

@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,9 +15,23 @@ from mastwatch.jobs.dashboard import read_panel
 from mastwatch.jobs.events import admit_messages, compact_events, replay_dead_letters
 from mastwatch.jobs.history import backfill_outages, update_daily_kpis
 from mastwatch.jobs.towers import clean_registry, merge_export, refresh_from_files
+from mastwatch.operators import shares
+from mastwatch.plans.event_history import event_table_compaction
 from mastwatch.sources.csv_files import RegistryExport, csv_table, read_tower_list
 from mastwatch.sources.tables import EVENT_DATE, Table, dated_table
-from tests.support import at, column, crashing, frame, message, raw_message, reading, records, settings, tuples
+from tests.support import (
+    at,
+    column,
+    crashing,
+    frame,
+    message,
+    raw_message,
+    reading,
+    records,
+    settings,
+    tuples,
+    write_archive,
+)
 
 TODAY = at().date()
 TOMORROW = TODAY + timedelta(days=1)
@@ -153,3 +168,30 @@ def test_a_replay_that_crashed_can_be_repeated(spark, tmp_path):
     replay_dead_letters(events, dead_letters, Rules(signal_floor=-140))
     assert tuples(events.read(), "signal_strength", "replayed") == [(-140.0, True), (-70.0, False)]
     assert column(dead_letters.read(), "route") == ["malformed", "out_of_range"]
+
+
+def test_fragmenting_and_compacting_shuffle_the_events_once(spark, tmp_path, monkeypatch, capsys):
+    write, files = Table._write, []
+
+    def explained(table, rows, *args, **named):
+        rows.explain()
+        folders = write(table, rows, *args, **named)
+        files.append([len(list(Path(table.path, "data", folder).glob("*.parquet"))) for folder in folders])
+        return folders
+
+    monkeypatch.setattr(Table, "_write", explained)
+    monkeypatch.setattr(shares, "SHARE_ROWS", 200)
+    busy = [reading(tower_id=number, connected_users=1) for number in range(290)]
+    timeless = [reading(None, connected_users=1) for _ in range(10)]
+    counts = event_table_compaction(spark, write_archive(tmp_path, tower_readings=(busy + timeless) * 2))
+    assert len(re.findall(r"\bExchange\b", capsys.readouterr().out)) == 1
+    assert tuples(counts) == [(None, 20, 10, 1, 10), (TODAY, 580, 290, 290, 290)]
+    fragmented, compacted = files
+    assert compacted == [3, 1] and sum(fragmented) > sum(compacted)
+
+
+def test_a_table_without_a_layout_can_be_compacted(spark, tmp_path):
+    events = Table(spark, str(tmp_path))
+    events.append(frame(spark, "tower_readings", [reading(), reading()] * 2).repartition(4))
+    compact_events(events)
+    assert events.read().count() == 2 and len(events.read().inputFiles()) == 1
