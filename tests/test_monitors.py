@@ -8,8 +8,9 @@ import pytest
 
 from mastwatch.operators import shares
 from mastwatch.plans.sql import statement
+from mastwatch.sources.storage import Scratch
 from mastwatch.sources.tables import Table
-from mastwatch.streaming import boards
+from mastwatch.streaming import boards, throttle
 from mastwatch.streaming.clock import default_late_counts, finish
 from mastwatch.streaming.dedup import EVENT_HOUR, start_resend_dedup, unique_readings_table
 from mastwatch.streaming.episodes import start_alert_episodes
@@ -137,6 +138,53 @@ def test_a_flood_is_throttled_exactly(spark, inbox):
     assert tuples(output.read(), "reading_id", "held_before") == throttled(flood, pause)
 
 
+def test_one_long_chain_does_not_make_the_throttle_work_through_all_readings_again(spark, inbox, monkeypatch):
+    quiet = [reading(tower_id=tower, latency_ms=300.0) for tower in range(2, 502)]
+    steady = [reading(at(30 * number), latency_ms=300.0) for number in range(20)]
+    inbox.deliver("tower_readings", [*quiet, *steady, *(reading() for _ in range(2_000))])
+    staged, cached, stage, keep = [], [], Scratch.stage, throttle.kept
+
+    def noted(sizes, rows):
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Scratch, "stage", lambda scratch, rows: noted(staged, stage(scratch, rows)))
+    monkeypatch.setattr(throttle, "kept", lambda rows: keep(noted(cached, rows)))
+    output = Table(spark, inbox.path("output"))
+    start_throttle(inbox.stream("tower_readings"), output, inbox.options).awaitTermination()
+    assert tuples(output.read(), "reading_id", "held_before") == [(row["reading_id"], 0) for row in quiet + steady]
+    assert sum(staged) < 6 * len(quiet + steady)
+    assert max(cached) <= len(quiet + steady) + 1
+
+
+def test_chains_of_every_length_continue_after_a_restart(spark, inbox, small_floods):
+    rng, pause, output = random.Random(5), timedelta(minutes=30), Table(spark, inbox.path("output"))
+    minutes = [[30 * step for step in range(length)] + rng.choices(range(30 * length), k=9) for length in range(1, 20)]
+    towers = [[reading(at(m), tower_id=tower, latency_ms=300.0) for m in own] for tower, own in enumerate(minutes)]
+    # The second delivery lies inside the pauses that the first has begun.
+    for since, until in ((0, 275), (275, 299), (299, 600)):
+        alerts = [row for own in towers for row in own if at(since) <= row["received_at"] < at(until)]
+        inbox.deliver("tower_readings", alerts)
+        start_throttle(inbox.stream("tower_readings"), output, inbox.options).awaitTermination()
+    expected = sorted(sent for own in towers for sent in throttled(own, pause))
+    assert tuples(output.read(), "reading_id", "held_before") == expected
+
+
+def test_the_throttle_copes_with_nulls_copies_and_batches_without_alerts(spark, inbox):
+    def slow(minute, **changes):
+        return reading(at(minute), latency_ms=300.0, **changes)
+
+    output, (first, tied, held, second) = Table(spark, inbox.path("output")), map(slow, (0, 0, 29, 30))
+    odd = [slow(1, tower_id=None), slow(2, received_at=None), slow(3, signal_strength=None), slow(4, reading_id=None)]
+    later = [held, second, slow(60, reading_id=None)]
+    for readings in ([], [reading()], [first, first, tied, held, held, *odd], later):
+        inbox.deliver("tower_readings", readings)
+        start_throttle(inbox.stream("tower_readings"), output, inbox.options).awaitTermination()
+    sent = tuples(output.read(), "reading_id", "received_at", "held_before")
+    assert sent == [(None, at(60), 0), (first["reading_id"], at(0), 0), (second["reading_id"], at(30), 3)]
+    assert default_late_counts(spark, inbox.options).read().isEmpty()
+
+
 def test_interleaved_files_are_throttled_like_one(spark, inbox, awkward_archive):
     output, inbox.options = Table(spark, inbox.path("output")), replace(inbox.options, batch_limit=1)
     for table, rows in thirds("tower_readings", shuffled("tower_readings")):
