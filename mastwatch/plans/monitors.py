@@ -58,7 +58,7 @@ def resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct reading once, without redeliveries and resends."""
     run = Replay(spark, data_dir)
     output = unique_readings_table(spark, run.path("readings"))
-    start_resend_dedup(run.stream("tower_readings"), output, run.options()).awaitTermination()
+    start_resend_dedup(run.stream("tower_readings"), output, run.options(), backfill=True).awaitTermination()
     return output.read().drop(EVENT_HOUR)
 
 

@@ -30,11 +30,17 @@ def unique_readings_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=EVENT_HOUR)
 
 
-def start_resend_dedup(readings: DataFrame, output: Table, options: StreamOptions) -> StreamingQuery:
+def start_resend_dedup(
+    readings: DataFrame, output: Table, options: StreamOptions, backfill: bool = False
+) -> StreamingQuery:
     """Append each reading once to a ``unique_readings_table``, however late a repeat comes.
 
     State for all readings would grow for ever, so a micro-batch is checked against the table itself, in just
     the hours that its readings have. Only the few readings without an hour are remembered in Spark's state.
+
+    Picking those out takes a second read of the input. A ``backfill`` reads it once, and checks them against the
+    table as well. That suits few, large batches, since each may open all stored readings without an hour. The
+    result is the same, but a checkpoint has to be continued in the way that it was begun.
     """
     # State keys are compared as bytes; adding zero turns -0.0 into 0.0.
     numbers = {column.name: finite(column.name) + 0.0 for column in READING_CONTENT if column.dataType == DOUBLE}
@@ -44,10 +50,12 @@ def start_resend_dedup(readings: DataFrame, output: Table, options: StreamOption
     def append_unknown(rows: DataFrame, batch: Batch) -> None:
         with kept(rows) as arrived:
             sizes = group_sizes(arrived, EVENT_HOUR)
-            stored = output.read(partitions=sizes.keys() - {None})
+            stored = output.read(partitions=sizes.keys() if backfill else sizes.keys() - {None})
             output.append(distinct_in_shares(_without(arrived, stored), EVENT_HOUR, sizes), batch)
 
     output.create(UNIQUE_READING)
+    if backfill:
+        return start(placed, options, append_unknown)
     timeless = placed.where(F.col(EVENT_HOUR).isNull()).dropDuplicates()
     return start(stacked(having(placed, EVENT_HOUR), timeless), options, append_unknown)
 

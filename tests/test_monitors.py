@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from mastwatch.operators import shares
+from mastwatch.plans import monitors
 from mastwatch.plans.sql import statement
 from mastwatch.sources.storage import Scratch
 from mastwatch.sources.tables import Table
@@ -30,6 +31,7 @@ from tests.support import (
     run_statement,
     table_traffic,
     tuples,
+    write_archive,
 )
 
 TABLES = awkward_tables()
@@ -271,6 +273,38 @@ def test_a_resend_is_recognised_a_month_later(spark, inbox):
     assert column(output.read(), "tower_id") == [1, 2, 3]
 
 
+def test_a_replay_reads_each_reading_once_to_remove_resends(spark, tmp_path, monkeypatch):
+    def start_and_note(*args, **named):
+        jobs.append(start_resend_dedup(*args, **named))
+        return jobs[-1]
+
+    jobs, times = [], [None, at().replace(year=2000), at()]
+    archive = write_archive(tmp_path, tower_readings=[reading(time) for time in times * 2])
+    monkeypatch.setattr(monitors, "start_resend_dedup", start_and_note)
+    assert column(monitors.resend_dedup_stream(spark, archive), "event_time") == times
+    assert sum(progress.numInputRows for job in jobs for progress in job.recentProgress) == 6
+
+
+def test_a_backfill_removes_resends_across_batches_and_crashes(spark, inbox, awkward_archive):
+    def start_job():
+        return start_resend_dedup(inbox.stream("tower_readings"), output, inbox.options, backfill=True)
+
+    output, readings = unique_readings_table(spark, inbox.path("output")), shuffled("tower_readings")
+    run_in_pieces(inbox, [*thirds("tower_readings", readings), ("tower_readings", readings)], start_job)
+    assert_matches_sql(output.read(), awkward_archive, "resend_dedup_stream")
+
+
+@pytest.mark.parametrize("backfill", [False, True])
+def test_odd_readings_without_an_hour_are_recognised_after_a_restart(spark, inbox, backfill):
+    output, times = unique_readings_table(spark, inbox.path("output")), (None, at().replace(year=2000))
+    for rates in ([], [None, None, 0.0], [float("nan"), -0.0, 0.5], [0.5, float("inf")]):
+        odd = [reading(time, tower_id=None, operator=None, call_drop_rate=rate) for time in times for rate in rates]
+        inbox.deliver("tower_readings", odd * 2)
+        start_resend_dedup(inbox.stream("tower_readings"), output, inbox.options, backfill).awaitTermination()
+    expected = [(time, rate) for time in times for rate in (None, 0.0, 0.5)]
+    assert tuples(output.read(), "event_time", "call_drop_rate") == expected
+
+
 def daily_readings(day):
     """Every tower alerts once, and once more without a time."""
     times = (at(day * 24 * 60), None)
