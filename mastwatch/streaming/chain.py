@@ -141,19 +141,19 @@ class LiveChain:
 
     def row_counts(self) -> DataFrame:
         """How many rows each main output holds, to reconcile the stages with one another."""
-        spark, out = self.spark, self.outputs
-        alerts = out.alerts.read(spark, schemas.ALERT)
-        contents = {
-            "valid_events": out.valid_events.read(spark, schemas.VALID_EVENT),
-            "dead_letter": out.dead_letters.read(spark, schemas.DEAD_LETTER),
-            "event_table": out.event_table.read(),
-            "tower_alerts": alerts.where(F.col("alert_level") == TOWER),
-            "regional_outages": alerts.where(F.col("alert_level") == REGIONAL),
-            "realtime_alerts": out.realtime_table.read(),
-            "enriched_feed": out.enriched.read(spark, schemas.ENRICHED_ALERT),
-        }
-        counts = (rows.agg(F.lit(name), F.count("*")) for name, rows in contents.items())
-        return stacked(*(count.toDF("output_name", "row_count") for count in counts))
+        spark, out, rows, level = self.spark, self.outputs, F.count("*"), F.col("alert_level")
+        counts = [
+            out.valid_events.read(spark, schemas.VALID_EVENT).agg(rows.alias("valid_events")),
+            out.dead_letters.read(spark, schemas.DEAD_LETTER).agg(rows.alias("dead_letter")),
+            out.event_table.read().agg(rows.alias("event_table")),
+            out.alerts.read(spark, schemas.ALERT).agg(
+                F.count_if(level == TOWER).alias("tower_alerts"),
+                F.count_if(level == REGIONAL).alias("regional_outages"),
+            ),
+            out.realtime_table.read().agg(rows.alias("realtime_alerts")),
+            out.enriched.read(spark, schemas.ENRICHED_ALERT).agg(rows.alias("enriched_feed")),
+        ]
+        return stacked(*(count.unpivot([], count.columns, "output_name", "row_count") for count in counts))
 
     def line_accounts(self, delivery: Column | str = FILE) -> DataFrame:
         """For a raw feed of plain lines: per route and ``delivery``, an expression of ``file``, what was stored."""

@@ -17,6 +17,7 @@ from mastwatch.operators.ordered import as_of_join
 from mastwatch.operators.skew import hot_keys
 from mastwatch.sources.feeds import Feed
 from mastwatch.sources.progress import Batch, StreamOptions
+from mastwatch.sources.storage import Scratch
 from mastwatch.sources.tables import KeyedTable, Table
 from mastwatch.sources.weather import NEWEST_RESPONSE, PLACE, LiveWeather, RecordedWeather, WeatherSource
 from mastwatch.streaming.runner import kept, start
@@ -25,6 +26,7 @@ _ANSWER = schemas.record(
     schemas.record(lat=schemas.DOUBLE, lon=schemas.DOUBLE, fetched_at=schemas.TIMESTAMP), schemas.WEATHER_VALUES
 )
 _LOGGED_ANSWER = schemas.record(_ANSWER, response_id=schemas.BIGINT, hour=schemas.BIGINT)
+_BEFORE_ANY_HOUR = -(2**62)
 
 
 def start_enrichment(
@@ -63,14 +65,18 @@ def _start_with_recorded(
     log = Table(located.sparkSession, f"{options.checkpoint}/answers", partition_by="hour")
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        with kept(rows):
+        with kept(rows), Scratch(rows.sparkSession, "enrichment") as scratch:
             alerts, arrived = rows.where("answer IS NULL").drop("answer"), having(rows, "answer").select("answer.*")
-            entries = stacked(arrived, _logged_for(alerts, log))
+            # Asked first, this also fills the cache, which two branches of one plan would race to do.
+            has_answers = not arrived.isEmpty()
+            logged = _logged_for(alerts, log, scratch)
+            entries = stacked(arrived, logged) if has_answers else logged
             hot = hot_keys(PLACE, alerts, entries)
             matched = as_of_join(alerts, entries, PLACE, "received_at", NEWEST_RESPONSE, "answer", hot)
             enriched.publish(enrich_alerts(matched.select("*", *(f"answer.{name}" for name in WEATHER_VALUES))), batch)
-            if not arrived.isEmpty():
-                log.append(log.rebalanced(_tidied(stacked(arrived, arrived.drop("hour")))), batch, fold=_tidied)
+            if has_answers:
+                newest = latest_per_key(arrived.drop("hour"), PLACE, NEWEST_RESPONSE)
+                log.append(log.rebalanced(stacked(having(arrived, "hour"), newest)), batch, fold=_tidied)
 
     log.create(_LOGGED_ANSWER)
     answers = recorded.stream(located.sparkSession, options.checkpoint)
@@ -82,19 +88,22 @@ def _tidied(answers: DataFrame) -> DataFrame:
     return stacked(having(answers, "hour"), latest_per_key(answers.where("hour IS NULL"), PLACE, NEWEST_RESPONSE))
 
 
-def _logged_for(alerts: DataFrame, log: Table) -> DataFrame:
-    """Enough of the log to hold every alert's answer. Hours are read only where a newer answer has overtaken it."""
+def _logged_for(alerts: DataFrame, log: Table, scratch: Scratch) -> DataFrame:
+    """Enough of the log to hold every alert's answer. Hours are read only where a newer answer has overtaken it.
+
+    Each step builds on the one before and the result is used several times, so what a step finds is stored.
+    """
     if not log.locations():
         return log.read()
     places = alerts.groupBy(*PLACE).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-    newest = latest_per_key(log.read(partitions=[None]).join(places, PLACE), PLACE, NEWEST_RESPONSE)
+    newest = scratch.stage(latest_per_key(log.read(partitions=[None]).join(places, PLACE), PLACE, NEWEST_RESPONSE))
     overtaken = newest.where("fetched_at > first").select(*places.columns)
     since, until = overtaken.agg(F.min(period_number("first", HOUR)) - 1, F.max(period_number("last", HOUR))).first()
     found = [newest]
     if since is not None:
-        found.append(log.read(partitions=range(since, until + 1)).join(overtaken, PLACE))
-        unanswered = overtaken.join(found[-1].where("fetched_at <= first"), PLACE, "left_anti")
-        if not unanswered.isEmpty():
-            older = log.read().where(F.col("hour") < since).join(unanswered, PLACE)
-            found.append(latest_per_key(older, PLACE, NEWEST_RESPONSE))
+        found.append(scratch.stage(log.read(partitions=range(since, until + 1)).join(overtaken, PLACE)))
+        unanswered = scratch.stage(overtaken.join(found[-1].where("fetched_at <= first"), PLACE, "left_anti"))
+        if unanswered.take(1):
+            older = log.read(partitions=range(_BEFORE_ANY_HOUR, since)).join(unanswered, PLACE)
+            found.append(scratch.stage(latest_per_key(older, PLACE, NEWEST_RESPONSE)))
     return stacked(*found).select(*_LOGGED_ANSWER.names)

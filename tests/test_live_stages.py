@@ -242,6 +242,57 @@ def test_enrichment_reads_old_answers_only_for_the_alerts_that_need_them(spark,
     assert rain_and_rows_read(-1, 60 * 2, 60 * 9, 60 * 100)[0] == [None, 0, 3, 99]
 
 
+def rain_after(inbox, chain, responses, alerts):
+    """Restart enrichment on one more delivery, and return the rain that each of its alerts got."""
+    inbox.deliver("weather_responses", responses)
+    inbox.deliver("tower_messages", alerts)
+    stream, enriched = tower_alerts(valid_events(inbox.stream("tower_messages"))), chain.outputs.enriched
+    start_enrichment(stream, chain.weather, enriched, inbox.options).awaitTermination()
+    published = tuples(enriched.read(inbox.spark, schemas.ENRICHED_ALERT), "message_id", "weather.rain")
+    return [rain for number, rain in published if number in {alert["message_id"] for alert in alerts}]
+
+
+def test_a_restarted_enrichment_reads_each_logged_answer_at_most_once(spark, inbox, chain, monkeypatch):
+    hours = {20.0: [0], 21.0: [9, 20], 22.0: [1, 20]}
+    rain_after(inbox, chain, [response(at(60 * h), lat=lat, rain=h) for lat in hours for h in hours[lat]], [])
+    logged = Table(spark, inbox.path("progress/answers"), "hour").read().count()
+    reads, scan = spark.sparkContext.accumulator(0), Table._scan
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(Table, "_scan", lambda *args: scan(*args).where(counted()))
+    assert rain_after(inbox, chain, [], [message(at(600), lat=lat, latency_ms=900.0) for lat in hours]) == [0, 9, 1]
+    assert 0 < reads.value <= logged
+
+
+def test_a_restarted_enrichment_copes_with_nulls_copies_and_floods(inbox, chain, small_floods):
+    def slow(minute, lat=20.0):
+        return message(at(minute), lat=lat, latency_ms=900.0)
+
+    old, tied, new = (response(at(minute), lat=20.0, rain=rain) for minute, rain in ((0, 1), (0, 2), (900, 3)))
+    odd = [response(None, lat=20.0, rain=7), response(None, lat=21.0, rain=7), response(lat=None, rain=7)]
+    assert rain_after(inbox, chain, [old, tied, tied, new, *odd], []) == []
+    assert rain_after(inbox, chain, [], []) == []
+    alerts = [slow(600) | {"received_at": None}, slow(600, 21.0), slow(600, None), slow(900), *[slow(600)] * 20]
+    assert rain_after(inbox, chain, [], alerts) == [None, None, 3, *[2] * 20]
+
+
+def test_row_counts_read_each_output_once_and_include_empty_ones(inbox, chain, capsys):
+    chain.run()
+    assert column(chain.row_counts(), "row_count") == [0] * 7
+    inbox.deliver("tower_messages", [*weak(at(1), 1, 2, 3, None), message(), message(), raw_message(None)])
+    chain.run(end_of_input=True)
+    assert dict(tuples(chain.row_counts())) == {
+        "valid_events": 6,
+        "dead_letter": 1,
+        "event_table": 5,
+        "tower_alerts": 4,
+        "regional_outages": 1,
+        "realtime_alerts": 5,
+        "enriched_feed": 4,
+    }
+    chain.row_counts().explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema") == 6
+
+
 def test_the_live_service_is_asked_again_only_where_it_failed(spark, inbox, chain, tmp_path):
     url = F.concat(F.lit(f"{tmp_path.as_uri()}/"), "lat")
     service = LiveWeather(lambda places: places.withColumn("url", url), requests_per_second=1_000)
